@@ -37,7 +37,11 @@ def upsert_latest(
     keep_new_columns: bool = False,
 ) -> DataFrame:
     """A snapshot after new rows: each key's latest row of either side. Merging twice changes nothing."""
-    return latest_per_key(new if old is None else union_evolving(old, new, keep_new_columns), keys, order)
+    if old is None:
+        return latest_per_key(new, keys, order)
+    # New rows are ranked before the layout is applied, since it may drop a column that ranks them.
+    winners = latest_per_key(union_evolving(old, new, keep_new_columns=True), keys, order)
+    return winners.select(*union_evolving(old, new, keep_new_columns).columns)
 
 
 def unseen(rows: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -9,51 +9,41 @@ from weirlake.storage.scratch import materialize
 
 
 def clip_outliers(rows: DataFrame, group: str, value: str, deviations: float) -> DataFrame:
-    """The rows that lie too many standard deviations from the mean of their group's other rows.
+    """The rows that lie too many standard deviations from the mean of their group.
 
     Large outliers inflate the deviation and hide smaller ones, so the test is repeated on what is left
     until it flags nothing. Adds `pass_no`, from 1, and `inlier_mean`, the mean of the rows never flagged.
-    The passes work on counts per distinct value, and only on the groups that are still changing.
+    What is left is always a range of values, so a pass only scans the rows and keeps a few figures per group.
     """
-    x, weight = F.col(value), F.col("_weight")
-    frequencies = materialize(rows.groupBy(group, value).agg(F.count("*").alias("_weight")))
-    remaining = frequencies.withColumn("mean", F.lit(0.0))
-    passes = []
+    x = F.col(value)
+    rows = remaining = materialize(rows)
+    passes, group_count = [], 0
     while True:
-        figures = materialize(_figures(remaining, group, value, deviations).withColumn("pass_no", F.lit(len(passes) + 1)))
-        group_count, changing = figures.agg(F.count("*"), F.count_if("flags")).first()
-        passes.append((figures, group_count))
+        figures = materialize(_figures(remaining, group, value, deviations))
+        passes.append(figures.withColumn("pass_no", F.lit(len(passes) + 1)))
+        tested, changing = figures.agg(F.count("*"), F.count_if("_flags")).first()
+        group_count = max(group_count, tested)
         if not changing:
             break
-        tested = sized_lookup(frequencies, figures.where("flags"), group, changing, "inner")
-        kept = x.between(F.col("least"), F.col("greatest")) & (F.abs(x - F.col("mean")) <= F.col("reach"))
-        remaining = tested.where(kept).select(group, value, weight, "mean")
-
-    tests = F.sort_array(F.collect_list(F.when(F.col("flags"), F.struct("pass_no", "mean", "reach"))))
-    verdicts = (
-        union_all(figures for figures, _ in passes)
-        .groupBy(group)
-        .agg(tests.alias("_tests"), F.max_by("mean", "pass_no").alias("inlier_mean"))
-    )
-    first_failed = F.get(F.filter("_tests", lambda test: F.abs(x - test["mean"]) > test["reach"]), 0)
-    judged = sized_lookup(rows, verdicts, group, passes[0][1], "inner").withColumn("pass_no", first_failed["pass_no"])
-    return judged.where(F.col("pass_no").isNotNull()).drop("_tests")
+        kept = x.between(F.col("_least"), F.col("_greatest")) & (F.abs(x - F.col("_mean")) <= F.col("_reach"))
+        remaining = sized_lookup(rows, figures.where("_flags"), group, changing, "inner").where(kept)
+
+    tests = F.sort_array(F.collect_list(F.when(F.col("_flags"), F.struct("pass_no", "_mean", "_reach"))))
+    inlier_mean = F.max_by("_mean", "pass_no")
+    verdicts = union_all(passes).groupBy(group).agg(tests.alias("_tests"), inlier_mean.alias("inlier_mean"))
+    failed = F.filter("_tests", lambda test: F.abs(x - test["_mean"]) > test["_reach"])
+    judged = sized_lookup(rows, verdicts, group, group_count, "inner")
+    return judged.withColumn("pass_no", F.get(failed, 0)["pass_no"]).dropna(subset="pass_no").drop("_tests")
 
 
-def _figures(frequencies: DataFrame, group: str, value: str, deviations: float) -> DataFrame:
+def _figures(rows: DataFrame, group: str, value: str, deviations: float) -> DataFrame:
     """Each group's range, mean and allowed distance from it, and whether any value lies beyond that."""
-    weight = F.col("_weight")
-    # Moments are taken about the last pass's mean, which keeps the variance of close values accurate.
-    offset = F.col(value) - F.col("mean")
-    drift = F.sum(weight * offset) / F.sum(weight)
-    variance = F.sum(weight * offset * offset) / F.sum(weight) - drift * drift
-    # The two ends of the range alone give a group this much variance, whatever rounding makes of it.
-    floor = F.pow(F.max(value) - F.min(value), 2) / (2 * F.sum(weight))
-    figures = frequencies.groupBy(group).agg(
-        F.min(value).alias("least"),
-        F.max(value).alias("greatest"),
-        (F.max("mean") + drift).alias("mean"),
-        (deviations * F.sqrt(F.greatest(variance, floor))).alias("reach"),
+    least, greatest, mean = F.min(value), F.max(value), F.avg(value)
+    reach = deviations * F.stddev_pop(value)
+    return rows.groupBy(group).agg(
+        least.alias("_least"),
+        greatest.alias("_greatest"),
+        mean.alias("_mean"),
+        reach.alias("_reach"),
+        ((least < greatest) & (F.greatest(mean - least, greatest - mean) > reach)).alias("_flags"),
     )
-    farthest = F.greatest(F.abs(F.col("least") - F.col("mean")), F.abs(F.col("greatest") - F.col("mean")))
-    return figures.withColumn("flags", (F.col("least") < F.col("greatest")) & (farthest > F.col("reach")))

@@ -11,9 +11,10 @@ from weirlake.operators.skew import find_hot_keys
 from weirlake.plans.clients.records import MESSAGE_FIELDS, TOPIC_PATTERN, TOPICS, check, parse_messages
 from weirlake.session import side_by_side
 from weirlake.sources.exports import exported_log, exported_table
-from weirlake.sources.logs import ENVELOPE, FileLog, Log
+from weirlake.sources.logs import FileLog, Log
 from weirlake.storage.scratch import materialize, scratch_folder, scratch_snapshot
 from weirlake.storage.snapshots import Snapshot
+from weirlake.streaming.tables import set_aside
 
 CHANGE_FIELDS = {**MESSAGE_FIELDS, "changed_field": "string", "new_value": "string"}
 REKEY_HEADERS = ("sequence_no", "is_last", "source_partition", "source_offset")
@@ -101,7 +102,7 @@ def rekey(log: Log, keyed_log: Log, side_folder: str) -> None:
     side_by_side(
         log.spark,
         lambda: keyed_log.publish(keyed, REKEY_HEADERS),
-        lambda: anonymous.select(*ENVELOPE).write.mode("append").parquet(side_folder),
+        lambda: set_aside(anonymous, side_folder),
     )
 
 

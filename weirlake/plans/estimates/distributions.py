@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirlake.functions.times import month_start
+from weirlake.operators.skew import shuffle_partitions
 from weirlake.plans.sales.events import is_type
 from weirlake.sources.exports import exported_table
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-_MERGE_GROUPS = 64
-
 
 def price_quantiles(events: DataFrame, accuracy: int = 5000) -> DataFrame:
     """Quantiles of price per month and basket size, each within 1 / accuracy of its rank."""
@@ -30,19 +29,18 @@ def frequent_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.002)
     """Every value that holds the share of a column's non-null rows, and none that holds under half of it.
 
     A frequent-items sketch that tracks 16 / share values miscounts by under a quarter of the share, so
-    cutting at three quarters keeps both promises. The tasks' sketches are merged in two levels.
+    cutting at three quarters keeps both promises.
     """
     cells = F.array(*(F.struct(F.lit(name).alias("key_column"), F.col(name).alias("key_value")) for name in columns))
-    values = rows.select(F.inline(cells), (F.spark_partition_id() % _MERGE_GROUPS).alias("group")).dropna()
-    tracked, reported = F.lit(int(16 / share)), F.lit(int(2 / share))
-    sketches = (
-        values.groupBy("key_column", "group")
-        .agg(F.call_function("approx_top_k_accumulate", F.col("key_value"), tracked).alias("sketch"), F.count("*").alias("rows"))
-        .groupBy("key_column")
-        .agg(F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"), F.sum("rows").alias("total_rows"))
+    # Every task contributes a sketch to one final merge, so the tasks must not multiply with the files.
+    values = rows.select(F.inline(cells)).dropna().coalesce(4 * shuffle_partitions(rows.sparkSession))
+    top = F.call_function("approx_top_k", F.col("key_value"), F.lit(int(2 / share)), F.lit(int(16 / share)))
+    return (
+        values.groupBy("key_column")
+        .agg(top.alias("top"), F.count("*").alias("total_rows"))
+        .select("key_column", F.inline("top").alias("key_value", "estimated_rows"), "total_rows")
+        .where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))
     )
-    top = F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), reported)).alias("key_value", "estimated_rows")
-    return sketches.select("key_column", top, "total_rows").where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def train_segments(habits: DataFrame, model: Snapshot, segments: int = 5, seed:
     centres = [[0.0] * len(MEASURES)]
     if count:
         points = habits.select(array_to_vector(F.array(*_coordinates(means, deviations))).alias("features"))
-        fitted = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(points)
+        fitted = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, solver="row").fit(points)
         centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
     stored = {"means": F.lit(means).cast("array<double>"), "deviations": F.lit(deviations), "centres": F.lit(centres)}
     model.replace(habits.sparkSession.range(1, numPartitions=1).withColumns(stored).drop("id"))

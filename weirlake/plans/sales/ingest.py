@@ -25,6 +25,7 @@ from weirlake.sources.exports import exported_log, exported_table
 from weirlake.sources.logs import Log
 from weirlake.storage.scratch import scratch_folder
 from weirlake.storage.snapshots import Snapshot
+from weirlake.storage.zones import day_partitions
 from weirlake.streaming.batches import Batch, await_all, cached, for_each_batch
 from weirlake.streaming.sinks import Sink, fan_out
 
@@ -57,8 +58,7 @@ def ingest_sales(log: Log, lake: SalesLake, checkpoint: str, topics: Mapping[str
 
 def backfill_days(log: Log, lake: SalesLake, first_day: date, last_day: date, topics: Mapping[str, str] = TOPICS) -> None:
     """Make both tables hold exactly the log's events on the days of the range; no other day is touched."""
-    dates = (first_day + timedelta(days=number) for number in range((last_day - first_day).days + 1))
-    days = [(str(day.year), str(day.month), str(day.day)) for day in dates]
+    days = day_partitions(first_day, last_day)
     in_range = F.col("timestamp").cast("date").between(first_day, last_day)
     with cached(unified(read_events(log, topics)).where(in_range)) as events:
         side_by_side(

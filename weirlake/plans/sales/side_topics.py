@@ -20,6 +20,7 @@ from weirlake.storage.scratch import materialize, scratch_folder
 from weirlake.storage.zones import Zone
 from weirlake.streaming.batches import await_all
 from weirlake.streaming.sinks import Sink, fan_out
+from weirlake.streaming.tables import set_aside
 
 CANCEL_TOPIC = "sales.cancel.v1"
 
@@ -145,7 +146,7 @@ def migrate_topic(
     side_by_side(
         log.spark,
         lambda: output.publish(plan.where(outcome == "moved").select(F.lit(target).alias("topic"), "key", "value")),
-        lambda: plan.where(outcome == "unusable").select(*ENVELOPE).write.mode("append").parquet(quarantine_folder),
+        lambda: set_aside(plan.where(outcome == "unusable"), quarantine_folder),
     )
     return plan.select("partition_no", "log_offset", "event_id", "sale_id", "outcome")
 

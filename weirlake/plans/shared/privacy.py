@@ -39,6 +39,15 @@ class ErasureTarget(NamedTuple):
     keep_rows: bool = False
 
 
+def lake_targets(clients: ClientLake, trusted_sales: Zone) -> dict[str, ErasureTarget]:
+    """Every store of the two ingest jobs that has a client id column."""
+    stores = {"raw": clients.raw, "dlq": clients.dead_letters, "processed": clients.processed}
+    if clients.latest.exists():
+        stores["latest"] = clients.latest
+    targets = {name: ErasureTarget(store) for name, store in stores.items()}
+    return {**targets, "sales_trusted": ErasureTarget(trusted_sales, keep_rows=True)}
+
+
 def erasure_requests(log: Log) -> DataFrame:
     """The clients that have ever sent a delete."""
     return parse_messages(log.read([TOPICS["delete"]]), {"client_id": "int"}).select("client_id").dropna()

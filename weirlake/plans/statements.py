@@ -22,9 +22,9 @@ def statement(name: str) -> str:
 
 
 def with_dependencies(text: str) -> str:
-    """Define the statements named in a line `-- uses: a, b` ahead of the text."""
-    used = [name for line in _USES.findall(text) for name in line.split(", ")]
+    """Define, ahead of the text, the statements that it names in a line like `-- uses: a, b as c`."""
+    used = [entry.split(" as ") for line in _USES.findall(text) for entry in line.split(", ")]
     if not used:
         return text
-    definitions = ",\n".join(f"{name} AS MATERIALIZED (\n{statement(name)})" for name in used)
+    definitions = ",\n".join(f"{names[-1]} AS MATERIALIZED (\n{statement(names[0])})" for names in used)
     return f"WITH {definitions}\nSELECT * FROM (\n{text})\n"

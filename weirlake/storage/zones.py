@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,12 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _DATA_FILES = "[!_.]*"
 
 
+def day_partitions(first_day: date, last_day: date) -> list[Partition]:
+    """The partitions of a range of days, in a table whose year, month and day are integers."""
+    days = map(date.fromordinal, range(first_day.toordinal(), last_day.toordinal() + 1))
+    return [(str(day.year), str(day.month), str(day.day)) for day in days]
+
+
 @dataclass(frozen=True)
 class Zone:
     """An ordinary Hive-style folder that any engine can read; bookkeeping is in hidden subfolders.

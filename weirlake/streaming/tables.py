@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirlake.functions.payloads import Fields
+from weirlake.functions.times import day_parts, utc_date
 from weirlake.operators.merges import replace_keys, unseen
 from weirlake.operators.skew import sized_lookup
+from weirlake.sources.logs import ENVELOPE
 from weirlake.storage.snapshots import Snapshot
 from weirlake.storage.zones import Zone
 from weirlake.streaming.batches import Batch, cached, for_each_batch
@@ -43,6 +45,12 @@ def append_unseen(zone: Zone, rows: DataFrame, batch: str | None = None) -> None
         zone.append(unseen(distinct, stored, list(zone.fields)), batch)
 
 
+def set_aside(envelopes: DataFrame, folder: str) -> None:
+    """Keep envelopes that a job cannot use, by month of arrival; once each, however often the job is run."""
+    zone = Zone(envelopes.sparkSession, folder, {**ENVELOPE, "year": "int", "month": "int"}, ["year", "month"])
+    append_unseen(zone, envelopes.withColumns(day_parts(utc_date(F.col("timestamp")))))
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table whose rows for a key are a function of all the entries that have arrived for that key.
