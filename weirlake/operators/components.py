@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirlake.operators.skew import sized_lookup
-from weirlake.storage.scratch import materialize
+from weirlake.storage.scratch import scratch_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps = []
     edges = _simplified(edges)
     while edge_count := edges.count():
-        names = materialize(_lowest_neighbours(edges, seed=len(steps)))
+        names = scratch_table(_lowest_neighbours(edges, seed=len(steps)))
         steps.append((names, 2 * edge_count))
         edges = _simplified(_rename(_rename(edges, "a", *steps[-1]), "b", *steps[-1]))
     if not steps:
@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _simplified(edges: DataFrame) -> DataFrame:
     ordered = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.distinct())
+    return scratch_table(ordered.distinct())
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:

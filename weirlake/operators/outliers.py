@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from weirlake.operators.layouts import union_all
 from weirlake.operators.skew import sized_lookup
-from weirlake.storage.scratch import materialize
+from weirlake.storage.scratch import scratch_table
 
 
 def clip_outliers(rows: DataFrame, group: str, value: str, deviations: float) -> DataFrame:
@@ -16,10 +16,10 @@ def clip_outliers(rows: DataFrame, group: str, value: str, deviations: float) ->
     What is left is always a range of values, so a pass only scans the rows and keeps a few figures per group.
     """
     x = F.col(value)
-    rows = remaining = materialize(rows)
+    rows = remaining = scratch_table(rows)
     passes, group_count = [], 0
     while True:
-        figures = materialize(_figures(remaining, group, value, deviations))
+        figures = scratch_table(_figures(remaining, group, value, deviations))
         passes.append(figures.withColumn("pass_no", F.lit(len(passes) + 1)))
         tested, changing = figures.agg(F.count("*"), F.count_if("_flags")).first()
         group_count = max(group_count, tested)

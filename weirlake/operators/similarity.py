@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from weirlake.operators.layouts import union_all
 from weirlake.operators.skew import sized_lookup
-from weirlake.storage.scratch import materialize
+from weirlake.storage.scratch import scratch_table
 
 
 def close_pairs(rows: DataFrame, group: str, text: str, max_distance: int, block_rows: int = 24) -> DataFrame:
@@ -23,8 +23,8 @@ def close_pairs(rows: DataFrame, group: str, text: str, max_distance: int, block
     entries = _length_blocks(texts, max_distance)
     found = []
     while True:
-        entries = materialize(entries)
-        crowded = materialize(_crowded_blocks(entries, max_distance, block_rows))
+        entries = scratch_table(entries)
+        crowded = scratch_table(_crowded_blocks(entries, max_distance, block_rows))
         crowded_count = crowded.count()
         if not crowded_count:
             found.append(_compare(entries, max_distance))

@@ -39,3 +39,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared folder, cutting their lineage."""
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, which later scans can prune and whose size Spark knows.
+
+    Use this in loops. A checkpoint keeps its plan's size estimate, which every join multiplies, until
+    Spark spends minutes on the arithmetic alone.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
