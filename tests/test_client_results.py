@@ -37,6 +37,11 @@ def test_snapshot_holds_each_clients_latest_record(spark, data_dir, messages, jo
     assert_same(job(spark, data_dir), expected)
 
 
+def test_reprocessing_the_archive_applies_the_stricter_rule(spark, data_dir, messages):
+    with_email = [row for row in plain.processed(messages) if row["email"] is not None]
+    assert_same(ingest.clients_reprocess_archive(spark, data_dir), plain.latest(with_email))
+
+
 def test_latest_records_of_the_log_alone(spark, data_dir, messages):
     assert_same(stages.latest_accepted_records(spark, data_dir), plain.latest(plain.processed(messages)))
 

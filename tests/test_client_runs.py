@@ -9,7 +9,7 @@ from tests.support import NEW_YEAR, Inbox, files_under, tuples
 from weirlake.plans.clients.changes import rekey
 from weirlake.plans.clients.dead_letters import redrive
 from weirlake.plans.clients.history import deduplicate
-from weirlake.plans.clients.ingest import archive_clients, ingest_clients, rebuild_clients
+from weirlake.plans.clients.ingest import archive_clients, ingest_clients, rebuild_clients, reprocess_archive
 from weirlake.plans.clients.lake import ClientLake
 from weirlake.sources.logs import FileLog
 from weirlake.storage.paths import StoragePath
@@ -127,6 +127,16 @@ def test_a_rebuild_replaces_all_earlier_days(inbox, lake, run):
     assert tuples(lake.processed.read(), "client_id", "day") == [(2, "02")]
 
 
+def test_reprocessing_under_the_same_rules_changes_no_row(inbox, lake, run):
+    for time, name, seconds in ((DAY_1, "ana", 50), (DAY_2, "late but older", 10)):
+        inbox.send(CREATE, save(1, name, seconds), b"{bad", None)
+        run(time)
+    stores = (lake.dead_letters, lake.processed, lake.latest)
+    before = [tuples(store.read()) for store in stores]
+    reprocess_archive(lake)
+    assert [tuples(store.read()) for store in stores] == before
+
+
 def test_deduplicating_twice_keeps_the_counts(inbox, lake, tmp_path):
     inbox.send(CREATE, save(1, "ana"))
     for number, time in enumerate((DAY_1, DAY_2, DAY_3)):

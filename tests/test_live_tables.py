@@ -18,6 +18,7 @@ from weirlake.storage.paths import StoragePath
 from weirlake.storage.scratch import scratch_snapshot
 from weirlake.storage.snapshots import Snapshot
 from weirlake.storage.zones import Zone
+from weirlake.streaming.tables import IDS_PER_RANGE
 
 INPUTS = {"client_log": ENVELOPE, "sale_log": ENVELOPE, "sale_history": EVENT_FIELDS}
 
@@ -81,7 +82,7 @@ def test_current_sales(spark, replay, step):
 
 
 def test_sessions(spark, replay):
-    table = clients.session_table(spark, replay.path("table"))
+    table = clients.SessionTable(spark, replay.path("table"))
 
     def start(checkpoint):
         return clients.start_sessions(stream_files(spark, replay.path("sale_history"), ddl(EVENT_FIELDS)), table, checkpoint)
@@ -111,10 +112,10 @@ def test_a_batch_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
     inbox, table = Inbox(spark, tmp_path / "log"), sales.sales_state_table(spark, str(tmp_path / "table"))
     inbox.send("sales.create.v1", {"sale_id": 1})
     sales.start_state_upserts(inbox.log, table, str(tmp_path / "checkpoint")).awaitTermination()
-    before = files_under(f"{table.current.path}/bucket=0")
-    inbox.send("sales.create.v1", {"sale_id": table.keys_per_range})
+    before = files_under(f"{table.path}/current/bucket=0")
+    inbox.send("sales.create.v1", {"sale_id": IDS_PER_RANGE})
     sales.start_state_upserts(inbox.log, table, str(tmp_path / "checkpoint")).awaitTermination()
-    assert before and files_under(f"{table.current.path}/bucket=0") == before
+    assert before and files_under(f"{table.path}/current/bucket=0") == before
     assert table.read().count() == 2
 
 

@@ -6,6 +6,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import plain_clients as plain
 from tests.support import NEW_YEAR, Inbox, assert_same, files_under, read_table, sql_rows, tuples
@@ -60,7 +61,8 @@ def test_no_file_holds_an_erased_client_after_an_interrupted_erasure_is_repeated
     for write in (zone.append, sales.append, snapshot.replace, snapshot.replace):
         write(frame)
     untouched = files_under(tmp_path / "zone/day=3")
-    targets = {"zone": ErasureTarget(zone), "snapshot": ErasureTarget(snapshot), "sales": ErasureTarget(sales, keep_rows=True)}
+    targets = {"zone": ErasureTarget(zone), "snapshot": ErasureTarget(snapshot)}
+    targets["sales"] = ErasureTarget(sales, detach={"client_id": F.lit(None)})
 
     with stop_at(*stop):
         erase_clients(frame.where("client_id = 7"), targets)

@@ -8,12 +8,12 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from weirlake.plans.clients.dead_letters import redrive
-from weirlake.plans.clients.ingest import ingest_clients, rebuild_clients
+from weirlake.plans.clients.ingest import ingest_clients, rebuild_clients, reprocess_archive
 from weirlake.plans.clients.lake import ClientLake
 from weirlake.plans.clients.publish import publish_clients
 from weirlake.plans.index import folder_jobs
 from weirlake.plans.sales.events import TOPICS
-from weirlake.plans.sales.ingest import COMMIT_INTERVAL, backfill_days, preview, start_sales
+from weirlake.plans.sales.ingest import COMMIT_INTERVAL, backfill_days, preview, restore_trusted, start_sales
 from weirlake.plans.sales.lake import SalesLake
 from weirlake.plans.sales.publish import publish_sales
 from weirlake.plans.sales.upkeep import compact
@@ -46,6 +46,11 @@ def _rebuild_clients(spark: SparkSession, args: Namespace) -> None:
     rebuild_clients(open_log(spark, args.log), lake, args.run_time, require_email=args.require_email)
 
 
+def _reprocess_clients(spark: SparkSession, args: Namespace) -> None:
+    """Replace the processed zone, the dead letters and the snapshot with a replay of the raw zone."""
+    reprocess_archive(ClientLake.at(spark, args.clients_root), require_email=args.require_email)
+
+
 def _redrive(spark: SparkSession, args: Namespace) -> DataFrame:
     """Validate the dead letters again and move those that pass to the processed zone."""
     return redrive(ClientLake.at(spark, args.clients_root)).groupBy("source_topic", "outcome").count()
@@ -62,6 +67,11 @@ def _backfill_sales(spark: SparkSession, args: Namespace) -> None:
     backfill_days(open_log(spark, args.log), _sales_lake(spark, args), args.first_day, args.last_day, _topics(args))
 
 
+def _restore_sales(spark: SparkSession, args: Namespace) -> None:
+    """Replace a range of days in the trusted table with the raw table's events on those days."""
+    restore_trusted(_sales_lake(spark, args), day_partitions(args.first_day, args.last_day))
+
+
 def _preview_sales(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the first events of each partition of a sales topic."""
     return preview(open_log(spark, args.log), args.action, topics=_topics(args)).orderBy("partition_no", "log_offset")
@@ -73,8 +83,8 @@ def _compact_sales(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _erase(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Erase the clients that have sent a delete from the client stores and the trusted sales table."""
-    targets = lake_targets(ClientLake.at(spark, args.clients_root), _file_lake(spark, args).trusted)
+    """Erase the clients that have sent a delete from the client stores and both sales tables."""
+    targets = lake_targets(ClientLake.at(spark, args.clients_root), _file_lake(spark, args))
     return erase_clients(erasure_requests(open_log(spark, args.log)), targets)
 
 
@@ -106,11 +116,11 @@ def _key_and_value(text: str) -> tuple[str, str]:
 
 
 def _parser() -> ArgumentParser:
-    log, checkpoint, clients, rules, sales, topics, days = (ArgumentParser(add_help=False) for _ in range(7))
+    log, checkpoint, clients, clock, rules, sales, topics, days = (ArgumentParser(add_help=False) for _ in range(8))
     log.add_argument("--log", required=True, help="a folder of Parquet envelopes, or kafka://host:port")
     checkpoint.add_argument("--checkpoint", required=True, help="a durable folder that only this job uses")
     clients.add_argument("--clients-root", required=True, help="the folder that holds the client zones")
-    rules.add_argument("--run-time", type=datetime.fromisoformat, help="stamp rows with this UTC time instead of now")
+    clock.add_argument("--run-time", type=datetime.fromisoformat, help="stamp rows with this UTC time instead of now")
     rules.add_argument("--require-email", action="store_true", help="reject messages without an email")
     sales.add_argument("--sales-root", required=True, help="the folder that holds the sales tables")
     sales.add_argument("--catalog", default="spark_catalog")
@@ -138,15 +148,17 @@ def _parser() -> ArgumentParser:
     publish = command("publish", _publish, log)
     publish.add_argument("domain", choices=["clients", "sales"])
     publish.add_argument("--outbox", required=True, help="a Parquet table of pending events")
-    ingest = command("ingest-clients", _ingest_clients, log, clients, checkpoint, rules)
+    ingest = command("ingest-clients", _ingest_clients, log, clients, checkpoint, clock, rules)
     ingest.add_argument("--first-snapshot", help="a plain Parquet snapshot to start from if the lake has none")
     ingest.add_argument("--keep-new-columns", action="store_true", help="widen a snapshot that has fewer columns")
-    command("rebuild-clients", _rebuild_clients, log, clients, rules)
+    command("rebuild-clients", _rebuild_clients, log, clients, clock, rules)
+    command("reprocess-clients", _reprocess_clients, clients, rules)
     command("redrive", _redrive, clients)
     stream = command("ingest-sales", _ingest_sales, log, sales, checkpoint, topics)
     stream.add_argument("--every", type=float, default=COMMIT_INTERVAL.total_seconds(), help="seconds between commits")
     stream.add_argument("--once", action="store_true", help="stop when the log is drained")
     command("backfill-sales", _backfill_sales, log, sales, days, topics)
+    command("restore-sales", _restore_sales, sales, days)
     command("preview-sales", _preview_sales, log, topics).add_argument("--action", choices=TOPICS, default="create")
     command("compact-sales", _compact_sales, sales, days)
     command("erase", _erase, log, clients, sales)

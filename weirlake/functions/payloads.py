@@ -26,7 +26,12 @@ def _with_end_mark(text: Column) -> Column:
     Spark's parser stops at the brace that closes the first value and ignores what follows. It
     reaches the added field only if that brace is the end of the text.
     """
-    return F.regexp_replace(text, rf"\}}{_SPACE}\z", f',"{_END}":true}}')
+    ending = f',"{_END}":true}}'
+    # Cutting one byte off the usual message is much cheaper than a pattern's walk through all of it.
+    unclosed = F.substring(text.cast("binary"), F.lit(1), F.octet_length(text) - 1).cast("string")
+    return F.when(text.endswith("}"), F.concat(unclosed, F.lit(ending))).otherwise(
+        F.regexp_replace(text, rf"\}}{_SPACE}\z", ending)
+    )
 
 
 def _is_empty_object(text: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirlake.operators.layouts import union_evolving
+from weirlake.operators.skew import fits_broadcast
 
 
 def _extreme_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme) -> DataFrame:
@@ -32,16 +33,25 @@ def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 def upsert_latest(
     old: DataFrame | None,
     new: DataFrame,
-    keys: Sequence[str],
+    key: str,
     order: Sequence[str],
     keep_new_columns: bool = False,
+    new_rows: int | None = None,
 ) -> DataFrame:
-    """A snapshot after new rows: each key's latest row of either side. Merging twice changes nothing."""
+    """A snapshot after new rows: each key's latest row of either side. Merging twice changes nothing.
+
+    If `new_rows` shows that the new keys can be broadcast, old rows with other keys are not shuffled.
+    """
     if old is None:
-        return latest_per_key(new, keys, order)
+        return latest_per_key(new, [key], order)
+    contested, untouched = old, old.limit(0)
+    if new_rows is not None and fits_broadcast(new.sparkSession, new_rows):
+        new_keys = F.broadcast(new.select(key))
+        contested, untouched = old.join(new_keys, key, "semi"), old.join(new_keys, key, "anti")
     # New rows are ranked before the layout is applied, since it may drop a column that ranks them.
-    winners = latest_per_key(union_evolving(old, new, keep_new_columns=True), keys, order)
-    return winners.select(*union_evolving(old, new, keep_new_columns).columns)
+    winners = latest_per_key(union_evolving(contested, new, keep_new_columns=True), [key], order)
+    layout = union_evolving(old, new, keep_new_columns).columns
+    return union_evolving(untouched, winners, keep_new_columns=True).select(*layout)
 
 
 def unseen(rows: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:

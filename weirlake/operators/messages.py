@@ -64,15 +64,20 @@ def parse_shapes(messages: DataFrame, shape: Column, shapes: Mapping[str, Fields
         for field in dict.fromkeys(field for fields in shapes.values() for field in fields)
     ]
     if strict:
-        complaint = F.format_string(
-            "malformed message (%s) on %s, partition %d, offset %d", defect, "topic", "partition_no", "log_offset"
-        )
+        complaint = F.concat(F.format_string("malformed message (%s)", defect), _position(messages))
         result = F.when(defect.isNull(), F.struct(*values)).otherwise(F.raise_error(complaint))
     else:
         result = F.struct(*values, defect.alias("defect"))
     return unpack(attempts, result).drop(*columns.values())
 
 
+def _position(messages: DataFrame) -> Column:
+    """Where to find a message, for errors. Its value may hold personal data and stays out of them."""
+    if "log_offset" not in messages.columns:
+        return F.lit("")
+    return F.format_string(" on %s, partition %d, offset %d", "topic", "partition_no", "log_offset")
+
+
 def encode(rows: DataFrame, action: Column, topics: Mapping[str, str], keys: Mapping[str, Sequence[str]]) -> DataFrame:
     """One keyless message per row whose action has a topic: a JSON object of that action's columns."""
     values = {name: json_object({key: F.col(key) for key in keys[name]}) for name in topics}

@@ -8,10 +8,10 @@ before it; only those summaries, one row per slice, are ever ordered by key alon
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirlake.operators.skew import HotKeys
+from weirlake.operators.skew import HotKeys, split_hot
 from weirlake.storage.scratch import materialize
 
 _SLICE = "_slice"
@@ -35,7 +35,7 @@ class Running:
 
     def over(self, value: Column, partition: Sequence[str], order: Sequence[str]) -> Column:
         direction = F.desc if self.backwards else F.asc
-        window: WindowSpec = Window.partitionBy(*partition).orderBy(*map(direction, order))
+        window = Window.partitionBy(*partition).orderBy(*map(direction, order))
         return self.fold(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     def of_slice(self, order: Sequence[str]) -> Column:
@@ -96,16 +96,11 @@ def scan(
     `order` should tell their rows apart: rows that tie in it stay in one slice.
     """
     key = hot.column
-    cold = rows.where(~hot.matches) if hot else rows
-    if distinct:
-        cold = cold.repartition(key).distinct()
-    scanned = cold.withColumns(
-        {name: measure.merge(measure.over(measure.value, [key], order), F.lit(None)) for name, measure in measures.items()}
-    )
+    ordinary, heavy = split_hot(rows, hot, distinct)
+    within = {name: measure.over(measure.value, [key], order) for name, measure in measures.items()}
+    scanned = ordinary.withColumns({name: measures[name].merge(value, F.lit(None)) for name, value in within.items()})
     if not hot:
         return scanned
-    heavy = rows.where(hot.matches)
-    ranges = (heavy.distinct() if distinct else heavy).repartitionByRange(key, *order)
     # Range bounds come from a sample. Storing the slices lets both passes over them see the same bounds.
-    sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+    sliced = materialize(heavy.repartitionByRange(key, *order).withColumn(_SLICE, F.spark_partition_id()))
     return scanned.unionByName(scan_slices(sliced, [key], F.col(_SLICE), order, measures))

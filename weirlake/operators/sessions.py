@@ -1,6 +1,7 @@
-"""Grouping a key's events into sessions, in two steps of which the first can be done batch by batch."""
+"""Grouping a key's events into sessions, in steps that let a late event redo only its own week."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,31 +12,48 @@ from weirlake.functions.times import epoch_micros, interval
 START, END = "session_start", "session_end"
 
 
-def _per_slot(spans: DataFrame, key: str, gap: timedelta, totals: Sequence[str]) -> DataFrame:
-    micros = epoch_micros(F.col(START))
-    slot = micros - F.pmod(micros, gap // timedelta(microseconds=1))
-    return _combine(spans.withColumn("_part", slot), key, totals)
+def week_number(time: Column) -> Column:
+    return F.floor(F.unix_date(time.cast("date")) / 7)
 
 
-def _combine(spans: DataFrame, key: str, totals: Sequence[str]) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in totals)
-    return spans.groupBy(key, "_part").agg(F.min(START).alias(START), F.max(END).alias(END), *sums).drop("_part")
+@dataclass(frozen=True)
+class Sessions:
+    """A session ends where a key has no event for longer than `gap`.
 
-
-def to_spans(events: DataFrame, key: str, time: str, gap: timedelta, totals: Mapping[str, Column]) -> DataFrame:
-    """(key, start, end, totals) per key and time slot as long as the gap, within which no session ends."""
-    values = (value.alias(name) for name, value in totals.items())
-    points = events.select(key, F.col(time).alias(START), F.col(time).alias(END), *values)
-    return _per_slot(points, key, gap, list(totals))
-
-
-def to_sessions(spans: DataFrame, key: str, gap: timedelta) -> DataFrame:
-    """Merge the spans of any number of `to_spans` calls wherever they are at most the gap apart.
-
-    What is sorted per key is one row per slot, so the calendar bounds it however busy the key is.
+    Every step takes and gives rows of (key, session_start, session_end, totals), each coarser than the
+    last. The calendar bounds what is sorted for one key, however many events the key has.
     """
-    totals = [name for name in spans.columns if name not in (key, START, END)]
-    in_order = Window.partitionBy(key).orderBy(START)
-    after_pause = F.col(START) > F.lag(END).over(in_order) + interval(gap)
-    marked = _per_slot(spans, key, gap, totals).withColumn("_opens", after_pause)
-    return _combine(marked.withColumn("_part", F.count_if("_opens").over(in_order)), key, totals)
+
+    key: str
+    gap: timedelta
+    totals: Sequence[str]
+
+    def spans(self, events: DataFrame, time: str, amounts: Mapping[str, Column]) -> DataFrame:
+        """One row per key and time slot as long as the gap, within which no session can end."""
+        points = events.withColumns({START: F.col(time), END: F.col(time), **amounts})
+        return self._per_slot(points)
+
+    def within_weeks(self, spans: DataFrame) -> DataFrame:
+        """The spans of any number of batches as sessions that are cut at the ends of weeks."""
+        return self._join_neighbours(self._per_slot(spans), week_number(F.col(START)))
+
+    def across_weeks(self, pieces: DataFrame) -> DataFrame:
+        """Whole sessions. Only the pieces near the end of a week are shuffled."""
+        gap = interval(self.gap)
+        at_edge = week_number(F.col(START) - gap) != week_number(F.col(END) + gap)
+        return pieces.where(~at_edge).unionByName(self._join_neighbours(pieces.where(at_edge)))
+
+    def _per_slot(self, spans: DataFrame) -> DataFrame:
+        micros = epoch_micros(F.col(START))
+        return self._combine(spans, micros - F.pmod(micros, self.gap // timedelta(microseconds=1)))
+
+    def _join_neighbours(self, spans: DataFrame, *within: Column) -> DataFrame:
+        in_order = Window.partitionBy(self.key, *within).orderBy(START)
+        marked = spans.withColumn("_opens", F.col(START) > F.lag(END).over(in_order) + interval(self.gap))
+        numbered = marked.withColumn("_number", F.count_if("_opens").over(in_order))
+        return self._combine(numbered, *within, F.col("_number"))
+
+    def _combine(self, spans: DataFrame, *parts: Column) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in self.totals)
+        combined = spans.groupBy(self.key, *parts).agg(F.min(START).alias(START), F.max(END).alias(END), *sums)
+        return combined.select(self.key, START, END, *self.totals)

@@ -49,16 +49,26 @@ def find_hot_keys(rows: DataFrame, column: str) -> HotKeys:
     return HotKeys(column, tuple(row[0] for row in heavy.limit(4 * shuffle_partitions(spark)).collect()))
 
 
-def lookup(rows: DataFrame, table: DataFrame, hot: HotKeys, how: str = "left") -> DataFrame:
+def split_hot(rows: DataFrame, hot: HotKeys, distinct: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys and those of hot keys, without repeated rows if `distinct`.
+
+    Ordinary rows are made distinct in a shuffle by key, which a join or window on the key then reuses.
+    """
+    ordinary, heavy = rows.where(~hot.matches) if hot else rows, rows.where(hot.matches)
+    return (ordinary.repartition(hot.column).distinct(), heavy.distinct()) if distinct else (ordinary, heavy)
+
+
+def lookup(rows: DataFrame, table: DataFrame, hot: HotKeys, how: str = "left", distinct: bool = False) -> DataFrame:
     """Join rows to a table that has at most one row per key; `how` is inner, left, semi or anti.
 
-    Rows with a hot key are not shuffled: their partners, no more than one per hot key, are broadcast.
+    Rows with a hot key stay where they are: their partners, no more than one per hot key, are broadcast.
     """
+    ordinary, heavy = split_hot(rows, hot, distinct)
+    joined = ordinary.join(table, hot.column, how)
     if not hot:
-        return rows.join(table, hot.column, how)
+        return joined
     partners = F.broadcast(table.where(hot.matches & F.col(hot.column).isNotNull()))
-    spread = rows.where(hot.matches).join(partners, hot.column, how)
-    return rows.where(~hot.matches).join(table, hot.column, how).unionByName(spread)
+    return joined.unionByName(heavy.join(partners, hot.column, how))
 
 
 def fits_broadcast(spark: SparkSession, row_count: int) -> bool:
@@ -86,3 +96,11 @@ def restrict(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     if not fits_broadcast(table.sparkSession, batch.count()):
         return table
     return table.join(F.broadcast(batch.select(column)), column, "semi")
+
+
+def lookup_for_batch(batch: DataFrame, table: DataFrame, column: str) -> DataFrame:
+    """A left `lookup` for a cached batch. A small one has no more partners than rows, and shuffles nothing."""
+    if not fits_broadcast(batch.sparkSession, batch.count()):
+        return lookup(batch, table, find_hot_keys(batch, column))
+    partners = table.join(F.broadcast(batch.select(column)), column, "semi")
+    return batch.join(F.broadcast(partners), column, "left")

@@ -10,6 +10,7 @@ from weirlake.functions.times import utc_date
 from weirlake.operators.merges import unseen
 from weirlake.operators.messages import parse_lenient
 from weirlake.operators.rules import REASON, first_failure, rejected
+from weirlake.operators.skew import restrict
 from weirlake.plans.clients.lake import ClientLake
 from weirlake.plans.clients.records import (
     EVENT_COLUMNS,
@@ -77,15 +78,16 @@ def redrive(lake: ClientLake, run_time: datetime | None = None) -> DataFrame:
     """Move the dead letters that now pass to the processed zone, and report on every distinct message.
 
     Recovered events are stored before their letters go, and only if the processed zone lacks them, so
-    the job can be stopped and repeated. Only days that hold a recovered letter are rewritten.
+    the job can be stopped and repeated. Only days that hold a recovered letter are rewritten. The snapshot
+    is left alone: an old event would win there only for being processed last.
     """
     letters = lake.dead_letters.read()
     judged = materialize(recheck(letters.groupBy("source_topic", "value").agg(F.count("*").alias("copies"))))
     recovered = processed_rows(judged, run_time or datetime.now(UTC))
-    lake.processed.append(unseen(recovered, lake.processed.read(), EVENT_COLUMNS))
+    stored = restrict(lake.processed.read().select(*EVENT_COLUMNS), recovered, "client_id").distinct()
+    lake.processed.append(unseen(recovered, stored, EVENT_COLUMNS))
     days = lake.dead_letters.partitions_of(_recheck_rows(letters).where(F.col(REASON).isNull()).select("letter.*"))
-    if days:
-        lake.dead_letters.rewrite(lambda rows: rejected(_recheck_rows(rows)).select("letter.*"), days)
+    lake.dead_letters.rewrite(lambda rows: rejected(_recheck_rows(rows)).select("letter.*"), days)
     return judged.select(
         "source_topic",
         "value",

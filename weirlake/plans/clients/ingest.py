@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirlake.plans.clients.lake import ClientLake, merge_into_snapshot
@@ -55,7 +55,7 @@ def ingest_clients(
                 lambda: lake.processed.append(processed, batch.name),
             )
             if any_accepted:
-                merge_into_snapshot(lake.latest, processed, keep_new_columns)
+                merge_into_snapshot(lake.latest, processed, keep_new_columns, processed.count())
 
     for_each_batch(log.stream(topics), store, checkpoint).awaitTermination()
 
@@ -84,14 +84,25 @@ def rebuild_clients(
     For use after a change of rules, on a log that still holds the full history. No checkpoint is
     involved. An empty log, which is likely a wrong address, leaves the lake alone.
     """
-    envelopes = log.read(topics)
-    if envelopes.isEmpty():
-        return
-    time = run_time or datetime.now(UTC)
-    with cached(check(parse_messages(envelopes), require_email)) as checked:
+    _rebuild(parse_messages(log.read(topics)), lake, run_time or datetime.now(UTC), require_email)
+
+
+def reprocess_archive(lake: ClientLake, *, require_email: bool = False) -> None:
+    """Like `rebuild_clients`, but from the raw zone, which outlives the broker's retention.
+
+    Every message keeps the time of the run that archived it, so unchanged rules give unchanged zones.
+    """
+    archived = lake.raw.read().select("source_topic", "value", "ingest_ts")
+    _rebuild(parse_values(archived), lake, F.col("ingest_ts"), require_email)
+
+
+def _rebuild(messages: DataFrame, lake: ClientLake, time: datetime | Column, require_email: bool) -> None:
+    with cached(check(messages, require_email)) as checked:
+        if checked.isEmpty():
+            return
         processed = processed_rows(checked, time)
         side_by_side(
-            log.spark,
+            messages.sparkSession,
             lambda: lake.dead_letters.replace(dead_letter_rows(checked, time), lake.dead_letters.partitions()),
             lambda: lake.processed.replace(processed, lake.processed.partitions()),
             lambda: lake.latest.replace(latest_records(processed)),
@@ -157,3 +168,12 @@ def clients_backfill_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         rebuild_clients(exported_log(spark, data_dir, "client_log"), lake, EXPORT_RUN_TIME)
     return outcome_counts(lake)
+
+
+def clients_reprocess_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot that the archived client log gives when it is reprocessed with an email now required."""
+    root = scratch_folder(spark)
+    lake = ClientLake.at(spark, root)
+    archive_clients(exported_log(spark, data_dir, "client_log"), lake.raw, f"{root}/checkpoint", EXPORT_RUN_TIME)
+    reprocess_archive(lake, require_email=True)
+    return lake.current_records()

@@ -30,23 +30,30 @@ class ClientLake:
             latest=Snapshot(spark, f"{root}/curated/clients/latest"),
         )
 
+    def current_records(self) -> DataFrame:
+        """The snapshot, or no rows while no client has been accepted."""
+        return self.latest.read() if self.latest.exists() else self.processed.read([])
+
     def rows_per_run(self) -> DataFrame:
         """Rows and clients per store and run. For every run, raw should equal dlq plus processed."""
         stores = {
-            "raw": (self.raw, "ingest_ts"),
-            "dlq": (self.dead_letters, "processed_at"),
-            "processed": (self.processed, "processed_at"),
-            **({"latest": (self.latest, "processed_at")} if self.latest.exists() else {}),
+            "raw": self.raw.read().withColumnRenamed("ingest_ts", "processed_at"),
+            "dlq": self.dead_letters.read(),
+            "processed": self.processed.read(),
+            "latest": self.current_records(),
         }
         rows = union_all(
-            store.read().select(F.lit(name).alias("zone"), F.col(time).alias("run_time"), "client_id")
-            for name, (store, time) in stores.items()
+            stored.select(F.lit(name).alias("zone"), F.col("processed_at").alias("run_time"), "client_id")
+            for name, stored in stores.items()
         )
         return rows.groupBy("zone", "run_time").agg(
             F.count("*").alias("row_count"), F.count_distinct("client_id").alias("client_count")
         )
 
 
-def merge_into_snapshot(snapshot: Snapshot, processed: DataFrame, keep_new_columns: bool = False) -> None:
+def merge_into_snapshot(
+    snapshot: Snapshot, processed: DataFrame, keep_new_columns: bool = False, row_count: int | None = None
+) -> None:
     """Add new clients to the stored snapshot and replace those with a later record; none is removed."""
-    snapshot.replace(upsert_latest(snapshot.read_if_exists(), processed, ["client_id"], RECENCY, keep_new_columns))
+    old = snapshot.read_if_exists()
+    snapshot.replace(upsert_latest(old, processed, "client_id", RECENCY, keep_new_columns, row_count))

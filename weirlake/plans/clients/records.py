@@ -3,7 +3,7 @@
 import re
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirlake.functions.payloads import Fields
@@ -78,20 +78,21 @@ def with_day(rows: DataFrame, time: str = "processed_at") -> DataFrame:
     return rows.withColumns(padded_day_parts(F.col(time)))
 
 
-def stamp(rows: DataFrame, run_time: datetime, column: str = "processed_at") -> DataFrame:
-    """Add the run's time and its year, month and day."""
-    return with_day(rows.withColumn(column, instant_literal(run_time)), column)
+def stamp(rows: DataFrame, run_time: datetime | Column, column: str = "processed_at") -> DataFrame:
+    """Add the run's time, or each row's own, and its year, month and day."""
+    time = instant_literal(run_time) if isinstance(run_time, datetime) else run_time
+    return with_day(rows.withColumn(column, time), column)
 
 
-def raw_rows(messages: DataFrame, run_time: datetime) -> DataFrame:
+def raw_rows(messages: DataFrame, run_time: datetime | Column) -> DataFrame:
     return stamp(messages, run_time, "ingest_ts").select(*RAW_FIELDS)
 
 
-def dead_letter_rows(checked: DataFrame, run_time: datetime) -> DataFrame:
+def dead_letter_rows(checked: DataFrame, run_time: datetime | Column) -> DataFrame:
     return stamp(rejected(checked), run_time).select(*DEAD_LETTER_FIELDS)
 
 
-def processed_rows(checked: DataFrame, run_time: datetime) -> DataFrame:
+def processed_rows(checked: DataFrame, run_time: datetime | Column) -> DataFrame:
     clean = accepted(checked).withColumns({"name": F.col("clean_name"), "email": F.col("clean_email")})
     return stamp(clean, run_time).select(*PROCESSED_FIELDS)
 

@@ -1,26 +1,25 @@
 """Live tables about what clients do: their purchase sessions and their first days after signing up."""
 
 from datetime import timedelta
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirlake.functions.times import interval, wall_time
 from weirlake.operators.layouts import align
 from weirlake.operators.rules import accepted
-from weirlake.operators.sessions import to_sessions, to_spans
-from weirlake.operators.skew import find_hot_keys, lookup, restrict
+from weirlake.operators.sessions import START, Sessions, week_number
+from weirlake.operators.skew import find_hot_keys, lookup, lookup_for_batch
 from weirlake.plans.clients.records import TOPIC_PATTERN, check, parse_messages
 from weirlake.plans.sales.events import only, purchases, stream_events
 from weirlake.sources.exports import exported_log, exported_stream, exported_table
 from weirlake.sources.logs import Log
 from weirlake.storage.scratch import scratch_folder
 from weirlake.streaming.batches import Batch, cached, for_each_batch
-from weirlake.streaming.tables import KeyedTable
+from weirlake.streaming.tables import KeyedTable, id_range
 
-SESSION_GAP = timedelta(minutes=30)
+PURCHASE_SESSIONS = Sessions("client_id", timedelta(minutes=30), ("purchases", "revenue"))
 CONVERSION_PERIOD = timedelta(hours=72)
 
 SESSION_FIELDS = {
@@ -31,30 +30,45 @@ SESSION_FIELDS = {
     "revenue": "double",
 }
 ACTIVITY_FIELDS = {"client_id": "bigint", "is_signup": "boolean", "broker_time": "timestamp", "sale_id": "bigint"}
-CONVERSION_FIELDS = {"client_id": "bigint", "signed_up_at": "timestamp", "first_sale_at": "timestamp", "early_sales": "bigint"}
+CONVERSION_FIELDS = {
+    "client_id": "bigint",
+    "signed_up_at": "timestamp",
+    "first_sale_at": "timestamp",
+    "early_sales": "bigint",
+}
+
+
+class SessionTable:
+    """Each client's purchase sessions, stored by week. A late purchase can join two sessions into one."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        week, derive = week_number(F.col(START)), PURCHASE_SESSIONS.within_weeks
+        self._weeks = KeyedTable(spark, path, "client_id", week, SESSION_FIELDS, SESSION_FIELDS, derive)
 
-def session_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Each client's purchase sessions. A late purchase can join two of them, which are then replaced."""
-    merge = partial(to_sessions, key="client_id", gap=SESSION_GAP)
-    return KeyedTable.at(spark, path, "client_id", SESSION_FIELDS, SESSION_FIELDS, merge)
+    def read(self) -> DataFrame:
+        return PURCHASE_SESSIONS.across_weeks(self._weeks.read())
 
+    def absorb(self, batch: Batch) -> None:
+        amounts = {"purchases": F.lit(1), "revenue": F.coalesce("price", F.lit(0.0))}
+        self._weeks.apply(PURCHASE_SESSIONS.spans(batch.rows, "timestamp", amounts), batch.name)
 
-def start_sessions(events: DataFrame, table: KeyedTable, checkpoint: str, every: timedelta | None = None) -> StreamingQuery:
+
+def start_sessions(
+    events: DataFrame, table: SessionTable, checkpoint: str, every: timedelta | None = None
+) -> StreamingQuery:
     """Keep the session table current from a stream of typed sales events."""
-    totals = {"purchases": F.lit(1), "revenue": F.coalesce("price", F.lit(0.0))}
+    return for_each_batch(purchases(events).select("client_id", "timestamp", "price"), table.absorb, checkpoint, every)
 
-    def absorb(batch: Batch) -> None:
-        table.apply(to_spans(batch.rows, "client_id", "timestamp", SESSION_GAP, totals), batch.name)
 
-    return for_each_batch(purchases(events).select("client_id", "timestamp", "price"), absorb, checkpoint, every)
+def _within_period() -> Column:
+    return wall_time(F.col("broker_time")) <= wall_time(F.col("signed_up_at")) + interval(CONVERSION_PERIOD)
 
 
-def conversions(activity: DataFrame, period: timedelta = CONVERSION_PERIOD) -> DataFrame:
+def conversions(activity: DataFrame) -> DataFrame:
     """Each client that signed up, with its sales in the period after its first sign-up."""
-    time, signed_up_at = F.col("broker_time"), F.col("signed_up_at")
+    time = F.col("broker_time")
     signups = activity.where("is_signup").groupBy("client_id").agg(F.min(time).alias("signed_up_at"))
-    is_early = ~F.col("is_signup") & (time >= signed_up_at) & (wall_time(time) <= wall_time(signed_up_at) + interval(period))
+    is_early = ~F.col("is_signup") & (time >= F.col("signed_up_at")) & _within_period()
     return (
         lookup(activity, signups, find_hot_keys(activity, "client_id"), "inner")
         .groupBy("client_id", "signed_up_at")
@@ -65,9 +79,9 @@ def conversions(activity: DataFrame, period: timedelta = CONVERSION_PERIOD) -> D
     )
 
 
-def conversion_table(spark: SparkSession, path: str, period: timedelta = CONVERSION_PERIOD) -> KeyedTable:
+def conversion_table(spark: SparkSession, path: str) -> KeyedTable:
     """New clients and their early sales. The journal keeps sales whose sign-up has yet to arrive."""
-    return KeyedTable.at(spark, path, "client_id", ACTIVITY_FIELDS, CONVERSION_FIELDS, partial(conversions, period=period))
+    return KeyedTable(spark, path, "client_id", id_range("client_id"), ACTIVITY_FIELDS, CONVERSION_FIELDS, conversions)
 
 
 def start_conversions(
@@ -79,11 +93,14 @@ def start_conversions(
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Follow both logs. `known_clients` is a fixed table of those who signed up before the logs begin."""
+    known = known_clients.select("client_id", F.lit(True).alias("is_known"))
 
     def absorb(batch: Batch) -> None:
+        clients = known.unionByName(table.read().select("client_id", "signed_up_at"), allowMissingColumns=True)
+        # A sign-up can only move back in time, so what comes after a client's period will never count.
+        matters = F.col("is_known").isNull() & (F.col("signed_up_at").isNull() | _within_period())
         with cached(batch.rows) as activity:
-            known = restrict(known_clients.select("client_id"), activity, "client_id")
-            table.apply(lookup(activity, known, find_hot_keys(activity, "client_id"), "anti"), batch.name)
+            table.apply(lookup_for_batch(activity, clients, "client_id").where(matters), batch.name)
 
     saves = accepted(check(parse_messages(client_log.stream(TOPIC_PATTERN))))
     signups = saves.withColumns({"is_signup": F.lit(True), "broker_time": F.col("kafka_timestamp")})
@@ -95,7 +112,7 @@ def start_conversions(
 def stream_purchase_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase sessions once the history has been streamed."""
     root = scratch_folder(spark)
-    table = session_table(spark, f"{root}/sessions")
+    table = SessionTable(spark, f"{root}/sessions")
     start_sessions(exported_stream(spark, data_dir, "sale_history"), table, f"{root}/checkpoint").awaitTermination()
     return table.read()
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirlake.functions.times import interval
 from weirlake.operators.layouts import align, union_all
-from weirlake.operators.skew import find_hot_keys, lookup, restrict
+from weirlake.operators.skew import lookup_for_batch, restrict
 from weirlake.plans.sales.events import (
     DAY_FIELDS,
     EVENT_FIELDS,
@@ -26,7 +26,7 @@ from weirlake.storage.scratch import scratch_folder, scratch_snapshot
 from weirlake.storage.snapshots import Snapshot
 from weirlake.storage.zones import Zone
 from weirlake.streaming.batches import Batch, cached, for_each_batch
-from weirlake.streaming.tables import KeyedTable, append_unseen
+from weirlake.streaming.tables import KeyedTable, append_unseen, id_range
 
 ENRICHED_FIELDS = {
     "partition_no": "int",
@@ -66,18 +66,18 @@ def start_enrichment(
     """Append each new sale with its buyer's record, as the snapshot has it when the sale's batch runs."""
 
     def enrich(batch: Batch) -> None:
+        buyers = clients.read().select(
+            "client_id",
+            F.lit(True).alias("client_known"),
+            F.col("name").alias("client_name"),
+            F.col("email").alias("client_email"),
+        )
         with cached(batch.rows) as sales:
-            buyers = restrict(clients.read(), sales, "client_id").select(
-                "client_id",
-                F.lit(True).alias("client_known"),
-                F.col("name").alias("client_name"),
-                F.col("email").alias("client_email"),
-            )
-            enriched = lookup(sales, buyers, find_hot_keys(sales, "client_id"))
-            table.append(enriched.fillna({"client_known": False}), batch.name)
+            table.append(lookup_for_batch(sales, buyers, "client_id").fillna({"client_known": False}), batch.name)
 
     creates = stream_events(log, only("create"))
-    return for_each_batch(creates.select(*(name for name in ENRICHED_FIELDS if name in creates.columns)), enrich, checkpoint, every)
+    needed = [name for name in ENRICHED_FIELDS if name in creates.columns]
+    return for_each_batch(creates.select(*needed), enrich, checkpoint, every)
 
 
 def _days_between(first: Column, last: Column) -> Column:
@@ -139,7 +139,7 @@ def start_quick_cancellations(
 
 def sales_state_table(spark: SparkSession, path: str) -> KeyedTable:
     """The current-sales table, with the journal that lets a late event take its place in a sale's order."""
-    return KeyedTable.at(spark, path, "sale_id", EVENT_FIELDS, STATE_FIELDS, current_state)
+    return KeyedTable(spark, path, "sale_id", id_range("sale_id"), EVENT_FIELDS, STATE_FIELDS, current_state)
 
 
 def start_state_upserts(log: Log, table: KeyedTable, checkpoint: str, every: timedelta | None = None) -> StreamingQuery:

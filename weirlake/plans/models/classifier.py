@@ -5,6 +5,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirlake.storage.scratch import materialize
+
 _MARGIN = 1e-6
 
 
@@ -15,9 +17,10 @@ def train(examples: DataFrame, feature_count: int, model_path: str, penalty: flo
     a young lake with no examples, or only one label, still gives a model.
     """
     blank = F.array_repeat(F.lit(0.0), feature_count).alias("features")
-    prior = examples.sparkSession.range(2, numPartitions=1).select(blank, F.col("id").alias("label"), F.lit(0.01).alias("weight"))
-    weighted = examples.select("features", "label", F.lit(1.0).alias("weight")).unionByName(prior)
-    learner = LogisticRegression(featuresCol="_vector", weightCol="weight", regParam=penalty, family="binomial", tol=1e-5)
+    labels = examples.sparkSession.range(2, numPartitions=1).toDF("label")
+    prior = labels.select(blank, "label", F.lit(0.01).alias("weight"))
+    weighted = materialize(examples.select("features", "label", F.lit(1.0).alias("weight")).unionByName(prior))
+    learner = LogisticRegression(featuresCol="_vector", weightCol="weight", regParam=penalty, tol=1e-5)
     learner.fit(weighted.withColumn("_vector", array_to_vector("features"))).save(model_path)
 
 

@@ -1,6 +1,6 @@
 """The sales job: stream three topics into the raw and the trusted table, exactly once."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,6 +12,7 @@ from weirlake.plans.sales.events import (
     ACTION_FIELDS,
     TOPICS,
     only,
+    parse_events,
     raw_rows,
     read_events,
     stream_events,
@@ -25,7 +26,7 @@ from weirlake.sources.exports import exported_log, exported_table
 from weirlake.sources.logs import Log
 from weirlake.storage.scratch import scratch_folder
 from weirlake.storage.snapshots import Snapshot
-from weirlake.storage.zones import day_partitions
+from weirlake.storage.zones import Partition, day_partitions
 from weirlake.streaming.batches import Batch, await_all, cached, for_each_batch
 from weirlake.streaming.sinks import Sink, fan_out
 
@@ -68,6 +69,12 @@ def backfill_days(log: Log, lake: SalesLake, first_day: date, last_day: date, to
         )
 
 
+def restore_trusted(lake: SalesLake, days: Sequence[Partition]) -> None:
+    """Rebuild days of the trusted table from the raw table's payloads, when the log no longer has them."""
+    messages = lake.raw.read(days).select(F.col("payload").alias("value"), F.lower("event_type").alias("action"))
+    lake.trusted.replace(trusted_rows(parse_events(messages, F.col("action"))), days)
+
+
 def preview(log: Log, action: str = "create", rows_per_partition: int = 10, topics: Mapping[str, str] = TOPICS) -> DataFrame:
     """The first events of each partition of one topic, streamed with a scratch checkpoint.
 
@@ -130,3 +137,11 @@ def sales_backfill_days(
 def sales_stream_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten new sales on each partition of the create topic."""
     return preview(exported_log(spark, data_dir, "sale_log"))
+
+
+def sales_restore_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trusted table as restored from a raw table that holds the sale log; the payloads lose nothing."""
+    lake = SalesLake.set_up(scratch_database(spark))
+    lake.raw.append(raw_rows(read_events(exported_log(spark, data_dir, "sale_log"))))
+    restore_trusted(lake, lake.raw.partitions())
+    return lake.trusted.read()

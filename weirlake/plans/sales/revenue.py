@@ -5,25 +5,26 @@ from pyspark.sql import functions as F
 
 from weirlake.functions.amounts import total
 from weirlake.operators.skew import find_hot_keys, lookup
-from weirlake.plans.sales.events import bookings, is_type, purchases
+from weirlake.plans.sales.events import EVENT_FIELDS, is_type, purchases
 from weirlake.sources.exports import exported_table
 
 
 def bookings_with_status(events: DataFrame) -> DataFrame:
     """Each booking with `is_cancelled`: whether its sale has a delete, at any time."""
     cancelled = events.where(is_type("DELETE")).select("sale_id", F.lit(True).alias("is_cancelled")).distinct()
-    hot = find_hot_keys(events.where(is_type("CREATE")), "sale_id")
-    return lookup(bookings(events), cancelled, hot).fillna({"is_cancelled": False})
+    creates = events.where(is_type("CREATE")).select(*EVENT_FIELDS)
+    return lookup(creates, cancelled, find_hot_keys(creates, "sale_id"), distinct=True).fillna({"is_cancelled": False})
 
 
 def revenue_rollup(events: DataFrame) -> DataFrame:
     """Bookings, buyers and revenue per day, month, year and overall."""
-    booked = bookings_with_status(events).where(F.col("timestamp").isNotNull())
-    day = F.col("timestamp").cast("date").cast("string")
-    grains = {"year": F.substring_index(day, "-", 1), "month": F.substring_index(day, "-", 2), "day": day}
+    day = F.col("timestamp").cast("date")
+    starts = {"year": F.trunc(day, "year"), "month": F.trunc(day, "month"), "day": day}
     periods = (
-        booked.withColumns(grains)
-        .rollup(*grains)
+        bookings_with_status(events)
+        .where(F.col("timestamp").isNotNull())
+        .withColumns(starts)
+        .rollup(*starts)
         .agg(
             F.count("*").alias("bookings"),
             F.count_if("is_cancelled").alias("cancelled"),
@@ -33,11 +34,13 @@ def revenue_rollup(events: DataFrame) -> DataFrame:
             total(F.when(~F.col("is_cancelled"), F.col("price"))).alias("net"),
         )
     )
-    finest_first = list(reversed(grains))
+    date_parts = {"day": 3, "month": 2, "year": 1}
+    grains = (F.when(F.col(grain).isNotNull(), grain) for grain in date_parts)
+    labels = (F.substring_index(F.col(grain).cast("string"), "-", parts) for grain, parts in date_parts.items())
     return periods.select(
-        F.coalesce(*(F.when(F.col(name).isNotNull(), name) for name in finest_first), F.lit("total")).alias("grain"),
-        F.coalesce(*finest_first, F.lit("all")).alias("period"),
-        *(name for name in periods.columns if name not in grains),
+        F.coalesce(*grains, F.lit("total")).alias("grain"),
+        F.coalesce(*labels, F.lit("all")).alias("period"),
+        *(name for name in periods.columns if name not in starts),
     )
 
 

@@ -3,7 +3,6 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from weirlake.operators.layouts import union_all
 from weirlake.plans.sales.events import ACTION_FIELDS, EVENT_FIELDS, TOPICS, only, read_events, stream_events, unified

@@ -42,9 +42,7 @@ def run_both_domains(clients: Domain, sales: Domain, overview: Snapshot, run_tim
         lambda: ingest_clients(clients.log, clients.lake, clients.checkpoint, run_time),
         lambda: ingest_sales(sales.log, sales.lake, sales.checkpoint),
     )
-    latest = clients.lake.latest
-    records = latest.read() if latest.exists() else clients.lake.processed.read([])
-    overview.replace(client_overview(records, sales.lake.trusted.read()))
+    overview.replace(client_overview(clients.lake.current_records(), sales.lake.trusted.read()))
 
 
 def both_domains_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirlake.functions.times import utc_date
@@ -13,6 +13,7 @@ from weirlake.operators.skew import sized_lookup
 from weirlake.plans.clients.lake import ClientLake
 from weirlake.plans.clients.records import TOPICS, parse_messages, with_day
 from weirlake.plans.sales.events import TRUSTED_FIELDS, with_event_day
+from weirlake.plans.sales.lake import SalesLake
 from weirlake.session import side_by_side
 from weirlake.sources.exports import exported_log, exported_table
 from weirlake.sources.logs import Log
@@ -33,19 +34,26 @@ def masked_clients(snapshot: DataFrame, salt: str) -> DataFrame:
 
 
 class ErasureTarget(NamedTuple):
-    """A store with a `client_id` column. With `keep_rows` an erased client's rows only lose their id."""
+    """A store to erase clients from. Their rows are removed or, given `detach`, take those values instead."""
 
     store: Zone | Snapshot
-    keep_rows: bool = False
+    detach: Mapping[str, Column] | None = None
+    client_id: Column | None = None
+    """Where a row names its client, if not in the column `client_id`."""
 
 
-def lake_targets(clients: ClientLake, trusted_sales: Zone) -> dict[str, ErasureTarget]:
-    """Every store of the two ingest jobs that has a client id column."""
+def lake_targets(clients: ClientLake, sales: SalesLake) -> dict[str, ErasureTarget]:
+    """Every store that the two ingest jobs write. Sales stay, for the books, but lose their buyer."""
     stores = {"raw": clients.raw, "dlq": clients.dead_letters, "processed": clients.processed}
     if clients.latest.exists():
         stores["latest"] = clients.latest
-    targets = {name: ErasureTarget(store) for name, store in stores.items()}
-    return {**targets, "sales_trusted": ErasureTarget(trusted_sales, keep_rows=True)}
+    buyer = F.get_json_object("payload", "$.client_id").cast("long")
+    without_buyer = F.regexp_replace("payload", ',"client_id":-?[0-9]+', ',"client_id":null')
+    return {
+        **{name: ErasureTarget(store) for name, store in stores.items()},
+        "sales_raw": ErasureTarget(sales.raw, {"payload": without_buyer}, buyer),
+        "sales_trusted": ErasureTarget(sales.trusted, {"client_id": F.lit(None)}),
+    }
 
 
 def erasure_requests(log: Log) -> DataFrame:
@@ -59,24 +67,26 @@ def erase_clients(client_ids: DataFrame, targets: Mapping[str, ErasureTarget]) -
     Only partitions that hold an erased client are rewritten, and a snapshot's previous version is
     overwritten too. A run that was interrupted is completed by running it again.
     """
-    erased = materialize(client_ids.select("client_id", F.lit(True).alias("is_erased")).distinct())
-    erase = partial(_erase_from, erased, erased.count())
+    erased = materialize(client_ids.select(F.col("client_id").alias("_client")).distinct())
+    erase = partial(_erase_from, erased.withColumn("_erased", F.lit(True)), erased.count())
     steps = (partial(erase, name, target) for name, target in targets.items())
     return union_all(side_by_side(client_ids.sparkSession, *steps))
 
 
 def _erase_from(erased: DataFrame, erased_count: int, name: str, target: ErasureTarget) -> DataFrame:
-    store, stays = target.store, F.col("is_erased").isNull()
+    store, stays = target.store, F.col("_erased").isNull()
+    client_id = F.col("client_id") if target.client_id is None else target.client_id
 
     def marked(rows: DataFrame) -> DataFrame:
-        return sized_lookup(rows, erased, "client_id", erased_count)
+        return sized_lookup(rows.withColumn("_client", client_id), erased, "_client", erased_count)
 
     def purged(rows: DataFrame) -> DataFrame:
-        if target.keep_rows:
-            return marked(rows).withColumn("client_id", F.when(stays, F.col("client_id"))).select(*rows.columns)
-        return marked(rows).where(stays).select(*rows.columns)
+        if target.detach is None:
+            return marked(rows).where(stays).select(*rows.columns)
+        values = {column: F.when(stays, F.col(column)).otherwise(value) for column, value in target.detach.items()}
+        return marked(rows).withColumns(values).select(*rows.columns)
 
-    counts = F.count("*").alias("rows"), F.count("is_erased").alias("affected")
+    counts = F.count("*").alias("rows"), F.count("_erased").alias("affected")
     if isinstance(store, Snapshot):
         parts = marked(store.read()).agg(*counts).collect()
         store.replace(purged(store.read()))
@@ -91,7 +101,7 @@ def _erase_from(erased: DataFrame, erased_count: int, name: str, target: Erasure
         F.lit(sum(part.rows for part in parts)).cast("long").alias("rows_before"),
         F.lit(sum(part.affected for part in parts)).cast("long").alias("rows_affected"),
         F.count("*").alias("rows_after"),
-        F.count_distinct("client_id").alias("clients_after"),
+        F.count_distinct(client_id).alias("clients_after"),
     )
 
 
@@ -116,6 +126,6 @@ def client_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
         "client_snapshot": ErasureTarget(lake.latest),
         "client_history": ErasureTarget(lake.processed),
         "client_rejects": ErasureTarget(lake.dead_letters),
-        "sale_history": ErasureTarget(sales, keep_rows=True),
+        "sale_history": ErasureTarget(sales, detach={"client_id": F.lit(None)}),
     }
     return erase_clients(erasure_requests(exported_log(spark, data_dir, "client_log")), targets)

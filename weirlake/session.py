@@ -1,7 +1,9 @@
 """Spark sessions for the command line and for tests, and running jobs side by side in one."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -9,14 +11,21 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# Batches are cached for seconds, and compressing their text would take as long as parsing it.
+FAST_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **FAST_CACHE,
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+_SETTINGS_LOCK = RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Sizing is left to the cluster, and no job's result depends on it."""
@@ -24,6 +33,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a moment, as when starting a stream, which takes its own copy of them."""
+    with _SETTINGS_LOCK:
+        before = {name: spark.conf.get(name) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so that one's last tasks don't leave the cluster idle.
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirlake.functions.payloads import Fields, ddl
@@ -33,6 +33,11 @@ class FileTable(Zone):
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         return self.spark.table(self.name) if partitions is None else super().read(partitions)
 
+    def register_partitions(self) -> None:
+        """Tell the catalog about every partition that the folder holds."""
+        self._register(self.partitions())
+        self.spark.catalog.refreshTable(self.name)
+
     def _move_in(self, staging: StoragePath, files: list[str]) -> None:
         # Registering comes first because a retry no longer sees the files that were already moved.
         self._register({self._partition(file) for file in files})
@@ -41,8 +46,7 @@ class FileTable(Zone):
 
     def _overwrite(self, rows: DataFrame, partitions: Iterable[Partition], layout: Layout | None) -> None:
         super()._overwrite(rows, partitions, layout)
-        self._register(self.partitions())
-        self.spark.catalog.refreshTable(self.name)
+        self.register_partitions()
 
     def _register(self, partitions: Iterable[Partition]) -> None:
         specs = [
@@ -62,19 +66,24 @@ class TransactionalTable:
     name: str
     table_format: str
 
-    def read(self) -> DataFrame:
-        return self.spark.table(self.name)
+    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        rows = self.spark.table(self.name)
+        return rows if partitions is None else rows.where(self._is_in(partitions))
 
     def append(self, rows: DataFrame) -> None:
         rows.select(*self.read().columns).writeTo(self.name).append()
 
     def replace(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
         """Make the rows the whole content of the partitions, in one commit."""
+        rows.select(*self.read().columns).writeTo(self.name).overwrite(self._is_in(partitions))
+
+    @staticmethod
+    def _is_in(partitions: Iterable[Partition]) -> Column:
         matches = (
             reduce(and_, (F.col(name).eqNullSafe(F.lit(value).cast("int")) for name, value in zip(DAY_COLUMNS, day)))
             for day in partitions
         )
-        rows.select(*self.read().columns).writeTo(self.name).overwrite(reduce(or_, matches, F.lit(False)))
+        return reduce(or_, matches, F.lit(False))
 
 
 Table = FileTable | TransactionalTable
@@ -99,14 +108,21 @@ class Database:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.qualify()} LOCATION {_literal(self.location)}")
 
     def create_table(self, name: str, fields: Fields) -> Table:
-        """Create the table unless it exists, and open it as the catalog defines it."""
-        table = self.qualify(name)
+        """Create the table unless it exists, and open it. Files that its folder already holds are taken in."""
+        is_new = not self.spark.catalog.tableExists(self.qualify(name))
         properties = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in self.table_properties.items())
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({ddl(fields)}) USING {_identifier(self.table_format)}"
+            f"CREATE TABLE IF NOT EXISTS {self.qualify(name)} ({ddl(fields)}) USING {_identifier(self.table_format)}"
             f" PARTITIONED BY ({', '.join(DAY_COLUMNS)}) LOCATION {_literal(f'{self.location}/{name}')}"
             + (f" TBLPROPERTIES ({properties})" if properties else "")
         )
+        table = self._open(self.qualify(name), fields)
+        if is_new and isinstance(table, FileTable):
+            table.register_partitions()
+        return table
+
+    def _open(self, table: str, fields: Fields) -> Table:
+        """The table with the format and location that the catalog has for it, which may predate these settings."""
         details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {table}").collect()}
         table_format = details["Provider"].lower()
         if table_format in FILE_FORMATS:
@@ -119,7 +135,8 @@ class Database:
 
     def describe(self) -> DataFrame:
         """One row per table and column, with the table's row count."""
-        names = [row.tableName for row in self.spark.sql(f"SHOW TABLES IN {self.qualify()}").collect() if not row.isTemporary]
+        listed = self.spark.sql(f"SHOW TABLES IN {self.qualify()}").collect()
+        names = [row.tableName for row in listed if not row.isTemporary]
         return reduce(DataFrame.unionByName, map(self._describe_table, names))
 
     def _describe_table(self, name: str) -> DataFrame:

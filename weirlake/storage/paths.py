@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import re
 
 from pyspark.sql import SparkSession
@@ -11,16 +12,19 @@ class StoragePath:
     """A path on local disk, HDFS or an object store, reached with the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._location = str(location).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._location)
+        self._path = self._hadoop_path(self._location)
         self._store = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._location
 
-    def __truediv__(self, child: str) -> StoragePath:
-        return StoragePath(self._spark, f"{self._location}/{child}")
+    def __truediv__(self, name: str) -> StoragePath:
+        child = copy.copy(self)
+        child._location = f"{self._location}/{name}"
+        child._path = self._hadoop_path(child._location)
+        return child
 
     def exists(self) -> bool:
         return self._store.exists(self._path)
@@ -31,7 +35,7 @@ class StoragePath:
     def find(self, pattern: str) -> list[str]:
         """What matches a glob pattern below this folder, as paths relative to it."""
         literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self._location)
-        matches = self._store.globStatus(StoragePath(self._spark, f"{literal}/{pattern}")._path) or []
+        matches = self._store.globStatus(self._hadoop_path(f"{literal}/{pattern}")) or []
         depth = pattern.count("/") + 1
         return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
 

@@ -2,8 +2,10 @@
 
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ Layout = Callable[[DataFrame], DataFrame]
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _DATA_FILES = "[!_.]*"
+_MOVES_AT_ONCE = 16
 
 
 def day_partitions(first_day: date, last_day: date) -> list[Partition]:
@@ -108,6 +111,8 @@ class Zone:
         """
         self.recover()
         partitions = self.partitions() if partitions is None else list(partitions)
+        if not partitions:
+            return
         saved = self._root / "_rewrite"
         rows = change(self.read(partitions)).select(*self.fields)
         rows.write.mode("overwrite").parquet(str(saved / "rows"))
@@ -146,17 +151,19 @@ class Zone:
         return staging.find(f"{self._folder_pattern}/{_DATA_FILES}")
 
     def _move_in(self, staging: StoragePath, files: list[str]) -> None:
-        root = self._root
-        for file in files:
+        def move(file: str) -> None:
             # An object store moves by copying, so a stop can leave a file in both places.
-            if not (target := root / file).exists():
+            if not (target := self._root / file).exists():
                 (staging / file).move_to(target)
 
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            list(pool.map(move, files))
+
     def _no_rows(self) -> DataFrame:
         nulls = (F.lit(None).cast(kind).alias(name) for name, kind in self.fields.items())
         return self.spark.range(1).select(*nulls).limit(0)
 
-    @property
+    @cached_property
     def _root(self) -> StoragePath:
         return StoragePath(self.spark, self.path)
 

@@ -9,6 +9,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from weirlake.session import FAST_CACHE, with_settings
 from weirlake.storage.paths import StoragePath
 from weirlake.storage.scratch import scratch_folder
 
@@ -66,7 +67,8 @@ def for_each_batch(
     def deliver(rows: DataFrame, number: int) -> None:
         handle(Batch(rows, f"{token}-{number}", notes))
 
-    return launch(stream.writeStream.outputMode(output_mode).foreachBatch(deliver), checkpoint, every)
+    with with_settings(stream.sparkSession, FAST_CACHE):
+        return launch(stream.writeStream.outputMode(output_mode).foreachBatch(deliver), checkpoint, every)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
@@ -92,9 +94,10 @@ def stop_when_idle(queries: Sequence[StreamingQuery]) -> None:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch for several writes. Its lineage stays, so a lost executor's share is computed again."""
+    """Compute a batch once for several writes. Its lineage stays, so a lost executor's share can be redone."""
     try:
-        yield rows.persist()
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -9,19 +9,23 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirlake.functions.payloads import Fields
 from weirlake.functions.times import day_parts, utc_date
 from weirlake.operators.merges import replace_keys, unseen
-from weirlake.operators.skew import sized_lookup
+from weirlake.operators.skew import fits_broadcast, restrict
+from weirlake.session import with_settings
 from weirlake.sources.logs import ENVELOPE
 from weirlake.storage.snapshots import Snapshot
 from weirlake.storage.zones import Zone
 from weirlake.streaming.batches import Batch, cached, for_each_batch
 
+STATE_PARTITIONS = 4
+IDS_PER_RANGE = 1 << 20
+
 
 def keep_totals(
     totals: DataFrame, keys: Sequence[str], table: Snapshot, checkpoint: str, every: timedelta | None = None
@@ -33,16 +37,24 @@ def keep_totals(
 
     def upsert(batch: Batch) -> None:
         with cached(batch.rows) as changed:
-            table.replace(replace_keys(table.read_if_exists(), changed, keys).coalesce(1))
+            table.replace(replace_keys(table.read_if_exists(), changed, keys))
 
-    return for_each_batch(totals, upsert, checkpoint, every, output_mode="update")
+    # Each state partition is a store that commits in every batch, and it only receives partial totals.
+    with with_settings(table.spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
+        return for_each_batch(totals, upsert, checkpoint, every, output_mode="update")
 
 
 def append_unseen(zone: Zone, rows: DataFrame, batch: str | None = None) -> None:
     """Append one copy of each row that the zone lacks. Copies share a partition, so no other is read."""
-    with cached(rows.select(*zone.fields).distinct()) as distinct:
-        stored = zone.read(zone.partitions_of(distinct))
-        zone.append(unseen(distinct, stored, list(zone.fields)), batch)
+    columns = list(zone.fields)
+    distinct = rows.select(*columns).distinct()
+    if not zone.partitions():
+        zone.append(distinct, batch)
+        return
+    digest = {"_digest": F.xxhash64(*columns)}
+    with cached(distinct.withColumns(digest)) as offered:
+        stored = zone.read(zone.partitions_of(offered)).withColumns(digest)
+        zone.append(unseen(offered, restrict(stored, offered, "_digest"), columns), batch)
 
 
 def set_aside(envelopes: DataFrame, folder: str) -> None:
@@ -51,51 +63,47 @@ def set_aside(envelopes: DataFrame, folder: str) -> None:
     append_unseen(zone, envelopes.withColumns(day_parts(utc_date(F.col("timestamp")))))
 
 
-@dataclass(frozen=True)
+def id_range(key: str) -> Column:
+    """A bucket per range of ids, so that recently issued ids share few. Ids beyond 32 bits wrap around."""
+    return F.pmod(F.floor(F.col(key) / IDS_PER_RANGE), (1 << 32) // IDS_PER_RANGE)
+
+
+@dataclass(frozen=True, eq=False)
 class KeyedTable:
     """A table whose rows for a key are a function of all the entries that have arrived for that key.
 
-    Entries are kept in a journal. Journal and table are split into buckets by ranges of the integer
-    key, so that a batch of recently issued ids touches few buckets.
+    Entries are kept in a journal. Journal and table are partitioned by `bucket`, an integer expression
+    over their common columns, and `derive` must not combine entries of different keys or buckets.
     """
 
+    spark: SparkSession
+    path: str
     key: str
+    bucket: Column
+    entry_fields: Fields
+    row_fields: Fields
     derive: Callable[[DataFrame], DataFrame]
-    journal: Zone
-    current: Zone
-    keys_per_range: int = 1 << 16
-    buckets: int = 1024
-
-    @classmethod
-    def at(
-        cls,
-        spark: SparkSession,
-        path: str,
-        key: str,
-        entry_fields: Fields,
-        row_fields: Fields,
-        derive: Callable[[DataFrame], DataFrame],
-    ) -> "KeyedTable":
-        def zone(name: str, fields: Fields) -> Zone:
-            return Zone(spark, f"{path}/{name}", {**fields, "bucket": "int"}, ["bucket"])
-
-        return cls(key, derive, zone("journal", entry_fields), zone("current", row_fields))
 
     def read(self) -> DataFrame:
-        return self.current.read().drop("bucket")
+        return self._zone("current", self.row_fields).read().drop("bucket")
 
     def apply(self, entries: DataFrame, batch: str) -> None:
-        """Journal the entries once, and replace the rows of their keys. Keys must not be null."""
-        with cached(self._bucketed(entries)) as new, cached(new.select(self.key, "bucket").distinct()) as touched:
-            if not self.journal.append(new, batch):
+        """Journal the entries once, and replace the rows of their keys. Keys must not be null.
+
+        A batch with too many keys to broadcast has its buckets derived whole, which needs no join.
+        """
+        journal, current = self._zone("journal", self.entry_fields), self._zone("current", self.row_fields)
+        with cached(entries.withColumn("bucket", self.bucket)) as new:
+            if not journal.append(new, batch):
                 return
-            key_counts = touched.groupBy(F.col("bucket").cast("string")).count().collect()
-            buckets, key_count = [(row[0],) for row in key_counts], sum(row[1] for row in key_counts)
-            keys = touched.select(self.key)
-            history = sized_lookup(self.journal.read(buckets), keys, self.key, key_count, "semi")
-            others = sized_lookup(self.current.read(buckets), keys, self.key, key_count, "anti")
-            self.current.replace(others.unionByName(self._bucketed(self.derive(history.drop("bucket")))), buckets)
-
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        key_range = F.floor(F.col(self.key) / self.keys_per_range)
-        return rows.withColumn("bucket", F.pmod(key_range, self.buckets).cast("int"))
+            buckets = journal.partitions_of(new)
+            history, others = journal.read(buckets), current.read([])
+            if current.partitions() and fits_broadcast(self.spark, new.count()):
+                keys = F.broadcast(new.select(self.key))
+                history = history.join(keys, self.key, "semi")
+                others = current.read(buckets).join(keys, self.key, "anti")
+            derived = self.derive(history.drop("bucket")).withColumn("bucket", self.bucket)
+            current.replace(others.unionByName(derived), buckets)
+
+    def _zone(self, name: str, fields: Fields) -> Zone:
+        return Zone(self.spark, f"{self.path}/{name}", {**fields, "bucket": "int"}, ["bucket"])
