@@ -15,7 +15,8 @@ from weirlake.sources.logs import ENVELOPE
 ABSENT = object()
 
 NAMES = ["  joão DA silva ", "ANA", "ana", "josé-maría d'ávila", "Søren ﬁlho", "\tbo", "ｂｅｎ", "लीलू", "한 글", " x"]
-EMAILS = [" JOÃO@Example.COM ", "a@b.example", "A@b.example", "c@d.example\n", "e@f.example", "x@y@z.example", "a b@c.d"]
+EMAILS = [" JOÃO@Example.COM ", "a@b.example", "A@b.example", "c@d.example\n", "e@f.example"]
+EMAILS += ["x@y@z.example", "a b@c.d"]
 CLEAN_EMAILS = [None, "", "none@x.invalid", "no-at-sign", "a@b@c.example", *(f"u{n}@x.example" for n in range(40))]
 PRICES = [None, 0.0, -5.25, 1.005, 10.0, 10.0, 99.99, 120.5, 2500.0]
 REASONS = [None, "", "  ", "Refused", " refused ", "não", "x" * 3000]
@@ -24,8 +25,8 @@ BROKEN += [b'"text"', b'{"client_id": 1, "name": "A"} tail', b'{"client_id": 1}{
 GAPS = [timedelta(0), timedelta(0), timedelta(milliseconds=1), timedelta(minutes=30), timedelta(hours=1)]
 GAPS += [timedelta(hours=1, minutes=30, milliseconds=1), timedelta(hours=24), timedelta(hours=72), timedelta(hours=168)]
 
-HISTORY_DAYS = [datetime(2023, 10, 31, 23, 30), datetime(2023, 11, 5, 1), datetime(2023, 11, 15), datetime(2023, 12, 31)]
-LOG_DAYS = [datetime(2024, 1, 1, tzinfo=UTC), datetime(2024, 1, 15, 23, tzinfo=UTC), datetime(2024, 1, 30, 23, tzinfo=UTC)]
+HISTORY_DAYS = [datetime(2023, *parts) for parts in [(10, 31, 23, 30), (11, 5, 1), (11, 15), (12, 31)]]
+LOG_DAYS = [datetime(2024, 1, day, hour, tzinfo=UTC) for day, hour in [(1, 0), (15, 23), (30, 23)]]
 
 
 class _Maker(random.Random):
@@ -105,13 +106,14 @@ class _Maker(random.Random):
 
     def client_log(self):
         actions = self.choices(["create", "update", "delete"], [6, 3, 1], k=500)
-        names = [self.mostly("clients.{}.v1", "clients.{}.v1.retry", "x.clients.{}.v1", "clients-{}-v1") for _ in actions]
+        spellings = ("clients.{}.v1", "clients.{}.v1.retry", "x.clients.{}.v1", "clients-{}-v1")
+        names = [self.mostly(*spellings) for _ in actions]
         return self.log([(name.format(action), self.client_message(action)) for name, action in zip(names, actions)])
 
     def sale_log(self):
         actions = self.choices(["create", "update", "delete"], [5, 3, 2], k=400)
         messages = [(f"sales.{action}.v1", self.sale_message(action, True)) for action in actions]
-        others = {"sales.cancel.v1": "delete", "sales.create.v2": "create", "sales": "create", "sales.refund.v1": "delete"}
+        others = {"sales.cancel.v1": "delete", "sales.create.v2": "create", "sales": "create", "sales.x.v1": "delete"}
         messages += [(topic, self.sale_message(action, False)) for topic, action in others.items() for _ in range(50)]
         return self.log([*messages, ("sales.update.v1.retry", None)])
 
@@ -151,7 +153,8 @@ class _Maker(random.Random):
             event["items"] = self.pick(None, 0, 1, 1, 3)
         if event_type == "UPDATE" or self.random() < 0.05:
             event["changed_field"] = self.pick("price", "price", "items", "PRICE", None)
-            event["new_value"] = self.pick("120.505", "-3", "7", "007", "7\n", "1,5", "1e3", ".5", "1234567890", "٣", None)
+            near_numbers = ("7\n", "1,5", "1e3", ".5", "1234567890", "٣")
+            event["new_value"] = self.pick("120.505", "-3", "7", "007", *near_numbers, None)
         if event_type == "DELETE" or self.random() < 0.05:
             event["reason"] = self.choice(REASONS)
         return event
@@ -195,7 +198,10 @@ def write_odd_folder(folder, seed=0):
             _without(PROCESSED_FIELDS, *day),
             make.with_copies([make.processed(make.key(70)) for _ in range(250)]),
         ),
-        "client_rejects": (_without(DEAD_LETTER_FIELDS, *day), make.with_copies([make.dead_letter() for _ in range(150)])),
+        "client_rejects": (
+            _without(DEAD_LETTER_FIELDS, *day),
+            make.with_copies([make.dead_letter() for _ in range(150)]),
+        ),
         "sale_history": (EVENT_FIELDS, make.with_copies([make.sale_event() for _ in range(700)])),
         "client_outbox": (
             {**outbox, "name": "string", "email": "string", "new_value": "string"},

@@ -102,7 +102,8 @@ class Inbox:
         for value in values:
             self._offset += 1
             data = json.dumps(value).encode() if isinstance(value, dict) else value
-            records.append({"topic": topic, "partition_no": 0, "log_offset": self._offset, "value": data, "timestamp": at})
+            position = {"topic": topic, "partition_no": 0, "log_offset": self._offset}
+            records.append({**position, "value": data, "timestamp": at})
         self.add(records)
 
     def add(self, records):

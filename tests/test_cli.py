@@ -1,6 +1,7 @@
 """The command line, from outboxes to erasure. Names are made up."""
 
 import json
+import os
 import uuid
 
 import pytest
@@ -42,8 +43,8 @@ def test_clients_from_outbox_to_snapshot(spark, run, odd_dir, tmp_path):
     assert_same(lake.latest.read(), clients_outbox_to_snapshot(spark, odd_dir))
 
     processed = tuples(lake.processed.read())
-    for command in (f"redrive {root}", f"reprocess-clients {root}", f"rebuild-clients {log} {root} --run-time 2024-02-01"):
-        run(command)
+    for command in ("redrive", "reprocess-clients", f"rebuild-clients {log} --run-time 2024-02-01"):
+        run(f"{command} {root}")
         assert tuples(lake.processed.read()) == processed
 
 
@@ -63,21 +64,36 @@ def test_sales_from_outbox_through_maintenance(spark, run, odd_dir, tmp_path, da
 def test_a_new_catalog_takes_in_the_stored_partitions(spark, run, tmp_path, database):
     Inbox(spark, tmp_path / "log").send("sales.create.v1", {"sale_id": 1, "timestamp": 0})
     for name in (database, f"{database}_again"):
-        run(f"ingest-sales --log {tmp_path}/log --sales-root {tmp_path}/lake --database {name} --checkpoint {tmp_path}/c --once")
+        lake = f"--sales-root {tmp_path}/lake --database {name}"
+        run(f"ingest-sales --log {tmp_path}/log {lake} --checkpoint {tmp_path}/checkpoint --once")
         assert tuples(spark.table(f"{name}.sales_trusted"), "sale_id", "year") == [(1, 1970)]
 
 
+def test_a_relative_root_starts_at_the_working_folder(run, tmp_path, database):
+    (tmp_path / "log").mkdir()
+    lake = f"--sales-root {os.path.relpath(tmp_path)}/lake --database {database}"
+    run(f"ingest-sales --log {tmp_path}/log {lake} --checkpoint {tmp_path}/checkpoint --once")
+    assert (tmp_path / "lake").is_dir()
+
+
+def test_a_reversed_range_of_days_is_refused(run, tmp_path, database):
+    with pytest.raises(ValueError, match="before it begins"):
+        run(f"restore-sales --sales-root {tmp_path} --database {database} --first-day 2024-01-02 --last-day 2024-01-01")
+
+
 def test_erase_reaches_the_archive_and_the_payloads(spark, run, tmp_path, database):
     inbox = Inbox(spark, tmp_path / "log")
     inbox.send("clients.create.v1", {"client_id": 7, "name": "ana"}, {"client_id": 8, "name": "ben"})
     inbox.send("clients.delete.v1", {"client_id": 7})
-    inbox.send("sales.create.v1", {"event_id": ',"client_id":7', "sale_id": 1, "client_id": 7}, {"sale_id": 2, "client_id": 8})
-    log, clients, sales = f"--log {inbox.log.path}", f"--clients-root {tmp_path}/a", f"--sales-root {tmp_path}/b --database {database}"
+    inbox.send("sales.create.v1", {"event_id": ',"client_id":7', "sale_id": 1, "client_id": 7})
+    inbox.send("sales.create.v1", {"sale_id": 2, "client_id": 8})
+    log, clients = f"--log {inbox.log.path}", f"--clients-root {tmp_path}/a"
+    sales = f"--sales-root {tmp_path}/b --database {database}"
     run(f"ingest-clients {log} {clients} --checkpoint {tmp_path}/c")
     run(f"ingest-sales {log} {sales} --checkpoint {tmp_path}/d --once")
     run(f"erase {log} {clients} {sales}")
     lake = ClientLake.at(spark, f"{tmp_path}/a")
     assert tuples(lake.raw.read(), "client_id") == tuples(lake.latest.read(), "client_id") == [(8,)]
     assert tuples(spark.table(f"{database}.sales_trusted"), "sale_id", "client_id") == [(1, None), (2, 8)]
-    payloads = [json.loads(payload) for _, payload in tuples(spark.table(f"{database}.sales_raw"), "sale_id", "payload")]
-    assert [(payload["event_id"], payload["client_id"]) for payload in payloads] == [(',"client_id":7', None), (None, 8)]
+    payloads = [json.loads(text) for _, text in tuples(spark.table(f"{database}.sales_raw"), "sale_id", "payload")]
+    assert [(sale["event_id"], sale["client_id"]) for sale in payloads] == [(',"client_id":7', None), (None, 8)]

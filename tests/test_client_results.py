@@ -37,11 +37,6 @@ def test_snapshot_holds_each_clients_latest_record(spark, data_dir, messages, jo
     assert_same(job(spark, data_dir), expected)
 
 
-def test_reprocessing_the_archive_applies_the_stricter_rule(spark, data_dir, messages):
-    with_email = [row for row in plain.processed(messages) if row["email"] is not None]
-    assert_same(ingest.clients_reprocess_archive(spark, data_dir), plain.latest(with_email))
-
-
 def test_latest_records_of_the_log_alone(spark, data_dir, messages):
     assert_same(stages.latest_accepted_records(spark, data_dir), plain.latest(plain.processed(messages)))
 
@@ -95,8 +90,10 @@ def test_change_feed_lists_real_changes_only(spark, data_dir, messages):
     for new in plain.latest([*before.values(), *plain.processed(messages)]):
         old = before.get(new["client_id"], {})
         if pick(old, "name", "email") != pick(new, "name", "email"):
-            values = {f"{side}_{name}": row.get(name) for side, row in (("old", old), ("new", new)) for name in ("name", "email")}
-            expected.append(pick(new, "client_id", "event_id") | values | {"change_type": "changed" if old else "inserted"})
+            change = pick(new, "client_id", "event_id") | {"change_type": "changed" if old else "inserted"}
+            for name in ("name", "email"):
+                change |= {f"old_{name}": old.get(name), f"new_{name}": new[name]}
+            expected.append(change)
     assert_same(snapshot.snapshot_change_feed(spark, data_dir), expected)
 
 
@@ -149,12 +146,14 @@ def test_changes_give_what_applying_them_one_by_one_does(spark, data_dir, messag
     fields = {"name": (plain.clean_name, bool), "email": (plain.clean_email, plain.is_email)}
 
     def order(message):
-        return plain.nulls_first(message["event_timestamp"], topics.index(message["topic"]), *pick(message, *POSITION).values())
+        rank = topics.index(message["topic"])
+        return plain.nulls_first(message["event_timestamp"], rank, message["partition_no"], message["log_offset"])
 
     for message in sorted(messages, key=order):
-        client_id, action, applied = message["client_id"], message["topic"].split(".")[1], {"last_event_id": message["event_id"]}
+        client_id, action = message["client_id"], message["topic"].split(".")[1]
+        applied = {"client_id": client_id, "last_event_id": message["event_id"]}
         if action == "create" and not message["invalid_reason"]:
-            clients[client_id] = {"client_id": client_id, "name": message["clean_name"], "email": message["clean_email"], **applied}
+            clients[client_id] = {"name": message["clean_name"], "email": message["clean_email"], **applied}
         elif action == "update" and client_id in clients and message["changed_field"] in fields:
             clean, passes = fields[message["changed_field"]]
             if passes(value := clean(message["new_value"])):
@@ -182,7 +181,8 @@ def test_each_message_counts_in_six_windows(spark, data_dir, messages):
         for back in range(6):
             windows[hour - timedelta(hours=back), message["source_topic"]].append(message["invalid_reason"])
     expected = [
-        {"window_start": start, "source_topic": topic, "messages": len(found), "reject_rate": 1 - found.count(None) / len(found)}
+        {"window_start": start, "source_topic": topic, "messages": len(found)}
+        | {"reject_rate": 1 - found.count(None) / len(found)}
         | {reason: found.count(reason) for reason in REASONS}
         for (start, topic), found in windows.items()
     ]
@@ -192,7 +192,8 @@ def test_each_message_counts_in_six_windows(spark, data_dir, messages):
 def test_new_clients_and_their_early_sales(spark, data_dir, messages):
     known = {row["client_id"] for row in read_table(data_dir, "client_snapshot")}
     saves = [message for message in messages if not message["invalid_reason"] and message["client_id"] not in known]
-    signups = {save["client_id"]: save["timestamp"] for save in sorted(saves, key=lambda save: save["timestamp"], reverse=True)}
+    saves.sort(key=lambda save: save["timestamp"], reverse=True)
+    signups = {save["client_id"]: save["timestamp"] for save in saves}
     sales = [
         (record["timestamp"], plain.body_of(record["value"]))
         for record in read_table(data_dir, "sale_log")
@@ -206,7 +207,8 @@ def test_new_clients_and_their_early_sales(spark, data_dir, messages):
             if body.get("client_id") == client_id and start <= time <= start + timedelta(hours=72)
         ]
         expected.append(
-            {"client_id": client_id, "signed_up_at": start, "first_sale_at": min((time for time, _ in early), default=None)}
+            {"client_id": client_id, "signed_up_at": start}
+            | {"first_sale_at": min((time for time, _ in early), default=None)}
             | {"early_sales": len({sale_id for _, sale_id in early} - {None})}
         )
     assert_same(stream_signup_conversion(spark, data_dir), expected)

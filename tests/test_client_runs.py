@@ -44,7 +44,8 @@ def test_later_runs_read_only_new_messages_and_win(inbox, lake, run, tmp_path):
     run(DAY_1)
     inbox.send(CREATE, save(2, "late but older", 10), save(3, "cy", 70))
     run(DAY_2)
-    assert tuples(lake.latest.read(), "client_id", "name", "day") == [(1, "Ana", "01"), (2, "Late But Older", "02"), (3, "Cy", "02")]
+    latest = tuples(lake.latest.read(), "client_id", "name", "day")
+    assert latest == [(1, "Ana", "01"), (2, "Late But Older", "02"), (3, "Cy", "02")]
     assert lake.processed.read().count() == lake.raw.read().count() == 5
 
     before = files_under(tmp_path / "lake")
@@ -68,7 +69,9 @@ def test_a_missing_email_is_rejected_only_on_request(inbox, lake, run):
     assert tuples(lake.dead_letters.read(), "client_id", "invalid_reason") == [(2, "invalid_email")]
 
 
-@pytest.mark.parametrize(("owner", "step", "call"), [(Zone, "append", 2), (StoragePath, "move_to", 2), (Snapshot, "replace", 1)])
+@pytest.mark.parametrize(
+    ("owner", "step", "call"), [(Zone, "append", 2), (StoragePath, "move_to", 2), (Snapshot, "replace", 1)]
+)
 def test_a_stopped_run_is_finished_with_its_own_time(inbox, lake, run, stop_at, owner, step, call):
     inbox.send(CREATE, save(1, "ana"))
     run(DAY_1)
@@ -101,7 +104,8 @@ def test_a_damaged_snapshot_is_not_taken_for_a_first_run(inbox, lake, run):
 
 @pytest.mark.parametrize(("keep_new_columns", "width"), [(False, 3), (True, 10)])
 def test_a_narrow_snapshot_keeps_its_layout_unless_asked(spark, inbox, lake, run, keep_new_columns, width):
-    lake.latest.replace(spark.createDataFrame([("Old", 1, DAY_1)], "name string, client_id long, processed_at timestamp"))
+    layout = "name string, client_id long, processed_at timestamp"
+    lake.latest.replace(spark.createDataFrame([("Old", 1, DAY_1)], layout))
     inbox.send(CREATE, save(1, "ana", 20), save(1, "zoe", 10))
     run(DAY_2, keep_new_columns=keep_new_columns)
     merged = lake.latest.read()
@@ -120,7 +124,8 @@ def test_a_rebuild_replaces_all_earlier_days(inbox, lake, run):
     inbox.send(CREATE, save(1, "ana"), save(2, "ben", email="b@c.example"))
     run(DAY_1)
     rebuild_clients(inbox.log, lake, DAY_2, require_email=True)
-    assert tuples(lake.processed.read(), "client_id", "day") == tuples(lake.latest.read(), "client_id", "day") == [(2, "02")]
+    for store in (lake.processed, lake.latest):
+        assert tuples(store.read(), "client_id", "day") == [(2, "02")]
     assert tuples(lake.dead_letters.read(), "client_id", "day") == [(1, "02")]
 
     rebuild_clients(inbox.log, lake, DAY_3, topics=["no.such.topic"])

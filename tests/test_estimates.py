@@ -29,7 +29,7 @@ def folder(request, spark, data_root, odd_dir, tmp_path_factory):
         F.timestamp_add("DAY", spread(5, 4) * 5, F.lit("2023-09-20").cast("timestamp_ntz")).alias("timestamp"),
     ).write.parquet(f"{crowded}/sale_history.parquet")
     saved_at = F.lit("2023-09-15").cast("timestamp").alias("processed_at")
-    spark.range(100_000).select(F.col("id").alias("client_id"), saved_at).write.parquet(f"{crowded}/client_history.parquet")
+    spark.range(100_000).toDF("client_id").select("*", saved_at).write.parquet(f"{crowded}/client_history.parquet")
     return str(crowded)
 
 
@@ -39,7 +39,8 @@ def events(folder):
 
 
 def creates(events, *filled):
-    return [e for e in events if e["event_type"] == "CREATE" and all(e[name] is not None for name in ("timestamp", *filled))]
+    complete = (event for event in events if all(event[name] is not None for name in ("timestamp", *filled)))
+    return [event for event in complete if event["event_type"] == "CREATE"]
 
 
 def test_active_buyers(spark, folder, events):
@@ -66,7 +67,8 @@ def test_domain_overlap(spark, folder, events):
         saved, buying = months[row["activity_month"]]
         for name, clients in {"saved": saved, "buying": buying, "either": saved | buying}.items():
             assert row[f"{name}_clients"] == pytest.approx(len(clients), rel=0.03)
-        assert row["both_clients"] == pytest.approx(len(saved & buying), abs=0.03 * len(saved | buying) * bool(saved and buying))
+        slack = 0.03 * len(saved | buying) if saved and buying else 0
+        assert abs(row["both_clients"] - len(saved & buying)) <= slack
 
 
 def test_price_quantiles(spark, folder, events):

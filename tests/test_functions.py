@@ -27,7 +27,13 @@ def test_strip_accents_agrees_with_the_unicode_database(spark):
 
 
 def test_names_are_trimmed_of_spaces_only_and_capitalized_by_word(spark):
-    cases = {" ana-maría D'ÁVILA": "Ana-maria D'avila", "Søren  ﬁlho": "Søren  Filho", "\tbo": "\tbo", "\u00a0li": " Li", None: None}
+    cases = {
+        " ana-maría D'ÁVILA": "Ana-maria D'avila",
+        "Søren  ﬁlho": "Søren  Filho",
+        "\tbo": "\tbo",
+        " li": " Li",
+        None: None,
+    }
     assert_maps(spark, text.normalize_name, cases)
 
 
@@ -61,7 +67,8 @@ def test_the_first_failed_check_is_the_reason(spark):
 
 def test_field_types_follow_the_spelling(spark):
     def types(value):
-        return F.array_join(F.transform(field_types(value, tagged_fields(value)), lambda f: F.concat_ws(":", f["name"], f["json_type"])), " ")
+        fields = field_types(value, tagged_fields(value))
+        return F.array_join(F.transform(fields, lambda field: F.concat_ws(":", field["name"], field["json_type"])), " ")
 
     cases = {
         '{"a":12,"b":12.0,"c":1e2,"d":"12","e":1' + "0" * 50 + "}": "a:integer b:number c:number d:string e:integer",

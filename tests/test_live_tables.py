@@ -68,7 +68,8 @@ def test_enrichment(spark, replay):
 
 @pytest.mark.parametrize("call", [1, 2])
 def test_quick_cancellations(spark, replay, call):
-    seen, table = Zone(spark, replay.path("seen"), TRUSTED_FIELDS), Zone(spark, replay.path("table"), sales.MATCH_FIELDS)
+    seen = Zone(spark, replay.path("seen"), TRUSTED_FIELDS)
+    table = Zone(spark, replay.path("table"), sales.MATCH_FIELDS)
     start = partial(sales.start_quick_cancellations, replay.sale_log, seen, table)
     replay.check(start, (Zone, "append", call), table, sales.stream_quick_cancellations)
 
@@ -85,13 +86,15 @@ def test_sessions(spark, replay):
     table = clients.SessionTable(spark, replay.path("table"))
 
     def start(checkpoint):
-        return clients.start_sessions(stream_files(spark, replay.path("sale_history"), ddl(EVENT_FIELDS)), table, checkpoint)
+        events = stream_files(spark, replay.path("sale_history"), ddl(EVENT_FIELDS))
+        return clients.start_sessions(events, table, checkpoint)
 
     replay.check(start, (Zone, "replace"), table, clients.stream_purchase_sessions)
 
 
 def test_conversions(spark, replay):
-    table, known = clients.conversion_table(spark, replay.path("table")), exported_table(spark, replay.data_dir, "client_snapshot")
+    table = clients.conversion_table(spark, replay.path("table"))
+    known = exported_table(spark, replay.data_dir, "client_snapshot")
     start = partial(clients.start_conversions, replay.client_log, replay.sale_log, known, table)
     replay.check(start, (Zone, "append"), table, clients.stream_signup_conversion)
 
@@ -119,6 +122,19 @@ def test_a_batch_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
     assert table.read().count() == 2
 
 
+def test_a_retry_restores_a_bucket_that_the_stop_emptied(spark, tmp_path, stop_at):
+    inbox, table = Inbox(spark, tmp_path / "log"), sales.sales_state_table(spark, str(tmp_path / "table"))
+    start = partial(sales.start_state_upserts, inbox.log, table, str(tmp_path / "checkpoint"))
+    inbox.send("sales.create.v1", {"sale_id": 1})
+    start().awaitTermination()
+    inbox.send("sales.create.v1", {"sale_id": 2})
+    with stop_at(Zone, "replace"):
+        start().awaitTermination()
+    spark.createDataFrame([], table.read().schema).write.mode("overwrite").parquet(f"{table.path}/current/bucket=0")
+    start().awaitTermination()
+    assert tuples(table.read(), "sale_id") == [(1,), (2,)]
+
+
 @pytest.mark.parametrize("after", [False, True])
 def test_an_hour_is_published_once_and_stragglers_go_aside(spark, tmp_path, stop_at, after):
     inbox, hours = Inbox(spark, tmp_path / "log"), totals.ClosingHours.at(spark, str(tmp_path / "hours"))

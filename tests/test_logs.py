@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NEW_YEAR, Inbox, read_table, rows, tuples
+from tests.support import NEW_YEAR, Inbox, read_table, rows, tuples, write_table
 from weirlake.plans.broker.delivery import offset_gaps
 from weirlake.plans.clients.publish import publish_client_events, publish_clients
 from weirlake.plans.sales.publish import publish_sales_events
@@ -14,13 +14,24 @@ from weirlake.sources.exports import exported_table
 from weirlake.sources.logs import ENVELOPE, FileLog, KafkaLog, open_log
 from weirlake.streaming.batches import drain
 
-CLIENT_KEYS = {"create": "client_id name email", "update": "client_id changed_field new_value", "delete": "client_id reason"}
-SALE_KEYS = {"create": "sale_id client_id price items", "update": "sale_id changed_field new_value", "delete": "sale_id reason"}
+CLIENT_KEYS = {
+    "create": "client_id name email",
+    "update": "client_id changed_field new_value",
+    "delete": "client_id reason",
+}
+SALE_KEYS = {
+    "create": "sale_id client_id price items",
+    "update": "sale_id changed_field new_value",
+    "delete": "sale_id reason",
+}
 
 
 @pytest.mark.parametrize(
     ("job", "outbox", "domain", "keys"),
-    [(publish_client_events, "client_outbox", "clients", CLIENT_KEYS), (publish_sales_events, "sale_outbox", "sales", SALE_KEYS)],
+    [
+        (publish_client_events, "client_outbox", "clients", CLIENT_KEYS),
+        (publish_sales_events, "sale_outbox", "sales", SALE_KEYS),
+    ],
 )
 def test_outbox_rows_survive_the_trip_as_messages(spark, data_dir, job, outbox, domain, keys):
     pending = {row["event_id"]: row for row in read_table(data_dir, outbox) if row["event_action"] in keys}
@@ -60,9 +71,21 @@ def test_a_log_may_be_partitioned_by_topic(spark, tmp_path):
     assert tuples(drain(log.stream(["b"]))) == tuples(log.read(["b"])) == [("b", 0, 2, None, b"2", NEW_YEAR)]
 
 
+@pytest.mark.parametrize("neighbour", ["other.parquet", "day=1/log.parquet"])
+def test_a_single_file_is_streamed_without_its_neighbours(spark, tmp_path, neighbour):
+    for name in ("log.parquet", neighbour):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        write_table(tmp_path / name, ENVELOPE, [{"topic": name}])
+    assert tuples(drain(FileLog(spark, f"{tmp_path}/log.parquet").stream()), "topic") == [("log.parquet",)]
+
+
 @pytest.mark.parametrize(
     ("topics", "subscription"),
-    [(None, {"subscribePattern": ".*"}), (re.compile("a.+"), {"subscribePattern": "a.+"}), (["a", "b"], {"subscribe": "a,b"})],
+    [
+        (None, {"subscribePattern": ".*"}),
+        (re.compile("a.+"), {"subscribePattern": "a.+"}),
+        (["a", "b"], {"subscribe": "a,b"}),
+    ],
 )
 def test_kafka_reader_options(spark, topics, subscription):
     options = open_log(spark, "kafka://one.example:9092,two.example:9092").reader_options(topics)
@@ -71,7 +94,8 @@ def test_kafka_reader_options(spark, topics, subscription):
 
 
 def test_kafka_records_become_envelopes(spark):
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    schema = "key binary, value binary, topic string, partition int, offset long"
+    schema += ", timestamp timestamp, timestampType int"
     records = spark.createDataFrame([(None, b"v", "t", 1, 2, NEW_YEAR, 0)], schema)
     assert KafkaLog._envelopes(records).dtypes == list(ENVELOPE.items())
     assert rows(records.select(*KafkaLog._headers(["offset"]))) == [{"headers": [{"key": "offset", "value": b"2"}]}]

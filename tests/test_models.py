@@ -55,7 +55,8 @@ def test_cancellation_labels(spark, data_dir):
         (sale_id, start, any(start <= time <= start + timedelta(hours=168) for time in times[sale_id]["DELETE"]))
         for sale_id, start in sorted(created.items())
     ]
-    assert tuples(labelled_sales(exported_table(spark, data_dir, "sale_history")), "sale_id", "created_at", "label") == expected
+    sales = labelled_sales(exported_table(spark, data_dir, "sale_history"))
+    assert tuples(sales, "sale_id", "created_at", "label") == expected
 
 
 def test_cancellation_model_beats_price_and_the_base_rate(spark, large_dir):
@@ -78,7 +79,8 @@ def test_return_labels(spark, data_dir):
     past = Counter(client for client, time in sales if time < DECEMBER)
     returned = {client for client, time in sales if DECEMBER <= time < datetime(2023, 12, 31)}
     scored = client_return_model(spark, data_dir).where("probability > 0 AND probability < 1")
-    assert tuples(scored.drop("probability")) == [(client, count, client in returned) for client, count in sorted(past.items())]
+    expected = [(client, count, client in returned) for client, count in sorted(past.items())]
+    assert tuples(scored.drop("probability")) == expected
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
@@ -88,7 +90,8 @@ def test_return_model_keeps_up_with_past_bookings_without_seeing_the_future(spar
     scored = result.toPandas()
     assert auc(scored.label, scored.probability) >= auc(scored.label, scored.past_bookings) - 0.01
     assert log_loss(scored.label, scored.probability) < np.log(2)
-    assert_same(client_return_model(spark, only_before(data_dir, DECEMBER, tmp_path)).drop("label"), result.drop("label"))
+    blind = client_return_model(spark, only_before(data_dir, DECEMBER, tmp_path))
+    assert_same(blind.drop("label"), result.drop("label"))
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
@@ -99,8 +102,10 @@ def test_forecast_beats_the_hourly_mean_without_seeing_the_future(spark, data_ro
     hours = tuples(result)
     assert [row[:2] for row in hours] == [(FORECAST_START + timedelta(hours=n), counts[n]) for n in range(336)]
     baseline = [np.mean([counts[n % 24 - 24 * back] for back in range(1, 29)]) for n in range(336)]
-    assert sum(abs(actual - forecast) for _, actual, forecast in hours) < sum(abs(counts[n] - baseline[n]) for n in range(336))
-    assert_same(hourly_sales_forecast(spark, only_before(data_dir, FORECAST_START, tmp_path)).drop("actual"), result.drop("actual"))
+    error = sum(abs(actual - forecast) for _, actual, forecast in hours)
+    assert error < sum(abs(counts[n] - baseline[n]) for n in range(336))
+    blind = hourly_sales_forecast(spark, only_before(data_dir, FORECAST_START, tmp_path))
+    assert_same(blind.drop("actual"), result.drop("actual"))
 
 
 def test_buying_habits(spark, data_dir):
@@ -110,7 +115,8 @@ def test_buying_habits(spark, data_dir):
             clients[row["client_id"]].append((row["timestamp"].date(), row["price"]))
     today = max(map(max, clients.values()))[0]
     expected = [
-        {"client_id": client, "bookings": len(own), "revenue": sum(price for _, price in own), "recency_days": (today - max(own)[0]).days}
+        {"client_id": client, "bookings": len(own), "revenue": sum(price for _, price in own)}
+        | {"recency_days": (today - max(own)[0]).days}
         for client, own in clients.items()
     ]
     assert_same(client_segments(spark, data_dir).drop("segment"), expected)
@@ -141,7 +147,8 @@ def test_stored_segments_place_later_clients(spark, data_root, tmp_path):
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_models_survive_a_nearly_empty_history(spark, tmp_path, count):
     days = [datetime(2023, 11, 30), datetime(2023, 12, 2), datetime(2023, 10, 1)][:count]
-    sales = [{"event_type": "CREATE", "sale_id": n, "client_id": n, "price": 5.0, "timestamp": day} for n, day in enumerate(days)]
+    sale = {"event_type": "CREATE", "price": 5.0}
+    sales = [sale | {"sale_id": n, "client_id": n, "timestamp": day} for n, day in enumerate(days)]
     write_table(f"{tmp_path}/sale_history.parquet", EVENT_FIELDS, sales)
     assert client_segments(spark, str(tmp_path)).where("segment BETWEEN 0 AND 4").count() == count
     assert hourly_sales_forecast(spark, str(tmp_path)).where("forecast BETWEEN 0 AND 10").count() == 336

@@ -4,6 +4,7 @@ import math
 import random
 import statistics
 from collections import defaultdict
+from datetime import datetime, timedelta
 from itertools import combinations
 
 import pytest
@@ -14,8 +15,9 @@ from weirlake.operators.components import connected_components
 from weirlake.operators.medians import exact_median
 from weirlake.operators.outliers import clip_outliers
 from weirlake.operators.running import count_before, following, max_before, previous, scan, sum_before
+from weirlake.operators.sessions import Sessions
 from weirlake.operators.similarity import close_pairs
-from weirlake.operators.skew import HOT_KEY_SETTING, HotKeys, find_hot_keys, lookup
+from weirlake.operators.skew import HOT_KEY_SETTING, MAX_HOT_KEYS, HotKeys, find_hot_keys, lookup
 from weirlake.plans.clients.identity import client_near_duplicates
 from weirlake.plans.models.prices import sales_price_outliers
 
@@ -30,7 +32,7 @@ def test_hot_keys_are_found_from_a_sample_and_bounded(spark, settings):
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id"))
     assert set(find_hot_keys(spark.range(300_000).select(key.alias("k")), "k").values) == {7, None}
     settings({HOT_KEY_SETTING: 1})
-    assert len(find_hot_keys(spark.range(1000).select((F.col("id") % 100).alias("k")), "k").values) == 32
+    assert len(find_hot_keys(spark.range(9000).selectExpr("id % 3000 AS k"), "k").values) == MAX_HOT_KEYS
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -43,7 +45,8 @@ def test_lookup_equals_a_plain_join(spark, how, hot):
 
 def test_running_values_carry_across_slices(spark, any_scale):
     draw = random.Random(1)
-    records = [(draw.choice([0, draw.randrange(40)]), n or None, draw.choice([None] * 9 + [n % 17])) for n in range(400)]
+    keys = (draw.choice([0, draw.randrange(40)]) for _ in range(400))
+    records = [(key, n or None, draw.choice([None] * 9 + [n % 17])) for n, key in enumerate(keys)]
     value = F.col("v")
     measures = {
         "count": count_before(),
@@ -57,7 +60,8 @@ def test_running_values_carry_across_slices(spark, any_scale):
     for index, record in enumerate(records):
         before, after = ([v for k, _, v in part if k == record[0]] for part in (records[:index], records[index + 1 :]))
         earlier, later = ([v for v in part if v is not None] for part in (before, after))
-        values = len(before), sum(earlier), max(earlier, default=None), [None, *earlier][-1], [*later, None][0], sum(later)
+        nearest = [None, *earlier][-1], [*later, None][0]
+        values = len(before), sum(earlier), max(earlier, default=None), *nearest, sum(later)
         expected.append(dict(zip(["k", "n", "v", *measures], [*record, *values])))
     frame = spark.createDataFrame(records * 2, "k int, n int, v int")
     assert_same(scan(frame, find_hot_keys(frame, "k"), ["n"], measures, distinct=True), expected)
@@ -71,9 +75,20 @@ def test_exact_median(spark):
     assert dict(tuples(medians)) == {g: statistics.median(values) for g, values in groups.items()}
 
 
+def test_a_session_may_span_weeks(spark):
+    gap, start = timedelta(minutes=30), datetime(1969, 12, 20, 0, 10)
+    busy = [start + number * gap for number in range(1200)]
+    after_pause = busy[-1] + gap + timedelta(milliseconds=1)
+    events = spark.createDataFrame([(1, time) for time in [*busy, after_pause]], "k int, time timestamp_ntz")
+    sessions = Sessions("k", gap, ["events"])
+    pieces = sessions.within_weeks(sessions.spans(events, "time", {"events": F.lit(1)}))
+    assert tuples(sessions.across_weeks(pieces)) == [(1, start, busy[-1], 1200), (1, after_pause, after_pause, 1)]
+
+
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark, any_scale):
     chain, star = [(n, n + 1) for n in range(300)], [(1000, n) for n in range(1001, 1200)]
-    edges = spark.createDataFrame([*chain, *star, (-1, -2), (-2, -3), (-3, -1), (-2, -1), (5000, 5000)], "a long, b long")
+    cycle, loop = [(-1, -2), (-2, -3), (-3, -1), (-2, -1)], (5000, 5000)
+    edges = spark.createDataFrame([*chain, *star, *cycle, loop], "a long, b long")
     members = defaultdict(set)
     for node, component in tuples(connected_components(edges)):
         members[component].add(node)
@@ -95,7 +110,8 @@ def edit_distance(a, b):
 def test_close_pairs_are_all_found_however_blocks_are_split(spark, any_scale, max_distance, block_rows):
     draw = random.Random(3)
     words = ["".join(draw.choices("ab🌿", k=draw.randrange(7))) for _ in range(120)]
-    records = sorted({(draw.choice("gh"), draw.choice(["{}", "user{}@x.example", "{}.user"]).format(word)) for word in words})
+    frames = ["{}", "user{}@x.example", "{}.user"]
+    records = sorted({(draw.choice("gh"), draw.choice(frames).format(word)) for word in words})
     expected = [
         (group, *sorted([a, b], key=lambda text: (len(text), text)), edit_distance(a, b))
         for (group, a), (other, b) in combinations(records, 2)

@@ -64,7 +64,8 @@ def test_a_snapshot_merge_broadcasts_new_keys_only_below_the_limit(spark, odd_di
 def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 32})
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
-    events = spark.range(150_000, numPartitions=16).withColumn("k", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    events = spark.range(150_000, numPartitions=16).selectExpr("id", "if(id % 3 = 0, 0, id) AS k")
+    details = spark.range(150_000).selectExpr("id AS k", "id AS detail")
     hot = find_hot_keys(events, "k")
     assert largest_task(scan(events, hot, ["id"], {"earlier": count_before()}), "earlier") < 15_000
-    assert largest_task(lookup(events, spark.range(150_000).selectExpr("id AS k", "id AS detail"), hot), "detail") < 15_000
+    assert largest_task(lookup(events, details, hot), "detail") < 15_000

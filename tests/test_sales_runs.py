@@ -13,7 +13,13 @@ from weirlake.plans.sales.events import TRUSTED_FIELDS, read_events, trusted_row
 from weirlake.plans.sales.ingest import backfill_days, ingest_sales, preview, sales_raw_table, start_sales
 from weirlake.plans.sales.lake import SalesLake, scratch_database
 from weirlake.plans.sales.side_topics import QUARANTINE_FIELDS, migrate_topic, start_with_quarantine
-from weirlake.plans.sales.upkeep import UNIDENTIFIED_FIELDS, compact, daily_totals, merge_new_events, refresh_daily_totals
+from weirlake.plans.sales.upkeep import (
+    UNIDENTIFIED_FIELDS,
+    compact,
+    daily_totals,
+    merge_new_events,
+    refresh_daily_totals,
+)
 from weirlake.plans.statements import statement
 from weirlake.sources.logs import FileLog
 from weirlake.storage.catalog import TransactionalTable
@@ -51,13 +57,15 @@ def checkpoint(tmp_path):
 
 @pytest.mark.parametrize(
     ("job", "column"),
-    [(sales_raw_table, "payload"), (stages.rebuilt_payloads, "raw_payload"), (stages.union_of_topic_streams, "raw_payload")],
+    [
+        (sales_raw_table, "payload"),
+        (stages.rebuilt_payloads, "raw_payload"),
+        (stages.union_of_topic_streams, "raw_payload"),
+    ],
 )
 def test_payloads_hold_the_typed_fields_in_order(spark, data_dir, job, column):
-    expected = [
-        json.dumps({key: event["epoch_seconds" if key == "timestamp" else key] for key in PAYLOAD_KEYS[event["event_type"]]})
-        for event in sql_rows(data_dir, statement("sale_log_events"))
-    ]
+    events = (row | {"timestamp": row["epoch_seconds"]} for row in sql_rows(data_dir, statement("sale_log_events")))
+    expected = [json.dumps({key: event[key] for key in PAYLOAD_KEYS[event["event_type"]]}) for event in events]
     assert sorted(json.dumps(json.loads(row[column])) for row in rows(job(spark, data_dir))) == sorted(expected)
 
 
@@ -67,7 +75,8 @@ def test_one_stream_per_topic_gives_the_same_events(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    "value", [b"{bad", b"", b"[]", b'{"sale_id": 1} x', {"sale_id": "1"}, {"sale_id": 2**31}, {"items": 1.0}, {"price": "NaN"}]
+    "value",
+    [b"{bad", b"", b"[]", b'{"sale_id": 1} x', {"sale_id": "1"}, {"sale_id": 2**31}, {"items": 1.0}, {"price": "NaN"}],
 )
 def test_a_malformed_message_fails_even_a_query_that_would_filter_it_out(inbox, value):
     inbox.send(CREATE, sale(1), value)
@@ -205,4 +214,5 @@ def test_refreshing_totals_twice_doubles_nothing(inbox):
     inbox.send(CREATE, sale(2, 2), sale(3, 2))
     for _ in range(2):
         refresh_daily_totals(totals, stored, read_events(inbox.log).where("log_offset > 2"))
-        assert tuples(totals.read(), "event_day", "events", "added") == [(date(2024, 1, 1), 1, 0), (date(2024, 1, 2), 2, 1)]
+        days = tuples(totals.read(), "event_day", "events", "added")
+        assert days == [(date(2024, 1, 1), 1, 0), (date(2024, 1, 2), 2, 1)]

@@ -29,7 +29,8 @@ def test_overview_of_both_domains(spark, data_dir):
     for client_id in (clients.keys() | {create["client_id"] for create in creates}) - {None}:
         own = [create for create in creates if create["client_id"] == client_id]
         expected.append(
-            {"client_id": client_id, "in_snapshot": client_id in clients, **plain.pick(clients.get(client_id, {}), "name", "email")}
+            plain.pick(clients.get(client_id, {}), "name", "email")
+            | {"client_id": client_id, "in_snapshot": client_id in clients}
             | {"bookings": len(own), "revenue": math.fsum(create["price"] or 0 for create in own)}
             | {"last_sale_at": max(filter(None, (create["timestamp"] for create in own)), default=None)}
         )
@@ -38,7 +39,7 @@ def test_overview_of_both_domains(spark, data_dir):
 
 def test_the_overview_changes_only_when_both_domains_succeed(spark, tmp_path):
     client_inbox, sale_inbox = Inbox(spark, tmp_path / "client_log"), Inbox(spark, tmp_path / "sale_log")
-    clients = Domain(client_inbox.log, ClientLake.at(spark, str(tmp_path / "clients")), str(tmp_path / "client_checkpoint"))
+    clients = Domain(client_inbox.log, ClientLake.at(spark, f"{tmp_path}/clients"), f"{tmp_path}/client_checkpoint")
     sales = Domain(sale_inbox.log, SalesLake.set_up(scratch_database(spark)), str(tmp_path / "sale_checkpoint"))
     overview = Snapshot(spark, str(tmp_path / "overview"))
     sale_inbox.send("sales.create.v1", {"client_id": 1, "price": 5})
@@ -67,7 +68,8 @@ def test_no_file_holds_an_erased_client_after_an_interrupted_erasure_is_repeated
     with stop_at(*stop):
         erase_clients(frame.where("client_id = 7"), targets)
     report = erase_clients(frame.where("client_id = 7"), targets)
-    assert tuples(report, "table_name", "rows_after", "clients_after") == [("sales", 5, 2), ("snapshot", 3, 2), ("zone", 3, 2)]
+    left = tuples(report, "table_name", "rows_after", "clients_after")
+    assert left == [("sales", 5, 2), ("snapshot", 3, 2), ("zone", 3, 2)]
     files = [path for path in files_under(tmp_path) if path.suffix == ".parquet"]
     assert {value for path in files for value in pq.ParquetFile(path).read()["client_id"].to_pylist()} == {8, 9, None}
     assert files_under(tmp_path / "zone/day=3") == untouched

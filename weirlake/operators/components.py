@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    ordered = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    ordered = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
     return scratch_table(ordered.distinct())
 
 
@@ -43,5 +43,6 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _rename(rows: DataFrame, column: str, names: DataFrame, name_count: int) -> DataFrame:
-    renamed = sized_lookup(rows, names.select(F.col("node").alias(column), F.col("component").alias("_name")), column, name_count)
+    new_names = names.select(F.col("node").alias(column), F.col("component").alias("_name"))
+    renamed = sized_lookup(rows, new_names, column, name_count)
     return renamed.withColumn(column, F.coalesce("_name", column)).drop("_name")

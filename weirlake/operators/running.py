@@ -76,11 +76,11 @@ def scan_slices(
     """Add the measures, given a slice number that never falls along `order`. Keys must not be null."""
     sliced = rows.withColumn(_SLICE, slice_no)
     slices = [*keys, _SLICE]
-    summaries = sliced.groupBy(*slices).agg(*(measure.of_slice(order).alias(name) for name, measure in measures.items()))
-    carried = summaries.select(
-        *slices, *(measure.over(F.col(name), keys, [_SLICE]).alias(f"_far_{name}") for name, measure in measures.items())
-    )
-    within = sliced.withColumns({name: measure.over(measure.value, slices, order) for name, measure in measures.items()})
+    summary = [measure.of_slice(order).alias(name) for name, measure in measures.items()]
+    far = [measure.over(F.col(name), keys, [_SLICE]).alias(f"_far_{name}") for name, measure in measures.items()]
+    near = {name: measure.over(measure.value, slices, order) for name, measure in measures.items()}
+    carried = sliced.groupBy(*slices).agg(*summary).select(*slices, *far)
+    within = sliced.withColumns(near)
     return within.join(carried, slices).select(
         *(name for name in rows.columns if name != _SLICE),
         *(measure.merge(F.col(name), F.col(f"_far_{name}")).alias(name) for name, measure in measures.items()),

@@ -14,7 +14,7 @@ from weirlake.operators.skew import sized_lookup
 from weirlake.storage.scratch import scratch_table
 
 
-def close_pairs(rows: DataFrame, group: str, text: str, max_distance: int, block_rows: int = 24) -> DataFrame:
+def close_pairs(rows: DataFrame, group: str, text: str, max_distance: int, block_rows: int = 64) -> DataFrame:
     """(group, text_a, text_b, distance), once for each two different texts of a group within the distance.
 
     Comparisons are at most `block_rows` per entry of a block; larger blocks are split, never cut short.
@@ -39,8 +39,9 @@ def _length_blocks(texts: DataFrame, max_distance: int) -> DataFrame:
     `rest` is the part of the text that the block has not matched yet; `size` is its length for members.
     """
     roles = [(False, 0), *((True, excess) for excess in range(max_distance + 1))]
-    choices = F.array(*(F.struct(F.lit(probe).alias("probe"), F.lit(excess).alias("excess")) for probe, excess in roles))
-    sized = texts.select("*", F.inline(choices)).withColumn("size", F.length("text") - F.col("excess"))
+    choices = F.array(*(F.struct(F.lit(probe), F.lit(excess)) for probe, excess in roles))
+    cast = texts.select("*", F.inline(choices).alias("probe", "excess"))
+    sized = cast.withColumn("size", F.length("text") - F.col("excess"))
     return sized.where(F.col("size") >= 0).select(
         "group", "text", "probe", F.xxhash64("group", "size").alias("block"), "size", F.col("text").alias("rest")
     )

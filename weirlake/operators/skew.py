@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 HOT_KEY_SETTING = "spark.weirlake.hotKeyRows"
 BROADCAST_SETTING = "spark.weirlake.broadcastRows"
+MAX_HOT_KEYS = 1000
 
 _DEFAULT_HOT_KEY_ROWS = 25_000
 _DEFAULT_BROADCAST_ROWS = 500_000
@@ -38,15 +39,14 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, column: str) -> HotKeys:
     """Estimate, from a sample of one column, which values have more than `hotKeyRows` rows.
 
-    At most four per shuffle partition are returned, heaviest first, so a value that is left out holds
-    under a quarter of an average partition. Pass the plain table where a derived frame would be costly.
+    Only the heaviest `MAX_HOT_KEYS` are returned, so one that is left out holds under a thousandth of
+    the rows. Pass the plain table where a frame derived from it would be costly to sample.
     """
-    spark = rows.sparkSession
-    threshold = int(spark.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
     counts = rows.select(column).sample(fraction, seed=0).groupBy(column).agg(F.count("*").alias("_rows"))
     heavy = counts.where(F.col("_rows") > threshold * fraction).orderBy(F.desc("_rows"))
-    return HotKeys(column, tuple(row[0] for row in heavy.limit(4 * shuffle_partitions(spark)).collect()))
+    return HotKeys(column, tuple(row[0] for row in heavy.limit(MAX_HOT_KEYS).collect()))
 
 
 def split_hot(rows: DataFrame, hot: HotKeys, distinct: bool = False) -> tuple[DataFrame, DataFrame]:

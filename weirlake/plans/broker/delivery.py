@@ -70,7 +70,9 @@ def duplicate_event_ids(envelopes: DataFrame) -> DataFrame:
     identified = messages.withColumn("event_id", only_string(F.col("event_id"))).dropna(subset="event_id")
     # A SHA-256 digest stands in for the value, so that no payload is shuffled.
     variants = identified.groupBy("log_name", "event_id", "topic", F.unhex(F.sha2("bytes", 256))).agg(
-        F.count("*").alias("messages"), F.min("broker_time").alias("first_seen"), F.max("broker_time").alias("last_seen")
+        F.count("*").alias("messages"),
+        F.min("broker_time").alias("first_seen"),
+        F.max("broker_time").alias("last_seen"),
     )
     event_ids = variants.groupBy("log_name", "event_id").agg(
         F.sum("messages").alias("messages"),
@@ -92,7 +94,8 @@ def arrival_lags(envelopes: DataFrame) -> DataFrame:
         .groupBy("topic", utc_date(F.col("broker_time")).alias("broker_day"), band.alias("lag_band"))
         .agg(F.count("*").alias("messages"))
     )
-    return counts.withColumn("share", F.col("messages") / F.sum("messages").over(Window.partitionBy("topic", "broker_day")))
+    all_bands = F.sum("messages").over(Window.partitionBy("topic", "broker_day"))
+    return counts.withColumn("share", F.col("messages") / all_bands)
 
 
 def out_of_order(events: DataFrame, limit: timedelta = timedelta(hours=1)) -> DataFrame:

@@ -16,7 +16,11 @@ def _signatures(envelopes: DataFrame) -> DataFrame:
     return (
         typed.where(F.col("fields").isNotNull())
         .groupBy("topic", "fields")
-        .agg(F.count("*").alias("messages"), F.min("broker_time").alias("first_seen"), F.max("broker_time").alias("last_seen"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("broker_time").alias("first_seen"),
+            F.max("broker_time").alias("last_seen"),
+        )
     )
 
 
@@ -35,7 +39,11 @@ def schema_drift(envelopes: DataFrame, declared: DataFrame) -> DataFrame:
         .join(expected, "topic", "left")
         .select("*", F.inline(F.concat(_last_of_each_name(F.col("fields")), missing)).alias("field_name", "seen_type"))
         .groupBy("topic", "field_name", "seen_type")
-        .agg(F.sum("messages").alias("messages"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+        .agg(
+            F.sum("messages").alias("messages"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
     )
     seen_type, json_type = F.col("seen_type"), F.col("json_type")
     verdict = (

@@ -81,6 +81,7 @@ def redrive(lake: ClientLake, run_time: datetime | None = None) -> DataFrame:
     the job can be stopped and repeated. Only days that hold a recovered letter are rewritten. The snapshot
     is left alone: an old event would win there only for being processed last.
     """
+    lake.dead_letters.recover()
     letters = lake.dead_letters.read()
     judged = materialize(recheck(letters.groupBy("source_topic", "value").agg(F.count("*").alias("copies"))))
     recovered = processed_rows(judged, run_time or datetime.now(UTC))

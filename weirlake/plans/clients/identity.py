@@ -46,7 +46,7 @@ def near_duplicates(snapshot: DataFrame, max_distance: int = 2) -> DataFrame:
     """The pairs of clients with the same name and addresses at most so many edits apart."""
     clients = snapshot.where(~F.col("email").endswith(PLACEHOLDER_SUFFIX)).select("name", "email", "client_id")
     shared = clients.groupBy("name", "email").count().where(F.col("count") > 1)
-    equal = shared.select("name", F.col("email").alias("text_a"), F.col("email").alias("text_b"), F.lit(0).alias("distance"))
+    equal = shared.select("name", "email", "email", F.lit(0)).toDF("name", "text_a", "text_b", "distance")
     pairs = (
         close_pairs(clients, "name", "email", max_distance)
         .unionByName(equal)
@@ -54,7 +54,8 @@ def near_duplicates(snapshot: DataFrame, max_distance: int = 2) -> DataFrame:
         .join(clients.toDF("name", "text_b", "b"), ["name", "text_b"])
         .where((F.col("distance") > 0) | (F.col("a") < F.col("b")))
     )
-    return pairs.select(F.least("a", "b").alias("client_id_a"), F.greatest("a", "b").alias("client_id_b"), "name", "distance")
+    ids = F.least("a", "b").alias("client_id_a"), F.greatest("a", "b").alias("client_id_b")
+    return pairs.select(*ids, "name", "distance")
 
 
 def client_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

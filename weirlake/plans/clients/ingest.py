@@ -24,7 +24,7 @@ from weirlake.session import side_by_side
 from weirlake.sources.exports import exported_log, exported_table
 from weirlake.sources.logs import Log, Subscription
 from weirlake.storage.scratch import scratch_folder
-from weirlake.storage.zones import Zone
+from weirlake.storage.zones import Zone, unshuffled
 from weirlake.streaming.batches import Batch, cached, for_each_batch
 
 
@@ -40,8 +40,9 @@ def ingest_clients(
 ) -> None:
     """Process the messages that have arrived since the last run, then stop.
 
-    Each message is read and parsed once for all four stores. A run that is stopped anywhere is finished
-    by the next one, with the first attempt's time and without doubling a row.
+    Each message is read and parsed once for all four stores, and only the snapshot needs a shuffle. A run
+    that is stopped anywhere is finished by the next one, with the first attempt's time and without
+    doubling a row.
     """
 
     def store(batch: Batch) -> None:
@@ -50,9 +51,9 @@ def ingest_clients(
             processed = processed_rows(checked, time)
             *_, any_accepted = side_by_side(
                 log.spark,
-                lambda: lake.raw.append(raw_rows(checked, time), batch.name),
-                lambda: lake.dead_letters.append(dead_letter_rows(checked, time), batch.name),
-                lambda: lake.processed.append(processed, batch.name),
+                lambda: lake.raw.append(raw_rows(checked, time), batch.name, unshuffled),
+                lambda: lake.dead_letters.append(dead_letter_rows(checked, time), batch.name, unshuffled),
+                lambda: lake.processed.append(processed, batch.name, unshuffled),
             )
             if any_accepted:
                 merge_into_snapshot(lake.latest, processed, keep_new_columns, processed.count())
@@ -66,7 +67,7 @@ def archive_clients(
     """Only archive the new messages, for a deployment that must save them before it can process them."""
 
     def store(batch: Batch) -> None:
-        raw.append(raw_rows(batch.rows, batch.first_attempt_time(run_time)), batch.name)
+        raw.append(raw_rows(batch.rows, batch.first_attempt_time(run_time)), batch.name, unshuffled)
 
     for_each_batch(parse_messages(log.stream(topics)), store, checkpoint).awaitTermination()
 
@@ -100,11 +101,12 @@ def _rebuild(messages: DataFrame, lake: ClientLake, time: datetime | Column, req
     with cached(check(messages, require_email)) as checked:
         if checked.isEmpty():
             return
-        processed = processed_rows(checked, time)
+        letters, processed = dead_letter_rows(checked, time), processed_rows(checked, time)
+        layout = unshuffled if isinstance(time, datetime) else None
         side_by_side(
             messages.sparkSession,
-            lambda: lake.dead_letters.replace(dead_letter_rows(checked, time), lake.dead_letters.partitions()),
-            lambda: lake.processed.replace(processed, lake.processed.partitions()),
+            lambda: lake.dead_letters.replace(letters, lake.dead_letters.partitions(), layout),
+            lambda: lake.processed.replace(processed, lake.processed.partitions(), layout),
             lambda: lake.latest.replace(latest_records(processed)),
         )
 
@@ -135,20 +137,21 @@ def clients_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def clients_processed_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed zone after appending the client log's accepted messages."""
     zone = ClientLake.at(spark, scratch_folder(spark)).processed
-    zone.append(exported_processed_rows(spark, data_dir))
+    zone.append(exported_processed_rows(spark, data_dir), layout=unshuffled)
     return zone.read()
 
 
 def clients_dead_letter_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dead-letter zone after appending the client log's rejected messages, as they were sent."""
     zone = ClientLake.at(spark, scratch_folder(spark)).dead_letters
-    zone.append(dead_letter_rows(check(exported_messages(spark, data_dir)), EXPORT_RUN_TIME))
+    zone.append(dead_letter_rows(check(exported_messages(spark, data_dir)), EXPORT_RUN_TIME), layout=unshuffled)
     return zone.read()
 
 
 def outcome_counts(lake: ClientLake) -> DataFrame:
     """Stored rows, clients and the span of event times, per topic and outcome."""
-    kept = lake.processed.read().select("source_topic", F.lit("accepted").alias("outcome"), "client_id", "event_timestamp")
+    accepted = F.lit("accepted").alias("outcome")
+    kept = lake.processed.read().select("source_topic", accepted, "client_id", "event_timestamp")
     letters = lake.dead_letters.read().select("source_topic", F.col("invalid_reason").alias("outcome"), "value")
     return (
         kept.unionByName(parse_values(letters).select(*kept.columns))
@@ -168,12 +171,3 @@ def clients_backfill_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         rebuild_clients(exported_log(spark, data_dir, "client_log"), lake, EXPORT_RUN_TIME)
     return outcome_counts(lake)
-
-
-def clients_reprocess_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshot that the archived client log gives when it is reprocessed with an email now required."""
-    root = scratch_folder(spark)
-    lake = ClientLake.at(spark, root)
-    archive_clients(exported_log(spark, data_dir, "client_log"), lake.raw, f"{root}/checkpoint", EXPORT_RUN_TIME)
-    reprocess_archive(lake, require_email=True)
-    return lake.current_records()

@@ -54,7 +54,8 @@ def messages_after_two_drains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decoded_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic, key, value and broker time, with the bytes as text."""
-    return decode_messages(replayed_envelopes(spark, data_dir)).select("source_topic", "key", "value", "kafka_timestamp")
+    messages = decode_messages(replayed_envelopes(spark, data_dir))
+    return messages.select("source_topic", "key", "value", "kafka_timestamp")
 
 
 def normalized_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +101,8 @@ def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def processing_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run time, date and partition that each message is given."""
     stamped = stamp(decode_messages(replayed_envelopes(spark, data_dir)), EXPORT_RUN_TIME)
-    return stamped.select(*_POSITION, "processed_at", utc_date(F.col("processed_at")).alias("ingestion_date"), *DAY_COLUMNS)
+    ingestion_date = utc_date(F.col("processed_at")).alias("ingestion_date")
+    return stamped.select(*_POSITION, "processed_at", ingestion_date, *DAY_COLUMNS)
 
 
 def writes_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,8 +39,8 @@ def domain_overlap(processed: DataFrame, events: DataFrame) -> DataFrame:
 
     Theta sketches are used because, unlike HyperLogLog, they can be intersected.
     """
-    saves = processed.select(month_start(utc_date(F.col("processed_at"))).alias("activity_month"), F.col("client_id").alias("saved"))
-    buys = purchases(events).select(month_start(F.col("timestamp")).alias("activity_month"), F.col("client_id").alias("buying"))
+    saves = processed.select(month_start(utc_date(F.col("processed_at"))), "client_id").toDF("activity_month", "saved")
+    buys = purchases(events).select(month_start(F.col("timestamp")), "client_id").toDF("activity_month", "buying")
     months = (
         saves.unionByName(buys, allowMissingColumns=True)
         .groupBy("activity_month")
@@ -52,7 +52,8 @@ def domain_overlap(processed: DataFrame, events: DataFrame) -> DataFrame:
         "either_clients": F.theta_union("saved", "buying", THETA_PRECISION),
         "both_clients": F.theta_intersection("saved", "buying"),
     }
-    return months.select("activity_month", *(F.theta_sketch_estimate(sketch).alias(name) for name, sketch in sets.items()))
+    sizes = (F.theta_sketch_estimate(sketch).alias(name) for name, sketch in sets.items())
+    return months.select("activity_month", *sizes)
 
 
 def approx_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,4 +63,5 @@ def approx_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_domain_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many clients were active in each domain, and in both, per month."""
-    return domain_overlap(exported_table(spark, data_dir, "client_history"), exported_table(spark, data_dir, "sale_history"))
+    processed, events = (exported_table(spark, data_dir, name) for name in ("client_history", "sale_history"))
+    return domain_overlap(processed, events)

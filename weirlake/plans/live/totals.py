@@ -15,7 +15,7 @@ from weirlake.plans.clients.records import TOPIC_PATTERN, check, client_rules, p
 from weirlake.plans.sales.events import TRUSTED_FIELDS, stream_events, with_event_day
 from weirlake.session import side_by_side
 from weirlake.sources.exports import exported_log
-from weirlake.sources.logs import Log
+from weirlake.sources.logs import POSITION, Log
 from weirlake.storage.scratch import scratch_folder
 from weirlake.storage.snapshots import Snapshot
 from weirlake.storage.zones import Zone
@@ -30,7 +30,7 @@ HOURLY_FIELDS = {
     "items": "bigint",
     "max_price": "double",
 }
-LATE_FIELDS = {"topic": "string", "partition_no": "int", "log_offset": "bigint", "broker_time": "timestamp", **TRUSTED_FIELDS}
+LATE_FIELDS = {**POSITION, "broker_time": "timestamp", **TRUSTED_FIELDS}
 
 _HOUR_KEY = ("hour_start", "event_type")
 
@@ -61,7 +61,7 @@ def reject_rates(messages: DataFrame, length: str = "6 hours", step: str = "1 ho
         *(F.count_if(F.col(REASON) == reason).alias(reason) for reason in reasons),
         (F.count(REASON) / F.count("*")).alias("reject_rate"),
     )
-    return counted.select(F.col("window.start").alias("window_start"), "source_topic", "messages", *reasons, "reject_rate")
+    return counted.select(F.col("window.start").alias("window_start"), "*").drop("window")
 
 
 def start_reject_rates(log: Log, table: Snapshot, checkpoint: str, every: timedelta | None = None) -> StreamingQuery:
@@ -104,31 +104,34 @@ class ClosingHours:
             return self.closed.read([]).select(*HOURLY_FIELDS)
         return self.state.read().where(F.col("hour_start").isNotNull()).select(*HOURLY_FIELDS)
 
-    def _deadline(self, hour: Column) -> Column:
-        return hour + interval(timedelta(hours=1) + self.lateness)
+    def _is_over(self, hour: Column, clock: Column) -> Column:
+        """Whether the hour is closed when broker time, in epoch microseconds, reaches the clock."""
+        return hour + interval(timedelta(hours=1) + self.lateness) <= wall_time(F.timestamp_micros(clock.cast("long")))
 
     def _advance(self, batch: Batch) -> None:
+        """The state is replaced last, so a retry either starts from the same state or finds the batch done."""
         if self.state.written_by(batch.name):
             return
-        before = self.state.read().first().clock if self.state.exists() else None
-        with cached(batch.rows) as events:
-            now = events.agg(F.greatest(F.max(F.unix_micros("broker_time")), F.lit(before))).first()[0]
-            clock_before, clock = (wall_time(F.timestamp_micros(F.lit(micros).cast("long"))) for micros in (before, now))
-            arrival = F.greatest(wall_time(F.col("broker_time")), clock_before)
-            in_time = F.coalesce(arrival < self._deadline(hour_start(F.col("timestamp"))), F.lit(False))
-            parts = hourly_totals(events.where(in_time)).unionByName(self.open_hours())
-            sums = (F.sum(name).alias(name) for name in ("events", "revenue", "items"))
-            with cached(parts.groupBy(*_HOUR_KEY).agg(*sums, F.max("max_price").alias("max_price"))) as hours:
-                is_due = self._deadline(F.col("hour_start")) <= clock
-                side_by_side(
-                    self.state.spark,
-                    lambda: self.late.append(events.where(~in_time), batch.name),
-                    lambda: self.closed.append(with_event_day(hours.where(is_due), "hour_start"), batch.name),
-                )
-                # A row without an hour carries the clock over when no hour is open.
-                blank = self.state.spark.range(1).drop("id")
-                still_open = hours.where(~is_due).unionByName(blank, allowMissingColumns=True)
-                self.state.replace(still_open.withColumn("clock", F.lit(now).cast("long")).coalesce(1), batch.name)
+        last_clock = self.state.read().first().clock if self.state.exists() else None
+        arrival = F.greatest(F.unix_micros("broker_time"), F.lit(last_clock))
+        is_late = F.col("timestamp").isNull() | self._is_over(hour_start(F.col("timestamp")), arrival)
+        with cached(batch.rows) as events, cached(self._open_hours_with(events.where(~is_late))) as hours:
+            clock = F.coalesce(F.lit(events.agg(F.max(arrival)).first()[0]), F.lit(last_clock)).cast("long")
+            is_due = self._is_over(F.col("hour_start"), clock)
+            side_by_side(
+                self.state.spark,
+                lambda: self.late.append(events.where(is_late), batch.name),
+                lambda: self.closed.append(with_event_day(hours.where(is_due), "hour_start"), batch.name),
+            )
+            # A row without an hour carries the clock over when no hour is open.
+            blank = self.state.spark.range(1, numPartitions=1).drop("id")
+            still_open = hours.where(~is_due).unionByName(blank, allowMissingColumns=True)
+            self.state.replace(still_open.withColumn("clock", clock), batch.name)
+
+    def _open_hours_with(self, events: DataFrame) -> DataFrame:
+        parts = hourly_totals(events).unionByName(self.open_hours())
+        sums = (F.sum(name).alias(name) for name in ("events", "revenue", "items"))
+        return parts.groupBy(*_HOUR_KEY).agg(*sums, F.max("max_price").alias("max_price"))
 
 
 def stream_sales_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:

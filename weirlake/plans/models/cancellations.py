@@ -35,7 +35,11 @@ def labelled_sales(events: DataFrame) -> DataFrame:
     )
     cancelled = F.col("deleted_at") <= F.col("timestamp") + interval(HORIZON)
     return placed.where(create & (F.col("earlier_creates") == 0)).select(
-        "sale_id", F.col("timestamp").alias("created_at"), "price", "items", F.when(cancelled, 1).otherwise(0).alias("label")
+        "sale_id",
+        F.col("timestamp").alias("created_at"),
+        "price",
+        "items",
+        F.when(cancelled, 1).otherwise(0).alias("label"),
     )
 
 
@@ -67,7 +71,8 @@ def sale_cancellation_model(
     spark: SparkSession, data_dir: str, start: datetime = datetime(2023, 12, 1), end: datetime = datetime(2023, 12, 25)
 ) -> DataFrame:
     """The history's sales from start to end, scored by a model that knows only outcomes settled by the start."""
-    sales, model_path = materialize(labelled_sales(exported_table(spark, data_dir, "sale_history"))), scratch_folder(spark)
+    sales = materialize(labelled_sales(exported_table(spark, data_dir, "sale_history")))
+    model_path = scratch_folder(spark)
     created_at = F.col("created_at")
     train_cancellation_model(sales.where(created_at < wall_literal(start - HORIZON)), model_path)
     later = sales.where((created_at >= wall_literal(start)) & (created_at < wall_literal(end)))

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weirlake.functions.times import MICROS_PER_HOUR, micros_between, wall_literal
@@ -16,9 +16,9 @@ SPIKE_FACTOR = 2.0
 def hourly_bookings(events: DataFrame, start: datetime, past_days: int, future_days: int) -> DataFrame:
     """(hour, actual) for every hour of the period, counted from the start, so that past hours are negative."""
     time = F.col("timestamp")
-    in_period = (time >= wall_literal(start - timedelta(past_days))) & (time < wall_literal(start + timedelta(future_days)))
+    first, end = wall_literal(start - timedelta(past_days)), wall_literal(start + timedelta(future_days))
     hour = F.floor(micros_between(wall_literal(start), time) / MICROS_PER_HOUR).alias("hour")
-    booked = bookings(events.where(in_period)).select(hour, F.lit(1).alias("actual"))
+    booked = bookings(events.where((time >= first) & (time < end))).select(hour, F.lit(1).alias("actual"))
     calendar = events.sparkSession.range(-24 * past_days, 24 * future_days, numPartitions=1).select("id", F.lit(0))
     return booked.union(calendar).groupBy("hour").agg(F.sum("actual").alias("actual"))
 
@@ -26,33 +26,45 @@ def hourly_bookings(events: DataFrame, start: datetime, past_days: int, future_d
 def forecast_bookings(events: DataFrame, start: datetime, days: int = 14, training_weeks: int = 12) -> DataFrame:
     """(hour_start, actual, forecast) for the days from the start, learned only from the weeks before it.
 
-    After the counting there is one row per hour of the period, so the windows below stay that small.
+    After the counting there is one row per hour of the period, and the model's windows stay that small.
     """
-    hours = hourly_bookings(events, start, 7 * training_weeks, days).withColumns(
-        {"day": F.floor(F.col("hour") / 24), "weekday": F.pmod(F.floor(F.col("hour") / 24), 7), "clock": F.pmod("hour", 24)}
-    )
-    period, day, weekday, clock = Window.partitionBy(), *map(Window.partitionBy, ("day", "weekday", "clock"))
-    volume = F.col("volume")
+    day = F.floor(F.col("hour") / 24)
+    calendar = {"day": day, "weekday": F.pmod(day, 7), "clock": F.pmod("hour", 24)}
+    hours = hourly_bookings(events, start, 7 * training_weeks, days).withColumns(calendar)
+    predicted = hours.transform(_with_training_volume).transform(_with_seasons).transform(_with_forecast)
+    hour_start = F.timestamp_add("HOUR", "hour", wall_literal(start)).alias("hour_start")
+    return predicted.where(F.col("hour") >= 0).select(hour_start, "actual", "forecast")
+
 
-    past = F.when(F.col("hour") < 0, F.col("actual"))
-    opening_day = F.min(F.when(past > 0, F.col("day"))).over(period)
-    hours = hours.coalesce(1).withColumn("volume", F.when(F.col("day") >= opening_day, F.sum(past).over(day)))
-    usual = F.median(volume).over(weekday)
+def _with_training_volume(hours: DataFrame) -> DataFrame:
+    """Add the day's bookings as `volume`, but not for the future, spikes or days before the first sale."""
+    past, volume = F.when(F.col("hour") < 0, F.col("actual")), F.col("volume")
+    opening_day = F.min(F.when(past > 0, F.col("day"))).over(Window.partitionBy())
+    daily = F.when(F.col("day") >= opening_day, F.sum(past).over(Window.partitionBy("day")))
+    usual = F.median(volume).over(Window.partitionBy("weekday"))
     # The square root allows for the chance variation of small counts.
-    hours = hours.withColumn("volume", F.when(volume <= SPIKE_FACTOR * usual + 3 * F.sqrt(usual + 1), volume))
-
-    learned = F.when(volume.isNotNull(), F.col("actual"))
-    hours = hours.withColumns(
-        {
-            "factor": F.try_divide(F.avg(volume).over(weekday), F.avg(volume).over(period)),
-            "share": F.try_divide(F.sum(learned).over(clock), F.sum(learned).over(period)),
-        }
+    is_ordinary = volume <= SPIKE_FACTOR * usual + 3 * F.sqrt(usual + 1)
+    return hours.withColumn("volume", daily).withColumn("volume", F.when(is_ordinary, volume))
+
+
+def _with_seasons(hours: DataFrame) -> DataFrame:
+    """Add the weekday's `factor` and the hour's `share` of its day."""
+    learned = F.when(F.col("volume").isNotNull(), F.col("actual"))
+
+    def relative(figure: Column, season: str) -> Column:
+        return F.try_divide(figure.over(Window.partitionBy(season)), figure.over(Window.partitionBy()))
+
+    return hours.withColumns(
+        {"factor": relative(F.avg("volume"), "weekday"), "share": relative(F.sum(learned), "clock")}
     )
-    level = F.try_divide(volume, "factor")
+
+
+def _with_forecast(hours: DataFrame) -> DataFrame:
+    """Fit a line to the volumes without their weekday's effect, extend it, and put the seasons back."""
+    level, period = F.try_divide("volume", "factor"), Window.partitionBy()
     trend = F.regr_intercept(level, "day").over(period) + F.regr_slope(level, "day").over(period) * F.col("day")
     expected = F.coalesce(trend, F.avg(level).over(period)) * F.coalesce("factor", F.lit(1.0)) * F.col("share")
-    predicted = hours.withColumn("forecast", F.greatest(expected, F.lit(0.0))).where(F.col("hour") >= 0)
-    return predicted.select(F.timestamp_add("HOUR", "hour", wall_literal(start)).alias("hour_start"), "actual", "forecast")
+    return hours.withColumn("forecast", F.greatest(expected, F.lit(0.0)))
 
 
 def hourly_sales_forecast(spark: SparkSession, data_dir: str, start: datetime = datetime(2023, 12, 18)) -> DataFrame:

@@ -13,7 +13,12 @@ def price_outliers(events: DataFrame, deviations: float = 4.0) -> DataFrame:
     priced = bookings(events.where((F.col("price") > 0) & F.col("items").isNotNull()))
     flagged = clip_outliers(priced.withColumn("log_price", F.log("price")), "items", "log_price", deviations)
     return flagged.select(
-        "event_id", "sale_id", "items", "price", F.col("pass_no").alias("round_no"), F.exp("inlier_mean").alias("typical_price")
+        "event_id",
+        "sale_id",
+        "items",
+        "price",
+        F.col("pass_no").alias("round_no"),
+        F.exp("inlier_mean").alias("typical_price"),
     )
 
 

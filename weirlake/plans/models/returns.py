@@ -32,7 +32,8 @@ def buyers_at(events: DataFrame, cutoff: datetime) -> DataFrame:
         )
     )
     features = F.array(*map(F.log1p, ("past_bookings", "recent_bookings", "idle_days", "known_days")))
-    return clients.where(F.col("past_bookings") > 0).select("client_id", "past_bookings", "label", features.alias("features"))
+    buyers = clients.where(F.col("past_bookings") > 0)
+    return buyers.select("client_id", "past_bookings", "label", features.alias("features"))
 
 
 def train_return_model(events: DataFrame, cutoff: datetime, model_path: str) -> None:

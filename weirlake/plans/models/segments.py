@@ -56,6 +56,7 @@ def assign_segments(habits: DataFrame, model: Snapshot) -> DataFrame:
 
 def client_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's buyers in five learned segments."""
-    habits, model = buying_habits(exported_table(spark, data_dir, "sale_history")), Snapshot(spark, scratch_folder(spark))
+    habits = buying_habits(exported_table(spark, data_dir, "sale_history"))
+    model = Snapshot(spark, scratch_folder(spark))
     train_segments(habits, model)
     return assign_segments(habits, model)

@@ -71,11 +71,12 @@ def parse_events(
             "timestamp": event_time(seconds),
         }
     )
-    payloads = {
-        name: json_object({**{field: F.col(field) for field in ACTION_FIELDS[name]}, "timestamp": F.col("epoch_seconds")})
-        for name in actions
-    }
-    return with_event_day(typed).withColumn("raw_payload", choose(F.col("action"), payloads))
+    payload = choose(F.col("action"), {name: _payload(name) for name in actions})
+    return with_event_day(typed).withColumn("raw_payload", payload)
+
+
+def _payload(action: str) -> Column:
+    return json_object({**{name: F.col(name) for name in ACTION_FIELDS[action]}, "timestamp": F.col("epoch_seconds")})
 
 
 def typed_events(envelopes: DataFrame, topics: Mapping[str, str] = TOPICS) -> DataFrame:

@@ -57,7 +57,9 @@ def ingest_sales(log: Log, lake: SalesLake, checkpoint: str, topics: Mapping[str
     await_all(start_sales(log, lake, checkpoint, None, topics))
 
 
-def backfill_days(log: Log, lake: SalesLake, first_day: date, last_day: date, topics: Mapping[str, str] = TOPICS) -> None:
+def backfill_days(
+    log: Log, lake: SalesLake, first_day: date, last_day: date, topics: Mapping[str, str] = TOPICS
+) -> None:
     """Make both tables hold exactly the log's events on the days of the range; no other day is touched."""
     days = day_partitions(first_day, last_day)
     in_range = F.col("timestamp").cast("date").between(first_day, last_day)
@@ -75,7 +77,9 @@ def restore_trusted(lake: SalesLake, days: Sequence[Partition]) -> None:
     lake.trusted.replace(trusted_rows(parse_events(messages, F.col("action"))), days)
 
 
-def preview(log: Log, action: str = "create", rows_per_partition: int = 10, topics: Mapping[str, str] = TOPICS) -> DataFrame:
+def preview(
+    log: Log, action: str = "create", rows_per_partition: int = 10, topics: Mapping[str, str] = TOPICS
+) -> DataFrame:
     """The first events of each partition of one topic, streamed with a scratch checkpoint.
 
     Only the messages shown are parsed. Spark applies the limit within each task before it shuffles.
@@ -137,11 +141,3 @@ def sales_backfill_days(
 def sales_stream_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten new sales on each partition of the create topic."""
     return preview(exported_log(spark, data_dir, "sale_log"))
-
-
-def sales_restore_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trusted table as restored from a raw table that holds the sale log; the payloads lose nothing."""
-    lake = SalesLake.set_up(scratch_database(spark))
-    lake.raw.append(raw_rows(read_events(exported_log(spark, data_dir, "sale_log"))))
-    restore_trusted(lake, lake.raw.partitions())
-    return lake.trusted.read()

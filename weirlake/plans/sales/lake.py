@@ -28,7 +28,10 @@ class SalesLake:
         """Create whatever is missing and open the tables. Existing tables keep their rows."""
         database.create()
         database.drop_definitions(STALE_DEFINITIONS)
-        return cls(database.create_table("sales_raw", RAW_FIELDS), database.create_table("sales_trusted", TRUSTED_FIELDS))
+        return cls(
+            raw=database.create_table("sales_raw", RAW_FIELDS),
+            trusted=database.create_table("sales_trusted", TRUSTED_FIELDS),
+        )
 
     def load_history(self, events: DataFrame) -> None:
         """Add typed events from before this lake to the trusted table."""

@@ -60,7 +60,11 @@ def current_state(events: DataFrame) -> DataFrame:
         _ranked(state_events(events)),
         find_hot_keys(events, "sale_id"),
         _ORDER,
-        {"is_open": previous(F.when(~update, create)), "step": count_before(), "recreated": following(F.when(create, True))},
+        {
+            "step": count_before(),
+            "is_open": previous(F.when(~update, create)),
+            "recreated": following(F.when(create, True)),
+        },
         distinct=True,
     )
     applied = placed.where(F.col("recreated").isNull() & (create | F.col("is_open")))

@@ -15,7 +15,7 @@ from weirlake.operators.skew import broadcast_if_small, find_hot_keys, lookup
 from weirlake.plans.sales.events import DAY_FIELDS, TIME_FIELDS, TOPICS, TRUSTED_FIELDS, parse_events
 from weirlake.session import side_by_side
 from weirlake.sources.exports import exported_log
-from weirlake.sources.logs import ENVELOPE, FileLog, Log
+from weirlake.sources.logs import ENVELOPE, POSITION, FileLog, Log
 from weirlake.storage.scratch import materialize, scratch_folder
 from weirlake.storage.zones import Zone
 from weirlake.streaming.batches import await_all
@@ -34,15 +34,7 @@ NUMERIC_FIELDS = {
     "delete": {"sale_id": "int", **TIME_FIELDS},
 }
 
-QUARANTINE_FIELDS = {
-    "topic": "string",
-    "partition_no": "int",
-    "log_offset": "bigint",
-    "value": "string",
-    REASON: "string",
-    "bad_field": "string",
-    **DAY_FIELDS,
-}
+QUARANTINE_FIELDS = {**POSITION, "value": "string", REASON: "string", "bad_field": "string", **DAY_FIELDS}
 
 
 def inspect(envelopes: DataFrame) -> DataFrame:
@@ -78,9 +70,7 @@ def start_with_quarantine(
 ) -> list[StreamingQuery]:
     """Start a stream that no message can stop: each goes either to the table or to the quarantine."""
     evidence = F.when(F.col(REASON).isNotNull(), F.col("value")).alias("value")
-    stream = inspect(log.stream()).select(
-        *TRUSTED_FIELDS, "topic", "partition_no", "log_offset", "broker_time", "action", REASON, evidence
-    )
+    stream = inspect(log.stream()).select(*TRUSTED_FIELDS, *POSITION, "broker_time", "action", REASON, evidence)
     sinks = {"events": Sink(table, accepted), "quarantine": Sink(quarantine, quarantine_rows)}
     return fan_out(stream, sinks, checkpoint, every)
 
@@ -154,8 +144,9 @@ def migrate_topic(
 def sales_quarantine_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine after streaming every topic of the sale log: each poison message with its reason."""
     root = scratch_folder(spark)
-    table, quarantine = Zone(spark, f"{root}/events", TRUSTED_FIELDS), Zone(spark, f"{root}/quarantine", QUARANTINE_FIELDS)
-    await_all(start_with_quarantine(exported_log(spark, data_dir, "sale_log"), table, quarantine, f"{root}/checkpoint"))
+    log, table = exported_log(spark, data_dir, "sale_log"), Zone(spark, f"{root}/events", TRUSTED_FIELDS)
+    quarantine = Zone(spark, f"{root}/quarantine", QUARANTINE_FIELDS)
+    await_all(start_with_quarantine(log, table, quarantine, f"{root}/checkpoint"))
     return quarantine.read().drop(*DAY_FIELDS)
 
 

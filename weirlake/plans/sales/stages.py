@@ -9,11 +9,11 @@ from weirlake.plans.sales.events import ACTION_FIELDS, EVENT_FIELDS, TOPICS, onl
 from weirlake.plans.sales.ingest import VIEW_NAME, ingest_into_scratch_lake, start_sales
 from weirlake.plans.sales.lake import SalesLake, scratch_database
 from weirlake.sources.exports import exported_log
+from weirlake.sources.logs import POSITION
 from weirlake.storage.scratch import scratch_folder
 from weirlake.storage.zones import DAY_COLUMNS
 from weirlake.streaming.batches import drain, stop_when_idle
 
-_POSITION = ("topic", "partition_no", "log_offset")
 _FIELDS = [name for name in EVENT_FIELDS if name not in ("event_type", "timestamp")]
 
 
@@ -43,7 +43,7 @@ def streamed_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strictly_parsed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's fields by its position in the log. A missing field is null; a mistyped one fails."""
-    return _events(spark, data_dir).select(*_POSITION, *_FIELDS, "epoch_seconds")
+    return _events(spark, data_dir).select(*POSITION, *_FIELDS, "epoch_seconds")
 
 
 def aligned_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,17 +53,17 @@ def aligned_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's epoch seconds, and the millisecond that they are cut to."""
-    return _events(spark, data_dir).select(*_POSITION, "epoch_seconds", "timestamp")
+    return _events(spark, data_dir).select(*POSITION, "epoch_seconds", "timestamp")
 
 
 def event_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partition that each event belongs in."""
-    return _events(spark, data_dir).select(*_POSITION, "timestamp", *DAY_COLUMNS)
+    return _events(spark, data_dir).select(*POSITION, "timestamp", *DAY_COLUMNS)
 
 
 def rebuilt_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON object that the raw table keeps for each message."""
-    return _events(spark, data_dir).select(*_POSITION, "raw_payload")
+    return _events(spark, data_dir).select(*POSITION, "raw_payload")
 
 
 def union_of_topic_streams(spark: SparkSession, data_dir: str) -> DataFrame:

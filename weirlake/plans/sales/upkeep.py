@@ -1,8 +1,9 @@
 """Keeping the stored sales tables in shape: merging by event id, compacting and refreshing totals."""
 
-import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from weirlake.operators.skew import broadcast_if_small, shuffle_partitions, size
 from weirlake.plans.sales.events import EVENT_FIELDS, TRUSTED_FIELDS, read_events, with_event_day
 from weirlake.session import side_by_side
 from weirlake.sources.exports import exported_log, exported_table
-from weirlake.sources.logs import Log
+from weirlake.sources.logs import POSITION, Log
 from weirlake.storage.scratch import materialize, scratch_folder, scratch_snapshot
 from weirlake.storage.snapshots import Snapshot
 from weirlake.storage.zones import DAY_COLUMNS, Partition, Zone
@@ -20,9 +21,9 @@ from weirlake.streaming.batches import cached
 from weirlake.streaming.tables import append_unseen
 
 TARGET_FILE_BYTES = 256 << 20
-UNIDENTIFIED_FIELDS = {"topic": "string", "partition_no": "int", "log_offset": "bigint", **TRUSTED_FIELDS}
+UNIDENTIFIED_FIELDS = {**POSITION, **TRUSTED_FIELDS}
 
-_ARRIVAL = ("broker_time", "topic", "partition_no", "log_offset")
+_ARRIVAL = ("broker_time", *POSITION)
 
 
 def merge_new_events(log: Log, trusted: Zone, unidentified: Zone) -> DataFrame:
@@ -30,6 +31,7 @@ def merge_new_events(log: Log, trusted: Zone, unidentified: Zone) -> DataFrame:
 
     Only files are added. Events without an id could not be recognized on a replay and are set aside.
     """
+    trusted.recover()
     with cached(read_events(log).select(*_ARRIVAL, *TRUSTED_FIELDS)) as events:
         identified = events.where(F.col("event_id").isNotNull())
         # With a small log, the table's ids are filtered where they are read and never shuffled.
@@ -65,22 +67,25 @@ def day_figures(events: DataFrame) -> DataFrame:
     )
 
 
+def _into_files(file_counts: Mapping[date | None, int], rows: DataFrame) -> DataFrame:
+    """Deal each day's rows out to its number of files, over enough tasks that few files share one."""
+    large_days = {day: count for day, count in file_counts.items() if count > 1}
+    counts = (F.when(_event_day().eqNullSafe(F.lit(day)), count) for day, count in large_days.items())
+    file_no = F.pmod(F.xxhash64(*rows.columns), F.coalesce(*counts, F.lit(1)))
+    tasks = max(shuffle_partitions(rows.sparkSession), 4 * max(large_days.values(), default=0))
+    return rows.repartition(tasks, *DAY_COLUMNS, file_no)
+
+
 def compact(table: Zone, days: Iterable[Partition] | None = None, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite the days, by default all, without redelivered rows and in files of about the given size.
 
     Returns each day's rows and files before and after. A day never ends up with more files than it had.
     """
+    table.recover()
     days = table.partitions() if days is None else list(days)
     before = materialize(day_figures(table.read(days)))
-    file_counts = {str(day.event_day): min(day.files, math.ceil(day.bytes / file_bytes)) for day in before.collect()}
-    planned = F.from_json(F.lit(json.dumps(file_counts)), "map<string,int>")
-
-    def layout(rows: DataFrame) -> DataFrame:
-        files = planned[F.coalesce(_event_day().cast("string"), F.lit(str(None)))]
-        tasks = max(shuffle_partitions(table.spark), 4 * (sum(file_counts.values()) - len(file_counts)))
-        return rows.repartition(tasks, *DAY_COLUMNS, F.pmod(F.xxhash64(*rows.columns), files))
-
-    table.rewrite(lambda rows: rows.distinct(), days, layout)
+    file_counts = {day.event_day: min(day.files, math.ceil(day.bytes / file_bytes)) for day in before.collect()}
+    table.rewrite(lambda rows: rows.distinct(), days, partial(_into_files, file_counts))
     after = day_figures(table.read(days))
     return before.join(after, before.event_day.eqNullSafe(after.event_day)).select(
         before.event_day,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from weirlake.functions.amounts import money, total
 from weirlake.functions.times import MICROS_PER_SECOND, epoch_micros, month_start
 from weirlake.operators.as_of import attach_as_of
-from weirlake.operators.skew import find_hot_keys, restrict
+from weirlake.operators.skew import find_hot_keys, lookup_for_batch
 from weirlake.plans.sales.events import bookings, is_type
 from weirlake.plans.sales.revenue import bookings_with_status
 from weirlake.sources.exports import exported_table
@@ -62,8 +62,8 @@ def top_clients(events: DataFrame, snapshot: DataFrame, places: int = 10) -> Dat
     # Spark applies this limit within each task first, so a month's clients never gather in one.
     place = F.row_number().over(Window.partitionBy("sale_month").orderBy(F.desc("revenue"), "client_id"))
     top = materialize(months.withColumn("place", place).where(F.col("place") <= places))
-    names = restrict(snapshot.select("client_id", "name"), top, "client_id")
-    return top.join(names, "client_id", "left").select("sale_month", "place", "client_id", "name", "bookings", "revenue")
+    named = lookup_for_batch(top, snapshot.select("client_id", "name"), "client_id")
+    return named.select("sale_month", "place", "client_id", "name", "bookings", "revenue")
 
 
 def with_client_as_of(events: DataFrame, processed: DataFrame) -> DataFrame:
@@ -99,7 +99,8 @@ def sales_unknown_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_clients_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's ten biggest clients in the history, with their current names."""
-    return top_clients(exported_table(spark, data_dir, "sale_history"), exported_table(spark, data_dir, "client_snapshot"))
+    events, snapshot = (exported_table(spark, data_dir, name) for name in ("sale_history", "client_snapshot"))
+    return top_clients(events, snapshot)
 
 
 def sales_with_client_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,8 @@ def copy_sample(spark: SparkSession, data_dir: str, sample_dir: str, rate: float
         of_clients(processed).select(*processed.columns),
         of_sales.unionByName(own_events.where(F.col("sale_id").isNull())).select(*events.columns),
     )
-    side_by_side(spark, *(partial(rows.write.parquet, f"{sample_dir}/{name}.parquet") for name, rows in zip(TABLES, samples)))
+    writes = (partial(rows.write.parquet, f"{sample_dir}/{name}.parquet") for name, rows in zip(TABLES, samples))
+    side_by_side(spark, *writes)
 
 
 def rows_per_client(snapshot: DataFrame, processed: DataFrame, events: DataFrame) -> DataFrame:
@@ -48,10 +49,11 @@ def rows_per_client(snapshot: DataFrame, processed: DataFrame, events: DataFrame
     sale_sizes = with_sale.groupBy("sale_id").agg(F.count("*").alias("sale_rows"))
     by_sale = lookup(purchases.distinct(), sale_sizes, find_hot_keys(purchases, "sale_id"), "inner").drop("sale_id")
     alone = events.where(F.col("sale_id").isNull()).select("client_id", F.lit(1).alias("sale_rows"))
+    sales = by_sale.unionByName(alone).groupBy("client_id").agg(F.sum("sale_rows").alias("sale_rows"))
     return (
         snapshot.select("client_id")
         .join(processed.groupBy("client_id").agg(F.count("*").alias("history_rows")), "client_id", "left")
-        .join(by_sale.unionByName(alone).groupBy("client_id").agg(F.sum("sale_rows").alias("sale_rows")), "client_id", "left")
+        .join(sales, "client_id", "left")
         .fillna(0, ["history_rows", "sale_rows"])
     )
 

@@ -11,8 +11,13 @@ BATCH_BYTES = 256 << 30
 
 def stream_files(spark: SparkSession, path: str, schema: StructType | str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The rows of one file, or of a folder's files as they are added."""
-    if StoragePath(spark, path).is_file():
-        # Spark streams folders and patterns only, so a single file is given as a pattern.
-        folder, slash, name = path.rpartition("/")
-        path = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    source = StoragePath(spark, path)
+    if not source.is_file():
+        return reader.parquet(path)
+    # Spark streams folders and patterns only. A pattern always works, but fills the log with stack traces,
+    # so the file is picked from its folder unless Spark could take subfolders there for partitions.
+    folder, name = source.absolute().rsplit("/", 1)
+    if StoragePath(spark, folder).find("*/*"):
+        return reader.parquet(f"{folder}/{{{name}}}")
+    return reader.option("pathGlobFilter", name).parquet(folder)

@@ -11,14 +11,8 @@ from weirlake.functions.payloads import ddl
 from weirlake.sources.files import BATCH_BYTES, stream_files
 from weirlake.storage.paths import StoragePath
 
-ENVELOPE = {
-    "topic": "string",
-    "partition_no": "int",
-    "log_offset": "bigint",
-    "key": "binary",
-    "value": "binary",
-    "timestamp": "timestamp",
-}
+POSITION = {"topic": "string", "partition_no": "int", "log_offset": "bigint"}
+ENVELOPE = {**POSITION, "key": "binary", "value": "binary", "timestamp": "timestamp"}
 
 Subscription = re.Pattern | Collection[str] | None
 """A pattern that whole topic names must match, a list of names, or None for every topic."""

@@ -105,7 +105,7 @@ class Database:
         return ".".join(_identifier(part) for part in (self.catalog, self.name, *names))
 
     def create(self) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.qualify()} LOCATION {_literal(self.location)}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.qualify()} LOCATION {self._folder()}")
 
     def create_table(self, name: str, fields: Fields) -> Table:
         """Create the table unless it exists, and open it. Files that its folder already holds are taken in."""
@@ -113,7 +113,7 @@ class Database:
         properties = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in self.table_properties.items())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualify(name)} ({ddl(fields)}) USING {_identifier(self.table_format)}"
-            f" PARTITIONED BY ({', '.join(DAY_COLUMNS)}) LOCATION {_literal(f'{self.location}/{name}')}"
+            f" PARTITIONED BY ({', '.join(DAY_COLUMNS)}) LOCATION {self._folder(name)}"
             + (f" TBLPROPERTIES ({properties})" if properties else "")
         )
         table = self._open(self.qualify(name), fields)
@@ -121,6 +121,10 @@ class Database:
             table.register_partitions()
         return table
 
+    def _folder(self, *names: str) -> str:
+        """A location as SQL. It is made absolute, or the catalog would put it under Spark's warehouse folder."""
+        return _literal("/".join([StoragePath(self.spark, self.location).absolute(), *names]))
+
     def _open(self, table: str, fields: Fields) -> Table:
         """The table with the format and location that the catalog has for it, which may predate these settings."""
         details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {table}").collect()}

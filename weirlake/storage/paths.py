@@ -26,6 +26,9 @@ class StoragePath:
         child._path = self._hadoop_path(child._location)
         return child
 
+    def absolute(self) -> str:
+        return self._store.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._store.exists(self._path)
 

@@ -26,8 +26,15 @@ _DATA_FILES = "[!_.]*"
 _MOVES_AT_ONCE = 16
 
 
+def unshuffled(rows: DataFrame) -> DataFrame:
+    """The layout for rows that all belong in one partition: each task writes those that it has."""
+    return rows
+
+
 def day_partitions(first_day: date, last_day: date) -> list[Partition]:
     """The partitions of a range of days, in a table whose year, month and day are integers."""
+    if last_day < first_day:
+        raise ValueError(f"the range of days ends ({last_day}) before it begins ({first_day})")
     days = map(date.fromordinal, range(first_day.toordinal(), last_day.toordinal() + 1))
     return [(str(day.year), str(day.month), str(day.day)) for day in days]
 
@@ -67,7 +74,11 @@ class Zone:
         values = rows.select(*(F.col(name).cast("string") for name in self.partition_by)).distinct()
         return [tuple(partition) for partition in values.collect()]
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> bool:
+    def has_taken(self, batch: str) -> bool:
+        """Whether an earlier attempt has already written the rows of this batch."""
+        return self._receipt(batch).exists()
+
+    def append(self, rows: DataFrame, batch: str | None = None, layout: Layout | None = None) -> bool:
         """Add the rows, and tell whether there were any. Without rows no file is created.
 
         Files are written aside and moved in once all are complete, so a failed write adds nothing.
@@ -76,14 +87,13 @@ class Zone:
         """
         self.recover()
         staging = self._root / f"_staging/{batch or uuid.uuid4().hex}"
-        receipt = self._root / f"_receipts/{batch}" if batch else None
-        if receipt and receipt.exists():
+        if batch and self.has_taken(batch):
             self._move_in(staging, self._staged_files(staging))
             return True
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save(str(staging))
+        self._writer(rows, layout).mode("overwrite").option("partitionOverwriteMode", "static").save(str(staging))
         files = self._staged_files(staging)
-        if receipt and files:
-            receipt.touch()
+        if batch and files:
+            self._receipt(batch).touch()
         self._move_in(staging, files)
         staging.discard_staging()
         return bool(files)
@@ -118,7 +128,7 @@ class Zone:
         rows.write.mode("overwrite").parquet(str(saved / "rows"))
         (saved / "pending").touch()
         self._finish_rewrite(partitions, layout)
-        saved.discard_staging()
+        (saved / "rows").discard_staging()
 
     def recover(self) -> None:
         """Finish a rewrite that was interrupted while it swapped partitions, if there is one."""
@@ -147,6 +157,9 @@ class Zone:
         spread = layout(typed) if layout else typed.hint("rebalance", *self.partition_by)
         return spread.write.format(self.file_format).partitionBy(*self.partition_by)
 
+    def _receipt(self, batch: str) -> StoragePath:
+        return self._root / f"_receipts/{batch}"
+
     def _staged_files(self, staging: StoragePath) -> list[str]:
         return staging.find(f"{self._folder_pattern}/{_DATA_FILES}")
 

@@ -90,15 +90,17 @@ class KeyedTable:
     def apply(self, entries: DataFrame, batch: str) -> None:
         """Journal the entries once, and replace the rows of their keys. Keys must not be null.
 
-        A batch with too many keys to broadcast has its buckets derived whole, which needs no join.
+        A batch with too many keys to broadcast has its buckets derived whole, which needs no join. So
+        has a retried batch, whose first attempt may have stopped with a bucket half replaced.
         """
         journal, current = self._zone("journal", self.entry_fields), self._zone("current", self.row_fields)
+        can_patch = bool(current.partitions()) and not journal.has_taken(batch)
         with cached(entries.withColumn("bucket", self.bucket)) as new:
             if not journal.append(new, batch):
                 return
             buckets = journal.partitions_of(new)
             history, others = journal.read(buckets), current.read([])
-            if current.partitions() and fits_broadcast(self.spark, new.count()):
+            if can_patch and fits_broadcast(self.spark, new.count()):
                 keys = F.broadcast(new.select(self.key))
                 history = history.join(keys, self.key, "semi")
                 others = current.read(buckets).join(keys, self.key, "anti")
