@@ -4,13 +4,15 @@ import json
 import os
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import Inbox, assert_same, read_table, sql_rows, tuples
+from tests.support import Inbox, assert_same, files_under, read_table, sql_rows, tuples
 from weirlake.cli import main
 from weirlake.plans.clients.lake import ClientLake
 from weirlake.plans.clients.publish import clients_outbox_to_snapshot
 from weirlake.plans.index import folder_jobs
+from weirlake.plans.live.named import LIVE_TABLES
 from weirlake.plans.statements import statement
 
 
@@ -61,6 +63,19 @@ def test_sales_from_outbox_through_maintenance(spark, run, odd_dir, tmp_path, da
         assert_same(spark.table(f"{database}.sales_trusted"), sql_rows(odd_dir, statement("sales_outbox_to_lake")))
 
 
+@pytest.mark.parametrize("table", LIVE_TABLES)
+def test_follow_stores_rows_and_resumes(spark, run, tmp_path, table):
+    inbox = Inbox(spark, tmp_path / "log")
+    for topic in ("clients.create.v1", "sales.create.v1", "sales.delete.v1"):
+        inbox.send(topic, {"sale_id": 1, "timestamp": 0})
+    command = f"follow {table} --log {inbox.log.path} --root {tmp_path}/table --checkpoint {tmp_path}/state --once"
+    run(command)
+    stored = files_under(tmp_path / "table")
+    assert sum(pq.read_metadata(path).num_rows for path in stored if path.suffix == ".parquet")
+    run(command)
+    assert files_under(tmp_path / "table") == stored
+
+
 def test_a_new_catalog_takes_in_the_stored_partitions(spark, run, tmp_path, database):
     Inbox(spark, tmp_path / "log").send("sales.create.v1", {"sale_id": 1, "timestamp": 0})
     for name in (database, f"{database}_again"):

@@ -1,5 +1,6 @@
 """Column functions on edge cases. Names, addresses and broken messages are made up."""
 
+import random
 import unicodedata
 from datetime import UTC, date, datetime
 
@@ -65,6 +66,22 @@ def test_the_first_failed_check_is_the_reason(spark):
     assert {row.value: row.invalid_reason for row in checked.collect()} == cases
 
 
+def test_randomly_damaged_messages_are_read_as_python_reads_them(spark):
+    draw = random.Random(6)
+
+    def damaged(message):
+        for _ in range(draw.randint(1, 2)):
+            place = draw.randrange(len(message))
+            message = message[:place] + draw.choice(["", *'{}[]",:\\ \n0.-e']) + message[place + draw.randrange(2) :]
+        return message
+
+    sound = '{"event_id":"e","more":{"a":[1,null]},"client_id":12,"name":"An\\u00e9","timestamp":17.5}'
+    values = spark.createDataFrame([(damaged(sound),) for _ in range(5000)], "value string")
+    columns = ("client_id", "event_timestamp", "name")
+    for row in parse_values(values).collect():
+        assert plain.pick(row.asDict(), *columns) == plain.pick(plain.judge(plain.body_of(row.value)), *columns), row
+
+
 def test_field_types_follow_the_spelling(spark):
     def types(value):
         fields = field_types(value, tagged_fields(value))

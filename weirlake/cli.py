@@ -1,6 +1,7 @@
 """The command line. Spark itself is configured as usual, through spark-submit or spark-defaults.conf."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
@@ -12,6 +13,7 @@ from weirlake.plans.clients.ingest import ingest_clients, rebuild_clients, repro
 from weirlake.plans.clients.lake import ClientLake
 from weirlake.plans.clients.publish import publish_clients
 from weirlake.plans.index import folder_jobs
+from weirlake.plans.live.named import LIVE_TABLES
 from weirlake.plans.sales.events import TOPICS
 from weirlake.plans.sales.ingest import COMMIT_INTERVAL, backfill_days, preview, restore_trusted, start_sales
 from weirlake.plans.sales.lake import SalesLake
@@ -58,8 +60,14 @@ def _redrive(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _ingest_sales(spark: SparkSession, args: Namespace) -> None:
     """Stream the sales topics into the raw and the trusted table."""
-    every = None if args.once else timedelta(seconds=args.every)
-    await_all(start_sales(open_log(spark, args.log), _sales_lake(spark, args), args.checkpoint, every, _topics(args)))
+    log, lake = open_log(spark, args.log), _sales_lake(spark, args)
+    await_all(start_sales(log, lake, args.checkpoint, _interval(args), _topics(args)))
+
+
+def _follow(spark: SparkSession, args: Namespace) -> None:
+    """Keep a live table current from one log."""
+    start = LIVE_TABLES[args.table](open_log(spark, args.log), args.root)
+    await_all([start(args.checkpoint, _interval(args))])
 
 
 def _backfill_sales(spark: SparkSession, args: Namespace) -> None:
@@ -106,6 +114,10 @@ def _file_lake(spark: SparkSession, args: Namespace) -> SalesLake:
     return lake
 
 
+def _interval(args: Namespace) -> timedelta | None:
+    return None if args.once else timedelta(seconds=args.every)
+
+
 def _topics(args: Namespace) -> dict[str, str]:
     return {action: getattr(args, f"{action}_topic") for action in TOPICS}
 
@@ -116,12 +128,18 @@ def _key_and_value(text: str) -> tuple[str, str]:
 
 
 def _parser() -> ArgumentParser:
-    log, checkpoint, clients, clock, rules, sales, topics, days = (ArgumentParser(add_help=False) for _ in range(8))
+    log, checkpoint, timer = (ArgumentParser(add_help=False) for _ in range(3))
     log.add_argument("--log", required=True, help="a folder of Parquet envelopes, or kafka://host:port")
     checkpoint.add_argument("--checkpoint", required=True, help="a durable folder that only this job uses")
+    timer.add_argument("--every", type=float, default=COMMIT_INTERVAL.total_seconds(), help="seconds between commits")
+    timer.add_argument("--once", action="store_true", help="stop when the log is drained")
+
+    clients, clock, rules = (ArgumentParser(add_help=False) for _ in range(3))
     clients.add_argument("--clients-root", required=True, help="the folder that holds the client zones")
     clock.add_argument("--run-time", type=datetime.fromisoformat, help="stamp rows with this UTC time instead of now")
     rules.add_argument("--require-email", action="store_true", help="reject messages without an email")
+
+    sales, topics, days = (ArgumentParser(add_help=False) for _ in range(3))
     sales.add_argument("--sales-root", required=True, help="the folder that holds the sales tables")
     sales.add_argument("--catalog", default="spark_catalog")
     sales.add_argument("--database", default="sales")
@@ -154,9 +172,10 @@ def _parser() -> ArgumentParser:
     command("rebuild-clients", _rebuild_clients, log, clients, clock, rules)
     command("reprocess-clients", _reprocess_clients, clients, rules)
     command("redrive", _redrive, clients)
-    stream = command("ingest-sales", _ingest_sales, log, sales, checkpoint, topics)
-    stream.add_argument("--every", type=float, default=COMMIT_INTERVAL.total_seconds(), help="seconds between commits")
-    stream.add_argument("--once", action="store_true", help="stop when the log is drained")
+    command("ingest-sales", _ingest_sales, log, sales, checkpoint, timer, topics)
+    follow = command("follow", _follow, log, checkpoint, timer)
+    follow.add_argument("table", choices=LIVE_TABLES)
+    follow.add_argument("--root", required=True, help="the folder that holds this table")
     command("backfill-sales", _backfill_sales, log, sales, days, topics)
     command("restore-sales", _restore_sales, sales, days)
     command("preview-sales", _preview_sales, log, topics).add_argument("--action", choices=TOPICS, default="create")
@@ -171,6 +190,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in folder_jobs().items():
             print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
         return
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("weirlake").setLevel(logging.INFO)
     result = args.handler(SparkSession.getActiveSession() or build_session(), args)
     if result is not None:
         result.show(50, truncate=40)

@@ -41,7 +41,8 @@ def _is_empty_object(text: Column) -> Column:
 def parse_object(text: Column, fields: Fields) -> Column:
     """A struct of the declared fields, in which a missing or mistyped one is null.
 
-    Ask `is_object` before trusting any field, and `is_well_typed` to tell mistyped from missing.
+    Ask `is_object` before trusting any field, and `is_well_typed` to tell mistyped from missing. Of a
+    repeated key, the last well-typed value counts.
     """
     schema = ddl({**fields, _END: "boolean", _CORRUPT: "string"})
     return F.from_json(_with_end_mark(text), schema, {**_STANDARD_JSON, "columnNameOfCorruptRecord": _CORRUPT})
@@ -49,7 +50,9 @@ def parse_object(text: Column, fields: Fields) -> Column:
 
 def is_object(text: Column, parsed: Column) -> Column:
     """Whether the text behind a `parse_object` result is one whole JSON object; never null."""
-    return parsed[_END].isNotNull() | _is_empty_object(text)
+    # Spark takes a broken string for a mistyped field and reads on, so such messages get a second look.
+    has_sound_syntax = parsed[_CORRUPT].isNull() | F.json_object_keys(text).isNotNull()
+    return (parsed[_END].isNotNull() & has_sound_syntax) | _is_empty_object(text)
 
 
 def is_well_typed(parsed: Column) -> Column:

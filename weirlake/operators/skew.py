@@ -76,11 +76,6 @@ def fits_broadcast(spark: SparkSession, row_count: int) -> bool:
     return row_count <= int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark narrow rows for a broadcast join if their count allows it; otherwise the join shuffles."""
-    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, row_count) else rows
-
-
 def sized_lookup(rows: DataFrame, table: DataFrame, column: str, table_rows: int, how: str = "left") -> DataFrame:
     """`lookup` for a narrow table whose row count is known: broadcast whole if small enough."""
     if fits_broadcast(rows.sparkSession, table_rows):
@@ -89,7 +84,7 @@ def sized_lookup(rows: DataFrame, table: DataFrame, column: str, table_rows: int
 
 
 def restrict(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """Thin out a large table ahead of a join with a cached batch, so that little of it is shuffled.
+    """Thin out a large table ahead of a join with a batch that is cheap to count, so that little of it is shuffled.
 
     If the batch is too large to broadcast its keys, the table is returned as it is.
     """
@@ -99,7 +94,7 @@ def restrict(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
 
 
 def lookup_for_batch(batch: DataFrame, table: DataFrame, column: str) -> DataFrame:
-    """A left `lookup` for a cached batch. A small one has no more partners than rows, and shuffles nothing."""
+    """A left `lookup` for a batch that is cheap to count. A small one has few partners, and shuffles nothing."""
     if not fits_broadcast(batch.sparkSession, batch.count()):
         return lookup(batch, table, find_hot_keys(batch, column))
     partners = table.join(F.broadcast(batch.select(column)), column, "semi")

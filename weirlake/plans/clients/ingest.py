@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirlake.operators.rules import REASON
 from weirlake.plans.clients.lake import ClientLake, merge_into_snapshot
 from weirlake.plans.clients.records import (
     EXPORT_RUN_TIME,
@@ -23,7 +24,7 @@ from weirlake.plans.clients.records import (
 from weirlake.session import side_by_side
 from weirlake.sources.exports import exported_log, exported_table
 from weirlake.sources.logs import Log, Subscription
-from weirlake.storage.scratch import scratch_folder
+from weirlake.storage.scratch import materialize, scratch_folder
 from weirlake.storage.zones import Zone, unshuffled
 from weirlake.streaming.batches import Batch, cached, for_each_batch
 
@@ -56,7 +57,7 @@ def ingest_clients(
                 lambda: lake.processed.append(processed, batch.name, unshuffled),
             )
             if any_accepted:
-                merge_into_snapshot(lake.latest, processed, keep_new_columns, processed.count())
+                merge_into_snapshot(lake.latest, processed, keep_new_columns, checked.count())
 
     for_each_batch(log.stream(topics), store, checkpoint).awaitTermination()
 
@@ -98,17 +99,19 @@ def reprocess_archive(lake: ClientLake, *, require_email: bool = False) -> None:
 
 
 def _rebuild(messages: DataFrame, lake: ClientLake, time: datetime | Column, require_email: bool) -> None:
-    with cached(check(messages, require_email)) as checked:
-        if checked.isEmpty():
-            return
-        letters, processed = dead_letter_rows(checked, time), processed_rows(checked, time)
-        layout = unshuffled if isinstance(time, datetime) else None
-        side_by_side(
-            messages.sparkSession,
-            lambda: lake.dead_letters.replace(letters, lake.dead_letters.partitions(), layout),
-            lambda: lake.processed.replace(processed, lake.processed.partitions(), layout),
-            lambda: lake.latest.replace(latest_records(processed)),
-        )
+    # A whole history is too much to cache on executors. Only a rejected message's text is needed again.
+    checked = check(messages, require_email).withColumn("value", F.when(F.col(REASON).isNotNull(), F.col("value")))
+    checked = materialize(checked)
+    if checked.isEmpty():
+        return
+    letters, processed = dead_letter_rows(checked, time), processed_rows(checked, time)
+    layout = unshuffled if isinstance(time, datetime) else None
+    side_by_side(
+        messages.sparkSession,
+        lambda: lake.dead_letters.replace(letters, lake.dead_letters.partitions(), layout),
+        lambda: lake.processed.replace(processed, lake.processed.partitions(), layout),
+        lambda: lake.latest.replace(latest_records(processed)),
+    )
 
 
 def ingest_onto_snapshot(log: Log, snapshot: DataFrame, run_time: datetime) -> DataFrame:
@@ -152,7 +155,7 @@ def outcome_counts(lake: ClientLake) -> DataFrame:
     """Stored rows, clients and the span of event times, per topic and outcome."""
     accepted = F.lit("accepted").alias("outcome")
     kept = lake.processed.read().select("source_topic", accepted, "client_id", "event_timestamp")
-    letters = lake.dead_letters.read().select("source_topic", F.col("invalid_reason").alias("outcome"), "value")
+    letters = lake.dead_letters.read().select("source_topic", F.col(REASON).alias("outcome"), "value")
     return (
         kept.unionByName(parse_values(letters).select(*kept.columns))
         .groupBy("source_topic", "outcome")

@@ -52,8 +52,11 @@ class ClientLake:
 
 
 def merge_into_snapshot(
-    snapshot: Snapshot, processed: DataFrame, keep_new_columns: bool = False, row_count: int | None = None
+    snapshot: Snapshot, processed: DataFrame, keep_new_columns: bool = False, max_rows: int | None = None
 ) -> None:
-    """Add new clients to the stored snapshot and replace those with a later record; none is removed."""
+    """Add new clients to the stored snapshot and replace those with a later record; none is removed.
+
+    `max_rows`, if the caller knows such a bound on the new rows, lets a small run skip most of the shuffle.
+    """
     old = snapshot.read_if_exists()
-    snapshot.replace(upsert_latest(old, processed, "client_id", RECENCY, keep_new_columns, row_count))
+    snapshot.replace(upsert_latest(old, processed, "client_id", RECENCY, keep_new_columns, max_rows))

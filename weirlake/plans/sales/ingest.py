@@ -24,10 +24,10 @@ from weirlake.plans.sales.lake import SalesLake, scratch_database
 from weirlake.session import side_by_side
 from weirlake.sources.exports import exported_log, exported_table
 from weirlake.sources.logs import Log
-from weirlake.storage.scratch import scratch_folder
+from weirlake.storage.scratch import materialize, scratch_folder
 from weirlake.storage.snapshots import Snapshot
 from weirlake.storage.zones import Partition, day_partitions
-from weirlake.streaming.batches import Batch, await_all, cached, for_each_batch
+from weirlake.streaming.batches import Batch, await_all, for_each_batch
 from weirlake.streaming.sinks import Sink, fan_out
 
 COMMIT_INTERVAL = timedelta(seconds=30)
@@ -63,12 +63,12 @@ def backfill_days(
     """Make both tables hold exactly the log's events on the days of the range; no other day is touched."""
     days = day_partitions(first_day, last_day)
     in_range = F.col("timestamp").cast("date").between(first_day, last_day)
-    with cached(unified(read_events(log, topics)).where(in_range)) as events:
-        side_by_side(
-            log.spark,
-            lambda: lake.raw.replace(raw_rows(events), days),
-            lambda: lake.trusted.replace(trusted_rows(events), days),
-        )
+    events = materialize(unified(read_events(log, topics)).where(in_range))
+    side_by_side(
+        log.spark,
+        lambda: lake.raw.replace(raw_rows(events), days),
+        lambda: lake.trusted.replace(trusted_rows(events), days),
+    )
 
 
 def restore_trusted(lake: SalesLake, days: Sequence[Partition]) -> None:

@@ -11,7 +11,7 @@ from weirlake.functions.text import utf8_text
 from weirlake.functions.times import day_parts, utc_date
 from weirlake.operators.messages import WRONG_TYPE, choose, decode, unpack
 from weirlake.operators.rules import REASON, accepted, rejected
-from weirlake.operators.skew import broadcast_if_small, find_hot_keys, lookup
+from weirlake.operators.skew import find_hot_keys, lookup, restrict, sized_lookup
 from weirlake.plans.sales.events import DAY_FIELDS, TIME_FIELDS, TOPICS, TRUSTED_FIELDS, parse_events
 from weirlake.session import side_by_side
 from weirlake.sources.exports import exported_log
@@ -90,7 +90,7 @@ def load_sound_topics(log: Log, table: Zone) -> DataFrame:
     )
     verdicts = materialize(inspected.groupBy("topic").agg(F.count("*").alias("messages"), status.alias("status")))
     sound = verdicts.where(F.col("status") == "loaded").select("topic")
-    table.append(accepted(inspected).join(broadcast_if_small(sound, verdicts.count()), "topic", "semi"))
+    table.append(sized_lookup(accepted(inspected), sound, "topic", verdicts.count(), "semi"))
     return verdicts
 
 
@@ -111,8 +111,7 @@ def plan_migration(stranded: DataFrame, delivered: DataFrame) -> DataFrame:
     messages = materialize(_with_identity(stranded))
     is_usable = F.col("event_id").isNotNull() & F.col("sale_id").isNotNull()
     usable = messages.where(is_usable).withColumn("position", F.struct("timestamp", "partition_no", "log_offset"))
-    wanted = broadcast_if_small(usable.select("event_id"), messages.count())
-    present = _with_identity(delivered).select("event_id").distinct().join(wanted, "event_id", "semi")
+    present = restrict(_with_identity(delivered).select("event_id"), usable, "event_id")
     sightings = (
         usable.select("event_id", "position")
         .unionByName(present.withColumn("present", F.lit(True)), allowMissingColumns=True)

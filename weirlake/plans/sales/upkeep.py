@@ -8,8 +8,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirlake.operators.merges import earliest_per_key, replace_keys
-from weirlake.operators.skew import broadcast_if_small, shuffle_partitions, sized_lookup
+from weirlake.operators.merges import earliest_per_key
+from weirlake.operators.skew import restrict, shuffle_partitions, sized_lookup
 from weirlake.plans.sales.events import EVENT_FIELDS, TRUSTED_FIELDS, read_events, with_event_day
 from weirlake.session import side_by_side
 from weirlake.sources.exports import exported_log, exported_table
@@ -17,7 +17,6 @@ from weirlake.sources.logs import POSITION, Log
 from weirlake.storage.scratch import materialize, scratch_folder, scratch_snapshot
 from weirlake.storage.snapshots import Snapshot
 from weirlake.storage.zones import DAY_COLUMNS, Partition, Zone
-from weirlake.streaming.batches import cached
 from weirlake.streaming.tables import append_unseen
 
 TARGET_FILE_BYTES = 256 << 20
@@ -32,18 +31,16 @@ def merge_new_events(log: Log, trusted: Zone, unidentified: Zone) -> DataFrame:
     Only files are added. Events without an id could not be recognized on a replay and are set aside.
     """
     trusted.recover()
-    with cached(read_events(log).select(*_ARRIVAL, *TRUSTED_FIELDS)) as events:
-        identified = events.where(F.col("event_id").isNotNull())
-        # With a small log, the table's ids are filtered where they are read and never shuffled.
-        offered = broadcast_if_small(identified.select("event_id"), events.count())
-        known = trusted.read().select("event_id").distinct().join(offered, "event_id", "semi")
-        first_deliveries = earliest_per_key(identified, ["event_id"], _ARRIVAL).select(*TRUSTED_FIELDS)
-        inserted = materialize(first_deliveries.join(known, "event_id", "anti"))
-        side_by_side(
-            log.spark,
-            lambda: trusted.append(inserted),
-            lambda: append_unseen(unidentified, events.where(F.col("event_id").isNull())),
-        )
+    events = materialize(read_events(log).select(*_ARRIVAL, *TRUSTED_FIELDS))
+    identified = events.where(F.col("event_id").isNotNull())
+    known = restrict(trusted.read().select("event_id"), identified, "event_id").distinct()
+    first_deliveries = earliest_per_key(identified, ["event_id"], _ARRIVAL).select(*TRUSTED_FIELDS)
+    inserted = materialize(first_deliveries.join(known, "event_id", "anti"))
+    side_by_side(
+        log.spark,
+        lambda: trusted.append(inserted),
+        lambda: append_unseen(unidentified, events.where(F.col("event_id").isNull())),
+    )
     return inserted
 
 
@@ -116,10 +113,10 @@ def refresh_daily_totals(totals: Snapshot, stored: DataFrame, new: DataFrame) ->
 
     `stored` has the columns year, month and day; if it is partitioned by them, no other day is read.
     """
-    with cached(new.select(*TRUSTED_FIELDS)) as events:
-        days = [row.event_day for row in events.select(_event_day()).dropna().distinct().collect()]
-        restated = materialize(daily_totals(stored.where(_event_day().isin(days)), events))
-    totals.replace(replace_keys(totals.read(), restated, ["event_day"]).coalesce(1))
+    events = materialize(new.select(*TRUSTED_FIELDS))
+    days = [row.event_day for row in events.select(_event_day()).dropna().distinct().collect()]
+    restated = daily_totals(stored.where(_event_day().isin(days)), events)
+    totals.replace(totals.read().where(~F.col("event_day").isin(days)).unionByName(restated))
 
 
 def sales_merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """An unpartitioned Parquet table that is replaced as a whole, atomically."""
 
+import logging
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -10,6 +11,8 @@ from weirlake.storage.paths import StoragePath
 _SLOTS = ("blue", "green")
 _MARK = "_VERSION"
 
+_log = logging.getLogger(__name__)
+
 
 class _Version(NamedTuple):
     number: int
@@ -70,6 +73,7 @@ class Snapshot:
         slot = StoragePath(self.spark, self.path) / version.slot
         rows.write.mode("overwrite").parquet(str(slot))
         (slot / f"{_MARK}.{version.number}.{version.batch}").touch()
+        _log.info("%s: version %d is current, in %s", self.path, version.number, version.slot)
 
     def overwrite_previous(self) -> None:
         """Write the current rows over the previous version too, so that no superseded row stays stored."""

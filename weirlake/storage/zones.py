@@ -1,5 +1,6 @@
 """A partitioned folder of data files, with appends and rewrites that are safe to retry."""
 
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -25,6 +26,8 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _DATA_FILES = "[!_.]*"
 _MOVES_AT_ONCE = 16
 
+_log = logging.getLogger(__name__)
+
 
 def unshuffled(rows: DataFrame) -> DataFrame:
     """The layout for rows that all belong in one partition: each task writes those that it has."""
@@ -54,7 +57,7 @@ class Zone:
     file_format: str = "parquet"
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
-        """The stored rows, none if nothing was written. Given partitions, no others are even listed."""
+        """The stored rows, none if nothing was written. Given partitions, only their files are listed."""
         if partitions is None:
             folders = [self.path] if self._root.exists() else []
         else:
@@ -88,6 +91,7 @@ class Zone:
         self.recover()
         staging = self._root / f"_staging/{batch or uuid.uuid4().hex}"
         if batch and self.has_taken(batch):
+            _log.info("%s: batch %s was already written; moving in what is left", self.path, batch)
             self._move_in(staging, self._staged_files(staging))
             return True
         self._writer(rows, layout).mode("overwrite").option("partitionOverwriteMode", "static").save(str(staging))
@@ -96,6 +100,7 @@ class Zone:
             self._receipt(batch).touch()
         self._move_in(staging, files)
         staging.discard_staging()
+        _log.info("%s: appended %d files", self.path, len(files))
         return bool(files)
 
     def replace(self, rows: DataFrame, partitions: Iterable[Partition], layout: Layout | None = None) -> None:
@@ -137,6 +142,7 @@ class Zone:
     def _finish_rewrite(self, partitions: Iterable[Partition], layout: Layout | None) -> None:
         saved = self._root / "_rewrite"
         if (saved / "pending").exists():
+            _log.info("%s: swapping in rewritten partitions", self.path)
             rows = self.spark.read.schema(ddl(self.fields)).parquet(str(saved / "rows"))
             self._overwrite(rows, partitions, layout)
             (saved / "pending").move_to(saved / f"done-{uuid.uuid4().hex}")

@@ -46,6 +46,7 @@ def keep_totals(
 
 def append_unseen(zone: Zone, rows: DataFrame, batch: str | None = None) -> None:
     """Append one copy of each row that the zone lacks. Copies share a partition, so no other is read."""
+    zone.recover()
     columns = list(zone.fields)
     distinct = rows.select(*columns).distinct()
     if not zone.partitions():
