@@ -77,7 +77,7 @@ def test_quick_cancellations(spark, replay, call):
 @pytest.mark.parametrize("step", ["append", "replace"])
 def test_current_sales(spark, replay, step):
     table = sales.sales_state_table(spark, replay.path("table"))
-    table.apply(state_events(exported_table(spark, replay.data_dir, "sale_history")), "history")
+    table.load(state_events(exported_table(spark, replay.data_dir, "sale_history")))
     start = partial(sales.start_state_upserts, replay.sale_log, table)
     replay.check(start, (Zone, step), table, sales.stream_sales_state_upsert)
 

@@ -207,6 +207,15 @@ def test_a_large_day_is_compacted_into_several_files(spark, inbox, tmp_path):
     assert (day["rows_after"], day["files_before"]) == (200, 12) and 2 <= day["files_after"] <= 5
 
 
+def test_a_time_sent_in_milliseconds_breaks_no_upkeep(inbox, lake, checkpoint):
+    inbox.send(CREATE, sale(1, timestamp=1704067200000), sale(1, timestamp=1704067200000))
+    ingest_sales(inbox.log, lake, checkpoint)
+    assert tuples(compact(lake.trusted), "rows_before", "rows_after") == [(2, 1)]
+    totals = scratch_snapshot(daily_totals(lake.trusted.read()))
+    refresh_daily_totals(totals, lake.trusted.read(), read_events(inbox.log))
+    assert tuples(totals.read().selectExpr("year(event_day)", "events")) == [(55969, 1)]
+
+
 def test_refreshing_totals_twice_doubles_nothing(inbox):
     inbox.send(CREATE, sale(1, 1), sale(2, 2))
     stored = trusted_rows(read_events(inbox.log))

@@ -80,11 +80,8 @@ def scan_slices(
     far = [measure.over(F.col(name), keys, [_SLICE]).alias(f"_far_{name}") for name, measure in measures.items()]
     near = {name: measure.over(measure.value, slices, order) for name, measure in measures.items()}
     carried = sliced.groupBy(*slices).agg(*summary).select(*slices, *far)
-    within = sliced.withColumns(near)
-    return within.join(carried, slices).select(
-        *(name for name in rows.columns if name != _SLICE),
-        *(measure.merge(F.col(name), F.col(f"_far_{name}")).alias(name) for name, measure in measures.items()),
-    )
+    merged = [measure.merge(F.col(name), F.col(f"_far_{name}")).alias(name) for name, measure in measures.items()]
+    return sliced.withColumns(near).join(carried, slices).select(*rows.drop(_SLICE).columns, *merged)
 
 
 def scan(
@@ -96,6 +93,7 @@ def scan(
     `order` should tell their rows apart: rows that tie in it stay in one slice.
     """
     key = hot.column
+    hot = HotKeys(key, tuple(value for value in hot.values if value is not None))
     ordinary, heavy = split_hot(rows, hot, distinct)
     within = {name: measure.over(measure.value, [key], order) for name, measure in measures.items()}
     scanned = ordinary.withColumns({name: measures[name].merge(value, F.lit(None)) for name, value in within.items()})

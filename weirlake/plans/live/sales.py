@@ -178,6 +178,6 @@ def stream_sales_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current-sales table, built from the history and then kept up to date from the sale log."""
     root = scratch_folder(spark)
     table = sales_state_table(spark, f"{root}/sales")
-    table.apply(state_events(exported_table(spark, data_dir, "sale_history")), "history")
+    table.load(state_events(exported_table(spark, data_dir, "sale_history")))
     start_state_upserts(exported_log(spark, data_dir, "sale_log"), table, f"{root}/checkpoint").awaitTermination()
     return table.read()

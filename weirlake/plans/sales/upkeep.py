@@ -2,12 +2,12 @@
 
 import math
 from collections.abc import Iterable, Mapping
-from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirlake.functions.amounts import total
 from weirlake.operators.merges import earliest_per_key
 from weirlake.operators.skew import restrict, shuffle_partitions, sized_lookup
 from weirlake.plans.sales.events import EVENT_FIELDS, TRUSTED_FIELDS, read_events, with_event_day
@@ -64,10 +64,10 @@ def day_figures(events: DataFrame) -> DataFrame:
     )
 
 
-def _into_files(file_counts: Mapping[date | None, int], rows: DataFrame) -> DataFrame:
+def _into_files(file_counts: Mapping[int | None, int], rows: DataFrame) -> DataFrame:
     """Deal each day's rows out to its number of files, over enough tasks that few files share one."""
     large_days = {day: count for day, count in file_counts.items() if count > 1}
-    counts = (F.when(_event_day().eqNullSafe(F.lit(day)), count) for day, count in large_days.items())
+    counts = (F.when(F.unix_date(_event_day()).eqNullSafe(day), count) for day, count in large_days.items())
     file_no = F.pmod(F.xxhash64(*rows.columns), F.coalesce(*counts, F.lit(1)))
     tasks = max(shuffle_partitions(rows.sparkSession), 4 * max(large_days.values(), default=0))
     return rows.repartition(tasks, *DAY_COLUMNS, file_no)
@@ -81,7 +81,8 @@ def compact(table: Zone, days: Iterable[Partition] | None = None, file_bytes: in
     table.recover()
     days = table.partitions() if days is None else list(days)
     before = materialize(day_figures(table.read(days)))
-    file_counts = {day.event_day: min(day.files, math.ceil(day.bytes / file_bytes)) for day in before.collect()}
+    sizes = before.select(F.unix_date("event_day"), "files", "bytes").collect()
+    file_counts = {day: min(files, math.ceil(size / file_bytes)) for day, files, size in sizes}
     table.rewrite(lambda rows: rows.distinct(), days, partial(_into_files, file_counts))
     after = day_figures(table.read(days))
     return before.join(after, before.event_day.eqNullSafe(after.event_day)).select(
@@ -103,7 +104,7 @@ def daily_totals(stored: DataFrame, new: DataFrame | None = None) -> DataFrame:
     return distinct.groupBy(F.col("timestamp").cast("date").alias("event_day"), "event_type").agg(
         F.count("*").alias("events"),
         F.count_distinct("sale_id").alias("sale_count"),
-        F.coalesce(F.sum("price"), F.lit(0.0)).alias("price_sum"),
+        total("price").alias("price_sum"),
         F.count_if("is_new").alias("added"),
     )
 
@@ -114,9 +115,11 @@ def refresh_daily_totals(totals: Snapshot, stored: DataFrame, new: DataFrame) ->
     `stored` has the columns year, month and day; if it is partitioned by them, no other day is read.
     """
     events = materialize(new.select(*TRUSTED_FIELDS))
-    days = [row.event_day for row in events.select(_event_day()).dropna().distinct().collect()]
-    restated = daily_totals(stored.where(_event_day().isin(days)), events)
-    totals.replace(totals.read().where(~F.col("event_day").isin(days)).unionByName(restated))
+    # Days travel as numbers: a time sent in milliseconds lies beyond the last year that Python's dates have.
+    day = F.unix_date(_event_day())
+    days = [row[0] for row in events.select(day).dropna().distinct().collect()]
+    restated = daily_totals(stored.where(day.isin(days)), events)
+    totals.replace(totals.read().where(~F.unix_date("event_day").isin(days)).unionByName(restated))
 
 
 def sales_merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:

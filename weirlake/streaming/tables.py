@@ -20,7 +20,7 @@ from weirlake.operators.skew import fits_broadcast, restrict
 from weirlake.session import with_settings
 from weirlake.sources.logs import ENVELOPE
 from weirlake.storage.snapshots import Snapshot
-from weirlake.storage.zones import Zone
+from weirlake.storage.zones import Partition, Zone
 from weirlake.streaming.batches import Batch, cached, for_each_batch
 
 STATE_PARTITIONS = 4
@@ -74,7 +74,8 @@ class KeyedTable:
     """A table whose rows for a key are a function of all the entries that have arrived for that key.
 
     Entries are kept in a journal. Journal and table are partitioned by `bucket`, an integer expression
-    over their common columns, and `derive` must not combine entries of different keys or buckets.
+    over their common columns. Keys must not be null, and `derive` must not combine entries of different
+    keys or buckets.
     """
 
     spark: SparkSession
@@ -86,27 +87,39 @@ class KeyedTable:
     derive: Callable[[DataFrame], DataFrame]
 
     def read(self) -> DataFrame:
-        return self._zone("current", self.row_fields).read().drop("bucket")
+        return self._current.read().drop("bucket")
+
+    def load(self, history: DataFrame) -> None:
+        """Start the table from the entries that precede its stream. Loading again changes nothing."""
+        self._journal.append(self._bucketed(history), "history")
+        self._replace(self._journal.partitions())
 
     def apply(self, entries: DataFrame, batch: str) -> None:
-        """Journal the entries once, and replace the rows of their keys. Keys must not be null.
+        """Journal a batch's entries once, and replace the rows of their keys.
 
         A batch with too many keys to broadcast has its buckets derived whole, which needs no join. So
         has a retried batch, whose first attempt may have stopped with a bucket half replaced.
         """
-        journal, current = self._zone("journal", self.entry_fields), self._zone("current", self.row_fields)
-        can_patch = bool(current.partitions()) and not journal.has_taken(batch)
-        with cached(entries.withColumn("bucket", self.bucket)) as new:
-            if not journal.append(new, batch):
-                return
-            buckets = journal.partitions_of(new)
-            history, others = journal.read(buckets), current.read([])
-            if can_patch and fits_broadcast(self.spark, new.count()):
-                keys = F.broadcast(new.select(self.key))
-                history = history.join(keys, self.key, "semi")
-                others = current.read(buckets).join(keys, self.key, "anti")
-            derived = self.derive(history.drop("bucket")).withColumn("bucket", self.bucket)
-            current.replace(others.unionByName(derived), buckets)
-
-    def _zone(self, name: str, fields: Fields) -> Zone:
-        return Zone(self.spark, f"{self.path}/{name}", {**fields, "bucket": "int"}, ["bucket"])
+        can_patch = bool(self._current.partitions()) and not self._journal.has_taken(batch)
+        with cached(self._bucketed(entries)) as new:
+            if self._journal.append(new, batch):
+                is_patch = can_patch and fits_broadcast(self.spark, new.count())
+                self._replace(self._journal.partitions_of(new), F.broadcast(new.select(self.key)) if is_patch else None)
+
+    def _replace(self, buckets: Sequence[Partition], keys: DataFrame | None = None) -> None:
+        entries, others = self._journal.read(buckets), self._current.read([])
+        if keys is not None:
+            entries = entries.join(keys, self.key, "semi")
+            others = self._current.read(buckets).join(keys, self.key, "anti")
+        self._current.replace(others.unionByName(self._bucketed(self.derive(entries.drop("bucket")))), buckets)
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", self.bucket)
+
+    @property
+    def _journal(self) -> Zone:
+        return Zone(self.spark, f"{self.path}/journal", {**self.entry_fields, "bucket": "int"}, ["bucket"])
+
+    @property
+    def _current(self) -> Zone:
+        return Zone(self.spark, f"{self.path}/current", {**self.row_fields, "bucket": "int"}, ["bucket"])
