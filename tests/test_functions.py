@@ -91,6 +91,8 @@ def test_field_types_follow_the_spelling(spark):
         '{"a":12,"b":12.0,"c":1e2,"d":"12","e":1' + "0" * 50 + "}": "a:integer b:number c:number d:string e:integer",
         '{"a":"{","b":{"x":1,"x":2},"c":[],"d":null,"e":false}': "a:string b:object c:array d:null e:boolean",
         '{"\\"":"\\\\","":"true","a":"' + 'x\\"' * 50_000 + '"}': '":string :string a:string',
+        '{"a":12,"b":12.0,"c":1e2,"d":"12","a":{}}': "a:integer b:number c:number d:string a:object",
+        '{"a":[1],"b":null,"c":true}': "a:array b:null c:boolean",
         "{}": "",
         '{"a":1}{"b":2}': None,
         "[1]": None,

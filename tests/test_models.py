@@ -8,8 +8,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, read_table, tuples, write_table
-from weirlake.plans.models.cancellations import labelled_sales, sale_cancellation_model
+from tests.support import assert_same, read_table, rows, tuples, write_table
+from weirlake.plans.models.cancellations import labelled_sales, sale_cancellation_model, with_buyer_record
 from weirlake.plans.models.forecast import hourly_sales_forecast
 from weirlake.plans.models.returns import client_return_model
 from weirlake.plans.models.segments import assign_segments, buying_habits, client_segments, train_segments
@@ -59,6 +59,16 @@ def test_cancellation_labels(spark, data_dir):
     assert tuples(sales, "sale_id", "created_at", "label") == expected
 
 
+def test_a_buyers_record_counts_only_what_was_settled_earlier(spark, data_dir):
+    labelled = labelled_sales(exported_table(spark, data_dir, "sale_history"))
+    sales, expected = rows(labelled), []
+    for sale in sales:
+        own = (other for other in sales if sale["client_id"] is not None and other["client_id"] == sale["client_id"])
+        outcomes = [other["label"] for other in own if other["settled_at"] < sale["created_at"]]
+        expected.append(sale | {"kept": outcomes.count(0), "cancelled": outcomes.count(1)})
+    assert_same(with_buyer_record(labelled), expected)
+
+
 def test_cancellation_model_beats_price_and_the_base_rate(spark, large_dir):
     sales = labelled_sales(exported_table(spark, large_dir, "sale_history")).toPandas()
     scored = sale_cancellation_model(spark, large_dir).toPandas().merge(sales[["sale_id", "price"]])
@@ -153,4 +163,4 @@ def test_models_survive_a_nearly_empty_history(spark, tmp_path, count):
     assert client_segments(spark, str(tmp_path)).where("segment BETWEEN 0 AND 4").count() == count
     assert hourly_sales_forecast(spark, str(tmp_path)).where("forecast BETWEEN 0 AND 10").count() == 336
     scored = (job(spark, str(tmp_path)) for job in (client_return_model, sale_cancellation_model))
-    assert sum(rows.where("probability > 0 AND probability < 1").count() for rows in scored) == count
+    assert sum(frame.where("probability > 0 AND probability < 1").count() for frame in scored) == count

@@ -3,11 +3,14 @@
 import json
 from dataclasses import replace
 from datetime import date, datetime, timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import SparkRuntimeException, StreamingQueryException
 
 from tests.support import NEW_YEAR, Inbox, assert_same, files_under, rows, sql_rows, tuples
+from weirlake.plans.broker.completeness import reconcile
 from weirlake.plans.sales import stages
 from weirlake.plans.sales.events import TRUSTED_FIELDS, read_events, trusted_rows
 from weirlake.plans.sales.ingest import backfill_days, ingest_sales, preview, sales_raw_table, start_sales
@@ -145,6 +148,16 @@ def test_a_backfill_empties_days_that_the_log_lacks_and_spares_the_rest(spark, i
         assert tuples(table.read(), "day", "sale_id") == [(None, 4), (1, 1), (2, 20), (4, 40)]
 
 
+def test_reconciling_shows_the_days_that_the_table_lacks_and_reads_no_other(inbox, lake, checkpoint):
+    inbox.send(CREATE, sale(1, 1), sale(2, 2), sale(3, None))
+    ingest_sales(inbox.log, lake, checkpoint)
+    inbox.send(CREATE, sale(2, 2))
+    (first_day,) = lake.trusted.read([("2024", "1", "1")]).inputFiles()
+    Path(urlparse(first_day).path).write_bytes(b"corrupted for this test")
+    days = reconcile(read_events(inbox.log).where("log_offset > 1"), lake.trusted.read())
+    assert tuples(days) == [(None, 1, 1, 0, 0), (date(2024, 1, 2), 2, 1, 1, 0)]
+
+
 def test_a_preview_parses_only_what_it_shows(inbox):
     assert preview(inbox.log).isEmpty()
     for value in (None, sale(1), sale(2), b"{bad"):

@@ -72,6 +72,16 @@ def test_replace_empties_only_the_named_partitions(zone, frame):
     assert tuples(zone.read()) == [("01", 10), ("03", 3)]
 
 
+def test_only_partitions_with_many_small_files_are_merged(zone, frame):
+    for n in range(3):
+        zone.append(frame(("01", n), ("02" if n else "03", n)), f"batch-{n}")
+    before = tuples(zone.read())
+    zone.merge_small_files(zone.partitions(), tolerated=2)
+    zone.append(frame(("01", 2)), "batch-2")
+    assert [len(zone.read([(day,)]).inputFiles()) for day in ("01", "02")] == [1, 2]
+    assert tuples(zone.read()) == before
+
+
 def test_a_rewrite_that_lost_a_partition_is_finished_by_the_next_write(zone, frame, stop_at):
     zone.append(frame(("01", 1), ("02", 2)))
     with stop_at(Zone, "_overwrite"):

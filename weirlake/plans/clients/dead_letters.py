@@ -25,6 +25,7 @@ from weirlake.plans.clients.records import (
 )
 from weirlake.sources.exports import exported_table
 from weirlake.storage.scratch import materialize, scratch_folder
+from weirlake.storage.zones import unshuffled
 
 
 def rule_outcomes(messages: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ def redrive(lake: ClientLake, run_time: datetime | None = None) -> DataFrame:
     stored = restrict(lake.processed.read().select(*EVENT_COLUMNS), recovered, "client_id").distinct()
     lake.processed.append(unseen(recovered, stored, EVENT_COLUMNS))
     days = lake.dead_letters.partitions_of(_recheck_rows(letters).where(F.col(REASON).isNull()).select("letter.*"))
-    lake.dead_letters.rewrite(lambda rows: rejected(_recheck_rows(rows)).select("letter.*"), days)
+    lake.dead_letters.rewrite(lambda rows: rejected(_recheck_rows(rows)).select("letter.*"), days, unshuffled)
     return judged.select(
         "source_topic",
         "value",

@@ -126,12 +126,14 @@ def start_quick_cancellations(
         with cached(batch.rows.distinct()) as new:
             time = F.col("timestamp")
             days = new.select(_days_between(time - interval(within), time + interval(within)).alias("timestamp"))
-            earlier = restrict(seen.read(seen.partitions_of(with_event_day(days))), new, "sale_id")
+            near = set(seen.partitions_of(with_event_day(days))).intersection(seen.partitions())
+            earlier = restrict(seen.read(near), new, "sale_id")
             found = quick_cancellations(new, new.unionByName(earlier), within).unionByName(
                 quick_cancellations(earlier, new, within)
             )
             append_unseen(matches, with_event_day(found, "cancelled_at"), batch.name)
             seen.append(new, batch.name)
+            seen.merge_small_files(near)
 
     both = union_all(align(stream_events(log, only(action)), TRUSTED_FIELDS) for action in ("create", "delete"))
     return for_each_batch(both.dropna(subset=["sale_id", "timestamp"]), match, checkpoint, every)

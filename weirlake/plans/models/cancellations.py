@@ -11,18 +11,21 @@ from weirlake.operators.skew import find_hot_keys
 from weirlake.plans.models.classifier import score, train
 from weirlake.plans.sales.events import is_type
 from weirlake.sources.exports import exported_table
-from weirlake.storage.scratch import materialize, scratch_folder
+from weirlake.storage.scratch import scratch_folder, scratch_table
 
 HORIZON = timedelta(hours=168)
 
 # Prices beyond these bounds are taken for typing errors, and count as the bound.
 PLAUSIBLE_PRICES = (10.0, 5000.0)
 
+# A buyer's record starts from so many kept and cancelled sales, so that its first few don't swing it.
+PRIOR_KEPT, PRIOR_CANCELLED = 18.0, 2.0
+
 _HOURS_PER_SHIFT = 4
 
 
 def labelled_sales(events: DataFrame) -> DataFrame:
-    """Each sale's first create, with `label` 1 if a delete follows it within the horizon."""
+    """Each sale's first create, with `label` 1 if a delete follows within the horizon, and when that was known."""
     timed = events.where(is_type("CREATE", "DELETE")).dropna(subset=["sale_id", "timestamp"])
     order = ["timestamp", "event_type", "event_id", "client_id", "price", "items"]
     create = is_type("CREATE")
@@ -33,37 +36,55 @@ def labelled_sales(events: DataFrame) -> DataFrame:
         {"earlier_creates": count_before(create), "deleted_at": following(F.when(~create, F.col("timestamp")))},
         distinct=True,
     )
-    cancelled = F.col("deleted_at") <= F.col("timestamp") + interval(HORIZON)
+    deadline = F.col("timestamp") + interval(HORIZON)
     return placed.where(create & (F.col("earlier_creates") == 0)).select(
         "sale_id",
+        "client_id",
         F.col("timestamp").alias("created_at"),
         "price",
         "items",
-        F.when(cancelled, 1).otherwise(0).alias("label"),
+        F.when(F.col("deleted_at") <= deadline, 1).otherwise(0).alias("label"),
+        F.least("deleted_at", deadline).alias("settled_at"),
+    )
+
+
+def with_buyer_record(sales: DataFrame) -> DataFrame:
+    """Add how many of the buyer's sales had been settled as `kept` and as `cancelled` before each was made."""
+    known = sales.where(F.col("client_id").isNotNull())
+    outcomes = known.select("client_id", "sale_id", F.col("settled_at").alias("time"), F.col("label").alias("outcome"))
+    timeline = known.withColumn("time", F.col("created_at")).unionByName(outcomes, allowMissingColumns=True)
+    # A sale's `outcome` is null, which sorts it ahead of anything settled in the same millisecond.
+    counted = scan(
+        timeline,
+        find_hot_keys(known, "client_id"),
+        ["time", "outcome", "sale_id"],
+        {"kept": count_before(F.col("outcome") == 0), "cancelled": count_before(F.col("outcome") == 1)},
     )
+    anonymous = sales.where(F.col("client_id").isNull()).withColumns({"kept": F.lit(0), "cancelled": F.lit(0)})
+    return counted.where(F.col("outcome").isNull()).drop("time", "outcome").unionByName(anonymous)
 
 
 def _features() -> list[Column]:
-    """Only what the create itself says, so that a sale can be scored the moment it arrives."""
     price, items = F.col("price"), F.col("items")
     low, high = PLAUSIBLE_PRICES
     shift = F.floor(F.hour("created_at") / _HOURS_PER_SHIFT)
     values = [
         F.when(price > 0, F.log(F.least(F.greatest(price, F.lit(low)), F.lit(high)) / (low * high) ** 0.5)),
         F.when(items > 0, F.log(items)),
+        F.log1p(F.col("cancelled") / PRIOR_CANCELLED) - F.log1p(F.col("kept") / PRIOR_KEPT),
         *(shift == number for number in range(24 // _HOURS_PER_SHIFT)),
     ]
     return [F.coalesce(value.cast("double"), F.lit(0.0)) for value in values]
 
 
 def train_cancellation_model(sales: DataFrame, model_path: str) -> None:
-    """Learn from labelled sales, all of which should be older than the horizon."""
+    """Learn from labelled sales with their buyers' records; all should be older than the horizon."""
     features = _features()
     train(sales.withColumn("features", F.array(*features)), len(features), model_path, penalty=1e-3)
 
 
 def score_sales(sales: DataFrame, model_path: str) -> DataFrame:
-    """Add the `probability` of a cancellation to rows of (created_at, price, items); works on streams."""
+    """Add the `probability` of a cancellation to rows of (created_at, price, items, kept, cancelled)."""
     return score(sales.withColumn("features", F.array(*_features())), model_path).drop("features")
 
 
@@ -71,8 +92,8 @@ def sale_cancellation_model(
     spark: SparkSession, data_dir: str, start: datetime = datetime(2023, 12, 1), end: datetime = datetime(2023, 12, 25)
 ) -> DataFrame:
     """The history's sales from start to end, scored by a model that knows only outcomes settled by the start."""
-    sales = materialize(labelled_sales(exported_table(spark, data_dir, "sale_history")))
-    model_path = scratch_folder(spark)
+    labelled = scratch_table(labelled_sales(exported_table(spark, data_dir, "sale_history")))
+    sales, model_path = scratch_table(with_buyer_record(labelled)), scratch_folder(spark)
     created_at = F.col("created_at")
     train_cancellation_model(sales.where(created_at < wall_literal(start - HORIZON)), model_path)
     later = sales.where((created_at >= wall_literal(start)) & (created_at < wall_literal(end)))

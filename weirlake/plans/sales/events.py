@@ -1,6 +1,6 @@
 """What a sales message holds, and how the three shapes become one kind of typed event."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +56,11 @@ def with_event_day(events: DataFrame, time: str = "timestamp") -> DataFrame:
     return events.withColumns(day_parts(F.col(time)))
 
 
+def event_day() -> Column:
+    """The date that the partition columns spell."""
+    return F.make_date(*DAY_FIELDS).alias("event_day")
+
+
 def parse_events(
     messages: DataFrame, action: Column, actions: Sequence[str] = tuple(TOPICS), strict: bool = True
 ) -> DataFrame:
@@ -126,3 +131,12 @@ def bookings(events: DataFrame) -> DataFrame:
 def purchases(events: DataFrame) -> DataFrame:
     """The CREATE events that name a client and a time; works on streams."""
     return events.where(is_type("CREATE") & F.col("client_id").isNotNull() & F.col("timestamp").isNotNull())
+
+
+def on_days_of(events: DataFrame) -> Callable[[Column], Column]:
+    """A test for whether a date, or the lack of one, occurs among the events; it can prune partitions.
+
+    Days travel as numbers: a time sent in milliseconds lies beyond the last year that Python's dates have.
+    """
+    days = {row[0] for row in events.select(F.unix_date(event_day())).distinct().collect()}
+    return lambda day: F.when(day.isNull(), None in days).otherwise(F.unix_date(day).isin(days - {None}))

@@ -11,6 +11,7 @@ from weirlake.functions.payloads import key_list
 from weirlake.plans.sales.events import (
     ACTION_FIELDS,
     TOPICS,
+    event_day,
     only,
     parse_events,
     raw_rows,
@@ -130,7 +131,7 @@ def sales_backfill_days(
     lake.load_history(exported_table(spark, data_dir, "sale_history"))
     for _ in range(2):
         backfill_days(exported_log(spark, data_dir, "sale_log"), lake, first_day, last_day)
-    days = lake.trusted.read().groupBy(F.make_date("year", "month", "day").alias("event_day"), "event_type")
+    days = lake.trusted.read().groupBy(event_day(), "event_type")
     return days.agg(
         F.count("*").alias("row_count"),
         F.count_distinct("sale_id").alias("sale_count"),

@@ -4,13 +4,13 @@ import math
 from collections.abc import Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirlake.functions.amounts import total
 from weirlake.operators.merges import earliest_per_key
 from weirlake.operators.skew import restrict, shuffle_partitions, sized_lookup
-from weirlake.plans.sales.events import EVENT_FIELDS, TRUSTED_FIELDS, read_events, with_event_day
+from weirlake.plans.sales.events import EVENT_FIELDS, TRUSTED_FIELDS, event_day, on_days_of, read_events, with_event_day
 from weirlake.session import side_by_side
 from weirlake.sources.exports import exported_log, exported_table
 from weirlake.sources.logs import POSITION, Log
@@ -44,14 +44,10 @@ def merge_new_events(log: Log, trusted: Zone, unidentified: Zone) -> DataFrame:
     return inserted
 
 
-def _event_day() -> Column:
-    return F.make_date(*DAY_COLUMNS).alias("event_day")
-
-
 def day_figures(events: DataFrame) -> DataFrame:
     """Rows, price sum, data files and bytes per day, for events read straight from their files."""
     splits = events.select(
-        _event_day(),
+        event_day(),
         "price",
         F.input_file_name().alias("file"),
         (F.input_file_block_start() + F.input_file_block_length()).alias("end"),
@@ -67,7 +63,7 @@ def day_figures(events: DataFrame) -> DataFrame:
 def _into_files(file_counts: Mapping[int | None, int], rows: DataFrame) -> DataFrame:
     """Deal each day's rows out to its number of files, over enough tasks that few files share one."""
     large_days = {day: count for day, count in file_counts.items() if count > 1}
-    counts = (F.when(F.unix_date(_event_day()).eqNullSafe(day), count) for day, count in large_days.items())
+    counts = (F.when(F.unix_date(event_day()).eqNullSafe(day), count) for day, count in large_days.items())
     file_no = F.pmod(F.xxhash64(*rows.columns), F.coalesce(*counts, F.lit(1)))
     tasks = max(shuffle_partitions(rows.sparkSession), 4 * max(large_days.values(), default=0))
     return rows.repartition(tasks, *DAY_COLUMNS, file_no)
@@ -115,11 +111,9 @@ def refresh_daily_totals(totals: Snapshot, stored: DataFrame, new: DataFrame) ->
     `stored` has the columns year, month and day; if it is partitioned by them, no other day is read.
     """
     events = materialize(new.select(*TRUSTED_FIELDS))
-    # Days travel as numbers: a time sent in milliseconds lies beyond the last year that Python's dates have.
-    day = F.unix_date(_event_day())
-    days = [row[0] for row in events.select(day).dropna().distinct().collect()]
-    restated = daily_totals(stored.where(day.isin(days)), events)
-    totals.replace(totals.read().where(~F.unix_date("event_day").isin(days)).unionByName(restated))
+    is_touched = on_days_of(events)
+    restated = daily_totals(stored.where(is_touched(event_day())), events)
+    totals.replace(totals.read().where(~is_touched(F.col("event_day"))).unionByName(restated))
 
 
 def sales_merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:

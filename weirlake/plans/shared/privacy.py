@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from weirlake.functions.times import utc_date
 from weirlake.operators.layouts import union_all
-from weirlake.operators.skew import sized_lookup
+from weirlake.operators.skew import fits_broadcast, sized_lookup
 from weirlake.plans.clients.lake import ClientLake
 from weirlake.plans.clients.records import TOPICS, parse_messages, with_day
 from weirlake.plans.sales.events import TRUSTED_FIELDS, with_event_day
@@ -19,7 +19,7 @@ from weirlake.sources.exports import exported_log, exported_table
 from weirlake.sources.logs import Log
 from weirlake.storage.scratch import materialize, scratch_folder, scratch_snapshot
 from weirlake.storage.snapshots import Snapshot
-from weirlake.storage.zones import Zone
+from weirlake.storage.zones import Zone, unshuffled
 
 
 def masked_clients(snapshot: DataFrame, salt: str) -> DataFrame:
@@ -95,7 +95,9 @@ def _erase_from(erased: DataFrame, erased_count: int, name: str, target: Erasure
         store.recover()
         partition = F.struct(*(F.col(column).cast("string") for column in store.partition_by)).alias("partition")
         parts = marked(store.read()).groupBy(partition).agg(*counts).collect()
-        store.rewrite(purged, [tuple(part.partition) for part in parts if part.affected])
+        # After a broadcast join the rows still lie by partition, and need no shuffle to be written back.
+        layout = unshuffled if fits_broadcast(store.spark, erased_count) else None
+        store.rewrite(purged, [tuple(part.partition) for part in parts if part.affected], layout)
     return store.read().agg(
         F.lit(name).alias("table_name"),
         F.lit(sum(part.rows for part in parts)).cast("long").alias("rows_before"),

@@ -42,6 +42,10 @@ class StoragePath:
         depth = pattern.count("/") + 1
         return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
 
+    def file_sizes(self) -> list[int]:
+        """The bytes of each file directly in this folder."""
+        return [status.getLen() for status in self._store.listStatus(self._path)]
+
     def touch(self) -> None:
         """Create an empty file, which appears atomically on every store. Fails if it exists."""
         self._store.create(self._path, False).close()

@@ -25,12 +25,13 @@ Layout = Callable[[DataFrame], DataFrame]
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _DATA_FILES = "[!_.]*"
 _MOVES_AT_ONCE = 16
+_SMALL_FILE_BYTES = 1 << 20
 
 _log = logging.getLogger(__name__)
 
 
 def unshuffled(rows: DataFrame) -> DataFrame:
-    """The layout for rows that all belong in one partition: each task writes those that it has."""
+    """The layout for rows that share one partition or already lie by partition: each task writes those that it has."""
     return rows
 
 
@@ -135,6 +136,14 @@ class Zone:
         self._finish_rewrite(partitions, layout)
         (saved / "rows").discard_staging()
 
+    def merge_small_files(self, partitions: Iterable[Partition], tolerated: int = 50) -> None:
+        """Rewrite those of the stored partitions in which frequent appends have left many small files."""
+
+        def small_files(partition: Partition) -> int:
+            return sum(size < _SMALL_FILE_BYTES for size in (self._root / self._folder(partition)).file_sizes())
+
+        self.rewrite(lambda rows: rows, [partition for partition in partitions if small_files(partition) > tolerated])
+
     def recover(self) -> None:
         """Finish a rewrite that was interrupted while it swapped partitions, if there is one."""
         self._finish_rewrite([], None)

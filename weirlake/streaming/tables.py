@@ -103,8 +103,10 @@ class KeyedTable:
         can_patch = bool(self._current.partitions()) and not self._journal.has_taken(batch)
         with cached(self._bucketed(entries)) as new:
             if self._journal.append(new, batch):
+                buckets = self._journal.partitions_of(new)
                 is_patch = can_patch and fits_broadcast(self.spark, new.count())
-                self._replace(self._journal.partitions_of(new), F.broadcast(new.select(self.key)) if is_patch else None)
+                self._replace(buckets, F.broadcast(new.select(self.key)) if is_patch else None)
+                self._journal.merge_small_files(buckets)
 
     def _replace(self, buckets: Sequence[Partition], keys: DataFrame | None = None) -> None:
         entries, others = self._journal.read(buckets), self._current.read([])
