@@ -38,7 +38,7 @@ def body_of(value):
     return body if isinstance(body, dict) else {}
 
 
-def judge(body):
+def checked(body):
     client_id, seconds = body.get("client_id"), body.get("timestamp")
     message = {name: as_text(body.get(name)) for name in ("event_id", "name", "email", "changed_field", "new_value")}
     message["client_id"] = client_id if type(client_id) is int and -(2**31) <= client_id < 2**31 else None
@@ -54,7 +54,7 @@ def judge(body):
 
 def messages(data_dir):
     return [
-        {**record, **judge(body_of(record["value"])), "source_topic": record["topic"]}
+        {**record, **checked(body_of(record["value"])), "source_topic": record["topic"]}
         for record in read_table(data_dir, "client_log")
         if record["topic"] in ("clients.create.v1", "clients.update.v1", "clients.delete.v1")
     ]

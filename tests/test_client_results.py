@@ -128,7 +128,7 @@ def test_redrive_accepts_ids_sent_as_digits(spark, data_dir):
         body = plain.body_of(value)
         if isinstance(sent := body.get("client_id"), str) and sent.isascii() and sent.isdigit():
             body["client_id"] = int(sent)
-        message = plain.judge(body)
+        message = plain.checked(body)
         expected.append(
             {"source_topic": topic, "value": value, "copies": copies, **pick(message, "event_id", "client_id")}
             | {"name": message["clean_name"], "email": message["clean_email"]}
@@ -165,7 +165,7 @@ def test_changes_give_what_applying_them_one_by_one_does(spark, data_dir, messag
 
 def test_outbox_rows_reach_the_snapshot(spark, data_dir):
     sent = [
-        plain.judge(row | {"timestamp": row["occurred_at"] and row["occurred_at"].timestamp()})
+        plain.checked(row | {"timestamp": row["occurred_at"] and row["occurred_at"].timestamp()})
         | {"source_topic": "clients.create.v1"}
         for row in read_table(data_dir, "client_outbox")
         if row["event_action"] == "create"

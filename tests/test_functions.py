@@ -79,7 +79,7 @@ def test_randomly_damaged_messages_are_read_as_python_reads_them(spark):
     values = spark.createDataFrame([(damaged(sound),) for _ in range(5000)], "value string")
     columns = ("client_id", "event_timestamp", "name")
     for row in parse_values(values).collect():
-        assert plain.pick(row.asDict(), *columns) == plain.pick(plain.judge(plain.body_of(row.value)), *columns), row
+        assert plain.pick(row.asDict(), *columns) == plain.pick(plain.checked(plain.body_of(row.value)), *columns), row
 
 
 def test_field_types_follow_the_spelling(spark):

@@ -138,6 +138,15 @@ def test_setting_up_drops_stale_definitions_and_finds_existing_tables(spark, inb
     assert set(tuples(database.describe(), "table_name", "row_count")) == {("sales_raw", 1), ("sales_trusted", 1)}
 
 
+def test_a_stale_name_is_spared_if_dropping_it_would_delete_rows(spark):
+    database = scratch_database(spark)
+    database.create()
+    spark.range(1).write.saveAsTable(database.qualify("sales_create"))
+    spark.range(0).write.saveAsTable(database.qualify("sales_delete"))
+    SalesLake.set_up(database)
+    assert set(tuples(database.describe(), "table_name")) == {("sales_create",), ("sales_raw",), ("sales_trusted",)}
+
+
 def test_a_backfill_empties_days_that_the_log_lacks_and_spares_the_rest(spark, inbox, lake, checkpoint, tmp_path):
     inbox.send(CREATE, sale(1, 1), sale(2, 2), sale(3, 3), sale(4, None))
     ingest_sales(inbox.log, lake, checkpoint)

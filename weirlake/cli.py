@@ -15,7 +15,7 @@ from weirlake.plans.clients.publish import publish_clients
 from weirlake.plans.index import folder_jobs
 from weirlake.plans.live.named import LIVE_TABLES
 from weirlake.plans.sales.events import TOPICS
-from weirlake.plans.sales.ingest import COMMIT_INTERVAL, backfill_days, preview, restore_trusted, start_sales
+from weirlake.plans.sales.ingest import COMMIT_INTERVAL, backfill_days, preview, restore_trusted, run_sales_job
 from weirlake.plans.sales.lake import SalesLake
 from weirlake.plans.sales.publish import publish_sales
 from weirlake.plans.sales.upkeep import compact
@@ -60,8 +60,7 @@ def _redrive(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _ingest_sales(spark: SparkSession, args: Namespace) -> None:
     """Stream the sales topics into the raw and the trusted table."""
-    log, lake = open_log(spark, args.log), _sales_lake(spark, args)
-    await_all(start_sales(log, lake, args.checkpoint, _interval(args), _topics(args)))
+    run_sales_job(open_log(spark, args.log), _database(spark, args), args.checkpoint, _interval(args), _topics(args))
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
@@ -102,9 +101,12 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return result.write.parquet(args.output) if args.output else result
 
 
+def _database(spark: SparkSession, args: Namespace) -> Database:
+    return Database(spark, args.database, args.sales_root, args.catalog, args.format, dict(args.table_property))
+
+
 def _sales_lake(spark: SparkSession, args: Namespace) -> SalesLake:
-    properties = dict(args.table_property)
-    return SalesLake.set_up(Database(spark, args.database, args.sales_root, args.catalog, args.format, properties))
+    return SalesLake.set_up(_database(spark, args))
 
 
 def _file_lake(spark: SparkSession, args: Namespace) -> SalesLake:

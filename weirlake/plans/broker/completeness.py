@@ -77,7 +77,7 @@ def reconcile(logged: DataFrame, stored: DataFrame) -> DataFrame:
 
 def topic_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times when a subscribed topic received nothing for over half an hour."""
-    return silences(exported_envelopes(spark, data_dir).where("subscribed"))
+    return silences(exported_envelopes(spark, data_dir, subscribed_only=True))
 
 
 def sales_lateness_costs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,22 +114,22 @@ def out_of_order(events: DataFrame, limit: timedelta = timedelta(hours=1)) -> Da
 
 def topic_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily traffic per topic in both logs, which shows unread topics and uneven partitions."""
-    return traffic(exported_envelopes(spark, data_dir))
+    return traffic(exported_envelopes(spark, data_dir, subscribed_only=False))
 
 
 def log_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places in both logs where messages were lost."""
-    return offset_gaps(exported_envelopes(spark, data_dir))
+    return offset_gaps(exported_envelopes(spark, data_dir, subscribed_only=False))
 
 
 def event_id_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated event ids on the subscribed topics: harmless redeliveries, or different events."""
-    return duplicate_event_ids(exported_envelopes(spark, data_dir).where("subscribed"))
+    return duplicate_event_ids(exported_envelopes(spark, data_dir, subscribed_only=True))
 
 
 def arrival_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late the subscribed topics' events arrive, which tells how long a day must stay open."""
-    return arrival_lags(exported_envelopes(spark, data_dir).where("subscribed"))
+    return arrival_lags(exported_envelopes(spark, data_dir, subscribed_only=True))
 
 
 def sales_out_of_order_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,11 @@ from weirlake.sources.logs import is_subscribed
 SUBSCRIPTIONS = {"client_log": records.TOPIC_PATTERN, "sale_log": tuple(events.TOPICS.values())}
 
 
-def exported_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record with its `log_name`, and whether that domain's job is `subscribed` to its topic."""
+def exported_envelopes(spark: SparkSession, data_dir: str, *, subscribed_only: bool) -> DataFrame:
+    """The records, each with its `log_name`, and whether that domain's job is `subscribed` to its topic."""
     return union_all(
         exported_log(spark, data_dir, name)
-        .read()
+        .read(topics if subscribed_only else None)
         .withColumns({"log_name": F.lit(name), "subscribed": is_subscribed(F.col("topic"), topics)})
         for name, topics in SUBSCRIPTIONS.items()
     )

@@ -59,4 +59,5 @@ def schema_drift(envelopes: DataFrame, declared: DataFrame) -> DataFrame:
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the messages of both logs depart from the fields that their producers declare."""
-    return schema_drift(exported_envelopes(spark, data_dir), exported_table(spark, data_dir, "topic_fields"))
+    envelopes = exported_envelopes(spark, data_dir, subscribed_only=False)
+    return schema_drift(envelopes, exported_table(spark, data_dir, "topic_fields"))

@@ -25,6 +25,7 @@ from weirlake.plans.sales.lake import SalesLake, scratch_database
 from weirlake.session import side_by_side
 from weirlake.sources.exports import exported_log, exported_table
 from weirlake.sources.logs import Log
+from weirlake.storage.catalog import Database
 from weirlake.storage.scratch import materialize, scratch_folder
 from weirlake.storage.snapshots import Snapshot
 from weirlake.storage.zones import Partition, day_partitions
@@ -35,6 +36,19 @@ COMMIT_INTERVAL = timedelta(seconds=30)
 VIEW_NAME = "all_sales"
 
 
+def run_sales_job(
+    log: Log,
+    database: Database,
+    checkpoint: str,
+    every: timedelta | None = COMMIT_INTERVAL,
+    topics: Mapping[str, str] = TOPICS,
+) -> SalesLake:
+    """The whole job: create what is missing, then stream until stopped or, without `every`, until drained."""
+    lake = SalesLake.set_up(database)
+    await_all(start_sales(log, lake, checkpoint, every, topics))
+    return lake
+
+
 def start_sales(
     log: Log,
     lake: SalesLake,
@@ -102,9 +116,7 @@ def preview(
 
 def ingest_into_scratch_lake(log: Log) -> SalesLake:
     """Run the job over the whole log into new tables."""
-    lake = SalesLake.set_up(scratch_database(log.spark))
-    ingest_sales(log, lake, scratch_folder(log.spark))
-    return lake
+    return run_sales_job(log, scratch_database(log.spark), scratch_folder(log.spark), every=None)
 
 
 def sales_stream_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,9 +121,8 @@ def plan_migration(stranded: DataFrame, delivered: DataFrame) -> DataFrame:
     outcome = F.when(F.col("present"), "already_there").when(F.col("position") > F.col("first"), "repeated")
     judged = lookup(usable, sightings, find_hot_keys(usable, "event_id"), "inner")
     unusable = messages.where(~is_usable).select(*ENVELOPE, F.lit("unusable").alias("outcome"))
-    return judged.select(*ENVELOPE, "event_id", "sale_id", outcome.otherwise("moved").alias("outcome")).unionByName(
-        unusable, allowMissingColumns=True
-    )
+    planned = judged.select(*ENVELOPE, "event_id", "sale_id", outcome.otherwise("moved").alias("outcome"))
+    return planned.unionByName(unusable, allowMissingColumns=True)
 
 
 def migrate_topic(

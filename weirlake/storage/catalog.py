@@ -1,5 +1,6 @@
 """Day-partitioned tables in a Spark catalog."""
 
+import logging
 import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
@@ -15,6 +16,8 @@ from weirlake.storage.zones import DAY_COLUMNS, Layout, Partition, Zone
 
 FILE_FORMATS = ("parquet", "orc")
 
+_log = logging.getLogger(__name__)
+
 
 def _identifier(name: str) -> str:
     return name if re.fullmatch(r"[A-Za-z_]\w*", name, re.ASCII) else "`" + name.replace("`", "``") + "`"
@@ -134,8 +137,13 @@ class Database:
         return TransactionalTable(self.spark, table, table_format)
 
     def drop_definitions(self, names: Iterable[str]) -> None:
-        for name in names:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualify(name)}")
+        """Drop the tables that exist, except a managed one that holds rows: Spark would delete those too."""
+        catalog = self.spark.catalog
+        for table in filter(catalog.tableExists, map(self.qualify, names)):
+            if catalog.getTable(table).tableType == "MANAGED" and not self.spark.table(table).isEmpty():
+                _log.warning("%s holds rows, so it is not dropped", table)
+            else:
+                self.spark.sql(f"DROP TABLE IF EXISTS {table}")
 
     def describe(self) -> DataFrame:
         """One row per table and column, with the table's row count."""
