@@ -90,7 +90,7 @@ def test_a_single_file_is_streamed_without_its_neighbours(spark, tmp_path, neigh
 def test_kafka_reader_options(spark, topics, subscription):
     options = open_log(spark, "kafka://one.example:9092,two.example:9092").reader_options(topics)
     connection = {"kafka.bootstrap.servers": "one.example:9092,two.example:9092", "startingOffsets": "earliest"}
-    assert options == connection | subscription
+    assert options == connection | subscription | {"maxRecordsPerPartition": "1000000"}
 
 
 def test_kafka_records_become_envelopes(spark):

@@ -40,8 +40,8 @@ def _length_blocks(texts: DataFrame, max_distance: int) -> DataFrame:
     """
     roles = [(False, 0), *((True, excess) for excess in range(max_distance + 1))]
     choices = F.array(*(F.struct(F.lit(probe), F.lit(excess)) for probe, excess in roles))
-    cast = texts.select("*", F.inline(choices).alias("probe", "excess"))
-    sized = cast.withColumn("size", F.length("text") - F.col("excess"))
+    entries = texts.select("*", F.inline(choices).alias("probe", "excess"))
+    sized = entries.withColumn("size", F.length("text") - F.col("excess"))
     return sized.where(F.col("size") >= 0).select(
         "group", "text", "probe", F.xxhash64("group", "size").alias("block"), "size", F.col("text").alias("rest")
     )

@@ -75,9 +75,8 @@ class ClosingHours:
     """Hourly totals that are published once and never change, for consumers that cannot take corrections.
 
     An hour closes when broker time passes its end by `lateness`. Producers' clocks play no part, so a
-    wrong one cannot close hours early, and a replay closes the hours as the live run did. An event
-    that misses its hour goes to `late`, where a watermark would silently drop it. The only state is
-    one row per open hour and type.
+    wrong one cannot close hours early. An event that misses its hour, or has no time, goes to `late`,
+    where a watermark would silently drop it. The only state is one row per open hour and type.
     """
 
     closed: Zone

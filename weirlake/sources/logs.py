@@ -17,6 +17,9 @@ ENVELOPE = {**POSITION, "key": "binary", "value": "binary", "timestamp": "timest
 Subscription = re.Pattern | Collection[str] | None
 """A pattern that whole topic names must match, a list of names, or None for every topic."""
 
+RECORDS_PER_TASK = 1_000_000
+RECORDS_PER_BATCH = 1_000_000_000
+
 # A folder that is partitioned by topic yields that column last, and a stream's schema may not change.
 _FILE_SCHEMA = ddl({name: ENVELOPE[name] for name in sorted(ENVELOPE, key=lambda name: name == "topic")})
 _ROW_IN_TASK = (1 << 33) - 1
@@ -83,13 +86,21 @@ class KafkaLog:
             subscription = {"subscribePattern": topics.pattern if topics else ".*"}
         else:
             subscription = {"subscribe": ",".join(topics)}
-        return {"kafka.bootstrap.servers": self.servers, "startingOffsets": "earliest", **subscription, **self.options}
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "startingOffsets": "earliest",
+            # Without this, one task reads a whole topic partition, however much of the traffic it has.
+            "maxRecordsPerPartition": str(RECORDS_PER_TASK),
+            **subscription,
+            **self.options,
+        }
 
     def read(self, topics: Subscription = None) -> DataFrame:
         return self._envelopes(self.spark.read.format("kafka").options(**self.reader_options(topics)).load())
 
     def stream(self, topics: Subscription = None) -> DataFrame:
-        return self._envelopes(self.spark.readStream.format("kafka").options(**self.reader_options(topics)).load())
+        reader = self.spark.readStream.format("kafka").option("maxOffsetsPerTrigger", RECORDS_PER_BATCH)
+        return self._envelopes(reader.options(**self.reader_options(topics)).load())
 
     def publish(self, messages: DataFrame, headers: Sequence[str] = ()) -> None:
         """Send rows of (topic, key, value), at least once; `headers` names columns to send as headers."""
