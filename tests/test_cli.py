@@ -14,6 +14,7 @@ from weirlake.plans.clients.publish import clients_outbox_to_snapshot
 from weirlake.plans.index import folder_jobs
 from weirlake.plans.live.named import LIVE_TABLES
 from weirlake.plans.statements import statement
+from weirlake.storage.snapshots import Snapshot
 
 
 @pytest.fixture
@@ -63,6 +64,21 @@ def test_sales_from_outbox_through_maintenance(spark, run, odd_dir, tmp_path, da
         assert_same(spark.table(f"{database}.sales_trusted"), sql_rows(odd_dir, statement("sales_outbox_to_lake")))
 
 
+def test_both_domains_resume_from_the_single_commands(spark, run, tmp_path, database):
+    inbox = Inbox(spark, tmp_path / "log")
+    log, clients = inbox.log.path, f"--clients-root {tmp_path}/clients"
+    sales = f"--sales-root {tmp_path}/sales --database {database}"
+    inbox.send("clients.create.v2", {"client_id": 7, "name": "ana"})
+    inbox.send("sales.create.v1", {"sale_id": 1, "client_id": 7})
+    run(f"ingest-clients --log {log} {clients} --checkpoint {tmp_path}/a --topics clients.*")
+    run(f"ingest-sales --log {log} {sales} --checkpoint {tmp_path}/b --once")
+    inbox.send("sales.create.v1", {"sale_id": 2, "client_id": 7})
+    checkpoints = f"--client-checkpoint {tmp_path}/a --sale-checkpoint {tmp_path}/b"
+    run(f"ingest-both --client-log {log} --sale-log {log} {clients} {sales} {checkpoints} --overview {tmp_path}/c")
+    assert tuples(Snapshot(spark, f"{tmp_path}/c").read(), "name", "bookings") == [("Ana", 2)]
+    assert spark.table(f"{database}.sales_trusted").count() == 2
+
+
 @pytest.mark.parametrize("table", LIVE_TABLES)
 def test_follow_stores_rows_and_resumes(spark, run, tmp_path, table):
     inbox = Inbox(spark, tmp_path / "log")

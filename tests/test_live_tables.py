@@ -53,7 +53,7 @@ def replay(spark, odd_dir, tmp_path, stop_at):
     return Replay(spark, odd_dir, tmp_path, stop_at)
 
 
-def test_deduplication(spark, replay):
+def test_deduplication(spark, replay, any_scale):
     table = Zone(spark, replay.path("table"), TRUSTED_FIELDS)
     start = partial(sales.start_deduplication, replay.sale_log, table)
     replay.check(start, (StoragePath, "move_to"), table, sales.stream_sales_dedup)
@@ -82,7 +82,7 @@ def test_current_sales(spark, replay, step):
     replay.check(start, (Zone, step), table, sales.stream_sales_state_upsert)
 
 
-def test_sessions(spark, replay):
+def test_sessions(spark, replay, any_scale):
     table = clients.SessionTable(spark, replay.path("table"))
 
     def start(checkpoint):

@@ -22,12 +22,6 @@ from weirlake.plans.clients.identity import client_near_duplicates
 from weirlake.plans.models.prices import sales_price_outliers
 
 
-@pytest.fixture(params=["small", "large"])
-def any_scale(request):
-    if request.param == "large":
-        request.getfixturevalue("at_scale")
-
-
 def test_hot_keys_are_found_from_a_sample_and_bounded(spark, settings):
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id"))
     assert set(find_hot_keys(spark.range(300_000).select(key.alias("k")), "k").values) == {7, None}

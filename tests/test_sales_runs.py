@@ -128,6 +128,13 @@ def test_tables_that_commit_by_themselves_get_a_query_each(spark, inbox, lake, c
     assert tuples(native.rows_per_day(), "table_name", "row_count") == [("sales_raw", 1), ("sales_trusted", 1)]
 
 
+def test_a_table_that_commits_by_itself_is_loaded_and_read_by_day(spark, inbox, lake):
+    table = TransactionalTable(spark, lake.trusted.name, "parquet")
+    inbox.send(CREATE, sale(1, 1), sale(2, 2), sale(3, None))
+    replace(lake, trusted=table).load_history(read_events(inbox.log))
+    assert tuples(table.read([("2024", "1", "2"), (None, None, None)]), "sale_id") == [(2,), (3,)]
+
+
 def test_setting_up_drops_stale_definitions_and_finds_existing_tables(spark, inbox, checkpoint, tmp_path):
     database = scratch_database(spark)
     SalesLake.set_up(database)

@@ -2,6 +2,7 @@
 
 import inspect
 import logging
+import re
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
@@ -12,6 +13,7 @@ from weirlake.plans.clients.dead_letters import redrive
 from weirlake.plans.clients.ingest import ingest_clients, rebuild_clients, reprocess_archive
 from weirlake.plans.clients.lake import ClientLake
 from weirlake.plans.clients.publish import publish_clients
+from weirlake.plans.clients.records import TOPIC_PATTERN
 from weirlake.plans.index import folder_jobs
 from weirlake.plans.live.named import LIVE_TABLES
 from weirlake.plans.sales.events import TOPICS
@@ -19,10 +21,12 @@ from weirlake.plans.sales.ingest import COMMIT_INTERVAL, backfill_days, preview,
 from weirlake.plans.sales.lake import SalesLake
 from weirlake.plans.sales.publish import publish_sales
 from weirlake.plans.sales.upkeep import compact
+from weirlake.plans.shared.mesh import Domain, run_both_domains
 from weirlake.plans.shared.privacy import erase_clients, erasure_requests, lake_targets
 from weirlake.session import build_session
 from weirlake.sources.logs import open_log
 from weirlake.storage.catalog import Database
+from weirlake.storage.snapshots import Snapshot
 from weirlake.storage.zones import Zone, day_partitions
 from weirlake.streaming.batches import await_all
 
@@ -38,14 +42,14 @@ def _ingest_clients(spark: SparkSession, args: Namespace) -> None:
     lake = ClientLake.at(spark, args.clients_root)
     if args.first_snapshot and not lake.latest.exists():
         lake.latest.replace(spark.read.parquet(args.first_snapshot))
-    options = {"require_email": args.require_email, "keep_new_columns": args.keep_new_columns}
+    options = {"topics": args.topics, "require_email": args.require_email, "keep_new_columns": args.keep_new_columns}
     ingest_clients(open_log(spark, args.log), lake, args.checkpoint, args.run_time, **options)
 
 
 def _rebuild_clients(spark: SparkSession, args: Namespace) -> None:
     """Replace the processed zone, the dead letters and the snapshot with a replay of the whole log."""
-    lake = ClientLake.at(spark, args.clients_root)
-    rebuild_clients(open_log(spark, args.log), lake, args.run_time, require_email=args.require_email)
+    log, lake = open_log(spark, args.log), ClientLake.at(spark, args.clients_root)
+    rebuild_clients(log, lake, args.run_time, topics=args.topics, require_email=args.require_email)
 
 
 def _reprocess_clients(spark: SparkSession, args: Namespace) -> None:
@@ -63,6 +67,13 @@ def _ingest_sales(spark: SparkSession, args: Namespace) -> None:
     run_sales_job(open_log(spark, args.log), _database(spark, args), args.checkpoint, _interval(args), _topics(args))
 
 
+def _ingest_both(spark: SparkSession, args: Namespace) -> None:
+    """Drain both logs, resuming where the two single commands left off, then publish the client overview."""
+    clients = Domain(open_log(spark, args.client_log), ClientLake.at(spark, args.clients_root), args.client_checkpoint)
+    sales = Domain(open_log(spark, args.sale_log), _sales_lake(spark, args), args.sale_checkpoint)
+    run_both_domains(clients, sales, Snapshot(spark, args.overview))
+
+
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table current from one log."""
     start = LIVE_TABLES[args.table](open_log(spark, args.log), args.root)
@@ -136,9 +147,10 @@ def _parser() -> ArgumentParser:
     timer.add_argument("--every", type=float, default=COMMIT_INTERVAL.total_seconds(), help="seconds between commits")
     timer.add_argument("--once", action="store_true", help="stop when the log is drained")
 
-    clients, clock, rules = (ArgumentParser(add_help=False) for _ in range(3))
+    clients, intake, rules = (ArgumentParser(add_help=False) for _ in range(3))
     clients.add_argument("--clients-root", required=True, help="the folder that holds the client zones")
-    clock.add_argument("--run-time", type=datetime.fromisoformat, help="stamp rows with this UTC time instead of now")
+    intake.add_argument("--topics", type=re.compile, default=TOPIC_PATTERN, help="a pattern for whole topic names")
+    intake.add_argument("--run-time", type=datetime.fromisoformat, help="stamp rows with this UTC time instead of now")
     rules.add_argument("--require-email", action="store_true", help="reject messages without an email")
 
     sales, topics, days = (ArgumentParser(add_help=False) for _ in range(3))
@@ -168,13 +180,16 @@ def _parser() -> ArgumentParser:
     publish = command("publish", _publish, log)
     publish.add_argument("domain", choices=["clients", "sales"])
     publish.add_argument("--outbox", required=True, help="a Parquet table of pending events")
-    ingest = command("ingest-clients", _ingest_clients, log, clients, checkpoint, clock, rules)
+    ingest = command("ingest-clients", _ingest_clients, log, clients, checkpoint, intake, rules)
     ingest.add_argument("--first-snapshot", help="a plain Parquet snapshot to start from if the lake has none")
     ingest.add_argument("--keep-new-columns", action="store_true", help="widen a snapshot that has fewer columns")
-    command("rebuild-clients", _rebuild_clients, log, clients, clock, rules)
+    command("rebuild-clients", _rebuild_clients, log, clients, intake, rules)
     command("reprocess-clients", _reprocess_clients, clients, rules)
     command("redrive", _redrive, clients)
     command("ingest-sales", _ingest_sales, log, sales, checkpoint, timer, topics)
+    both = command("ingest-both", _ingest_both, clients, sales)
+    for name in ("--client-log", "--client-checkpoint", "--sale-log", "--sale-checkpoint", "--overview"):
+        both.add_argument(name, required=True)
     follow = command("follow", _follow, log, checkpoint, timer)
     follow.add_argument("table", choices=LIVE_TABLES)
     follow.add_argument("--root", required=True, help="the folder that holds this table")

@@ -1,6 +1,6 @@
 """Keeping one row per key, and merging new rows into stored ones."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from weirlake.operators.layouts import union_evolving
 from weirlake.operators.skew import fits_broadcast
 
 
-def _extreme_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme) -> DataFrame:
+def _extreme_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: Callable) -> DataFrame:
     columns = rows.columns
     ranked = [name for name in dict.fromkeys([*order, *columns]) if name in columns and name not in keys]
     winners = rows.groupBy(*keys).agg(extreme(F.struct(*ranked)).alias("_winner"))

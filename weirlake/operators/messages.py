@@ -1,7 +1,6 @@
 """From broker envelopes to typed columns and back. Everything here also works on streams."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,10 @@ WRONG_TYPE = "wrong_type"
 def choose(selector: Column, cases: Mapping[str, Column | str]) -> Column:
     """The case that the selector names, or null."""
     (name, first), *others = cases.items()
-    return reduce(lambda chain, case: chain.when(selector == case[0], case[1]), others, F.when(selector == name, first))
+    chain = F.when(selector == name, first)
+    for name, case in others:
+        chain = chain.when(selector == name, case)
+    return chain
 
 
 def unpack(rows: DataFrame, struct: Column) -> DataFrame:

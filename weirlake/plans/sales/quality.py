@@ -14,6 +14,8 @@ from weirlake.storage.zones import Zone
 
 REJECTED_FIELDS = {**EVENT_FIELDS, REASON: "string", **DAY_FIELDS}
 
+_CELL_SLOTS = {"text": "string", "real": "double", "whole": "bigint"}
+
 
 def sales_rules() -> list[Rule]:
     """The checks on a typed event, in order."""
@@ -39,26 +41,21 @@ def split_by_validity(events: DataFrame, clean: Zone, dead_letters: Zone) -> Non
 
 def _cell(name: str, kind: str) -> Column:
     """A column's value in a layout that all columns share, without losing anything that tells values apart."""
-    value = F.col(name)
-    if kind == "string":
-        slot = "text"
-    elif kind in ("float", "double"):
-        slot = "real"
-    else:
-        slot, value = "whole", epoch_micros(value) if kind == "timestamp_ntz" else value
-    slots = {"text": "string", "real": "double", "whole": "bigint"}
-    filled = ((value if other == slot else F.lit(None)).cast(kind).alias(other) for other, kind in slots.items())
-    return F.struct(F.lit(name).alias("column_name"), *filled)
+    value = epoch_micros(F.col(name)) if kind == "timestamp_ntz" else F.col(name)
+    own_slot = {"string": "text", "double": "real"}.get(kind, "whole")
+    slots = (F.lit(value if slot == own_slot else None).cast(held).alias(slot) for slot, held in _CELL_SLOTS.items())
+    return F.struct(F.lit(name).alias("column_name"), *slots)
 
 
 def column_profile(rows: DataFrame, by: str) -> DataFrame:
     """Rows, nulls, exact distinct values and range of every other column per group, in one scan.
 
-    The range of a text column is that of its lengths, and that of a time is in epoch milliseconds.
+    Columns may be text, integers, doubles or wall times. The range of a text column is that of its
+    lengths, and that of a time is in epoch milliseconds.
     """
     kinds = {name: kind for name, kind in rows.dtypes if name != by}
     cells = rows.select(by, F.inline(F.array(*(_cell(name, kind) for name, kind in kinds.items()))))
-    values = cells.groupBy(by, "column_name", "text", "real", "whole").agg(F.count("*").alias("rows"))
+    values = cells.groupBy(by, "column_name", *_CELL_SLOTS).agg(F.count("*").alias("rows"))
     is_time = F.col("column_name").isin([name for name, kind in kinds.items() if kind == "timestamp_ntz"])
     measure = F.coalesce(F.length("text"), F.col("real"), F.col("whole") / F.when(is_time, 1000).otherwise(1))
     return values.groupBy(by, "column_name").agg(

@@ -74,7 +74,7 @@ class TransactionalTable:
         return rows if partitions is None else rows.where(self._is_in(partitions))
 
     def append(self, rows: DataFrame) -> None:
-        rows.select(*self.read().columns).writeTo(self.name).append()
+        rows.select(*self.read().columns).write.insertInto(self.name)
 
     def replace(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
         """Make the rows the whole content of the partitions, in one commit."""

@@ -59,13 +59,11 @@ class Zone:
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The stored rows, none if nothing was written. Given partitions, only their files are listed."""
-        if partitions is None:
-            folders = [self.path] if self._root.exists() else []
-        else:
-            wanted = set(partitions)
-            folders = [f"{self.path}/{self._folder(found)}" for found in self.partitions() if found in wanted]
-        if not folders:
+        stored = set(self.partitions())
+        wanted = stored if partitions is None else stored.intersection(partitions)
+        if not wanted:
             return self._no_rows()
+        folders = [self.path] if wanted == stored else sorted(f"{self.path}/{self._folder(part)}" for part in wanted)
         reader = self.spark.read.schema(ddl(self.fields)).option("basePath", self.path)
         return reader.load(folders, self.file_format).select(*self.fields)
 
