@@ -19,14 +19,13 @@ from weirlake.plans.sales.side_topics import QUARANTINE_FIELDS, migrate_topic, s
 from weirlake.plans.sales.upkeep import (
     UNIDENTIFIED_FIELDS,
     compact,
-    daily_totals,
     merge_new_events,
     refresh_daily_totals,
+    store_daily_totals,
 )
 from weirlake.plans.statements import statement
 from weirlake.sources.logs import FileLog
 from weirlake.storage.catalog import TransactionalTable
-from weirlake.storage.scratch import scratch_snapshot
 from weirlake.storage.zones import Zone
 from weirlake.streaming.batches import await_all, stop_when_idle
 
@@ -236,21 +235,23 @@ def test_a_large_day_is_compacted_into_several_files(spark, inbox, tmp_path):
     assert (day["rows_after"], day["files_before"]) == (200, 12) and 2 <= day["files_after"] <= 5
 
 
-def test_a_time_sent_in_milliseconds_breaks_no_upkeep(inbox, lake, checkpoint):
+def test_a_time_sent_in_milliseconds_breaks_no_upkeep(inbox, lake, checkpoint, tmp_path):
     inbox.send(CREATE, sale(1, timestamp=1704067200000), sale(1, timestamp=1704067200000))
     ingest_sales(inbox.log, lake, checkpoint)
     assert tuples(compact(lake.trusted), "rows_before", "rows_after") == [(2, 1)]
-    totals = scratch_snapshot(daily_totals(lake.trusted.read()))
+    totals = store_daily_totals(lake.trusted.read(), f"{tmp_path}/totals")
     refresh_daily_totals(totals, lake.trusted.read(), read_events(inbox.log))
     assert tuples(totals.read().selectExpr("year(event_day)", "events")) == [(55969, 1)]
 
 
-def test_refreshing_totals_twice_doubles_nothing(inbox):
+def test_refreshing_totals_twice_doubles_nothing_and_spares_other_days(inbox, tmp_path):
     inbox.send(CREATE, sale(1, 1), sale(2, 2))
     stored = trusted_rows(read_events(inbox.log))
-    totals = scratch_snapshot(daily_totals(stored))
+    totals = store_daily_totals(stored, f"{tmp_path}/totals")
+    first_day = files_under(tmp_path / "totals/year=2024/month=1/day=1")
     inbox.send(CREATE, sale(2, 2), sale(3, 2))
     for _ in range(2):
         refresh_daily_totals(totals, stored, read_events(inbox.log).where("log_offset > 2"))
         days = tuples(totals.read(), "event_day", "events", "added")
         assert days == [(date(2024, 1, 1), 1, 0), (date(2024, 1, 2), 2, 1)]
+    assert first_day and first_day.items() <= files_under(totals.path).items()

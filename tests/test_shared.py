@@ -13,7 +13,7 @@ from tests.support import NEW_YEAR, Inbox, assert_same, files_under, read_table,
 from weirlake.plans.clients.lake import ClientLake
 from weirlake.plans.sales.lake import SalesLake, scratch_database
 from weirlake.plans.shared.mesh import Domain, both_domains_run, run_both_domains
-from weirlake.plans.shared.privacy import ErasureTarget, erase_clients
+from weirlake.plans.shared.privacy import ErasureTarget, erase_clients, shared_clients_masked
 from weirlake.plans.shared.sample import TABLES, client_consistent_sample, copy_sample, is_drawn
 from weirlake.plans.statements import statement
 from weirlake.storage.snapshots import Snapshot
@@ -53,6 +53,12 @@ def test_the_overview_changes_only_when_both_domains_succeed(spark, tmp_path):
     assert tuples(overview.read()) == [(1, False, None, None, 1, 5.0, None)]
 
 
+def test_the_shared_table_is_replaced_where_it_is_asked_for(spark, odd_dir, tmp_path):
+    keys = [set(tuples(shared_clients_masked(spark, odd_dir, salt, str(tmp_path)), "client_key")) for salt in "ab"]
+    assert keys[0].isdisjoint(keys[1])
+    assert set(tuples(Snapshot(spark, str(tmp_path)).read(), "client_key")) == keys[1]
+
+
 @pytest.mark.parametrize("stop", [(Zone, "_overwrite"), (Snapshot, "overwrite_previous")])
 def test_no_file_holds_an_erased_client_after_an_interrupted_erasure_is_repeated(spark, tmp_path, stop_at, stop):
     fields = {"client_id": "bigint", "day": "int"}

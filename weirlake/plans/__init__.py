@@ -1,6 +1,7 @@
 """The jobs.
 
 Each job is a function of frames, logs and stores. Beside it stands a function of `(spark, data_dir)`
-that runs it on a folder of exported tables, writes to scratch space only, and returns the outcome.
-A `.sql` file of the same name states that outcome independently, for DuckDB.
+that runs it on a folder of exported tables and returns the outcome. It writes to scratch space only,
+unless it takes and is given an `output`. A `.sql` file of the same name states that outcome
+independently, for DuckDB.
 """

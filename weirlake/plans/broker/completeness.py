@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from weirlake.functions.amounts import total
 from weirlake.functions.times import MICROS_PER_HOUR, hour_start, micros_between, wall_time
 from weirlake.plans.broker.logs import exported_envelopes
-from weirlake.plans.sales.events import EVENT_FIELDS, TRUSTED_FIELDS, event_day, on_days_of, read_events, with_event_day
+from weirlake.plans.sales.events import EVENT_FIELDS, TRUSTED_FIELDS, on_days_of, read_events, with_event_day
 from weirlake.sources.exports import exported_log, exported_table
 from weirlake.storage.scratch import materialize
 
@@ -57,7 +57,7 @@ def reconcile(logged: DataFrame, stored: DataFrame) -> DataFrame:
     one of each. A day with neither needs no backfill, and a backfill would lose a day's surplus.
     """
     logged = materialize(logged.select(*TRUSTED_FIELDS))
-    stored = stored.where(on_days_of(logged)(event_day()))
+    stored = stored.where(on_days_of(logged))
     sides = logged.select(*EVENT_FIELDS, F.lit(1).alias("logged"), F.lit(0).alias("stored")).unionByName(
         stored.select(*EVENT_FIELDS, F.lit(0).alias("logged"), F.lit(1).alias("stored"))
     )

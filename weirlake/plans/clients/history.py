@@ -8,7 +8,7 @@ from weirlake.operators.running import count_before, following, previous, scan
 from weirlake.operators.skew import find_hot_keys
 from weirlake.plans.clients.records import EVENT_COLUMNS, PROCESSED_FIELDS, with_day
 from weirlake.sources.exports import exported_table
-from weirlake.storage.scratch import scratch_folder, scratch_snapshot
+from weirlake.storage.scratch import replace_table, scratch_folder
 from weirlake.storage.zones import Zone
 
 
@@ -57,6 +57,6 @@ def processed_zone_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return deduplicate(zone).read()
 
 
-def client_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The curated table of client versions with their validity intervals."""
-    return scratch_snapshot(versions(exported_table(spark, data_dir, "client_history"))).read()
+    return replace_table(versions(exported_table(spark, data_dir, "client_history")), output)

@@ -1,6 +1,6 @@
 """Looking after the latest-record snapshot: older layouts, restores, change feeds and audits."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from weirlake.functions.times import instant_literal
 from weirlake.plans.clients.lake import merge_into_snapshot
 from weirlake.plans.clients.records import PROCESSED_FIELDS, RECENCY, exported_processed_rows, latest_records, with_day
 from weirlake.sources.exports import exported_table
-from weirlake.storage.scratch import scratch_snapshot
+from weirlake.storage.scratch import replace_table, scratch_snapshot
 
 
 def restore_as_of(processed: DataFrame, moment: datetime) -> DataFrame:
@@ -81,16 +81,16 @@ def snapshot_merge_padded_schema(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def snapshot_restore_as_of(
-    spark: SparkSession, data_dir: str, moment: datetime = datetime(2023, 11, 15, tzinfo=UTC)
+    spark: SparkSession, data_dir: str, moment: datetime = datetime(2023, 11, 15), output: str | None = None
 ) -> DataFrame:
     """The snapshot of a past moment, restored from the processed zone and stored."""
-    return scratch_snapshot(restore_as_of(exported_table(spark, data_dir, "client_history"), moment)).read()
+    return replace_table(restore_as_of(exported_table(spark, data_dir, "client_history"), moment), output)
 
 
-def snapshot_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_change_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored feed that tells other domains which records the client log adds or really changes."""
     snapshot = exported_table(spark, data_dir, "client_snapshot")
-    return scratch_snapshot(change_feed(snapshot, exported_processed_rows(spark, data_dir))).read()
+    return replace_table(change_feed(snapshot, exported_processed_rows(spark, data_dir)), output)
 
 
 def snapshot_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:

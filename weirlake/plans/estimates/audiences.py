@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from weirlake.functions.times import month_start, utc_date
 from weirlake.plans.sales.events import purchases
 from weirlake.sources.exports import exported_table
-from weirlake.storage.scratch import scratch_snapshot
+from weirlake.storage.scratch import replace_table
 
 # Base-2 logarithms of the sketch sizes. Both give a standard error of about 0.6%.
 HLL_PRECISION = 15
@@ -56,9 +56,10 @@ def domain_overlap(processed: DataFrame, events: DataFrame) -> DataFrame:
     return months.select("activity_month", *sizes)
 
 
-def approx_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_buyers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Daily, weekly and monthly buyers in the history, estimated from stored per-day sketches."""
-    return active_buyers(scratch_snapshot(daily_buyer_sketches(exported_table(spark, data_dir, "sale_history"))).read())
+    sketches = daily_buyer_sketches(exported_table(spark, data_dir, "sale_history"))
+    return active_buyers(replace_table(sketches, output))
 
 
 def approx_domain_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

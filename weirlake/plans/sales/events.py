@@ -1,6 +1,6 @@
 """What a sales message holds, and how the three shapes become one kind of typed event."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -133,10 +133,11 @@ def purchases(events: DataFrame) -> DataFrame:
     return events.where(is_type("CREATE") & F.col("client_id").isNotNull() & F.col("timestamp").isNotNull())
 
 
-def on_days_of(events: DataFrame) -> Callable[[Column], Column]:
-    """A test for whether a date, or the lack of one, occurs among the events; it can prune partitions.
+def on_days_of(events: DataFrame) -> Column:
+    """Whether a row lies in a day partition, the null one included, that any of the events belongs in.
 
     Days travel as numbers: a time sent in milliseconds lies beyond the last year that Python's dates have.
     """
-    days = {row[0] for row in events.select(F.unix_date(event_day())).distinct().collect()}
-    return lambda day: F.when(day.isNull(), None in days).otherwise(F.unix_date(day).isin(days - {None}))
+    day = F.unix_date(event_day())
+    days = {row[0] for row in events.select(day).distinct().collect()}
+    return F.when(day.isNull(), None in days).otherwise(day.isin(days - {None}))

@@ -10,7 +10,7 @@ from weirlake.operators.running import count_before, following, previous, scan
 from weirlake.operators.skew import find_hot_keys
 from weirlake.plans.sales.events import EVENT_FIELDS, is_type
 from weirlake.sources.exports import exported_table
-from weirlake.storage.scratch import materialize, scratch_snapshot
+from weirlake.storage.scratch import materialize, replace_table
 
 STATE_FIELDS = {
     "sale_id": "bigint",
@@ -178,9 +178,9 @@ def cancellation_reasons(events: DataFrame) -> DataFrame:
     return counts.join(medians.select(*keys, (F.col("median") / MICROS_PER_HOUR).alias("median_hours")), keys, "left")
 
 
-def sales_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_current_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The curated table with the current price, items and status of each sale in the history."""
-    return scratch_snapshot(current_state(exported_table(spark, data_dir, "sale_history"))).read()
+    return replace_table(current_state(exported_table(spark, data_dir, "sale_history")), output)
 
 
 def sales_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:

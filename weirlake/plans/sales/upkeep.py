@@ -10,17 +10,33 @@ from pyspark.sql import functions as F
 from weirlake.functions.amounts import total
 from weirlake.operators.merges import earliest_per_key
 from weirlake.operators.skew import restrict, shuffle_partitions, sized_lookup
-from weirlake.plans.sales.events import EVENT_FIELDS, TRUSTED_FIELDS, event_day, on_days_of, read_events, with_event_day
+from weirlake.plans.sales.events import (
+    DAY_FIELDS,
+    EVENT_FIELDS,
+    TRUSTED_FIELDS,
+    event_day,
+    on_days_of,
+    read_events,
+    with_event_day,
+)
 from weirlake.session import side_by_side
 from weirlake.sources.exports import exported_log, exported_table
 from weirlake.sources.logs import POSITION, Log
-from weirlake.storage.scratch import materialize, scratch_folder, scratch_snapshot
-from weirlake.storage.snapshots import Snapshot
+from weirlake.storage.scratch import materialize, scratch_folder
 from weirlake.storage.zones import DAY_COLUMNS, Partition, Zone
 from weirlake.streaming.tables import append_unseen
 
 TARGET_FILE_BYTES = 256 << 20
 UNIDENTIFIED_FIELDS = {**POSITION, **TRUSTED_FIELDS}
+TOTALS_FIELDS = {
+    "event_day": "date",
+    "event_type": "string",
+    "events": "bigint",
+    "sale_count": "bigint",
+    "price_sum": "double",
+    "added": "bigint",
+    **DAY_FIELDS,
+}
 
 _ARRIVAL = ("broker_time", *POSITION)
 
@@ -105,15 +121,21 @@ def daily_totals(stored: DataFrame, new: DataFrame | None = None) -> DataFrame:
     )
 
 
-def refresh_daily_totals(totals: Snapshot, stored: DataFrame, new: DataFrame) -> None:
+def store_daily_totals(events: DataFrame, path: str) -> Zone:
+    """Make the table at the path hold the events' daily totals, one partition per day."""
+    totals = Zone(events.sparkSession, path, TOTALS_FIELDS)
+    totals.replace(with_event_day(daily_totals(events), "event_day"), totals.partitions())
+    return totals
+
+
+def refresh_daily_totals(totals: Zone, stored: DataFrame, new: DataFrame) -> None:
     """Restate the days that the new events fall on, from those days' stored and new events together.
 
     `stored` has the columns year, month and day; if it is partitioned by them, no other day is read.
     """
     events = materialize(new.select(*TRUSTED_FIELDS))
-    is_touched = on_days_of(events)
-    restated = daily_totals(stored.where(is_touched(event_day())), events)
-    totals.replace(totals.read().where(~is_touched(F.col("event_day"))).unionByName(restated))
+    restated = daily_totals(stored.where(on_days_of(events)), events)
+    totals.replace(with_event_day(restated, "event_day"), [])
 
 
 def sales_merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +152,6 @@ def sales_merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_daily_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's stored daily totals after a refresh from the sale log."""
     history = with_event_day(exported_table(spark, data_dir, "sale_history"))
-    totals = scratch_snapshot(daily_totals(history))
+    totals = store_daily_totals(history, scratch_folder(spark))
     refresh_daily_totals(totals, history, read_events(exported_log(spark, data_dir, "sale_log")))
-    return totals.read()
+    return totals.read().drop(*DAY_FIELDS)

@@ -10,7 +10,7 @@ from weirlake.operators.skew import find_hot_keys, lookup_for_batch
 from weirlake.plans.sales.events import bookings, is_type
 from weirlake.plans.sales.revenue import bookings_with_status
 from weirlake.sources.exports import exported_table
-from weirlake.storage.scratch import materialize, scratch_snapshot
+from weirlake.storage.scratch import materialize, replace_table
 
 
 def buyer_totals(events: DataFrame) -> DataFrame:
@@ -85,10 +85,10 @@ def with_client_as_of(events: DataFrame, processed: DataFrame) -> DataFrame:
     )
 
 
-def client_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_sales_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The shared table with each client's current record and lifetime sales."""
     snapshot, events = (exported_table(spark, data_dir, name) for name in ("client_snapshot", "sale_history"))
-    return scratch_snapshot(sales_summary(snapshot, events)).read()
+    return replace_table(sales_summary(snapshot, events), output)
 
 
 def sales_unknown_clients(spark: SparkSession, data_dir: str) -> DataFrame:

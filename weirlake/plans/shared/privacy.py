@@ -17,7 +17,7 @@ from weirlake.plans.sales.lake import SalesLake
 from weirlake.session import side_by_side
 from weirlake.sources.exports import exported_log, exported_table
 from weirlake.sources.logs import Log
-from weirlake.storage.scratch import materialize, scratch_folder, scratch_snapshot
+from weirlake.storage.scratch import materialize, replace_table, scratch_folder
 from weirlake.storage.snapshots import Snapshot
 from weirlake.storage.zones import Zone, unshuffled
 
@@ -107,9 +107,11 @@ def _erase_from(erased: DataFrame, erased_count: int, name: str, target: Erasure
     )
 
 
-def shared_clients_masked(spark: SparkSession, data_dir: str, salt: str = "shared:") -> DataFrame:
+def shared_clients_masked(
+    spark: SparkSession, data_dir: str, salt: str = "shared:", output: str | None = None
+) -> DataFrame:
     """The shared copy of the snapshot, which holds no id, name or address."""
-    return scratch_snapshot(masked_clients(exported_table(spark, data_dir, "client_snapshot"), salt)).read()
+    return replace_table(masked_clients(exported_table(spark, data_dir, "client_snapshot"), salt), output)
 
 
 def client_erasure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,13 @@ def scratch_snapshot(rows: DataFrame) -> Snapshot:
     return snapshot
 
 
+def replace_table(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Replace the snapshot at the path, by default a new one in the shared folder, and read it back."""
+    snapshot = Snapshot(rows.sparkSession, path or scratch_folder(rows.sparkSession))
+    snapshot.replace(rows)
+    return snapshot.read()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared folder, cutting their lineage."""
     _shared_folder(rows.sparkSession)
