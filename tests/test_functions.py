@@ -43,6 +43,13 @@ def test_an_email_may_end_in_one_line_break(spark):
     assert_maps(spark, text.is_email, cases)
 
 
+def test_hostile_texts_of_a_megabyte_are_checked_whole(spark):
+    dotted = "a@" + "b." * 500_000
+    assert apply(spark, text.is_email, [dotted + "c", dotted + " c", dotted + "@"]) == [True, False, False]
+    cut_off = '{"a":"' + '\\"' * 500_000
+    assert apply(spark, lambda value: field_types(value, tagged_fields(value)), [cut_off]) == [None]
+
+
 def test_the_first_failed_check_is_the_reason(spark):
     cases = {
         '{"client_id":3,"name":"Ana"}': None,

@@ -115,6 +115,16 @@ def test_close_pairs_are_all_found_however_blocks_are_split(spark, any_scale, ma
     assert tuples(close_pairs(frame, "g", "t", max_distance, block_rows)) == sorted(expected)
 
 
+def test_long_texts_that_differ_in_one_place_are_not_split_again_and_again(spark):
+    draw = random.Random(7)
+    start, end = ("".join(draw.choices("ab🌿", k=300)) for _ in range(2))
+    middles = sorted({"".join(draw.choices("0123", k=draw.randrange(6))) for _ in range(100)})
+    frame = spark.createDataFrame([("g", start + middle + end) for middle in middles], "g string, t string")
+    pairs = close_pairs(frame, "g", "t", 2, block_rows=8)
+    assert pairs.count() == sum(edit_distance(a, b) <= 2 for a, b in combinations(middles, 2))
+    assert spark.read.parquet(*pairs.inputFiles()).count() < 100 * len(middles)
+
+
 def test_near_duplicate_clients(spark, data_dir):
     clients = sorted(
         (row["client_id"], row["name"], row["email"])

@@ -12,7 +12,8 @@ _END = "__end_of_object"
 _CORRUPT = "__corrupt_record"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SPACE = r"[ \t\r\n]*"
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# The closing quote is optional, or a cut-off string would be searched again from each of its escaped quotes.
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 
 
 def ddl(fields: Fields) -> str:
@@ -71,7 +72,7 @@ def tagged_fields(text: Column) -> Column:
     Parsed as text, the string "12" and the number 12 would look alike, so every string is first
     given a leading apostrophe.
     """
-    tagged = F.regexp_replace(text, _JSON_STRING, "\"'$1\"")
+    tagged = F.regexp_replace(text, _JSON_STRING, "\"'$1")
     return F.map_entries(F.from_json(_with_end_mark(tagged), "map<string,string>", _STANDARD_JSON))
 
 

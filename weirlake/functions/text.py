@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 # The shape of an acceptable address. In Java, `$` also matches before one final line break.
 EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
 
+_LONG_TEXT_BYTES = 256
+
 
 @cache
 def _combining_marks() -> str:
@@ -51,7 +53,9 @@ def normalize_name(name: Column) -> Column:
 
 def is_email(text: Column) -> Column:
     """Whether the text looks like an address; null for null."""
-    return text.rlike(EMAIL_PATTERN)
+    # On a long text with many dots the pattern takes quadratic time to fail, so such a text is screened first.
+    is_hopeless = (F.octet_length(text) > _LONG_TEXT_BYTES) & ~text.rlike(r"^[^@\s]++@[^@\s]++$")
+    return ~is_hopeless & text.rlike(EMAIL_PATTERN)
 
 
 def is_filled(text: Column) -> Column:

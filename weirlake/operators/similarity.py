@@ -30,7 +30,8 @@ def close_pairs(rows: DataFrame, group: str, text: str, max_distance: int, block
             found.append(_compare(entries, max_distance))
             return union_all(found).distinct().withColumnRenamed("group", group)
         found.append(_compare(sized_lookup(entries, crowded, "block", crowded_count, "anti"), max_distance))
-        entries = _split(sized_lookup(entries, crowded, "block", crowded_count, "semi"), max_distance)
+        in_crowds = sized_lookup(entries, crowded, "block", crowded_count, "semi")
+        entries = _split(_without_common_ends(in_crowds, crowded_count), max_distance)
 
 
 def _length_blocks(texts: DataFrame, max_distance: int) -> DataFrame:
@@ -54,6 +55,20 @@ def _crowded_blocks(entries: DataFrame, max_distance: int, block_rows: int) -> D
     return counts.agg(smaller_side.alias("rows")).where(F.col("rows") > block_rows).select("block")
 
 
+def _without_common_ends(entries: DataFrame, block_count: int) -> DataFrame:
+    """Cut off the start and the end that a whole block shares; splitting on those would only copy the block."""
+
+    def shared_start(texts: Column) -> Column:
+        agrees = F.zip_with(F.split(F.min(texts), ""), F.split(F.max(texts), ""), lambda a, b: a.eqNullSafe(b))
+        return F.array_position(F.array_append(agrees, False), False).cast("int") - 1
+
+    rest, size = F.col("rest"), F.col("size")
+    ends = entries.groupBy("block").agg(shared_start(rest).alias("head"), shared_start(F.reverse(rest)).alias("tail"))
+    cut = F.least(F.col("head") + F.col("tail"), size)
+    trimmed = {"rest": rest.substr(F.col("head") + 1, F.length(rest) - cut), "size": size - cut}
+    return sized_lookup(entries, ends, "block", block_count, "inner").withColumns(trimmed)
+
+
 def _split(entries: DataFrame, max_distance: int) -> DataFrame:
     """One smaller block per segment: members offer theirs, and probes every place it can have moved to."""
     segments = max_distance + 1
