@@ -1,5 +1,6 @@
 """The clients jobs over several runs, stops and restarts. All names and addresses are made up."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -53,6 +54,15 @@ def test_later_runs_read_only_new_messages_and_win(inbox, lake, run, tmp_path):
     assert files_under(tmp_path / "lake") == before
 
 
+def test_a_backlog_that_takes_several_batches_is_still_one_run(inbox, lake, tmp_path):
+    for name, seconds in (("first", 20), ("newest", 30), ("oldest", 10)):
+        inbox.send(CREATE, save(1, name, seconds))
+    ingest_clients(replace(inbox.log, batch_bytes=1), lake, str(tmp_path / "checkpoint"))
+    processed = lake.processed.read()
+    assert len(processed.inputFiles()) == 3 and len(set(tuples(processed, "processed_at"))) == 1
+    assert tuples(lake.latest.read(), "name") == [("Newest",)]
+
+
 def test_stores_without_new_rows_get_no_files(inbox, lake, run):
     inbox.send(UPDATE, {"client_id": 1, "changed_field": "email", "new_value": "a@b.example"})
     run(DAY_1)

@@ -45,9 +45,10 @@ def ingest_clients(
     that is stopped anywhere is finished by the next one, with the first attempt's time and without
     doubling a row.
     """
+    now = run_time or datetime.now(UTC)
 
     def store(batch: Batch) -> None:
-        time = batch.first_attempt_time(run_time)
+        time = batch.first_attempt_time(now)
         with cached(check(parse_messages(batch.rows), require_email)) as checked:
             processed = processed_rows(checked, time)
             *_, any_accepted = side_by_side(
@@ -66,9 +67,10 @@ def archive_clients(
     log: Log, raw: Zone, checkpoint: str, run_time: datetime | None = None, *, topics: Subscription = TOPIC_PATTERN
 ) -> None:
     """Only archive the new messages, for a deployment that must save them before it can process them."""
+    now = run_time or datetime.now(UTC)
 
     def store(batch: Batch) -> None:
-        raw.append(raw_rows(batch.rows, batch.first_attempt_time(run_time)), batch.name, unshuffled)
+        raw.append(raw_rows(batch.rows, batch.first_attempt_time(now)), batch.name, unshuffled)
 
     for_each_batch(parse_messages(log.stream(topics)), store, checkpoint).awaitTermination()
 

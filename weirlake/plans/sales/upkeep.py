@@ -1,10 +1,9 @@
 """Keeping the stored sales tables in shape: merging by event id, compacting and refreshing totals."""
 
-import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirlake.functions.amounts import total
@@ -23,7 +22,7 @@ from weirlake.session import side_by_side
 from weirlake.sources.exports import exported_log, exported_table
 from weirlake.sources.logs import POSITION, Log
 from weirlake.storage.scratch import materialize, scratch_folder
-from weirlake.storage.zones import DAY_COLUMNS, Partition, Zone
+from weirlake.storage.zones import Partition, Zone
 from weirlake.streaming.tables import append_unseen
 
 TARGET_FILE_BYTES = 256 << 20
@@ -76,13 +75,18 @@ def day_figures(events: DataFrame) -> DataFrame:
     )
 
 
-def _into_files(file_counts: Mapping[int | None, int], rows: DataFrame) -> DataFrame:
-    """Deal each day's rows out to its number of files, over enough tasks that few files share one."""
-    large_days = {day: count for day, count in file_counts.items() if count > 1}
-    counts = (F.when(F.unix_date(event_day()).eqNullSafe(day), count) for day, count in large_days.items())
-    file_no = F.pmod(F.xxhash64(*rows.columns), F.coalesce(*counts, F.lit(1)))
-    tasks = max(shuffle_partitions(rows.sparkSession), 4 * max(large_days.values(), default=0))
-    return rows.repartition(tasks, *DAY_COLUMNS, file_no)
+def _into_files(figures: DataFrame, file_bytes: int, rows: DataFrame) -> DataFrame:
+    """Deal each day's rows out to the files that its size calls for, over so many tasks that few share one."""
+
+    def day_key(day: Column) -> Column:
+        return F.coalesce(day.cast("string"), F.lit("")).alias("day_key")
+
+    files = F.least("files", F.ceil(F.col("bytes") / file_bytes))
+    plan = figures.select(day_key(F.col("event_day")), files.alias("files"))
+    days, most_files = plan.agg(F.count("*"), F.max("files")).first()
+    planned = sized_lookup(rows.select("*", day_key(event_day())), plan, "day_key", days)
+    tasks = max(shuffle_partitions(rows.sparkSession), 4 * (most_files or 0))
+    return planned.repartition(tasks, "day_key", F.pmod(F.xxhash64(*rows.columns), "files")).select(*rows.columns)
 
 
 def compact(table: Zone, days: Iterable[Partition] | None = None, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
@@ -93,9 +97,7 @@ def compact(table: Zone, days: Iterable[Partition] | None = None, file_bytes: in
     table.recover()
     days = table.partitions() if days is None else list(days)
     before = materialize(day_figures(table.read(days)))
-    sizes = before.select(F.unix_date("event_day"), "files", "bytes").collect()
-    file_counts = {day: min(files, math.ceil(size / file_bytes)) for day, files, size in sizes}
-    table.rewrite(lambda rows: rows.distinct(), days, partial(_into_files, file_counts))
+    table.rewrite(lambda rows: rows.distinct(), days, partial(_into_files, before, file_bytes))
     after = day_figures(table.read(days))
     return before.join(after, before.event_day.eqNullSafe(after.event_day)).select(
         before.event_day,

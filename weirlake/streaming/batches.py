@@ -33,9 +33,8 @@ class Batch:
     name: str
     notes: StoragePath
 
-    def first_attempt_time(self, now: datetime | None = None) -> datetime:
-        """The time at which this batch was first tried, so that a retry stamps its rows alike."""
-        now = now or datetime.now(UTC)
+    def first_attempt_time(self, now: datetime) -> datetime:
+        """The time of the run that first tried this batch, so that a retry stamps its rows alike."""
         proposal = (now if now.tzinfo else now.replace(tzinfo=UTC)).strftime(_TIME_FORMAT)
         return datetime.strptime(_settle(self.notes / f"times/{self.name}", proposal), _TIME_FORMAT)
 
