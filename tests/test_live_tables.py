@@ -18,7 +18,7 @@ from weirlake.storage.paths import StoragePath
 from weirlake.storage.scratch import scratch_snapshot
 from weirlake.storage.snapshots import Snapshot
 from weirlake.storage.zones import Zone
-from weirlake.streaming.tables import IDS_PER_RANGE
+from weirlake.streaming.tables import IDS_PER_RANGE, STATE_PARTITIONS
 
 INPUTS = {"client_log": ENVELOPE, "sale_log": ENVELOPE, "sale_history": EVENT_FIELDS}
 
@@ -103,6 +103,7 @@ def test_hourly_totals(spark, replay):
     table = Snapshot(spark, replay.path("table"))
     start = partial(totals.start_hourly_totals, replay.sale_log, table)
     replay.check(start, (Snapshot, "replace"), table, totals.stream_sales_hourly_totals)
+    assert len(table.read().inputFiles()) <= STATE_PARTITIONS
 
 
 def test_reject_rates(spark, replay):

@@ -39,9 +39,8 @@ def cancelled_after(spark):
 
 
 def test_a_cancellation_is_quick_for_a_whole_day(cancelled_after):
-    day = timedelta(hours=24)
-    events = cancelled_after(day)
-    assert tuples(quick_cancellations(events, events, day), "sale_id") == [(1,), (2,)]
+    events = cancelled_after(timedelta(hours=24))
+    assert tuples(quick_cancellations(events, events), "sale_id") == [(1,), (2,)]
 
 
 def test_a_cancellation_is_labelled_for_a_whole_week(cancelled_after):

@@ -28,6 +28,8 @@ from weirlake.storage.zones import Zone
 from weirlake.streaming.batches import Batch, cached, for_each_batch
 from weirlake.streaming.tables import KeyedTable, append_unseen, id_range
 
+QUICK_CANCELLATION = timedelta(hours=24)
+
 ENRICHED_FIELDS = {
     "partition_no": "int",
     "log_offset": "bigint",
@@ -84,7 +86,7 @@ def _days_between(first: Column, last: Column) -> Column:
     return F.explode(F.sequence(first.cast("date"), last.cast("date")))
 
 
-def quick_cancellations(creates: DataFrame, deletes: DataFrame, within: timedelta) -> DataFrame:
+def quick_cancellations(creates: DataFrame, deletes: DataFrame, within: timedelta = QUICK_CANCELLATION) -> DataFrame:
     """Each create with each delete of its sale that follows within the limit.
 
     Joining on the day too keeps a sale id that is used again and again from meeting all of its deletes.
@@ -115,7 +117,7 @@ def start_quick_cancellations(
     matches: Zone,
     checkpoint: str,
     every: timedelta | None = None,
-    within: timedelta = timedelta(hours=24),
+    within: timedelta = QUICK_CANCELLATION,
 ) -> StreamingQuery:
     """Append each quick cancellation once, as soon as both of its events have arrived, in either order.
 

@@ -37,7 +37,7 @@ def keep_totals(
 
     def upsert(batch: Batch) -> None:
         with cached(batch.rows) as changed:
-            table.replace(replace_keys(table.read_if_exists(), changed, keys))
+            table.replace(replace_keys(table.read_if_exists(), changed, keys).coalesce(STATE_PARTITIONS))
 
     # Each state partition is a store that commits in every batch, and it only receives partial totals.
     with with_settings(table.spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
