@@ -1,6 +1,33 @@
-"""Reducing the links that one task has found, so that a group of copies never leaves it as all its pairs."""
+"""From links to groups. Tasks reduce the links that they hold, so a group never travels as all its pairs."""
+
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from weirlake.llm.batches import Batches
+from weirlake.llm.corpus import join_side
+from weirlake.operators.components import connected_components
+from weirlake.storage.scratch import scratch_table
+
+_LINKS_AT_ONCE = 1 << 20
+
+
+def smallest_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """(node, smallest) for each node with a link (a, b): the least `first` among the nodes that it reaches."""
+    reduced = links.select("a", "b").hint("rebalance", "a").mapInArrow(_reduce, "a long, b long")
+    members = scratch_table(connected_components(reduced).join(nodes.select("node", "first"), "node"))
+    leaders = members.groupBy("component").agg(F.min("first").alias("smallest"))
+    return members.join(join_side(leaders), "component").select("node", "smallest")
+
+
+def stars(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    """Links that connect what the given ones do: one from each node to the smallest that it reaches."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    centres = nodes[roots(len(nodes), ends[: len(a)], ends[len(a) :])]
+    return pa.record_batch({"a": nodes, "b": centres}).filter(nodes != centres)
 
 
 def roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -13,3 +40,13 @@ def roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         apart = root[left] != root[right]
         left, right = root[left[apart]], root[right[apart]]
     return root
+
+
+def _reduce(batches: Batches) -> Iterator[pa.RecordBatch]:
+    held = np.zeros((2, 0), np.int64)
+    for batch in batches:
+        held = np.hstack([held, [batch["a"].to_numpy(), batch["b"].to_numpy()]])
+        if held.shape[1] >= _LINKS_AT_ONCE:
+            yield stars(*held)
+            held = held[:, :0]
+    yield stars(*held)

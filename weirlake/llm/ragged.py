@@ -64,6 +64,11 @@ class Ragged:
         values = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]].view(dtype)
         return cls(values, (bounds - bounds[0]) // values.itemsize)
 
+    @classmethod
+    def of_lists(cls, column: pa.Array) -> Ragged:
+        """A view of an Arrow list column without nulls."""
+        return cls(column.flatten().to_numpy(), offsets_of(column.value_lengths().to_numpy()))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
