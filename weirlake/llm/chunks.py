@@ -36,15 +36,15 @@ class ChunkTokenizer:
         self._ends_letter = _endings(str.isalpha, _FIRST_OF_THREE_BYTES)
         self._ends_space = _endings(str.isspace, _LAST_WHITE_SPACE + 1)
 
-    def encode(self, texts: pa.Array) -> Ragged:
-        """The ids of each text, as 32-bit integers."""
+    def encode(self, texts: pa.Array, uncut: Iterable[int] = ()) -> Ragged:
+        """The ids of each text, as 32-bit integers. The texts at the places `uncut` are each one chunk."""
         data = Ragged.of_binary(texts)
-        cuts = self._cuts(data)
+        cuts = self._cuts(data, uncut)
         different, chunk = Ragged(data.values, cuts).distinct()
         ids = self._ids(different.to_binary().to_numpy(zero_copy_only=False).tolist()).take(chunk)
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, data.offsets)])
 
-    def _cuts(self, texts: Ragged) -> np.ndarray:
+    def _cuts(self, texts: Ragged, uncut: Iterable[int]) -> np.ndarray:
         data = texts.values
         places = np.flatnonzero((data[2:] < 0x80) & ((data[2:] | 0x20) - ord("a") >= 26))
         before = data.take(places).astype(np.intp) << 8 | data[1:].take(places)
@@ -52,6 +52,8 @@ class ChunkTokenizer:
         blank = (byte == ord(" ")) | (byte == ord("\n"))
         cut = np.zeros(len(data) + 1, bool)
         cut[2:][places] = self._ends_letter.take(before) | blank & ~self._ends_space.take(before)
+        for text in uncut:
+            cut[texts.offsets[text] : texts.offsets[text + 1]] = False
         cut[texts.offsets] = True
         return np.flatnonzero(cut)
 
