@@ -175,13 +175,21 @@ def _write_email(value: Column, symbols: Column) -> Column:
 
 
 _EMAIL = r"[\p{L}\d][\p{L}\d._+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}"
+# A printed IBAN ends in a short group, except in these countries, where so many full groups follow the first.
+_FULL_GROUPS = {"BE": 3, "AT|BA|EE|KZ|LT|LU": 4, "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN": 5, "AL|AZ|BY|CY|HU|LB|PL": 6}
+_IBAN = "|".join(
+    [
+        *(rf"(?:{countries})\d{{2}}(?: [A-Z\d]{{4}}){{{groups}}}" for countries, groups in _FULL_GROUPS.items()),
+        r"[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)",
+    ]
+)
 _SIXTEEN_DIGITS = r"\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{16}"
 _AMERICAN_PHONE = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
 _INTERNATIONAL_PHONE = r"\+\d{8,15}|\+\d{1,3}[ .-](?:\(\d{1,4}\)|\d{1,5})(?:[ .-]\d{2,8}){1,4}"
 
 FORMATS = (
     Format("email", _EMAIL, _read_email, _write_email),
-    Format("iban", r"[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2}(?: \d{1,4}){1,6})", _read_iban, _write_iban),
+    Format("iban", _IBAN, _read_iban, _write_iban),
     Format("card", _SIXTEEN_DIGITS + r"|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{13,19}", _read_card, _write_with_luhn_residue),
     Format("account", _SIXTEEN_DIGITS, _read_account, _write_with_luhn_residue),
     Format("ssn", r"\d{3}-\d{2}-\d{4}", _read_ssn, _write_ssn),
