@@ -7,7 +7,7 @@ ones included. Texts of any length are treated in full, and an empty table stays
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirlake.llm.bpe import MULTILINGUAL_RANKS, decode_documents, encode_documents, read_ranks
+from weirlake.llm.bpe import MULTILINGUAL_RANKS, read_ranks, round_trip
 from weirlake.llm.chunks import tokenizer_file
 from weirlake.llm.decontamination import decontaminate
 from weirlake.llm.language import keep_identified, train_language_model
@@ -40,7 +40,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def encode_as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row: doc_id, ids, n_tokens and a digest of the text that the ids decode to. A null text has no ids."""
     ranks = read_ranks(tokenizer_file(MULTILINGUAL_RANKS))
-    return decode_documents(encode_documents(docs, ranks), ranks).select(
+    return round_trip(docs, ranks).select(
         "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2("text", 256).alias("decoded_sha256")
     )
 

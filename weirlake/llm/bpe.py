@@ -20,6 +20,9 @@ from weirlake.llm.transducer import MergeTransducer
 from weirlake.sources.exports import exported_table
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+IDS_AT_ONCE = 1 << 18
+
+_DECODED = "doc_id long, ids array<int>, text string"
 
 # Well-formed UTF-8 (RFC 3629): a range of lead bytes, how many bytes follow, and the range of the first of these.
 _LEADS = (
@@ -77,21 +80,26 @@ def encode_documents(documents: DataFrame, ranks: Mapping[bytes, int]) -> DataFr
     return texts.mapInArrow(partial(_encode, ranks=ranks), "doc_id long, ids array<int>")
 
 
-def decode_documents(tokens: DataFrame, ranks: Mapping[bytes, int], ids_at_once: int = 1 << 18) -> DataFrame:
+def decode_documents(tokens: DataFrame, ranks: Mapping[bytes, int], ids_at_once: int = IDS_AT_ONCE) -> DataFrame:
     """Per row: doc_id, ids and their text, streamed `ids_at_once` at a time wherever that cuts a character.
 
     Null ids give an empty text. Bytes that are no UTF-8, and single ids that are null or unknown, give U+FFFD.
     """
     ids = F.coalesce(F.col("ids").cast("array<int>"), F.array().cast("array<int>")).alias("ids")
     decoding = partial(_decode, ranks=ranks, ids_at_once=ids_at_once)
-    return tokens.select(doc_id(), ids).mapInArrow(decoding, "doc_id long, ids array<int>, text string")
+    return tokens.select(doc_id(), ids).mapInArrow(decoding, _DECODED)
+
+
+def round_trip(documents: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """`decode_documents` of `encode_documents`, with one Python worker per task instead of two."""
+    texts = documents.select(doc_id(), whole_text())
+    return texts.mapInArrow(lambda batches: _decode(_encode(batches, ranks), ranks, IDS_AT_ONCE), _DECODED)
 
 
 def document_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     ranks = read_ranks(tokenizer_file(MULTILINGUAL_RANKS, tokenizer_dir))
-    encoded = encode_documents(exported_table(spark, data_dir, "documents"), ranks)
-    return decode_documents(encoded, ranks).select(
+    return round_trip(exported_table(spark, data_dir, "documents"), ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
