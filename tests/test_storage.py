@@ -1,5 +1,6 @@
 """Zones, snapshots and scratch space under failures."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -131,3 +132,31 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_folder(cluster)
+
+
+@pytest.mark.parametrize(("step", "after"), [("_overwrite", False), ("_clear", False), ("_overwrite", True)])
+def test_a_stopped_rewrite_still_empties_partitions_and_keeps_its_columns(zone, frame, stop_at, step, after):
+    zone.append(frame(("01", 1), ("02", 2), (None, 3)))
+    wider = replace(zone, fields={**zone.fields, "total": "bigint"})
+    with stop_at(Zone, step, after=after):
+        wider.rewrite(lambda rows: rows.selectExpr("min(day) AS day", "min(n) AS n", "sum(n) AS total"))
+    zone.recover()
+    assert tuples(wider.read()) == [("01", 1, 6)]
+
+
+def test_no_rows_leave_a_snapshot_alone_on_request(spark, frame, tmp_path):
+    snapshot = Snapshot(spark, str(tmp_path))
+    for rows, expected in ((frame(), None), (frame(("01", 1)), [("01", 1)]), (frame(), [("01", 1)])):
+        snapshot.replace(rows, unless_empty=True)
+        assert (tuples(snapshot.read()) if snapshot.exists() else None) == expected
+
+
+def test_plain_spark_reads_a_snapshot_by_name_and_keeps_what_it_opened(spark, frame, tmp_path):
+    snapshot, opened = Snapshot(spark, str(tmp_path / "a snapshot"), "published", kept_versions=3), []
+    for n in range(5):
+        snapshot.replace(frame(("01", n)))
+        opened.append(spark.table("published"))
+    with pytest.raises(Exception, match="task failure"):
+        snapshot.replace(failing(frame(("01", 9))))
+    assert [rows.first().n for rows in (*opened[2:], spark.table("published"))] == [2, 3, 4, 4]
+    assert tuples(spark.read.parquet(f"{snapshot.path}/*"), "n") == [(2,), (3,), (4,)]

@@ -2,6 +2,7 @@
 
 import logging
 import re
+import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
@@ -73,7 +74,8 @@ class TransactionalTable:
         rows = self.spark.table(self.name)
         return rows if partitions is None else rows.where(self._is_in(partitions))
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Add the rows in one commit. A stop leaves none of them, so the batch's name is not needed."""
         rows.select(*self.read().columns).write.insertInto(self.name)
 
     def replace(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
@@ -137,11 +139,14 @@ class Database:
         return TransactionalTable(self.spark, table, table_format)
 
     def drop_definitions(self, names: Iterable[str]) -> None:
-        """Drop the tables that exist, except a managed one that holds rows: Spark would delete those too."""
+        """Free the names. A managed table with rows, which Spark would delete with it, is renamed instead."""
         catalog = self.spark.catalog
-        for table in filter(catalog.tableExists, map(self.qualify, names)):
+        for name in (name for name in names if catalog.tableExists(self.qualify(name))):
+            table = self.qualify(name)
             if catalog.getTable(table).tableType == "MANAGED" and not self.spark.table(table).isEmpty():
-                _log.warning("%s holds rows, so it is not dropped", table)
+                retired = ".".join(map(_identifier, (self.name, f"retired_{name}_{uuid.uuid4().hex[:8]}")))
+                self.spark.sql(f"ALTER TABLE {table} RENAME TO {retired}")
+                _log.warning("%s held rows, which are now in %s", table, retired)
             else:
                 self.spark.sql(f"DROP TABLE IF EXISTS {table}")
 

@@ -12,6 +12,7 @@ class StoragePath:
     """A path on local disk, HDFS or an object store, reached with the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._location = str(location).rstrip("/")
         self._path = self._hadoop_path(self._location)
@@ -50,8 +51,30 @@ class StoragePath:
         """Create an empty file, which appears atomically on every store. Fails if it exists."""
         self._store.create(self._path, False).close()
 
+    def write_line(self, text: str) -> None:
+        stream = self._store.create(self._path, True)
+        try:
+            stream.write(text.encode("ascii"))
+        finally:
+            stream.close()
+
+    def read_line(self) -> str:
+        stream = self._store.open(self._path)
+        try:
+            return stream.readLine()
+        finally:
+            stream.close()
+
+    def make_parents(self) -> None:
+        self._store.mkdirs(self._path.getParent())
+
+    def overwrite_with_nothing(self) -> None:
+        """Have Spark replace the rows in this folder of a table by none, which leaves no data file."""
+        nothing = self._spark.range(0, numPartitions=1).selectExpr("id", "id AS part").write.partitionBy("part")
+        nothing.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._location)
+
     def move_to(self, target: StoragePath) -> None:
-        self._store.mkdirs(target._path.getParent())
+        """Rename a file or folder. The target's parent must exist."""
         if not self._store.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 

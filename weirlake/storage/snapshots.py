@@ -2,14 +2,15 @@
 
 import logging
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from weirlake.storage.paths import StoragePath
 
-_SLOTS = ("blue", "green")
 _MARK = "_VERSION"
+_SLOT = "slot-"
 
 _log = logging.getLogger(__name__)
 
@@ -17,44 +18,44 @@ _log = logging.getLogger(__name__)
 class _Version(NamedTuple):
     number: int
     batch: str
-
-    @property
-    def slot(self) -> str:
-        return _SLOTS[self.number % len(_SLOTS)]
+    slot: str
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A table whose versions alternate between two subfolders.
+    """A table whose versions take turns in a few subfolders.
 
-    A new version is written over the idle subfolder and takes effect when an empty, numbered mark
+    A new version is written over an idle subfolder and takes effect when an empty, numbered mark
     is put beside its files. So it may be computed from the current version, a failed write changes
     nothing, and no folder is renamed, which an object store could not do atomically.
+
+    Given a `name`, a catalog view of that name follows the current version: the fixed address for
+    readers without this library. A reader keeps the version that it opened while that is among the
+    last `kept_versions`.
     """
 
     spark: SparkSession
     path: str
+    name: str | None = None
+    kept_versions: int = 2
 
-    def _current(self) -> _Version | None:
-        folder = StoragePath(self.spark, self.path)
-        marks = [mark.split(".", 2) for mark in folder.find(f"*/{_MARK}.*")]
-        if not marks and set(folder.find("[!_.]*")) - set(_SLOTS):
-            raise OSError(f"{self.path} holds files, but no snapshot")
-        return max((_Version(int(number), batch) for _, number, batch in marks), default=None)
+    def __post_init__(self):
+        if self.kept_versions < 1:
+            raise ValueError("a snapshot keeps at least its current version")
 
     def exists(self) -> bool:
         """Whether a version was ever completed. A store that cannot be reached raises."""
-        return self._current() is not None
+        return bool(self._versions())
 
     def location(self) -> str:
-        """The plain Parquet folder that holds the current version, for readers outside this library."""
-        current = self._current()
-        if current is None:
+        """The plain Parquet folder that holds the current version."""
+        versions = self._versions()
+        if not versions:
             raise FileNotFoundError(f"no snapshot has been written to {self.path}")
-        return f"{self.path}/{current.slot}"
+        return f"{self.path}/{versions[0].slot}"
 
     def read(self) -> DataFrame:
-        """The current version. The frame stays valid through the next replacement."""
+        """The current version."""
         return self.spark.read.parquet(self.location())
 
     def read_if_exists(self) -> DataFrame | None:
@@ -63,18 +64,45 @@ class Snapshot:
 
     def written_by(self, batch: str) -> bool:
         """Whether the current version is the one that this batch wrote."""
-        current = self._current()
-        return current is not None and current.batch == batch
-
-    def replace(self, rows: DataFrame, batch: str = "none") -> None:
-        """Make the rows the current version."""
-        current = self._current()
-        version = _Version(current.number + 1 if current else 0, batch)
-        slot = StoragePath(self.spark, self.path) / version.slot
+        return any(version.batch == batch for version in self._versions()[:1])
+
+    def replace(self, rows: DataFrame, batch: str = "none", unless_empty: bool = False) -> None:
+        """Make the rows the current version. With `unless_empty`, no rows leave the snapshot as it is."""
+        versions = self._versions()
+        taken = {version.slot for version in versions[: self.kept_versions]}
+        idle = next(name for number in count() if (name := f"{_SLOT}{number}") not in taken)
+        slot, number = self._folder / idle, versions[0].number + 1 if versions else 0
         rows.write.mode("overwrite").parquet(str(slot))
-        (slot / f"{_MARK}.{version.number}.{version.batch}").touch()
-        _log.info("%s: version %d is current, in %s", self.path, version.number, version.slot)
+        if unless_empty and self.spark.read.schema(rows.schema).parquet(str(slot)).isEmpty():
+            return
+        (slot / f"{_MARK}.{number}.{batch}").touch()
+        _log.info("%s: version %d is current, in %s", self.path, number, idle)
+        self.publish()
+        for expired in versions[self.kept_versions - 1 :]:
+            if expired.slot != idle:
+                (self._folder / expired.slot).overwrite_with_nothing()
+
+    def publish(self) -> None:
+        """Point the name, if there is one, at the current version. Every replacement does so."""
+        if self.name and self.exists():
+            folder = StoragePath(self.spark, self.location()).absolute().replace("`", "``")
+            verb = "ALTER" if self.spark.catalog.tableExists(self.name) else "CREATE"
+            self.spark.sql(f"{verb} VIEW {self.name} AS SELECT * FROM parquet.`{folder}`")
 
     def overwrite_previous(self) -> None:
-        """Write the current rows over the previous version too, so that no superseded row stays stored."""
-        self.replace(self.read(), self._current().batch)
+        """Leave no rows stored but the current version's, not even those of a write that failed."""
+        current = self._versions()[0].slot
+        for slot in set(self._folder.find("[!_.]*")) - {current}:
+            (self._folder / slot).overwrite_with_nothing()
+
+    @property
+    def _folder(self) -> StoragePath:
+        return StoragePath(self.spark, self.path)
+
+    def _versions(self) -> list[_Version]:
+        """The complete versions, the newest first."""
+        folder = self._folder
+        marks = [mark.replace(f"/{_MARK}", "").split(".", 2) for mark in folder.find(f"*/{_MARK}.*")]
+        if not marks and not all(name.startswith(_SLOT) for name in folder.find("[!_.]*")):
+            raise OSError(f"{self.path} holds files, but no snapshot")
+        return sorted((_Version(int(number), batch, slot) for slot, number, batch in marks), reverse=True)

@@ -1,12 +1,14 @@
 """A partitioned folder of data files, with appends and rewrites that are safe to retry."""
 
+import dataclasses
+import json
 import logging
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
+from itertools import groupby
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from weirlake.functions.payloads import Fields, ddl
 from weirlake.storage.paths import StoragePath
 
 DAY_COLUMNS = ("year", "month", "day")
+TOLERATED_FILES = 50
 
 Partition = tuple[str | None, ...]
 """The values of one partition's columns, as they are spelled in its folder's name."""
@@ -24,7 +27,7 @@ Layout = Callable[[DataFrame], DataFrame]
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _DATA_FILES = "[!_.]*"
-_MOVES_AT_ONCE = 16
+_CALLS_AT_ONCE = 16
 _SMALL_FILE_BYTES = 1 << 20
 
 _log = logging.getLogger(__name__)
@@ -43,7 +46,7 @@ def day_partitions(first_day: date, last_day: date) -> list[Partition]:
     return [(str(day.year), str(day.month), str(day.day)) for day in days]
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Zone:
     """An ordinary Hive-style folder that any engine can read; bookkeeping is in hidden subfolders.
 
@@ -56,6 +59,7 @@ class Zone:
     fields: Fields
     partition_by: Sequence[str] = DAY_COLUMNS
     file_format: str = "parquet"
+    sort_by: Sequence[str] = ()
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The stored rows, none if nothing was written. Given partitions, only their files are listed."""
@@ -130,44 +134,72 @@ class Zone:
         saved = self._root / "_rewrite"
         rows = change(self.read(partitions)).select(*self.fields)
         rows.write.mode("overwrite").parquet(str(saved / "rows"))
+        (saved / "partitions").write_line(json.dumps(partitions))
         (saved / "pending").touch()
-        self._finish_rewrite(partitions, layout)
+        self.recover(layout)
         (saved / "rows").discard_staging()
 
-    def merge_small_files(self, partitions: Iterable[Partition], tolerated: int = 50) -> None:
-        """Rewrite those of the stored partitions in which frequent appends have left many small files."""
+    def clear(self, partitions: Iterable[Partition]) -> None:
+        """Leave no rows in these partitions."""
+        self.recover()
+        self._clear(partitions)
+
+    def fragmented(self, partitions: Iterable[Partition], tolerated: int = TOLERATED_FILES) -> list[Partition]:
+        """Those of the stored partitions in which frequent appends have left many small files."""
 
         def small_files(partition: Partition) -> int:
-            return sum(size < _SMALL_FILE_BYTES for size in (self._root / self._folder(partition)).file_sizes())
+            return sum(size < _SMALL_FILE_BYTES for size in self.file_sizes(partition))
 
-        self.rewrite(lambda rows: rows, [partition for partition in partitions if small_files(partition) > tolerated])
+        return [partition for partition in partitions if small_files(partition) > tolerated]
 
-    def recover(self) -> None:
-        """Finish a rewrite that was interrupted while it swapped partitions, if there is one."""
-        self._finish_rewrite([], None)
+    def file_sizes(self, partition: Partition) -> list[int]:
+        folder = self._root / self._folder(partition)
+        return folder.file_sizes() if folder.exists() else []
 
-    def _finish_rewrite(self, partitions: Iterable[Partition], layout: Layout | None) -> None:
+    def merge_small_files(self, partitions: Iterable[Partition], tolerated: int = TOLERATED_FILES) -> None:
+        self.rewrite(lambda rows: rows, self.fragmented(partitions, tolerated))
+
+    def recover(self, layout: Layout | None = None) -> None:
+        """Swap in the partitions of a rewrite whose rows are saved, if there is one."""
         saved = self._root / "_rewrite"
         if (saved / "pending").exists():
             _log.info("%s: swapping in rewritten partitions", self.path)
-            rows = self.spark.read.schema(ddl(self.fields)).parquet(str(saved / "rows"))
-            self._overwrite(rows, partitions, layout)
+            rows = self.spark.read.parquet(str(saved / "rows"))
+            partitions = map(tuple, json.loads((saved / "partitions").read_line()))
+            # The job that saved the rows may have known more columns than the one that finishes for it.
+            dataclasses.replace(self, fields=dict(rows.dtypes))._overwrite(rows, partitions, layout)
             (saved / "pending").move_to(saved / f"done-{uuid.uuid4().hex}")
 
+    def settle(self) -> None:
+        """Leave no rows outside the partitions: finish the stopped writes that count, and blank what others left."""
+        self.recover()
+        for batch in self._root.find("_staging/*"):
+            if self.has_taken(batch.removeprefix("_staging/")):
+                self._move_in(self._root / batch, self._staged_files(self._root / batch))
+        for pattern in ("_staging", "_rewrite/rows", ".spark-staging-*"):
+            for leftover in self._root.find(pattern):
+                (self._root / leftover).overwrite_with_nothing()
+
     def _overwrite(self, rows: DataFrame, partitions: Iterable[Partition], layout: Layout | None) -> None:
-        folders = [self._root / self._folder(partition) for partition in partitions]
-        old_files = [(folder, folder.find(_DATA_FILES)) for folder in folders]
+        old_files = {partition: self._data_files(partition) for partition in partitions}
         self._writer(rows, layout).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
         # Spark skips a partition for which it got no row, and that partition's old files are still there.
-        for folder, files in old_files:
-            if files and (folder / files[0]).exists():
-                empty = self._no_rows().drop(*self.partition_by)
-                empty.write.mode("overwrite").save(str(folder), self.file_format)
+        self._clear(partition for partition, files in old_files.items() if files & self._data_files(partition))
+
+    def _clear(self, partitions: Iterable[Partition]) -> None:
+        filled = [self._root / self._folder(partition) for partition in partitions if self._data_files(partition)]
+        with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
+            list(pool.map(StoragePath.overwrite_with_nothing, filled))
+
+    def _data_files(self, partition: Partition) -> set[str]:
+        return set((self._root / self._folder(partition)).find(_DATA_FILES))
 
     def _writer(self, rows: DataFrame, layout: Layout | None = None) -> DataFrameWriter:
         typed = rows.select(*(F.col(name).cast(kind) for name, kind in self.fields.items()))
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         spread = layout(typed) if layout else typed.hint("rebalance", *self.partition_by)
+        if self.sort_by:
+            spread = spread.sortWithinPartitions(*self.partition_by, *self.sort_by)
         return spread.write.format(self.file_format).partitionBy(*self.partition_by)
 
     def _receipt(self, batch: str) -> StoragePath:
@@ -177,13 +209,17 @@ class Zone:
         return staging.find(f"{self._folder_pattern}/{_DATA_FILES}")
 
     def _move_in(self, staging: StoragePath, files: list[str]) -> None:
-        def move(file: str) -> None:
-            # An object store moves by copying, so a stop can leave a file in both places.
-            if not (target := self._root / file).exists():
-                (staging / file).move_to(target)
-
-        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
-            list(pool.map(move, files))
+        """A new partition is moved in whole. Into one that exists, each file takes a single call."""
+        moves = []
+        for folder, staged in groupby(sorted(files), key=lambda file: file.rpartition("/")[0]):
+            if (self._root / folder).exists():
+                # An object store moves by copying, so a stop can leave a file in both places.
+                moves += set(staged).difference(self._root.find(f"{folder}/{_DATA_FILES}"))
+            else:
+                (self._root / folder).make_parents()
+                moves.append(folder)
+        with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
+            list(pool.map(lambda path: (staging / path).move_to(self._root / path), moves))
 
     def _no_rows(self) -> DataFrame:
         nulls = (F.lit(None).cast(kind).alias(name) for name, kind in self.fields.items())
