@@ -17,16 +17,22 @@ from weirlake.operators.outliers import clip_outliers
 from weirlake.operators.running import count_before, following, max_before, previous, scan, sum_before
 from weirlake.operators.sessions import Sessions
 from weirlake.operators.similarity import close_pairs
-from weirlake.operators.skew import HOT_KEY_SETTING, MAX_HOT_KEYS, HotKeys, find_hot_keys, lookup
+from weirlake.operators.skew import HOT_KEY_SETTING, LISTED_HOT_KEYS, HotKeys, find_hot_keys, lookup
 from weirlake.plans.clients.identity import client_near_duplicates
 from weirlake.plans.models.prices import sales_price_outliers
 
 
-def test_hot_keys_are_found_from_a_sample_and_bounded(spark, settings):
+def test_hot_keys_are_found_from_a_sample(spark):
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id"))
     assert set(find_hot_keys(spark.range(300_000).select(key.alias("k")), "k").values) == {7, None}
-    settings({HOT_KEY_SETTING: 1})
-    assert len(find_hot_keys(spark.range(9000).selectExpr("id % 3000 AS k"), "k").values) == MAX_HOT_KEYS
+
+
+def test_every_hot_key_is_split_off_however_many_there_are(spark, settings):
+    settings({HOT_KEY_SETTING: 2})
+    facts = spark.range(9500).select("id", F.expr("nullif(if(id < 9000, id % 3000, id), 5)").alias("k"))
+    hot, table = find_hot_keys(facts, "k"), spark.range(0, 9500, 2).selectExpr("id AS k", "-id AS detail")
+    assert [side.count() for side in hot.split(facts)] == [500, 9000] and 3000 > LISTED_HOT_KEYS
+    assert_same(lookup(facts, table, hot), facts.join(table, "k", "left"))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])

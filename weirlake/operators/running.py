@@ -93,7 +93,7 @@ def scan(
     `order` should tell their rows apart: rows that tie in it stay in one slice.
     """
     key = hot.column
-    hot = HotKeys(key, tuple(value for value in hot.values if value is not None))
+    hot = hot.without_null()
     ordinary, heavy = split_hot(rows, hot, distinct)
     within = {name: measure.over(measure.value, [key], order) for name, measure in measures.items()}
     scanned = ordinary.withColumns({name: measures[name].merge(value, F.lit(None)) for name, value in within.items()})

@@ -1,13 +1,16 @@
 """Finding the keys that would overload one task, and joins that route around them."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirlake.storage.scratch import scratch_table
+
 HOT_KEY_SETTING = "spark.weirlake.hotKeyRows"
 BROADCAST_SETTING = "spark.weirlake.broadcastRows"
-MAX_HOT_KEYS = 1000
+LISTED_HOT_KEYS = 1000
 
 _DEFAULT_HOT_KEY_ROWS = 25_000
 _DEFAULT_BROADCAST_ROWS = 500_000
@@ -23,30 +26,48 @@ class HotKeys:
     """The heaviest values of a key column. They decide how rows are routed, never what a job returns."""
 
     column: str
-    values: tuple = ()
+    values: tuple | DataFrame = ()
+    """A few values themselves, or a stored frame of many, in its one column."""
 
     def __bool__(self) -> bool:
-        return bool(self.values)
+        return isinstance(self.values, DataFrame) or bool(self.values)
+
+    def without_null(self) -> "HotKeys":
+        if isinstance(self.values, DataFrame):
+            return HotKeys(self.column, self.values.dropna())
+        return HotKeys(self.column, tuple(value for value in self.values if value is not None))
 
-    @property
-    def matches(self) -> Column:
-        """Whether a row has one of the values, null included; never null."""
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows without and those with one of the values, of which null may be one."""
         key = F.col(self.column)
-        listed = key.isNotNull() & key.isin([value for value in self.values if value is not None])
-        return listed | key.isNull() if None in self.values else listed
+        if isinstance(self.values, DataFrame):
+            listed = self.sized(self.values.toDF("_hot"))
+            return tuple(rows.join(listed, key.eqNullSafe(F.col("_hot")), how) for how in ("anti", "semi"))
+        matches = key.isNotNull() & key.isin(list(self.without_null().values))
+        matches = matches | key.isNull() if None in self.values else matches
+        return rows.where(~matches) if self else rows, rows.where(matches)
+
+    def sized(self, row_per_key: DataFrame) -> DataFrame:
+        """Marked for broadcast, unless so many keys are heavy that a shuffle spreads them anyway."""
+        is_few = isinstance(self.values, tuple) or fits_broadcast(row_per_key.sparkSession, self.values.count())
+        return F.broadcast(row_per_key) if is_few else row_per_key
 
 
 def find_hot_keys(rows: DataFrame, column: str) -> HotKeys:
     """Estimate, from a sample of one column, which values have more than `hotKeyRows` rows.
 
-    Only the heaviest `MAX_HOT_KEYS` are returned, so one that is left out holds under a thousandth of
-    the rows. Pass the plain table where a frame derived from it would be costly to sample.
+    Pass the plain table where a frame derived from it would be costly to sample.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    threshold = _hot_key_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
     counts = rows.select(column).sample(fraction, seed=0).groupBy(column).agg(F.count("*").alias("_rows"))
-    heavy = counts.where(F.col("_rows") > threshold * fraction).orderBy(F.desc("_rows"))
-    return HotKeys(column, tuple(row[0] for row in heavy.limit(MAX_HOT_KEYS).collect()))
+    heavy = counts.where(F.col("_rows") > threshold * fraction).select(column)
+    listed = tuple(value for (value,) in heavy.limit(LISTED_HOT_KEYS + 1).collect())
+    return HotKeys(column, listed if len(listed) <= LISTED_HOT_KEYS else scratch_table(heavy))
+
+
+def _hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
 def split_hot(rows: DataFrame, hot: HotKeys, distinct: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -54,7 +75,7 @@ def split_hot(rows: DataFrame, hot: HotKeys, distinct: bool = False) -> tuple[Da
 
     Ordinary rows are made distinct in a shuffle by key, which a join or window on the key then reuses.
     """
-    ordinary, heavy = rows.where(~hot.matches) if hot else rows, rows.where(hot.matches)
+    ordinary, heavy = hot.split(rows)
     return (ordinary.repartition(hot.column).distinct(), heavy.distinct()) if distinct else (ordinary, heavy)
 
 
@@ -67,8 +88,36 @@ def lookup(rows: DataFrame, table: DataFrame, hot: HotKeys, how: str = "left", d
     joined = ordinary.join(table, hot.column, how)
     if not hot:
         return joined
-    partners = F.broadcast(table.where(hot.matches & F.col(hot.column).isNotNull()))
-    return joined.unionByName(heavy.join(partners, hot.column, how))
+    _, partners = hot.without_null().split(table)
+    return joined.unionByName(heavy.join(hot.sized(partners), hot.column, how))
+
+
+def spread_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """An inner join of many with many, in which no task makes all the pairs of a heavy key.
+
+    Each side of such a key is cut into parts, and every two parts meet in a task of their own. Both sides are
+    read twice, so pass frames that are cheap to compute. Their keys must have the same types.
+    """
+    spark = left.sparkSession
+    tasks = shuffle_partitions(spark)
+    # One text stands for all keys. Spark rewrites a join on several columns freely, and would then shuffle it anew.
+    key = F.to_json(F.struct(*keys)).alias("_key")
+    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
+    sizes = {"_left_parts": F.count_if("_left"), "_right_parts": F.count_if(~F.col("_left"))}
+    part_rows = math.isqrt(_hot_key_rows(spark))
+    parts = (F.least(F.ceil(size / part_rows), F.lit(tasks)).alias(name) for name, size in sizes.items())
+    heavy = sides.groupBy(*keys).agg(*parts).where(F.col("_left_parts") * F.col("_right_parts") > 1)
+    grid = scratch_table(heavy.select(key, *sizes))
+    if not (heavy_keys := grid.count()):
+        return left.join(right, keys)
+
+    def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
+        cut = sized_lookup(rows.dropna(subset=keys).select("*", key), grid, "_key", heavy_keys)
+        in_part = cut.withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.coalesce(own, F.lit(1))))
+        copied = in_part.withColumn(other, F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)))
+        return copied.withColumn("_key", F.concat_ws("/", "_key", *sizes)).drop(*sizes).repartition(tasks, "_key")
+
+    return placed(left, *sizes).join(placed(right, *reversed(sizes)).drop(*keys), "_key").drop("_key")
 
 
 def fits_broadcast(spark: SparkSession, row_count: int) -> bool:

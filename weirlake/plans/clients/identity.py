@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from weirlake.operators.components import connected_components
 from weirlake.operators.similarity import close_pairs
-from weirlake.operators.skew import find_hot_keys, lookup
+from weirlake.operators.skew import find_hot_keys, lookup, spread_join
 from weirlake.sources.exports import exported_table
-from weirlake.storage.scratch import materialize
+from weirlake.storage.scratch import materialize, scratch_table
 
 # Addresses under this reserved top-level domain are placeholders that unrelated people share.
 PLACEHOLDER_SUFFIX = ".invalid"
@@ -47,13 +47,10 @@ def near_duplicates(snapshot: DataFrame, max_distance: int = 2) -> DataFrame:
     clients = snapshot.where(~F.col("email").endswith(PLACEHOLDER_SUFFIX)).select("name", "email", "client_id")
     shared = clients.groupBy("name", "email").count().where(F.col("count") > 1)
     equal = shared.select("name", "email", "email", F.lit(0)).toDF("name", "text_a", "text_b", "distance")
-    pairs = (
-        close_pairs(clients, "name", "email", max_distance)
-        .unionByName(equal)
-        .join(clients.toDF("name", "text_a", "a"), ["name", "text_a"])
-        .join(clients.toDF("name", "text_b", "b"), ["name", "text_b"])
-        .where((F.col("distance") > 0) | (F.col("a") < F.col("b")))
-    )
+    addresses = scratch_table(close_pairs(clients, "name", "email", max_distance).unionByName(equal))
+    halves = spread_join(addresses, clients.toDF("name", "text_a", "a"), ["name", "text_a"])
+    pairs = spread_join(halves, clients.toDF("name", "text_b", "b"), ["name", "text_b"])
+    pairs = pairs.where((F.col("distance") > 0) | (F.col("a") < F.col("b")))
     ids = F.least("a", "b").alias("client_id_a"), F.greatest("a", "b").alias("client_id_b")
     return pairs.select(*ids, "name", "distance")
 

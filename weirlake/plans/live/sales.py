@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirlake.functions.times import interval
 from weirlake.operators.layouts import align, union_all
-from weirlake.operators.skew import lookup_for_batch, restrict
+from weirlake.operators.skew import lookup_for_batch, restrict, spread_join
 from weirlake.plans.sales.events import (
     DAY_FIELDS,
     EVENT_FIELDS,
@@ -108,7 +108,7 @@ def quick_cancellations(creates: DataFrame, deletes: DataFrame, within: timedelt
         time.cast("date").alias("cancel_day"),
     )
     in_time = F.col("cancelled_at").between(F.col("created_at"), F.col("created_at") + interval(within))
-    return created.join(deleted, ["sale_id", "cancel_day"]).where(in_time).drop("cancel_day")
+    return spread_join(created, deleted, ["sale_id", "cancel_day"]).where(in_time).drop("cancel_day")
 
 
 def start_quick_cancellations(
