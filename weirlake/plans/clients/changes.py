@@ -101,7 +101,7 @@ def rekey(log: Log, keyed_log: Log, side_folder: str) -> None:
     anonymous = messages.where(F.col("client_id").isNull()).withColumn("timestamp", F.col("broker_time"))
     side_by_side(
         log.spark,
-        lambda: keyed_log.publish(keyed, REKEY_HEADERS),
+        lambda: keyed_log.publish_in_order(keyed, REKEY_HEADERS),
         lambda: set_aside(anonymous, side_folder),
     )
 

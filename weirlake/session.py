@@ -12,8 +12,6 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 FAST_CACHE = {
-    # Batches are cached for seconds, and compressing their text would take as long as parsing it.
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Otherwise a small batch that was shuffled stays in as many pieces as a large cluster has partitions.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }

@@ -5,8 +5,8 @@ from pyspark.sql.types import StructType
 
 from weirlake.storage.paths import StoragePath
 
-# A backlog is worked off in batches of this size, which bounds what is cached and what a retry repeats.
-BATCH_BYTES = 256 << 30
+# By default a backlog is worked off in batches of this size, which bounds what is cached and what a retry repeats.
+BATCH_BYTES = 8 << 30
 
 
 def stream_files(spark: SparkSession, path: str, schema: StructType | str, batch_bytes: int = BATCH_BYTES) -> DataFrame:

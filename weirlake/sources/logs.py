@@ -3,13 +3,18 @@
 import re
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirlake.functions.payloads import ddl
+from weirlake.functions.times import instant_literal
+from weirlake.operators.running import count_before, scan
+from weirlake.operators.skew import find_hot_keys, sized_lookup
 from weirlake.sources.files import BATCH_BYTES, stream_files
 from weirlake.storage.paths import StoragePath
+from weirlake.storage.scratch import scratch_table
 
 POSITION = {"topic": "string", "partition_no": "int", "log_offset": "bigint"}
 ENVELOPE = {**POSITION, "key": "binary", "value": "binary", "timestamp": "timestamp"}
@@ -18,7 +23,7 @@ Subscription = re.Pattern | Collection[str] | None
 """A pattern that whole topic names must match, a list of names, or None for every topic."""
 
 RECORDS_PER_TASK = 1_000_000
-RECORDS_PER_BATCH = 1_000_000_000
+RECORDS_PER_BATCH = 100_000_000
 
 # A folder that is partitioned by topic yields that column last, and a stream's schema may not change.
 _FILE_SCHEMA = ddl({name: ENVELOPE[name] for name in sorted(ENVELOPE, key=lambda name: name == "topic")})
@@ -40,10 +45,12 @@ class FileLog:
     spark: SparkSession
     path: str
     batch_bytes: int = BATCH_BYTES
+    keyed_partitions: int = 12
 
-    def read(self, topics: Subscription = None) -> DataFrame:
-        """Everything in the log now, from the earliest offsets."""
-        return self._subscribed(self.spark.read.schema(_FILE_SCHEMA).parquet(self.path), topics)
+    def read(self, topics: Subscription = None, since: datetime | None = None) -> DataFrame:
+        """Everything in the log now, from the earliest offsets or from a broker time."""
+        envelopes = self._subscribed(self.spark.read.schema(_FILE_SCHEMA).parquet(self.path), topics)
+        return envelopes.where(F.col("timestamp") >= instant_literal(since)) if since else envelopes
 
     def stream(self, topics: Subscription = None) -> DataFrame:
         """The log as a stream that starts at the earliest offsets, or where its checkpoint left off."""
@@ -58,13 +65,29 @@ class FileLog:
         exists = StoragePath(self.spark, self.path).exists()
         highest = self.read().agg(F.max("partition_no")).first()[0] if exists else None
         first_partition = 0 if highest is None else highest + 1
-        envelopes = messages.sortWithinPartitions("topic", "key", *headers).withColumns(
-            {
-                "partition_no": F.spark_partition_id() + first_partition,
-                "log_offset": F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK),
-                "timestamp": F.timestamp_millis(F.unix_millis(F.current_timestamp())),
-            }
-        )
+        position = {
+            "partition_no": F.spark_partition_id() + first_partition,
+            "log_offset": F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK),
+        }
+        self._append(messages.sortWithinPartitions("topic", "key", *headers).withColumns(position), headers)
+
+    def publish_in_order(self, messages: DataFrame, headers: Sequence[str]) -> None:
+        """Append keyed messages: a key's go to one partition, with offsets that ascend as the `headers` do.
+
+        The partition follows from the key alone. A heavy one is numbered by several tasks, with the same outcome.
+        """
+        routed = messages.withColumn("partition_no", F.pmod(F.xxhash64("key"), self.keyed_partitions))
+        lane = F.concat_ws("/", "topic", "partition_no").alias("_lane")
+        routed = scratch_table(routed.select("*", lane))
+        numbered = scan(routed, find_hot_keys(routed, "_lane"), ["key", *headers], {"log_offset": count_before()})
+        if StoragePath(self.spark, self.path).exists():
+            ends = scratch_table(self.read().groupBy(lane).agg((F.max("log_offset") + 1).alias("_end")))
+            continued = F.col("log_offset") + F.coalesce("_end", F.lit(0))
+            numbered = sized_lookup(numbered, ends, "_lane", ends.count()).withColumn("log_offset", continued)
+        self._append(numbered, headers)
+
+    def _append(self, positioned: DataFrame, headers: Sequence[str]) -> None:
+        envelopes = positioned.withColumn("timestamp", F.timestamp_millis(F.unix_millis(F.current_timestamp())))
         typed = (F.col(name).cast(kind) for name, kind in ENVELOPE.items())
         envelopes.select(*typed, *headers).write.mode("append").parquet(self.path)
 
@@ -80,6 +103,7 @@ class KafkaLog:
     spark: SparkSession
     servers: str
     options: Mapping[str, str] = field(default_factory=dict)
+    batch_records: int = RECORDS_PER_BATCH
 
     def reader_options(self, topics: Subscription) -> dict[str, str]:
         if topics is None or isinstance(topics, re.Pattern):
@@ -95,11 +119,15 @@ class KafkaLog:
             **self.options,
         }
 
-    def read(self, topics: Subscription = None) -> DataFrame:
-        return self._envelopes(self.spark.read.format("kafka").options(**self.reader_options(topics)).load())
+    def read(self, topics: Subscription = None, since: datetime | None = None) -> DataFrame:
+        reader = self.spark.read.format("kafka").options(**self.reader_options(topics))
+        if since:
+            millis = int(since.timestamp() * 1000)
+            reader = reader.options(startingTimestamp=millis, startingOffsetsByTimestampStrategy="latest")
+        return self._envelopes(reader.load())
 
     def stream(self, topics: Subscription = None) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").option("maxOffsetsPerTrigger", RECORDS_PER_BATCH)
+        reader = self.spark.readStream.format("kafka").option("maxOffsetsPerTrigger", self.batch_records)
         return self._envelopes(reader.options(**self.reader_options(topics)).load())
 
     def publish(self, messages: DataFrame, headers: Sequence[str] = ()) -> None:
@@ -107,6 +135,10 @@ class KafkaLog:
         records = messages.select("topic", "key", "value", *self._headers(headers))
         records.write.format("kafka").options(**{"kafka.bootstrap.servers": self.servers, **self.options}).save()
 
+    def publish_in_order(self, messages: DataFrame, headers: Sequence[str]) -> None:
+        """Send each key's messages as the `headers` ascend. Kafka keeps an order only if one producer sends them."""
+        self.publish(messages.repartition("topic", "key").sortWithinPartitions("topic", "key", *headers), headers)
+
     @staticmethod
     def _headers(names: Sequence[str]) -> list[Column]:
         pairs = [
@@ -123,8 +155,17 @@ class KafkaLog:
 Log = FileLog | KafkaLog
 
 
-def open_log(spark: SparkSession, address: str) -> Log:
-    """The log at `kafka://host:port[,host:port...]`, or at any other path."""
+def open_log(
+    spark: SparkSession,
+    address: str,
+    options: Mapping[str, str] | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    batch_records: int = RECORDS_PER_BATCH,
+) -> Log:
+    """The log at `kafka://host:port[,host:port...]`, with options for the connector, or at any other path.
+
+    A batch takes at most `batch_records` from a broker, and about `batch_bytes` from files.
+    """
     if address.startswith("kafka://"):
-        return KafkaLog(spark, address.removeprefix("kafka://"))
-    return FileLog(spark, address)
+        return KafkaLog(spark, address.removeprefix("kafka://"), dict(options or {}), batch_records)
+    return FileLog(spark, address, batch_bytes)
