@@ -8,7 +8,7 @@ import random
 from datetime import UTC, datetime, timedelta
 
 from tests.support import write_table
-from weirlake.plans.clients.records import DEAD_LETTER_FIELDS, PROCESSED_FIELDS
+from weirlake.plans.clients.records import DEAD_LETTER_FIELDS, PROCESSED_FIELDS, RAW_FIELDS
 from weirlake.plans.sales.events import EVENT_FIELDS
 from weirlake.sources.logs import ENVELOPE
 
@@ -219,6 +219,10 @@ def write_odd_folder(folder, seed=0):
                 for name, kind in declared.items()
             ],
         ),
+        "client_archive": (
+            RAW_FIELDS,
+            make.with_copies([row | {"ingest_ts": row["processed_at"]} for row in map(make.processed, range(60))]),
+        ),
     }
     for name, (fields, records) in tables.items():
         write_table(f"{folder}/{name}.parquet", fields, records)

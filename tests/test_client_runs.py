@@ -1,17 +1,20 @@
 """The clients jobs over several runs, stops and restarts. All names and addresses are made up."""
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
-from tests.support import NEW_YEAR, Inbox, files_under, tuples
+from tests import plain_clients as plain
+from tests.support import NEW_YEAR, Inbox, assert_same, files_under, read_table, tuples
+from weirlake.operators.skew import HOT_KEY_SETTING
 from weirlake.plans.clients.changes import rekey
 from weirlake.plans.clients.dead_letters import redrive
 from weirlake.plans.clients.history import deduplicate
 from weirlake.plans.clients.ingest import archive_clients, ingest_clients, rebuild_clients, reprocess_archive
 from weirlake.plans.clients.lake import ClientLake
+from weirlake.plans.clients.retention import client_zones_retention, expire_before
 from weirlake.sources.logs import FileLog
 from weirlake.storage.paths import StoragePath
 from weirlake.storage.snapshots import Snapshot
@@ -61,6 +64,7 @@ def test_a_backlog_that_takes_several_batches_is_still_one_run(inbox, lake, tmp_
     processed = lake.processed.read()
     assert len(processed.inputFiles()) == 3 and len(set(tuples(processed, "processed_at"))) == 1
     assert tuples(lake.latest.read(), "name") == [("Newest",)]
+    assert len([path for path in files_under(lake.latest.path) if path.name.startswith("_VERSION")]) == 1
 
 
 def test_stores_without_new_rows_get_no_files(inbox, lake, run):
@@ -108,7 +112,7 @@ def test_a_damaged_snapshot_is_not_taken_for_a_first_run(inbox, lake, run):
         if path.suffix == ".parquet":
             path.write_bytes(b"corrupted for this test")
     inbox.send(CREATE, save(2, "ben"))
-    with pytest.raises(StreamingQueryException):
+    with pytest.raises(Exception, match="(?i)parquet"):
         run(DAY_2)
 
 
@@ -152,6 +156,59 @@ def test_reprocessing_under_the_same_rules_changes_no_row(inbox, lake, run):
     assert [tuples(store.read()) for store in stores] == before
 
 
+def test_a_replay_that_accepts_nothing_leaves_the_snapshot(inbox, lake, run):
+    inbox.send(CREATE, save(1, "ana"))
+    run(DAY_1)
+    rebuild_clients(inbox.log, lake, DAY_2, require_email=True)
+    assert tuples(lake.latest.read(), "name") == [("Ana",)]
+
+
+def test_reprocessing_keeps_what_predates_the_archive(spark, inbox, lake, run):
+    layout = "client_id long, name string, processed_at timestamp"
+    lake.latest.replace(spark.createDataFrame([(1, "Seeded", DAY_1 - timedelta(hours=1))], layout))
+    inbox.send(CREATE, save(2, "ben", email="b@c.example"))
+    run(DAY_1)
+    inbox.send(CREATE, save(2, "bea"), save(3, "cy"))
+    run(DAY_2)
+    lake.raw.clear([("2024", "01", "01")])
+    before = tuples(lake.latest.read())
+    reprocess_archive(lake)
+    assert tuples(lake.latest.read()) == before and len(before) == 3
+    reprocess_archive(lake, require_email=True)
+    assert tuples(lake.latest.read(), "client_id", "name") == [(1, "Seeded"), (2, "Ben")]
+
+
+def test_a_stopped_expiry_is_finished_and_spares_recent_days(inbox, lake, run, stop_at, tmp_path):
+    inbox.send(CREATE, save(1, "expired", 1), save(1, "ana", 2), save(1, "ana", 2), save(2, "expired"), b"{bad")
+    run(DAY_1)
+    inbox.send(CREATE, save(2, "expired"))
+    run(DAY_2)
+    inbox.send(CREATE, save(2, "ben"), save(2, "ben"))
+    run(DAY_3)
+    recent = files_under(f"{lake.processed.path}/year=2024/month=01/day=03")
+    with stop_at(Zone, "_overwrite"):
+        expire_before(lake, DAY_3.date())
+    for _ in range(2):
+        expire_before(lake, DAY_3.date())
+        stored = (pq.ParquetFile(path).read() for path in (tmp_path / "lake").rglob("*.parquet"))
+        assert tuples(lake.processed.read(), "name") == [("Ana",), ("Ben",), ("Ben",)]
+    assert [zone.read().count() for zone in (lake.raw, lake.dead_letters)] == [2, 0]
+    assert recent.items() <= files_under(lake.processed.path).items()
+    assert sum(rows.num_rows for rows in stored if "year" not in rows.column_names) == 5
+
+
+def test_expiry_keeps_recent_rows_and_each_clients_latest(spark, data_dir):
+    cutoff, shown = datetime(2023, 12, 11, tzinfo=UTC), ("event_id", "client_id", "name", "email", "source_topic")
+    tables = {"raw": "client_archive", "dlq": "client_rejects", "processed": "client_history"}
+    expected = []
+    for zone, table in tables.items():
+        rows = [row | {"stored_at": row.get("ingest_ts") or row["processed_at"]} for row in read_table(data_dir, table)]
+        kept = [row for row in rows if row["stored_at"] >= cutoff]
+        kept += [row for row in plain.latest(rows) if row["stored_at"] < cutoff] if zone == "processed" else []
+        expected += [plain.pick(row, "stored_at", *shown) | {"zone": zone} for row in kept]
+    assert_same(client_zones_retention(spark, data_dir), expected)
+
+
 def test_deduplicating_twice_keeps_the_counts(inbox, lake, tmp_path):
     inbox.send(CREATE, save(1, "ana"))
     for number, time in enumerate((DAY_1, DAY_2, DAY_3)):
@@ -181,3 +238,17 @@ def test_rekeying_keeps_values_and_sets_the_nameless_aside(spark, inbox, tmp_pat
     rekey(inbox.log, keyed, str(tmp_path / "side"))
     assert tuples(keyed.read(), "log_offset", "key", "value") == [(0, b"4", first), (1, b"4", second)]
     assert tuples(FileLog(spark, str(tmp_path / "side")).read(), "value") == [(b"{bad",)]
+
+
+def test_a_rekeyed_client_lies_in_one_partition_in_order_at_any_threshold(spark, inbox, tmp_path, at_scale, settings):
+    inbox.send(CREATE, *({"client_id": seconds % 3 and seconds, "timestamp": -seconds} for seconds in range(300)))
+    logs = []
+    for threshold in (5, 1000):
+        settings({HOT_KEY_SETTING: threshold})
+        keyed = FileLog(spark, str(tmp_path / f"keyed-{threshold}"))
+        rekey(inbox.log, keyed, str(tmp_path / "side"))
+        logs.append(tuples(spark.read.parquet(keyed.path), "partition_no", "log_offset", "key", "sequence_no"))
+    heavy = [(partition, number) for partition, _, key, number in logs[0] if key == b"0"]
+    assert logs[0] == logs[1] and heavy == [(heavy[0][0], number) for number in range(1, 101)]
+    rekey(inbox.log, keyed, str(tmp_path / "side"))
+    assert len(set(tuples(keyed.read(), "partition_no", "log_offset"))) == 600

@@ -22,3 +22,10 @@ def empty_dir(odd_dir, tmp_path_factory):
 @pytest.mark.parametrize(("name", "job"), folder_jobs().items(), ids=folder_jobs())
 def test_every_job_runs_on_empty_tables(spark, empty_dir, name, job):
     assert len(job(spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+
+
+def test_an_empty_history_leaves_a_filled_snapshot_alone(spark, empty_dir, odd_dir, tmp_path):
+    for folder, name in ((empty_dir, "client_history"), (odd_dir, "client_snapshot")):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{folder}/{name}.parquet")
+    stored = pq.read_metadata(tmp_path / "client_snapshot.parquet").num_rows
+    assert folder_jobs()["replaced_snapshot"](spark, str(tmp_path)).count() == stored > 0

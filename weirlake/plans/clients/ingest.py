@@ -1,15 +1,20 @@
 """The clients job: archive the message stream, validate it and keep the snapshot current."""
 
 from datetime import UTC, datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirlake.functions.times import instant_literal
+from weirlake.operators.merges import upsert_latest
 from weirlake.operators.rules import REASON
+from weirlake.operators.skew import sized_lookup
 from weirlake.plans.clients.lake import ClientLake, merge_into_snapshot
 from weirlake.plans.clients.records import (
     EXPORT_RUN_TIME,
     PROCESSED_FIELDS,
+    RECENCY,
     TOPIC_PATTERN,
     check,
     dead_letter_rows,
@@ -20,13 +25,15 @@ from weirlake.plans.clients.records import (
     parse_values,
     processed_rows,
     raw_rows,
+    with_day,
 )
 from weirlake.session import side_by_side
 from weirlake.sources.exports import exported_log, exported_table
 from weirlake.sources.logs import Log, Subscription
-from weirlake.storage.scratch import materialize, scratch_folder
+from weirlake.storage.paths import StoragePath
+from weirlake.storage.scratch import materialize, scratch_folder, scratch_table
 from weirlake.storage.zones import Zone, unshuffled
-from weirlake.streaming.batches import Batch, cached, for_each_batch
+from weirlake.streaming.batches import Batch, UnfinishedRuns, cached, for_each_batch
 
 
 def ingest_clients(
@@ -41,26 +48,34 @@ def ingest_clients(
 ) -> None:
     """Process the messages that have arrived since the last run, then stop.
 
-    Each message is read and parsed once for all four stores, and only the snapshot needs a shuffle. A run
-    that is stopped anywhere is finished by the next one, with the first attempt's time and without
-    doubling a row.
+    Each message is read and parsed once for the three zones, without a shuffle. The snapshot is merged once,
+    however many batches the run takes. A run that is stopped anywhere is finished by the next one, with the
+    first attempt's time and without doubling a row. Messages of erased clients are stored nowhere.
     """
     now = run_time or datetime.now(UTC)
+    unmerged = UnfinishedRuns(StoragePath(log.spark, checkpoint))
 
     def store(batch: Batch) -> None:
         time = batch.first_attempt_time(now)
-        with cached(check(parse_messages(batch.rows), require_email)) as checked:
-            processed = processed_rows(checked, time)
-            *_, any_accepted = side_by_side(
+        unmerged.note(time)
+        with cached(check(lake.erased.leave_out(parse_messages(batch.rows)), require_email)) as checked:
+            side_by_side(
                 log.spark,
                 lambda: lake.raw.append(raw_rows(checked, time), batch.name, unshuffled),
                 lambda: lake.dead_letters.append(dead_letter_rows(checked, time), batch.name, unshuffled),
-                lambda: lake.processed.append(processed, batch.name, unshuffled),
+                lambda: lake.processed.append(processed_rows(checked, time), batch.name, unshuffled),
             )
-            if any_accepted:
-                merge_into_snapshot(lake.latest, processed, keep_new_columns, checked.count())
 
     for_each_batch(log.stream(topics), store, checkpoint).awaitTermination()
+    times = unmerged.times()
+    days = [tuple(time.astimezone(UTC).date().isoformat().split("-")) for time in times]
+    accepted = lake.processed.read(days).where(F.col("processed_at").isin(*map(instant_literal, times)))
+    if accepted_count := accepted.count():
+        merge_into_snapshot(lake.latest, accepted, keep_new_columns, accepted_count)
+    else:
+        lake.latest.publish()
+    for time in times:
+        unmerged.finish(time)
 
 
 def archive_clients(
@@ -86,34 +101,52 @@ def rebuild_clients(
     """Replace the processed zone, the dead letters and the snapshot with what the whole log gives.
 
     For use after a change of rules, on a log that still holds the full history. No checkpoint is
-    involved. An empty log, which is likely a wrong address, leaves the lake alone.
+    involved. An empty log, which is likely a wrong address, leaves the lake alone, and one of which
+    nothing is accepted leaves the snapshot alone.
     """
-    _rebuild(parse_messages(log.read(topics)), lake, run_time or datetime.now(UTC), require_email)
+    checked = _checked_once(parse_messages(log.read(topics)), lake, require_email)
+    if checked.isEmpty():
+        return
+    time = run_time or datetime.now(UTC)
+    letters, processed = dead_letter_rows(checked, time), processed_rows(checked, time)
+    side_by_side(
+        log.spark,
+        lambda: lake.dead_letters.replace(letters, lake.dead_letters.partitions(), unshuffled),
+        lambda: lake.processed.replace(processed, lake.processed.partitions(), unshuffled),
+        lambda: lake.latest.replace(latest_records(processed), unless_empty=True),
+    )
 
 
 def reprocess_archive(lake: ClientLake, *, require_email: bool = False) -> None:
-    """Like `rebuild_clients`, but from the raw zone, which outlives the broker's retention.
+    """Judge the raw zone's messages anew, which outlive the broker's retention, and replace what they had given.
 
-    Every message keeps the time of the run that archived it, so unchanged rules give unchanged zones.
+    Every message keeps the time of the run that archived it, so unchanged rules give unchanged zones. Days
+    and snapshot rows from before the archive stay. A client whose record is now rejected falls back to
+    their latest one in the processed zone.
     """
-    archived = lake.raw.read().select("source_topic", "value", "ingest_ts")
-    _rebuild(parse_values(archived), lake, F.col("ingest_ts"), require_email)
-
-
-def _rebuild(messages: DataFrame, lake: ClientLake, time: datetime | Column, require_email: bool) -> None:
-    # A whole history is too much to cache on executors. Only a rejected message's text is needed again.
-    checked = check(messages, require_email).withColumn("value", F.when(F.col(REASON).isNotNull(), F.col("value")))
-    checked = materialize(checked)
-    if checked.isEmpty():
+    archived = parse_values(lake.raw.read().select("source_topic", "value", "ingest_ts"))
+    checked, time = _checked_once(archived, lake, require_email), F.col("ingest_ts")
+    runs = scratch_table(checked.select(time.alias("processed_at")).distinct())
+    days = lake.raw.partitions_of(with_day(runs))
+    if not days:
         return
-    letters, processed = dead_letter_rows(checked, time), processed_rows(checked, time)
-    layout = unshuffled if isinstance(time, datetime) else None
     side_by_side(
-        messages.sparkSession,
-        lambda: lake.dead_letters.replace(letters, lake.dead_letters.partitions(), layout),
-        lambda: lake.processed.replace(processed, lake.processed.partitions(), layout),
-        lambda: lake.latest.replace(latest_records(processed)),
+        lake.raw.spark,
+        lambda: lake.dead_letters.replace(dead_letter_rows(checked, time), days),
+        lambda: lake.processed.replace(processed_rows(checked, time), days),
     )
+    of_runs = partial(sized_lookup, lake.current_records(), runs, "processed_at", runs.count())
+    older = of_runs("anti").select(*lake.current_records().columns)
+    unarchived = latest_records(lake.processed.read(set(lake.processed.partitions()) - set(days)))
+    fallbacks = unarchived.join(of_runs("semi"), "client_id", "semi")
+    candidates = lake.processed.read(days).unionByName(fallbacks)
+    lake.latest.replace(upsert_latest(older, candidates, "client_id", RECENCY), unless_empty=True)
+
+
+def _checked_once(messages: DataFrame, lake: ClientLake, require_email: bool) -> DataFrame:
+    # A whole history is too much to cache on executors. Only a rejected message's text is needed again.
+    checked = check(lake.erased.leave_out(messages), require_email)
+    return materialize(checked.withColumn("value", F.when(F.col(REASON).isNotNull(), F.col("value"))))
 
 
 def ingest_onto_snapshot(log: Log, snapshot: DataFrame, run_time: datetime) -> DataFrame:

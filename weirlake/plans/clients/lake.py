@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from weirlake.operators.layouts import union_all
 from weirlake.operators.merges import upsert_latest
 from weirlake.plans.clients.records import DEAD_LETTER_FIELDS, PROCESSED_FIELDS, RAW_FIELDS, RECENCY
+from weirlake.storage.erased import ErasedClients
 from weirlake.storage.snapshots import Snapshot
 from weirlake.storage.zones import Zone
 
@@ -20,28 +21,34 @@ class ClientLake:
     dead_letters: Zone
     processed: Zone
     latest: Snapshot
+    erased: ErasedClients
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str) -> "ClientLake":
+    def at(cls, spark: SparkSession, root: str, latest_name: str | None = None, kept_versions: int = 2) -> "ClientLake":
+        """The lake under a folder. Under `latest_name`, other domains find the snapshot in the catalog."""
         return cls(
             raw=Zone(spark, f"{root}/raw/clients", RAW_FIELDS),
             dead_letters=Zone(spark, f"{root}/dlq/clients", DEAD_LETTER_FIELDS),
             processed=Zone(spark, f"{root}/processed/clients", PROCESSED_FIELDS),
-            latest=Snapshot(spark, f"{root}/curated/clients/latest"),
+            latest=Snapshot(spark, f"{root}/curated/clients/latest", latest_name, kept_versions),
+            erased=ErasedClients(Snapshot(spark, f"{root}/erased/clients")),
         )
 
     def current_records(self) -> DataFrame:
         """The snapshot, or no rows while no client has been accepted."""
         return self.latest.read() if self.latest.exists() else self.processed.read([])
 
-    def rows_per_run(self) -> DataFrame:
-        """Rows and clients per store and run. For every run, raw should equal dlq plus processed."""
-        stores = {
+    def zone_rows(self) -> dict[str, DataFrame]:
+        """The rows of each zone, all with their run's time as `processed_at`."""
+        return {
             "raw": self.raw.read().withColumnRenamed("ingest_ts", "processed_at"),
             "dlq": self.dead_letters.read(),
             "processed": self.processed.read(),
-            "latest": self.current_records(),
         }
+
+    def rows_per_run(self) -> DataFrame:
+        """Rows and clients per store and run. For every run, raw should equal dlq plus processed."""
+        stores = {**self.zone_rows(), "latest": self.current_records()}
         rows = union_all(
             stored.select(F.lit(name).alias("zone"), F.col("processed_at").alias("run_time"), "client_id")
             for name, stored in stores.items()

@@ -124,10 +124,11 @@ def latest_accepted_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replaced_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored copy of the snapshot after it is replaced by the processed zone's latest records."""
+    """A stored copy of the snapshot after it is replaced by the processed zone's latest records, if any."""
     snapshot = scratch_snapshot(exported_table(spark, data_dir, "client_snapshot"))
-    snapshot.replace(latest_records(exported_table(spark, data_dir, "client_history")))
-    return snapshot.read()
+    latest = latest_records(exported_table(spark, data_dir, "client_history"))
+    snapshot.replace(latest, unless_empty=True)
+    return snapshot.read().select(*latest.columns)
 
 
 def seeded_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,26 @@ class Batch:
         return datetime.strptime(_settle(self.notes / f"times/{self.name}", proposal), _TIME_FORMAT)
 
 
+@dataclass(frozen=True)
+class UnfinishedRuns:
+    """The times of runs whose batches are stored, but whose last step is still to be done. Kept in the checkpoint."""
+
+    checkpoint: StoragePath
+
+    def note(self, time: datetime) -> None:
+        if not self._mark(time).exists():
+            self._mark(time).touch()
+
+    def times(self) -> list[datetime]:
+        return [datetime.strptime(name, _TIME_FORMAT) for name in (self.checkpoint / "notes/runs").find("[0-9]*")]
+
+    def finish(self, time: datetime) -> None:
+        self._mark(time).move_to(self.checkpoint / f"notes/runs/done-{uuid.uuid4().hex}")
+
+    def _mark(self, time: datetime) -> StoragePath:
+        return self.checkpoint / f"notes/runs/{time:{_TIME_FORMAT}}"
+
+
 def launch(
     writer: DataStreamWriter, checkpoint: str, every: timedelta | None = None, table: str | None = None
 ) -> StreamingQuery:
