@@ -5,12 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from weirlake.operators.layouts import align
 from weirlake.operators.merges import upsert_latest
 from weirlake.operators.running import count_before, scan
 from weirlake.operators.skew import BROADCAST_SETTING, find_hot_keys, lookup
 from weirlake.plans.broker.delivery import log_offset_gaps
+from weirlake.plans.clients.identity import near_duplicates
 from weirlake.plans.clients.records import RECENCY, exported_processed_rows
-from weirlake.plans.sales.events import read_events, trusted_rows
+from weirlake.plans.live.sales import quick_cancellations
+from weirlake.plans.sales.events import EVENT_FIELDS, read_events, trusted_rows
+from weirlake.plans.sales.ingest import head_of_partitions
 from weirlake.plans.sales.lifecycle import current_state
 from weirlake.sources.exports import exported_log, exported_table
 
@@ -69,3 +73,21 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, settings):
     hot = find_hot_keys(events, "k")
     assert largest_task(scan(events, hot, ["id"], {"earlier": count_before()}), "earlier") < 15_000
     assert largest_task(lookup(events, details, hot), "detail") < 15_000
+
+
+def test_the_pairs_of_one_key_are_made_in_many_tasks(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 32})
+    rows = spark.range(4800).withColumn("k", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    clients = rows.selectExpr("id AS client_id", "string(k) AS name", "'same@mail.example' AS email")
+    kind = F.when(F.col("id") % 2 == 0, "CREATE").otherwise("DELETE")
+    typed = {"sale_id": F.col("k"), "event_id": F.col("id"), "event_type": kind, "timestamp": F.lit("2024-01-01")}
+    events = align(rows.withColumns(typed), EVENT_FIELDS)
+    for pairs, expected in ((near_duplicates(clients), 800 * 1599), (quick_cancellations(events, events), 800 * 800)):
+        assert pairs.count() == pairs.distinct().count() == expected
+        assert largest_task(pairs, "*") < expected / 4
+
+
+def test_a_preview_pushes_its_offsets_down_to_the_scan(spark, odd_dir, plan, settings):
+    settings({"spark.sql.maxMetadataStringLength": 2000})
+    envelopes = exported_log(spark, odd_dir, "sale_log").read(["sales.create.v1"])
+    assert re.search(r"PushedFilters: .*LessThan\(log_offset", plan(envelopes.where(head_of_partitions(envelopes, 10))))

@@ -15,7 +15,7 @@ from weirlake.plans.sales import stages
 from weirlake.plans.sales.events import TRUSTED_FIELDS, read_events, trusted_rows
 from weirlake.plans.sales.ingest import backfill_days, ingest_sales, preview, sales_raw_table, start_sales
 from weirlake.plans.sales.lake import SalesLake, scratch_database
-from weirlake.plans.sales.side_topics import QUARANTINE_FIELDS, migrate_topic, start_with_quarantine
+from weirlake.plans.sales.side_topics import QUARANTINE_FIELDS, load_sound_topics, migrate_topic, start_with_quarantine
 from weirlake.plans.sales.upkeep import (
     UNIDENTIFIED_FIELDS,
     compact,
@@ -26,6 +26,7 @@ from weirlake.plans.sales.upkeep import (
 from weirlake.plans.statements import statement
 from weirlake.sources.logs import FileLog
 from weirlake.storage.catalog import TransactionalTable
+from weirlake.storage.paths import StoragePath
 from weirlake.storage.zones import Zone
 from weirlake.streaming.batches import await_all, stop_when_idle
 
@@ -120,7 +121,8 @@ def test_topics_format_and_properties_are_parameters(spark, inbox, checkpoint):
 
 
 def test_tables_that_commit_by_themselves_get_a_query_each(spark, inbox, lake, checkpoint):
-    native = SalesLake(*(TransactionalTable(spark, table.name, "parquet") for table in (lake.raw, lake.trusted)))
+    tables = (TransactionalTable(spark, table.name, "parquet") for table in (lake.raw, lake.trusted))
+    native = SalesLake(*tables, lake.erased)
     inbox.send(CREATE, sale(1))
     for _ in range(2):
         ingest_sales(inbox.log, native, checkpoint)
@@ -144,13 +146,15 @@ def test_setting_up_drops_stale_definitions_and_finds_existing_tables(spark, inb
     assert set(tuples(database.describe(), "table_name", "row_count")) == {("sales_raw", 1), ("sales_trusted", 1)}
 
 
-def test_a_stale_name_is_spared_if_dropping_it_would_delete_rows(spark):
+def test_a_stale_name_is_freed_without_deleting_its_rows(spark):
     database = scratch_database(spark)
     database.create()
     spark.range(1).write.saveAsTable(database.qualify("sales_create"))
     spark.range(0).write.saveAsTable(database.qualify("sales_delete"))
     SalesLake.set_up(database)
-    assert set(tuples(database.describe(), "table_name")) == {("sales_create",), ("sales_raw",), ("sales_trusted",)}
+    retired, *current = sorted(set(tuples(database.describe(), "table_name", "row_count")))
+    assert retired[0].startswith("retired_sales_create") and retired[1] == 1
+    assert current == [("sales_raw", 0), ("sales_trusted", 0)]
 
 
 def test_a_backfill_empties_days_that_the_log_lacks_and_spares_the_rest(spark, inbox, lake, checkpoint, tmp_path):
@@ -163,14 +167,38 @@ def test_a_backfill_empties_days_that_the_log_lacks_and_spares_the_rest(spark, i
         assert tuples(table.read(), "day", "sale_id") == [(None, 4), (1, 1), (2, 20), (4, 40)]
 
 
-def test_reconciling_shows_the_days_that_the_table_lacks_and_reads_no_other(inbox, lake, checkpoint):
-    inbox.send(CREATE, sale(1, 1), sale(2, 2), sale(3, None))
+def test_reconciling_compares_all_days_of_both_sides_or_reads_only_a_range(inbox, lake, checkpoint):
+    inbox.send(CREATE, sale(1, 1), sale(2, 2), sale(3, None), sale(4, 3))
     ingest_sales(inbox.log, lake, checkpoint)
-    inbox.send(CREATE, sale(2, 2))
+    inbox.send(CREATE, sale(2, 2), sale(5, 4))
+    logged, days = read_events(inbox.log).where("log_offset > 1"), [date(2024, 1, day) for day in range(1, 5)]
+    expected = [
+        (None, 1, 1, 0, 0, True),
+        (days[0], 0, 1, 0, 1, False),
+        (days[1], 2, 1, 1, 0, False),
+        (days[2], 1, 1, 0, 0, True),
+        (days[3], 1, 0, 1, 0, False),
+    ]
+    assert tuples(reconcile(logged, lake.trusted.read())) == expected
     (first_day,) = lake.trusted.read([("2024", "1", "1")]).inputFiles()
     Path(urlparse(first_day).path).write_bytes(b"corrupted for this test")
-    days = reconcile(read_events(inbox.log).where("log_offset > 1"), lake.trusted.read())
-    assert tuples(days) == [(None, 1, 1, 0, 0), (date(2024, 1, 2), 2, 1, 1, 0)]
+    assert tuples(reconcile(logged, lake.trusted.read(), (days[1], days[2]))) == expected[2:4]
+
+
+@pytest.mark.parametrize("stop", [(Zone, "_move_in"), (StoragePath, "move_to", 2), (Zone, "append", 1, True)])
+def test_a_stopped_strict_load_is_finished_and_not_repeated(spark, inbox, tmp_path, stop_at, stop):
+    table = Zone(spark, str(tmp_path / "table"), TRUSTED_FIELDS)
+    inbox.send(CREATE, *(sale(day, day) for day in range(1, 5)))
+    inbox.send(DELETE, sale(9), b"{bad")
+    with stop_at(*stop):
+        load_sound_topics(inbox.log, table)
+    load_sound_topics(inbox.log, table)
+    assert tuples(table.read(), "sale_id") == [(1,), (2,), (3,), (4,)]
+
+
+def test_a_preview_looks_past_any_number_of_tombstones(inbox):
+    inbox.send(CREATE, sale(1), *[None] * 500, sale(2), sale(3))
+    assert tuples(preview(inbox.log, rows_per_partition=2), "sale_id") == [(1,), (2,)]
 
 
 def test_a_preview_parses_only_what_it_shows(inbox):

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,10 +11,18 @@ from pyspark.sql import functions as F
 
 from tests import plain_clients as plain
 from tests.support import NEW_YEAR, Inbox, assert_same, files_under, read_table, sql_rows, tuples
+from weirlake.plans.clients.ingest import ingest_clients
 from weirlake.plans.clients.lake import ClientLake
+from weirlake.plans.sales.ingest import ingest_sales
 from weirlake.plans.sales.lake import SalesLake, scratch_database
 from weirlake.plans.shared.mesh import Domain, both_domains_run, run_both_domains
-from weirlake.plans.shared.privacy import ErasureTarget, erase_clients, shared_clients_masked
+from weirlake.plans.shared.privacy import (
+    ErasureTarget,
+    erase_clients,
+    erase_from_lakes,
+    erasure_requests,
+    shared_clients_masked,
+)
 from weirlake.plans.shared.sample import TABLES, client_consistent_sample, copy_sample, is_drawn
 from weirlake.plans.statements import statement
 from weirlake.storage.snapshots import Snapshot
@@ -81,6 +90,35 @@ def test_no_file_holds_an_erased_client_after_an_interrupted_erasure_is_repeated
     assert files_under(tmp_path / "zone/day=3") == untouched
 
 
+@pytest.mark.parametrize("stop", [(Zone, "_move_in"), (Zone, "_staged_files")], ids=["receipt", "no receipt"])
+def test_an_erasure_reaches_stopped_appends_and_resuming_brings_nobody_back(spark, tmp_path, stop_at, stop):
+    client_inbox, sale_inbox = Inbox(spark, tmp_path / "client_log"), Inbox(spark, tmp_path / "sale_log")
+    clients = ClientLake.at(spark, f"{tmp_path}/lake/clients")
+    sales = SalesLake.set_up(replace(scratch_database(spark), location=f"{tmp_path}/lake/sales"))
+    client_inbox.send("clients.create.v1", {"client_id": 424242, "name": "ana"}, {"client_id": 8, "name": "ben"})
+    client_inbox.send("clients.delete.v1", {"client_id": 424242})
+    sale_inbox.send("sales.create.v1", {"sale_id": 1, "client_id": 424242}, {"sale_id": 2, "client_id": 8})
+    jobs = (
+        lambda: ingest_clients(client_inbox.log, clients, f"{tmp_path}/client_checkpoint", NEW_YEAR),
+        lambda: ingest_sales(sale_inbox.log, sales, f"{tmp_path}/sale_checkpoint"),
+    )
+
+    def is_stored_anywhere():
+        files = (tmp_path / "lake").rglob("*.parquet")
+        return any("424242" in str(pq.ParquetFile(path).read().to_pylist()) for path in files)
+
+    for job in jobs:
+        with stop_at(*stop):
+            job()
+    assert is_stored_anywhere()
+    erase_from_lakes(erasure_requests(client_inbox.log), clients, sales)
+    assert not is_stored_anywhere()
+    for job in jobs:
+        job()
+    assert not is_stored_anywhere() and tuples(clients.latest.read(), "name") == [("Ben",)]
+    assert tuples(sales.trusted.read(), "sale_id", "client_id") == [(1, None), (2, 8)] and sales.raw.read().count() == 2
+
+
 def test_a_sample_holds_all_rows_of_its_clients_once(spark, data_dir, tmp_path):
     copy_sample(spark, data_dir, str(tmp_path), rate=0.5, seed=3)
     chosen = {row["client_id"] for row in read_table(tmp_path, "client_snapshot")}

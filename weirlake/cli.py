@@ -14,6 +14,7 @@ from weirlake.plans.clients.ingest import ingest_clients, rebuild_clients, repro
 from weirlake.plans.clients.lake import ClientLake
 from weirlake.plans.clients.publish import publish_clients
 from weirlake.plans.clients.records import TOPIC_PATTERN
+from weirlake.plans.clients.retention import expire_before
 from weirlake.plans.index import folder_jobs
 from weirlake.plans.live.named import LIVE_TABLES
 from weirlake.plans.sales.events import TOPICS
@@ -22,9 +23,10 @@ from weirlake.plans.sales.lake import SalesLake
 from weirlake.plans.sales.publish import publish_sales
 from weirlake.plans.sales.upkeep import compact
 from weirlake.plans.shared.mesh import Domain, run_both_domains
-from weirlake.plans.shared.privacy import erase_clients, erasure_requests, lake_targets
+from weirlake.plans.shared.privacy import erase_from_lakes, erasure_requests
 from weirlake.session import build_session
-from weirlake.sources.logs import open_log
+from weirlake.sources.files import BATCH_BYTES
+from weirlake.sources.logs import RECORDS_PER_BATCH, Log, open_log
 from weirlake.storage.catalog import Database
 from weirlake.storage.snapshots import Snapshot
 from weirlake.storage.zones import Zone, day_partitions
@@ -34,55 +36,60 @@ from weirlake.streaming.batches import await_all
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Send the rows of an outbox table as messages."""
     publish = {"clients": publish_clients, "sales": publish_sales}[args.domain]
-    publish(spark.read.parquet(args.outbox), open_log(spark, args.log))
+    publish(spark.read.parquet(args.outbox), _log(spark, args))
 
 
 def _ingest_clients(spark: SparkSession, args: Namespace) -> None:
     """Process the client messages that have arrived since the last run."""
-    lake = ClientLake.at(spark, args.clients_root)
+    lake = _client_lake(spark, args)
     if args.first_snapshot and not lake.latest.exists():
         lake.latest.replace(spark.read.parquet(args.first_snapshot))
     options = {"topics": args.topics, "require_email": args.require_email, "keep_new_columns": args.keep_new_columns}
-    ingest_clients(open_log(spark, args.log), lake, args.checkpoint, args.run_time, **options)
+    ingest_clients(_log(spark, args), lake, args.checkpoint, args.run_time, **options)
 
 
 def _rebuild_clients(spark: SparkSession, args: Namespace) -> None:
     """Replace the processed zone, the dead letters and the snapshot with a replay of the whole log."""
-    log, lake = open_log(spark, args.log), ClientLake.at(spark, args.clients_root)
+    log, lake = _log(spark, args), _client_lake(spark, args)
     rebuild_clients(log, lake, args.run_time, topics=args.topics, require_email=args.require_email)
 
 
 def _reprocess_clients(spark: SparkSession, args: Namespace) -> None:
     """Replace the processed zone, the dead letters and the snapshot with a replay of the raw zone."""
-    reprocess_archive(ClientLake.at(spark, args.clients_root), require_email=args.require_email)
+    reprocess_archive(_client_lake(spark, args), require_email=args.require_email)
 
 
 def _redrive(spark: SparkSession, args: Namespace) -> DataFrame:
     """Validate the dead letters again and move those that pass to the processed zone."""
-    return redrive(ClientLake.at(spark, args.clients_root)).groupBy("source_topic", "outcome").count()
+    return redrive(_client_lake(spark, args)).groupBy("source_topic", "outcome").count()
+
+
+def _expire_clients(spark: SparkSession, args: Namespace) -> None:
+    """Remove old days from the client zones, keeping each client's latest processed row."""
+    expire_before(_client_lake(spark, args), args.before)
 
 
 def _ingest_sales(spark: SparkSession, args: Namespace) -> None:
     """Stream the sales topics into the raw and the trusted table."""
-    run_sales_job(open_log(spark, args.log), _database(spark, args), args.checkpoint, _interval(args), _topics(args))
+    run_sales_job(_log(spark, args), _database(spark, args), args.checkpoint, _interval(args), _topics(args))
 
 
 def _ingest_both(spark: SparkSession, args: Namespace) -> None:
     """Drain both logs, resuming where the two single commands left off, then publish the client overview."""
-    clients = Domain(open_log(spark, args.client_log), ClientLake.at(spark, args.clients_root), args.client_checkpoint)
-    sales = Domain(open_log(spark, args.sale_log), _sales_lake(spark, args), args.sale_checkpoint)
+    clients = Domain(_log(spark, args, args.client_log), _client_lake(spark, args), args.client_checkpoint)
+    sales = Domain(_log(spark, args, args.sale_log), _sales_lake(spark, args), args.sale_checkpoint)
     run_both_domains(clients, sales, Snapshot(spark, args.overview))
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table current from one log."""
-    start = LIVE_TABLES[args.table](open_log(spark, args.log), args.root)
+    start = LIVE_TABLES[args.table](_log(spark, args), args.root)
     await_all([start(args.checkpoint, _interval(args))])
 
 
 def _backfill_sales(spark: SparkSession, args: Namespace) -> None:
     """Replace a range of days in both sales tables with the log's events on those days."""
-    backfill_days(open_log(spark, args.log), _sales_lake(spark, args), args.first_day, args.last_day, _topics(args))
+    backfill_days(_log(spark, args), _sales_lake(spark, args), args.first_day, args.last_day, _topics(args))
 
 
 def _restore_sales(spark: SparkSession, args: Namespace) -> None:
@@ -92,7 +99,7 @@ def _restore_sales(spark: SparkSession, args: Namespace) -> None:
 
 def _preview_sales(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the first events of each partition of a sales topic."""
-    return preview(open_log(spark, args.log), args.action, topics=_topics(args)).orderBy("partition_no", "log_offset")
+    return preview(_log(spark, args), args.action, topics=_topics(args)).orderBy("partition_no", "log_offset")
 
 
 def _compact_sales(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -102,8 +109,7 @@ def _compact_sales(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _erase(spark: SparkSession, args: Namespace) -> DataFrame:
     """Erase the clients that have sent a delete from the client stores and both sales tables."""
-    targets = lake_targets(ClientLake.at(spark, args.clients_root), _file_lake(spark, args))
-    return erase_clients(erasure_requests(open_log(spark, args.log)), targets)
+    return erase_from_lakes(erasure_requests(_log(spark, args)), _client_lake(spark, args), _file_lake(spark, args))
 
 
 def _run(spark: SparkSession, args: Namespace) -> DataFrame | None:
@@ -112,6 +118,14 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return result.write.parquet(args.output) if args.output else result
 
 
+def _log(spark: SparkSession, args: Namespace, address: str | None = None) -> Log:
+    return open_log(spark, address or args.log, dict(args.broker_option), args.batch_bytes, args.batch_records)
+
+
+def _client_lake(spark: SparkSession, args: Namespace) -> ClientLake:
+    return ClientLake.at(spark, args.clients_root, args.snapshot_name, args.kept_versions)
+
+
 def _database(spark: SparkSession, args: Namespace) -> Database:
     return Database(spark, args.database, args.sales_root, args.catalog, args.format, dict(args.table_property))
 
@@ -141,7 +155,11 @@ def _key_and_value(text: str) -> tuple[str, str]:
 
 
 def _parser() -> ArgumentParser:
-    log, checkpoint, timer = (ArgumentParser(add_help=False) for _ in range(3))
+    reading, checkpoint, timer = (ArgumentParser(add_help=False) for _ in range(3))
+    reading.add_argument("--broker-option", type=_key_and_value, action="append", default=[], metavar="KEY=VALUE")
+    reading.add_argument("--batch-records", type=int, default=RECORDS_PER_BATCH, help="per batch from a broker")
+    reading.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="per batch from files")
+    log = ArgumentParser(add_help=False, parents=[reading])
     log.add_argument("--log", required=True, help="a folder of Parquet envelopes, or kafka://host:port")
     checkpoint.add_argument("--checkpoint", required=True, help="a durable folder that only this job uses")
     timer.add_argument("--every", type=float, default=COMMIT_INTERVAL.total_seconds(), help="seconds between commits")
@@ -149,6 +167,8 @@ def _parser() -> ArgumentParser:
 
     clients, intake, rules = (ArgumentParser(add_help=False) for _ in range(3))
     clients.add_argument("--clients-root", required=True, help="the folder that holds the client zones")
+    clients.add_argument("--snapshot-name", help="a catalog view that follows the snapshot, for other domains")
+    clients.add_argument("--kept-versions", type=int, default=2, help="snapshot versions that stay readable")
     intake.add_argument("--topics", type=re.compile, default=TOPIC_PATTERN, help="a pattern for whole topic names")
     intake.add_argument("--run-time", type=datetime.fromisoformat, help="stamp rows with this UTC time instead of now")
     rules.add_argument("--require-email", action="store_true", help="reject messages without an email")
@@ -186,8 +206,9 @@ def _parser() -> ArgumentParser:
     command("rebuild-clients", _rebuild_clients, log, clients, intake, rules)
     command("reprocess-clients", _reprocess_clients, clients, rules)
     command("redrive", _redrive, clients)
+    command("expire-clients", _expire_clients, clients).add_argument("--before", type=date.fromisoformat, required=True)
     command("ingest-sales", _ingest_sales, log, sales, checkpoint, timer, topics)
-    both = command("ingest-both", _ingest_both, clients, sales)
+    both = command("ingest-both", _ingest_both, reading, clients, sales)
     for name in ("--client-log", "--client-checkpoint", "--sale-log", "--sale-checkpoint", "--overview"):
         both.add_argument(name, required=True)
     follow = command("follow", _follow, log, checkpoint, timer)

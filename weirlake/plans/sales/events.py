@@ -84,6 +84,10 @@ def _payload(action: str) -> Column:
     return json_object({**{name: F.col(name) for name in ACTION_FIELDS[action]}, "timestamp": F.col("epoch_seconds")})
 
 
+def without_buyer(payload: Column) -> Column:
+    return F.regexp_replace(payload, ',"client_id":-?[0-9]+', ',"client_id":null')
+
+
 def typed_events(envelopes: DataFrame, topics: Mapping[str, str] = TOPICS) -> DataFrame:
     """One event per message of the topics, with its envelope. A malformed message fails the job.
 

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -61,7 +61,7 @@ def start_sales(
     Nothing is validated, deduplicated or dropped as late: every event goes to the day it happened on.
     The job may be stopped at any moment and started again on the same checkpoint.
     """
-    events = unified(stream_events(log, topics))
+    events = lake.detach_erased(unified(stream_events(log, topics)))
     events.createOrReplaceTempView(VIEW_NAME)
     sinks = {"raw": Sink(lake.raw, raw_rows), "trusted": Sink(lake.trusted, trusted_rows)}
     return fan_out(events, sinks, checkpoint, every)
@@ -78,7 +78,7 @@ def backfill_days(
     """Make both tables hold exactly the log's events on the days of the range; no other day is touched."""
     days = day_partitions(first_day, last_day)
     in_range = F.col("timestamp").cast("date").between(first_day, last_day)
-    events = materialize(unified(read_events(log, topics)).where(in_range))
+    events = materialize(lake.detach_erased(unified(read_events(log, topics)).where(in_range)))
     side_by_side(
         log.spark,
         lambda: lake.raw.replace(raw_rows(events), days),
@@ -97,7 +97,7 @@ def preview(
 ) -> DataFrame:
     """The first events of each partition of one topic, streamed with a scratch checkpoint.
 
-    Only the messages shown are parsed. Spark applies the limit within each task before it shuffles.
+    A bound on the offsets goes down to the scan, and only the messages shown are parsed.
     """
     folder = scratch_folder(log.spark)
     shown = Snapshot(log.spark, f"{folder}/shown")
@@ -107,13 +107,37 @@ def preview(
         candidates = batch.rows.unionByName(shown.read()) if shown.exists() else batch.rows
         shown.replace(candidates.withColumn("place", place).where(F.col("place") <= rows_per_partition).drop("place"))
 
-    stream = log.stream([topics[action]]).where(F.col("value").isNotNull())
+    near_start = head_of_partitions(log.read([topics[action]]), rows_per_partition)
+    stream = log.stream([topics[action]]).where(F.col("value").isNotNull() & near_start)
     for_each_batch(stream, keep_first, f"{folder}/checkpoint").awaitTermination()
     envelopes = shown.read() if shown.exists() else log.read([topics[action]]).limit(0)
     events = typed_events(envelopes, only(action, topics))
     return events.select("partition_no", "log_offset", *ACTION_FIELDS[action], "epoch_seconds")
 
 
+def head_of_partitions(envelopes: DataFrame, values: int) -> Column:
+    """A filter on positions that keeps at least so many non-null values of each partition, or all that it has.
+
+    The partitions' spans come from the two narrow columns. Bounds widen only where they hold too few values.
+    """
+    spans = envelopes.groupBy("partition_no").agg(F.min("log_offset"), F.max("log_offset")).collect()
+    bounds, reach = {}, 4 * values
+    while spans:
+        tried = {partition: first + reach for partition, first, _ in spans}
+        heads = envelopes.where(_below(list(tried.items())))
+        found = dict(heads.groupBy("partition_no").agg(F.count("value")).collect())
+        spans = [span for span in spans if found.get(span[0], 0) < values and tried[span[0]] <= span[2]]
+        bounds, reach = bounds | tried, 32 * reach
+    return _below(list(bounds.items()))
+
+
+def _below(bounds: list[tuple[int, int]]) -> Column:
+    """Whether a record lies below its partition's bound; as a balanced tree, for topics with many partitions."""
+    if len(bounds) > 1:
+        return _below(bounds[::2]) | _below(bounds[1::2])
+    return (F.col("partition_no") == bounds[0][0]) & (F.col("log_offset") < bounds[0][1]) if bounds else F.lit(False)
+
+
 def ingest_into_scratch_lake(log: Log) -> SalesLake:
     """Run the job over the whole log into new tables."""
     return run_sales_job(log, scratch_database(log.spark), scratch_folder(log.spark), every=None)

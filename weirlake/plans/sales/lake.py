@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirlake.operators.layouts import union_all
-from weirlake.plans.sales.events import DAY_FIELDS, RAW_FIELDS, TRUSTED_FIELDS, with_event_day
+from weirlake.plans.sales.events import DAY_FIELDS, RAW_FIELDS, TRUSTED_FIELDS, with_event_day, without_buyer
 from weirlake.sources.exports import exported_table
 from weirlake.storage.catalog import Database, Table
+from weirlake.storage.erased import IS_ERASED, ErasedClients
 from weirlake.storage.scratch import scratch_folder
+from weirlake.storage.snapshots import Snapshot
 
 # Per-topic source definitions that older deployments kept in the catalog. Topics are read directly now.
 STALE_DEFINITIONS = ("sales_create", "sales_update", "sales_delete")
@@ -22,6 +24,7 @@ class SalesLake:
 
     raw: Table
     trusted: Table
+    erased: ErasedClients
 
     @classmethod
     def set_up(cls, database: Database) -> "SalesLake":
@@ -31,11 +34,21 @@ class SalesLake:
         return cls(
             raw=database.create_table("sales_raw", RAW_FIELDS),
             trusted=database.create_table("sales_trusted", TRUSTED_FIELDS),
+            erased=ErasedClients(Snapshot(database.spark, f"{database.location}/erased_clients")),
         )
 
-    def load_history(self, events: DataFrame) -> None:
-        """Add typed events from before this lake to the trusted table."""
-        self.trusted.append(with_event_day(events))
+    def load_history(self, events: DataFrame, batch: str = "history") -> None:
+        """Add typed events from before this lake to the trusted table. A stopped load is finished under its name."""
+        self.trusted.append(with_event_day(events), batch)
+
+    def detach_erased(self, events: DataFrame) -> DataFrame:
+        """Unified events without the buyers that have been erased; works on streams."""
+        stays, payload = ~F.col(IS_ERASED), F.col("raw_payload")
+        detached = {
+            "client_id": F.when(stays, F.col("client_id")),
+            "raw_payload": F.when(stays, payload).otherwise(without_buyer(payload)),
+        }
+        return self.erased.mark(events).withColumns(detached).drop(IS_ERASED)
 
     def rows_per_day(self) -> DataFrame:
         """Rows and distinct event ids per table, type and day. The two tables should show the same figures."""

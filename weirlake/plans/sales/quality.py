@@ -31,11 +31,13 @@ def sales_rules() -> list[Rule]:
     ]
 
 
-def split_by_validity(events: DataFrame, clean: Zone, dead_letters: Zone) -> None:
-    """Append each event to one of the two zones. Reading a table twice is cheaper than caching it."""
+def split_by_validity(events: DataFrame, clean: Zone, dead_letters: Zone, batch: str = "history") -> None:
+    """Append each event to one of the two zones, once per batch name. Reading twice is cheaper than caching."""
     checked = validate(with_event_day(events), sales_rules())
     side_by_side(
-        events.sparkSession, lambda: clean.append(accepted(checked)), lambda: dead_letters.append(rejected(checked))
+        events.sparkSession,
+        lambda: clean.append(accepted(checked), batch),
+        lambda: dead_letters.append(rejected(checked), batch),
     )
 
 

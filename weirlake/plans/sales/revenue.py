@@ -20,20 +20,18 @@ def revenue_rollup(events: DataFrame) -> DataFrame:
     """Bookings, buyers and revenue per day, month, year and overall."""
     day = F.col("timestamp").cast("date")
     starts = {"year": F.trunc(day, "year"), "month": F.trunc(day, "month"), "day": day}
-    periods = (
-        bookings_with_status(events)
-        .where(F.col("timestamp").isNotNull())
-        .withColumns(starts)
-        .rollup(*starts)
-        .agg(
-            F.count("*").alias("bookings"),
-            F.count_if("is_cancelled").alias("cancelled"),
-            F.count_distinct("client_id").alias("buyers"),
-            total("items").alias("items"),
-            total("price").alias("gross"),
-            total(F.when(~F.col("is_cancelled"), F.col("price"))).alias("net"),
-        )
-    )
+    sums = {
+        "bookings": F.count("*"),
+        "cancelled": F.count_if("is_cancelled"),
+        "items": total("items"),
+        "gross": total("price"),
+        "net": total(F.when(~F.col("is_cancelled"), F.col("price"))),
+    }
+    # The rollup copies each row four times, so it gets one per day and client instead of one per booking.
+    timed = bookings_with_status(events).where(F.col("timestamp").isNotNull()).withColumns(starts)
+    daily = timed.groupBy(*starts, "client_id").agg(*(value.alias(name) for name, value in sums.items()))
+    figures = [F.sum(name).alias(name) for name in sums]
+    periods = daily.rollup(*starts).agg(*figures[:2], F.count_distinct("client_id").alias("buyers"), *figures[2:])
     date_parts = {"day": 3, "month": 2, "year": 1}
     grains = (F.when(F.col(grain).isNotNull(), grain) for grain in date_parts)
     labels = (F.substring_index(F.col(grain).cast("string"), "-", parts) for grain, parts in date_parts.items())

@@ -79,19 +79,23 @@ def load_sound_topics(log: Log, table: Zone) -> DataFrame:
     """Append each topic's events, all or nothing, and return (topic, messages, status).
 
     All topics are parsed in one pass and judged before anything is written, so a malformed message
-    keeps out its own topic and no other.
+    keeps out its own topic and no other. The load is named after the log positions that it covers, so
+    running it again finishes a stopped load and adds nothing to a finished one.
     """
-    inspected = materialize(inspect(log.read()).select("topic", REASON, *TRUSTED_FIELDS))
+    inspected = materialize(inspect(log.read()).select(*POSITION, REASON, *TRUSTED_FIELDS))
     reason = F.col(REASON)
     status = (
         F.when(F.bool_or(reason == "unknown_topic"), "skipped")
         .when(F.bool_or(reason != "null_value"), "failed")
         .otherwise("loaded")
     )
-    verdicts = materialize(inspected.groupBy("topic").agg(F.count("*").alias("messages"), status.alias("status")))
-    sound = verdicts.where(F.col("status") == "loaded").select("topic")
-    table.append(sized_lookup(accepted(inspected), sound, "topic", verdicts.count(), "semi"))
-    return verdicts
+    figures = F.count("*").alias("messages"), status.alias("status"), F.bit_xor(F.xxhash64(*POSITION)).alias("covered")
+    verdicts = materialize(inspected.groupBy("topic").agg(*figures))
+    sound = verdicts.where(F.col("status") == "loaded")
+    topic_count, covered = sound.agg(F.count("*"), F.hex(F.bit_xor("covered"))).first()
+    events = sized_lookup(accepted(inspected), sound.select("topic"), "topic", topic_count, "semi")
+    table.append(events, f"topics-{covered}")
+    return verdicts.drop("covered")
 
 
 def _with_identity(envelopes: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from weirlake.operators.layouts import union_all
 from weirlake.operators.skew import fits_broadcast, sized_lookup
 from weirlake.plans.clients.lake import ClientLake
 from weirlake.plans.clients.records import TOPICS, parse_messages, with_day
-from weirlake.plans.sales.events import TRUSTED_FIELDS, with_event_day
+from weirlake.plans.sales.events import TRUSTED_FIELDS, with_event_day, without_buyer
 from weirlake.plans.sales.lake import SalesLake
 from weirlake.session import side_by_side
 from weirlake.sources.exports import exported_log, exported_table
@@ -48,10 +48,9 @@ def lake_targets(clients: ClientLake, sales: SalesLake) -> dict[str, ErasureTarg
     if clients.latest.exists():
         stores["latest"] = clients.latest
     buyer = F.get_json_object("payload", "$.client_id").cast("long")
-    without_buyer = F.regexp_replace("payload", ',"client_id":-?[0-9]+', ',"client_id":null')
     return {
         **{name: ErasureTarget(store) for name, store in stores.items()},
-        "sales_raw": ErasureTarget(sales.raw, {"payload": without_buyer}, buyer),
+        "sales_raw": ErasureTarget(sales.raw, {"payload": without_buyer(F.col("payload"))}, buyer),
         "sales_trusted": ErasureTarget(sales.trusted, {"client_id": F.lit(None)}),
     }
 
@@ -61,11 +60,18 @@ def erasure_requests(log: Log) -> DataFrame:
     return parse_messages(log.read([TOPICS["delete"]]), {"client_id": "int"}).select("client_id").dropna()
 
 
+def erase_from_lakes(client_ids: DataFrame, clients: ClientLake, sales: SalesLake) -> DataFrame:
+    """Erase the clients from both domains for good: resumed streams, rebuilds and backfills leave them out too."""
+    for lake in (clients, sales):
+        lake.erased.add(client_ids)
+    return erase_clients(client_ids, lake_targets(clients, sales))
+
+
 def erase_clients(client_ids: DataFrame, targets: Mapping[str, ErasureTarget]) -> DataFrame:
     """Erase the clients from every target, and report each one's rows before, affected and after.
 
-    Only partitions that hold an erased client are rewritten, and a snapshot's previous version is
-    overwritten too. A run that was interrupted is completed by running it again.
+    Only partitions that hold an erased client are rewritten. A snapshot's earlier versions, and
+    what stopped jobs have left in a zone, are overwritten too. An interrupted run is completed by the next.
     """
     erased = materialize(client_ids.select(F.col("client_id").alias("_client")).distinct())
     erase = partial(_erase_from, erased.withColumn("_erased", F.lit(True)), erased.count())
@@ -92,7 +98,7 @@ def _erase_from(erased: DataFrame, erased_count: int, name: str, target: Erasure
         store.replace(purged(store.read()))
         store.overwrite_previous()
     else:
-        store.recover()
+        store.settle()
         partition = F.struct(*(F.col(column).cast("string") for column in store.partition_by)).alias("partition")
         parts = marked(store.read()).groupBy(partition).agg(*counts).collect()
         # After a broadcast join the rows still lie by partition, and need no shuffle to be written back.
