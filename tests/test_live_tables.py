@@ -1,9 +1,11 @@
 """Live tables end up the same however their input is ordered, split into batches and interrupted."""
 
 import random
+from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import NEW_YEAR, Inbox, assert_same, files_under, read_table, tuples, write_table
@@ -17,8 +19,8 @@ from weirlake.sources.logs import ENVELOPE, FileLog
 from weirlake.storage.paths import StoragePath
 from weirlake.storage.scratch import scratch_snapshot
 from weirlake.storage.snapshots import Snapshot
-from weirlake.storage.zones import Zone
-from weirlake.streaming.tables import IDS_PER_RANGE, STATE_PARTITIONS
+from weirlake.storage.zones import TOLERATED_FILES, Zone
+from weirlake.streaming.tables import DIGEST, STATE_PARTITIONS, append_unseen
 
 INPUTS = {"client_log": ENVELOPE, "sale_log": ENVELOPE, "sale_history": EVENT_FIELDS}
 
@@ -74,9 +76,9 @@ def test_quick_cancellations(spark, replay, call):
     replay.check(start, (Zone, "append", call), table, sales.stream_quick_cancellations)
 
 
-@pytest.mark.parametrize("step", ["append", "replace"])
-def test_current_sales(spark, replay, step):
-    table = sales.sales_state_table(spark, replay.path("table"))
+@pytest.mark.parametrize(("step", "tolerated_patches"), [("append", 50), ("_overwrite", 1)])
+def test_current_sales(spark, replay, step, tolerated_patches):
+    table = replace(sales.sales_state_table(spark, replay.path("table")), tolerated_patches=tolerated_patches)
     table.load(state_events(exported_table(spark, replay.data_dir, "sale_history")))
     start = partial(sales.start_state_upserts, replay.sale_log, table)
     replay.check(start, (Zone, step), table, sales.stream_sales_state_upsert)
@@ -89,7 +91,7 @@ def test_sessions(spark, replay, any_scale):
         events = stream_files(spark, replay.path("sale_history"), ddl(EVENT_FIELDS))
         return clients.start_sessions(events, table, checkpoint)
 
-    replay.check(start, (Zone, "replace"), table, clients.stream_purchase_sessions)
+    replay.check(start, (Zone, "append", 2), table, clients.stream_purchase_sessions)
 
 
 def test_conversions(spark, replay):
@@ -112,30 +114,78 @@ def test_reject_rates(spark, replay):
     replay.check(start, (Snapshot, "replace"), table, totals.stream_client_reject_rate)
 
 
-def test_a_batch_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
+def test_a_batch_writes_rows_for_its_own_keys_only(spark, tmp_path):
     inbox, table = Inbox(spark, tmp_path / "log"), sales.sales_state_table(spark, str(tmp_path / "table"))
-    inbox.send("sales.create.v1", {"sale_id": 1})
+    inbox.send("sales.create.v1", *({"sale_id": number, "price": 1.0} for number in range(100)))
     sales.start_state_upserts(inbox.log, table, str(tmp_path / "checkpoint")).awaitTermination()
-    before = files_under(f"{table.path}/current/bucket=0")
-    inbox.send("sales.create.v1", {"sale_id": IDS_PER_RANGE})
+    before = {path: time for path, time in files_under(table.path).items() if path.suffix == ".parquet"}
+    inbox.send("sales.update.v1", {"sale_id": 7, "changed_field": "price", "new_value": 2})
     sales.start_state_upserts(inbox.log, table, str(tmp_path / "checkpoint")).awaitTermination()
-    assert before and files_under(f"{table.path}/current/bucket=0") == before
-    assert table.read().count() == 2
+    after = files_under(table.path)
+    written = [pq.ParquetFile(path).read() for path in after.keys() - before.keys() if path.suffix == ".parquet"]
+    assert before.items() <= after.items() and [rows["sale_id"].to_pylist() for rows in written] == [[7], [7]]
+    assert tuples(table.read(), "sale_id", "price") == [(number, 1.0 + (number == 7)) for number in range(100)]
 
 
 def test_a_retry_restores_a_bucket_that_the_stop_emptied(spark, tmp_path, stop_at):
-    inbox, table = Inbox(spark, tmp_path / "log"), sales.sales_state_table(spark, str(tmp_path / "table"))
+    inbox = Inbox(spark, tmp_path / "log")
+    table = replace(sales.sales_state_table(spark, str(tmp_path / "table")), tolerated_patches=0)
     start = partial(sales.start_state_upserts, inbox.log, table, str(tmp_path / "checkpoint"))
     inbox.send("sales.create.v1", {"sale_id": 1})
     start().awaitTermination()
     inbox.send("sales.create.v1", {"sale_id": 2})
-    with stop_at(Zone, "replace"):
+    with stop_at(Zone, "_overwrite"):
         start().awaitTermination()
-    spark.createDataFrame([], table.read().schema).write.mode("overwrite").parquet(f"{table.path}/current/bucket=0")
+    StoragePath(spark, f"{table.path}/current/bucket=0/layer=base").overwrite_with_nothing()
     start().awaitTermination()
     assert tuples(table.read(), "sale_id") == [(1,), (2,)]
 
 
+def test_copies_are_found_by_their_stored_digest_or_else_by_hashing(spark, tmp_path):
+    zone = Zone(spark, str(tmp_path), {"id": "bigint", "day": "int"}, ["day"])
+    rows = spark.range(4).selectExpr("id", "1 AS day")
+    append_unseen(zone, rows.where("id = 0"))
+    zone.append(rows.where("id = 1"))
+    # A digest that is wrong on purpose shows that stored rows are not hashed again.
+    replace(zone, fields={**zone.fields, DIGEST: "bigint"}).append(rows.where("id = 2").selectExpr("*", f"0 {DIGEST}"))
+    append_unseen(zone, rows)
+    assert tuples(zone.read(), "id") == [(0,), (1,), (2,), (2,), (3,)]
+
+
+def test_deduplication_merges_its_small_files(spark, tmp_path):
+    zone = Zone(spark, str(tmp_path), {"id": "bigint", "day": "int"}, ["day"])
+    rows = spark.range(TOLERATED_FILES + 1, numPartitions=TOLERATED_FILES + 1).selectExpr("id", "1 AS day")
+    zone.append(rows.where("id > 0"), layout=lambda spread: spread)
+    append_unseen(zone, rows)
+    assert len(zone.read().inputFiles()) == 1 and tuples(zone.read()) == tuples(rows)
+
+
+def test_closed_hours_do_not_depend_on_how_a_backlog_is_cut(spark, data_root, tmp_path):
+    data_dir, inbox = str(data_root / "sf0.001"), Inbox(spark, tmp_path / "log")
+    records = read_table(data_dir, "sale_log")
+    for partition in {record["partition_no"] for record in records}:
+        inbox.add([record for record in records if record["partition_no"] == partition])
+    hours = totals.ClosingHours.at(spark, str(tmp_path / "hours"))
+    stream = hours.start(replace(inbox.log, batch_bytes=1), str(tmp_path / "checkpoint"))
+    stream.awaitTermination()
+    at_once = totals.stream_sales_closed_windows(spark, data_dir)
+    assert stream.lastProgress["batchId"] >= 2 and not hours.closed.read().isEmpty()
+    for status, rows in (("closed", hours.closed.read()), ("late", totals.hourly_totals(hours.late.read()))):
+        assert_same(rows.select(*totals.HOURLY_FIELDS), at_once.where(at_once.status == status).drop("status"))
+
+
+def test_an_hour_waits_for_the_slowest_partition_until_that_is_idle(spark, tmp_path):
+    inbox, hours = Inbox(spark, tmp_path / "log"), totals.ClosingHours.at(spark, str(tmp_path / "hours"))
+    closed = []
+    for arrivals in ([("delete", 0.5), ("create", 2.5)], [("delete", 1.9), ("create", 3.0)]):
+        for action, arrived in arrivals:
+            event = {"sale_id": 1, "timestamp": NEW_YEAR.timestamp()}
+            inbox.send(f"sales.{action}.v1", event, at=NEW_YEAR + timedelta(hours=arrived))
+        hours.start(inbox.log, str(tmp_path / "checkpoint")).awaitTermination()
+        closed.append(tuples(hours.closed.read(), "event_type", "events"))
+    assert closed == [[], [("DELETE", 2)]]
+
+
 @pytest.mark.parametrize("after", [False, True])
 def test_an_hour_is_published_once_and_stragglers_go_aside(spark, tmp_path, stop_at, after):
     inbox, hours = Inbox(spark, tmp_path / "log"), totals.ClosingHours.at(spark, str(tmp_path / "hours"))
@@ -161,5 +211,5 @@ def test_an_hour_is_published_once_and_stragglers_go_aside(spark, tmp_path, stop
     send(6, 1.5, 2.2)
     run()
     assert tuples(hours.closed.read(), "hour_start", "events") == [(datetime(2024, 1, 1), 2)]
-    assert tuples(hours.late.read(), "sale_id") == [(3,), (4,)]
-    assert tuples(hours.open_hours(), "events") == [(1,), (1,)]
+    assert tuples(hours.late.read(), "sale_id") == [(3,), (4,), (5,)]
+    assert tuples(hours.open_hours(), "events") == [(1,)] and len(hours.late.partitions()) == 1

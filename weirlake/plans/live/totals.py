@@ -1,18 +1,19 @@
 """Live figures per hour."""
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirlake.functions.amounts import total
-from weirlake.functions.times import hour_start, interval, wall_time
+from weirlake.functions.times import day_parts, hour_start, instant_literal, interval, utc_date, wall_time
 from weirlake.operators.layouts import union_all
 from weirlake.operators.rules import REASON
 from weirlake.plans.clients.records import TOPIC_PATTERN, check, client_rules, parse_messages
-from weirlake.plans.sales.events import TRUSTED_FIELDS, stream_events, with_event_day
+from weirlake.plans.sales.events import TOPICS, TRUSTED_FIELDS, stream_events, typed_events, with_event_day
 from weirlake.session import side_by_side
 from weirlake.sources.exports import exported_log
 from weirlake.sources.logs import POSITION, Log
@@ -20,6 +21,7 @@ from weirlake.storage.scratch import scratch_folder
 from weirlake.storage.snapshots import Snapshot
 from weirlake.storage.zones import Zone
 from weirlake.streaming.batches import Batch, cached, for_each_batch
+from weirlake.streaming.progress import EPOCH, TALLY_COLUMNS, BrokerClock
 from weirlake.streaming.tables import keep_totals
 
 HOURLY_FIELDS = {
@@ -74,15 +76,18 @@ def start_reject_rates(log: Log, table: Snapshot, checkpoint: str, every: timede
 class ClosingHours:
     """Hourly totals that are published once and never change, for consumers that cannot take corrections.
 
-    An hour closes when broker time passes its end by `lateness`. Producers' clocks play no part, so a
-    wrong one cannot close hours early. An event that misses its hour, or has no time, goes to `late`,
-    where a watermark would silently drop it. The only state is one row per open hour and type.
+    An event is late if it reached the broker `lateness` or more after its hour's end. It goes to `late`, where
+    a watermark would silently drop it, as does one without a time or dated over `max_lead` ahead. An hour
+    closes when a `BrokerClock` passes the same limit, so neither a producer's clock nor the size of batches
+    closes it early. The state is one row per open hour and type, and the clock's tallies.
     """
 
     closed: Zone
     late: Zone
     state: Snapshot
     lateness: timedelta
+    idle: timedelta = timedelta(hours=1)
+    max_lead: timedelta = timedelta(days=1)
 
     @classmethod
     def at(cls, spark: SparkSession, root: str, lateness: timedelta = timedelta(hours=1)) -> "ClosingHours":
@@ -95,7 +100,8 @@ class ClosingHours:
         )
 
     def start(self, log: Log, checkpoint: str, every: timedelta | None = None) -> StreamingQuery:
-        return for_each_batch(stream_events(log).select(*LATE_FIELDS), self._advance, checkpoint, every)
+        broker_clock = BrokerClock(log, tuple(TOPICS.values()), self.lateness, self.idle)
+        return for_each_batch(log.stream(broker_clock.topics), partial(self._advance, broker_clock), checkpoint, every)
 
     def open_hours(self) -> DataFrame:
         """The totals so far of the hours that have not closed."""
@@ -103,29 +109,42 @@ class ClosingHours:
             return self.closed.read([]).select(*HOURLY_FIELDS)
         return self.state.read().where(F.col("hour_start").isNotNull()).select(*HOURLY_FIELDS)
 
-    def _is_over(self, hour: Column, clock: Column) -> Column:
-        """Whether the hour is closed when broker time, in epoch microseconds, reaches the clock."""
-        return hour + interval(timedelta(hours=1) + self.lateness) <= wall_time(F.timestamp_micros(clock.cast("long")))
+    def _is_over(self, hour: Column, broker_time: Column) -> Column:
+        return hour + interval(timedelta(hours=1) + self.lateness) <= wall_time(broker_time)
 
-    def _advance(self, batch: Batch) -> None:
+    def _is_late(self, clock: datetime) -> Column:
+        time, arrival = F.col("timestamp"), F.col("broker_time")
+        is_ahead = time > wall_time(arrival) + interval(self.max_lead)
+        return time.isNull() | is_ahead | self._is_over(hour_start(time), F.greatest(arrival, instant_literal(clock)))
+
+    def _advance(self, broker_clock: BrokerClock, batch: Batch) -> None:
         """The state is replaced last, so a retry either starts from the same state or finds the batch done."""
         if self.state.written_by(batch.name):
             return
-        last_clock = self.state.read().first().clock if self.state.exists() else None
-        arrival = F.greatest(F.unix_micros("broker_time"), F.lit(last_clock))
-        is_late = F.col("timestamp").isNull() | self._is_over(hour_start(F.col("timestamp")), arrival)
-        with cached(batch.rows) as events, cached(self._open_hours_with(events.where(~is_late))) as hours:
-            clock = F.coalesce(F.lit(events.agg(F.max(arrival)).first()[0]), F.lit(last_clock)).cast("long")
-            is_due = self._is_over(F.col("hour_start"), clock)
+        last_clock, earlier = EPOCH, None
+        if (state := self.state.read_if_exists()) is not None:
+            last_clock = datetime.fromisoformat(state.first().clock)
+            earlier = state.where(F.col("slot").isNotNull()).select(*TALLY_COLUMNS)
+        is_late = self._is_late(last_clock)
+        # Late events are stored by the day of their arrival, since their own may be any.
+        parsed = typed_events(batch.rows).withColumns(day_parts(utc_date(F.col("broker_time"))))
+        with (
+            cached(broker_clock.tallies(batch.rows, earlier)) as tallies,
+            cached(parsed.select(*LATE_FIELDS)) as events,
+            cached(self._open_hours_with(events.where(~is_late))) as hours,
+        ):
+            clock = batch.first_attempt_time(broker_clock.advance(last_clock, tallies))
+            is_due = self._is_over(F.col("hour_start"), instant_literal(clock))
             side_by_side(
                 self.state.spark,
                 lambda: self.late.append(events.where(is_late), batch.name),
                 lambda: self.closed.append(with_event_day(hours.where(is_due), "hour_start"), batch.name),
             )
-            # A row without an hour carries the clock over when no hour is open.
-            blank = self.state.spark.range(1, numPartitions=1).drop("id")
-            still_open = hours.where(~is_due).unionByName(blank, allowMissingColumns=True)
-            self.state.replace(still_open.withColumn("clock", clock), batch.name)
+            # A blank row carries the clock over when there is no other.
+            kept = self.state.spark.range(1, numPartitions=1).drop("id")
+            for rows in (hours.where(~is_due), broker_clock.still_needed(tallies, clock)):
+                kept = kept.unionByName(rows, allowMissingColumns=True)
+            self.state.replace(kept.withColumn("clock", F.lit(clock.isoformat())), batch.name)
 
     def _open_hours_with(self, events: DataFrame) -> DataFrame:
         parts = hourly_totals(events).unionByName(self.open_hours())

@@ -1,30 +1,37 @@
 """Tables that follow a stream and never give up on a late event.
 
 Without a watermark, Spark's state store would have to hold every event for ever, with each key in one
-task. These tables keep that memory in partitioned files instead, and a batch reads and rewrites only
-the partitions that it touches.
+task. These tables keep that memory in partitioned files instead. A batch reads only the partitions that
+it touches, and writes only the rows that it changes.
 """
 
+import dataclasses
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
+from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirlake.functions.payloads import Fields
 from weirlake.functions.times import day_parts, utc_date
+from weirlake.operators.layouts import align
 from weirlake.operators.merges import replace_keys, unseen
-from weirlake.operators.skew import fits_broadcast, restrict
+from weirlake.operators.skew import fits_broadcast, restrict, sized_lookup
 from weirlake.session import with_settings
 from weirlake.sources.logs import ENVELOPE
+from weirlake.storage.paths import StoragePath
 from weirlake.storage.snapshots import Snapshot
-from weirlake.storage.zones import Partition, Zone
+from weirlake.storage.zones import TOLERATED_FILES, Zone
 from weirlake.streaming.batches import Batch, cached, for_each_batch
 
 STATE_PARTITIONS = 4
 IDS_PER_RANGE = 1 << 20
+DIGEST = "row_digest"
+
+_BASE, _PATCHES = "base", "patches"
 
 
 def keep_totals(
@@ -45,17 +52,30 @@ def keep_totals(
 
 
 def append_unseen(zone: Zone, rows: DataFrame, batch: str | None = None) -> None:
-    """Append one copy of each row that the zone lacks. Copies share a partition, so no other is read."""
-    zone.recover()
+    """Append one copy of each row that the zone lacks. Copies share a partition, so no other is read.
+
+    Files hold each row's digest in an extra column. Only that is probed, and whole rows are compared just
+    in the files where a digest matches, or is missing because another job wrote them.
+    """
     columns = list(zone.fields)
-    distinct = rows.select(*columns).distinct()
+    zone = dataclasses.replace(zone, fields={**zone.fields, DIGEST: "bigint"})
+    zone.recover()
+    digest, file = F.xxhash64(*columns), F.col("_metadata.file_path")
+    distinct = align(rows, {name: zone.fields[name] for name in columns}).distinct().withColumn(DIGEST, digest)
     if not zone.partitions():
         zone.append(distinct, batch)
         return
-    digest = {"_digest": F.xxhash64(*columns)}
-    with cached(distinct.withColumns(digest)) as offered:
-        stored = zone.read(zone.partitions_of(offered)).withColumns(digest)
-        zone.append(unseen(offered, restrict(stored, offered, "_digest"), columns), batch)
+    with cached(distinct) as offered:
+        touched = set(zone.partitions_of(offered)).intersection(zone.partitions())
+        stored = zone.read(touched)
+        if touched:
+            digests = stored.select(DIGEST, file)
+            hits = sized_lookup(digests, offered.select(DIGEST), DIGEST, offered.count(), "semi")
+            files = hits.union(digests.where(F.col(DIGEST).isNull())).select("file_path").distinct().collect()
+            stored = stored.where(file.isin([row.file_path for row in files]))
+        suspects = restrict(stored.withColumn(DIGEST, F.coalesce(DIGEST, digest)), offered, DIGEST)
+        zone.append(unseen(offered, suspects, columns), batch)
+    zone.merge_small_files(touched)
 
 
 def set_aside(envelopes: DataFrame, folder: str) -> None:
@@ -69,13 +89,16 @@ def id_range(key: str) -> Column:
     return F.pmod(F.floor(F.col(key) / IDS_PER_RANGE), (1 << 32) // IDS_PER_RANGE)
 
 
-@dataclass(frozen=True, eq=False)
+@dataclasses.dataclass(frozen=True, eq=False)
 class KeyedTable:
     """A table whose rows for a key are a function of all the entries that have arrived for that key.
 
-    Entries are kept in a journal. Journal and table are partitioned by `bucket`, an integer expression
-    over their common columns. Keys must not be null, and `derive` must not combine entries of different
-    keys or buckets.
+    Entries are kept in a journal, sorted by key. A batch appends the new rows of its own keys as a numbered
+    patch, readers take each key's latest, and a bucket's patches are folded into it once there are many.
+
+    Journal and table are partitioned by `bucket`, an integer expression over their common columns. Keys must
+    not be null. `derive` must not combine entries of different keys or buckets, and further entries must
+    never leave a key that had rows without any.
     """
 
     spark: SparkSession
@@ -85,43 +108,72 @@ class KeyedTable:
     entry_fields: Fields
     row_fields: Fields
     derive: Callable[[DataFrame], DataFrame]
+    tolerated_patches: int = TOLERATED_FILES
 
     def read(self) -> DataFrame:
-        return self._current.read().drop("bucket")
+        return self._patched(self._current.read()).select(*self.row_fields)
 
     def load(self, history: DataFrame) -> None:
         """Start the table from the entries that precede its stream. Loading again changes nothing."""
         self._journal.append(self._bucketed(history), "history")
-        self._replace(self._journal.partitions())
+        self._current.append(self._derived(self._journal.read(), _BASE), "history")
 
     def apply(self, entries: DataFrame, batch: str) -> None:
-        """Journal a batch's entries once, and replace the rows of their keys.
-
-        A batch with too many keys to broadcast has its buckets derived whole, which needs no join. So
-        has a retried batch, whose first attempt may have stopped with a bucket half replaced.
-        """
-        can_patch = bool(self._current.partitions()) and not self._journal.has_taken(batch)
+        """Journal a batch's entries and append the rows of their keys, each once however often it is tried."""
+        is_first = not self._current.partitions()
         with cached(self._bucketed(entries)) as new:
-            if self._journal.append(new, batch):
-                buckets = self._journal.partitions_of(new)
-                is_patch = can_patch and fits_broadcast(self.spark, new.count())
-                self._replace(buckets, F.broadcast(new.select(self.key)) if is_patch else None)
-                self._journal.merge_small_files(buckets)
-
-    def _replace(self, buckets: Sequence[Partition], keys: DataFrame | None = None) -> None:
-        entries, others = self._journal.read(buckets), self._current.read([])
-        if keys is not None:
-            entries = entries.join(keys, self.key, "semi")
-            others = self._current.read(buckets).join(keys, self.key, "anti")
-        self._current.replace(others.unionByName(self._bucketed(self.derive(entries.drop("bucket")))), buckets)
+            if not self._journal.append(new, batch):
+                return
+            buckets = self._journal.partitions_of(new)
+            known = self._journal.read(buckets)
+            rows = self._derived(known, _BASE) if is_first else self._derived(self._of_keys(known, new), _PATCHES)
+            self._current.append(rows, batch)
+        self._journal.merge_small_files(buckets)
+        self._fold_patches([bucket for (bucket,) in buckets])
+
+    def _of_keys(self, entries: DataFrame, new: DataFrame) -> DataFrame:
+        """The range of the keys lets the scan skip most of a sorted journal."""
+        lowest, highest, count = new.agg(F.min(self.key), F.max(self.key), F.count("*")).first()
+        near = entries.where(F.col(self.key).between(lowest, highest))
+        return sized_lookup(near, new.select(self.key).distinct(), self.key, count, "semi")
+
+    def _derived(self, entries: DataFrame, layer: str) -> DataFrame:
+        stamps = {"layer": F.lit(layer), "patch_no": F.lit(self._next_patch_no())}
+        return self._bucketed(self.derive(entries.drop("bucket"))).withColumns(stamps)
+
+    def _next_patch_no(self) -> int:
+        """Counts up in the name of an empty file, and so outlasts checkpoints."""
+        folder = StoragePath(self.spark, self.path) / "_patch_no"
+        last = max(map(int, folder.find("[0-9]*")), default=0)
+        if last:
+            (folder / str(last)).move_to(folder / str(last + 1))
+        else:
+            (folder / "1").touch()
+        return last + 1
+
+    def _patched(self, stored: DataFrame) -> DataFrame:
+        """Only the patches are shuffled, as long as their keys can be broadcast."""
+        base, patches = (stored.where(F.col("layer") == layer) for layer in (_BASE, _PATCHES))
+        keys = patches.select(self.key, "bucket")
+        replaced = F.broadcast(keys) if fits_broadcast(self.spark, keys.count()) else keys
+        age = F.rank().over(Window.partitionBy(*keys.columns).orderBy(F.desc("patch_no")))
+        latest = patches.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        return base.join(replaced, keys.columns, "anti").unionByName(latest)
+
+    def _fold_patches(self, buckets: Sequence[str]) -> None:
+        due = [one for one in buckets if len(self._current.file_sizes((one, _PATCHES))) > self.tolerated_patches]
+        layers = product(due, (_BASE, _PATCHES))
+        self._current.rewrite(lambda stored: self._patched(stored).withColumn("layer", F.lit(_BASE)), layers)
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("bucket", self.bucket)
 
-    @property
+    @cached_property
     def _journal(self) -> Zone:
-        return Zone(self.spark, f"{self.path}/journal", {**self.entry_fields, "bucket": "int"}, ["bucket"])
+        fields = {**self.entry_fields, "bucket": "int"}
+        return Zone(self.spark, f"{self.path}/journal", fields, ["bucket"], sort_by=[self.key])
 
-    @property
+    @cached_property
     def _current(self) -> Zone:
-        return Zone(self.spark, f"{self.path}/current", {**self.row_fields, "bucket": "int"}, ["bucket"])
+        fields = {**self.row_fields, "patch_no": "bigint", "bucket": "int", "layer": "string"}
+        return Zone(self.spark, f"{self.path}/current", fields, ["bucket", "layer"])
