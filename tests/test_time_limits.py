@@ -62,8 +62,24 @@ def test_an_event_is_out_of_order_only_beyond_an_hour(spark):
     assert tuples(out_of_order(events), "log_offset", "behind_ms") == [(3, 3_600_001)]
 
 
+def silences_of(spark, records, topics):
+    timed = [(topic, NEW_YEAR + delay) for topic, delay in records]
+    return silences(spark.createDataFrame(timed, "topic string, timestamp timestamp"), topics)
+
+
 def test_a_topic_is_silent_only_beyond_half_an_hour(spark):
-    pauses = around(timedelta(minutes=30))
-    records = [("log", str(topic), time) for topic, pause in pauses for time in (NEW_YEAR, NEW_YEAR + pause)]
-    envelopes = spark.createDataFrame(records, "log_name string, topic string, timestamp timestamp")
-    assert tuples(silences(envelopes), "topic") == [("3",)]
+    limit = timedelta(minutes=30)
+    records = [("a", delay) for delay in (timedelta(0), timedelta(0), limit, 2 * limit + MILLISECOND)]
+    assert tuples(silences_of(spark, records, ["a"]), "silent_since") == [(NEW_YEAR + limit,)]
+
+
+def test_silences_reach_to_both_ends_of_the_log(spark):
+    hours = [timedelta(hours=number) for number in range(6)]
+    records = [("unread", hours[0]), ("stops", hours[0]), ("once", hours[2]), ("unread", hours[5])]
+    found = silences_of(spark, records, ["stops", "once", "never"])
+    assert tuples(found) == [
+        ("never", NEW_YEAR, None, 5.0),
+        ("once", NEW_YEAR + hours[2], None, 3.0),
+        ("stops", NEW_YEAR, None, 5.0),
+        ("once", NEW_YEAR, NEW_YEAR + hours[2], 2.0),
+    ]

@@ -1,31 +1,35 @@
 """Whether everything arrives: silent topics, events that miss their hour, and events that the lake lacks."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weirlake.functions.amounts import total
 from weirlake.functions.times import MICROS_PER_HOUR, hour_start, micros_between, wall_time
-from weirlake.plans.broker.logs import exported_envelopes
-from weirlake.plans.sales.events import EVENT_FIELDS, TRUSTED_FIELDS, on_days_of, read_events, with_event_day
+from weirlake.operators.layouts import union_all
+from weirlake.plans.clients.records import TOPICS as CLIENT_TOPICS
+from weirlake.plans.sales.events import EVENT_FIELDS, TOPICS, event_day, read_events, with_event_day
 from weirlake.sources.exports import exported_log, exported_table
-from weirlake.storage.scratch import materialize
 
 
-def silences(envelopes: DataFrame, longer_than: timedelta = timedelta(minutes=30)) -> DataFrame:
-    """The pauses between two messages of a topic that exceed a limit, as when a producer was down.
+def silences(envelopes: DataFrame, topics: Sequence[str], longer_than: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """The pauses of the given topics that exceed a limit, as when a producer was down.
 
-    No such pause fits within a time slot as long as the limit, so only one row per slot is sorted.
+    The span of the whole log counts, so a topic may be silent from its start, to its end, or throughout. A pause
+    that lasts has no `resumed_at`. None fits within a time slot as long as the limit, so one row per slot is sorted.
     """
     limit, micros = longer_than // timedelta(microseconds=1), F.unix_micros("timestamp")
-    slots = envelopes.groupBy("log_name", "topic", micros - F.pmod(micros, limit)).agg(
-        F.min("timestamp").alias("resumed_at"), F.max("timestamp").alias("last")
+    opened, ended = (F.lit(end).cast("long") for end in envelopes.agg(F.min(micros), F.max(micros)).first())
+    openings = envelopes.sparkSession.range(1).select(F.explode(F.lit(list(topics))), F.timestamp_micros(opened))
+    marks = envelopes.where(F.col("topic").isin(*topics)).select("topic", "timestamp").union(openings)
+    slots = marks.groupBy("topic", micros - F.pmod(micros, limit)).agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("silent_since")
     )
-    in_order = Window.partitionBy("log_name", "topic").orderBy("resumed_at")
-    pauses = slots.select("log_name", "topic", F.lag("last").over(in_order).alias("silent_since"), "resumed_at")
-    length = F.unix_micros("resumed_at") - F.unix_micros("silent_since")
+    resumed_at = F.lead("first").over(Window.partitionBy("topic").orderBy("first")).alias("resumed_at")
+    length = F.coalesce(F.unix_micros("resumed_at"), ended) - F.unix_micros("silent_since")
+    pauses = slots.select("topic", "silent_since", resumed_at)
     return pauses.where(length > limit).withColumn("hours", length / MICROS_PER_HOUR)
 
 
@@ -50,14 +54,14 @@ def lateness_costs(events: DataFrame, limits: Sequence[int] = (0, 1, 6, 24, 72,
     )
 
 
-def reconcile(logged: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per event day that the log has events on, the deliveries in the log and in the table.
+def reconcile(logged: DataFrame, stored: DataFrame, days: tuple[date, date] | None = None) -> DataFrame:
+    """The deliveries in the log and in the table, per event day of either, or only from a first to a last day.
 
     `missing` are in the log more often than in the table and `surplus` the reverse; a changed event is
-    one of each. A day with neither needs no backfill, and a backfill would lose a day's surplus.
+    one of each. A day with neither `agrees` and needs no backfill, and a backfill would lose a day's surplus.
     """
-    logged = materialize(logged.select(*TRUSTED_FIELDS))
-    stored = stored.where(on_days_of(logged))
+    if days:
+        logged, stored = (side.where(event_day().between(*days)) for side in (logged, stored))
     sides = logged.select(*EVENT_FIELDS, F.lit(1).alias("logged"), F.lit(0).alias("stored")).unionByName(
         stored.select(*EVENT_FIELDS, F.lit(0).alias("logged"), F.lit(1).alias("stored"))
     )
@@ -72,12 +76,17 @@ def reconcile(logged: DataFrame, stored: DataFrame) -> DataFrame:
             F.sum(F.greatest(excess, F.lit(0))).alias("missing"),
             F.sum(F.greatest(-excess, F.lit(0))).alias("surplus"),
         )
+        .withColumn("agrees", F.col("missing") + F.col("surplus") == 0)
     )
 
 
 def topic_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times when a subscribed topic received nothing for over half an hour."""
-    return silences(exported_envelopes(spark, data_dir, subscribed_only=True))
+    subscribed = {"client_log": list(CLIENT_TOPICS.values()), "sale_log": list(TOPICS.values())}
+    return union_all(
+        silences(exported_log(spark, data_dir, name).read(), topics).select(F.lit(name).alias("log_name"), "*")
+        for name, topics in subscribed.items()
+    )
 
 
 def sales_lateness_costs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,4 +97,5 @@ def sales_lateness_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which the sale log and the history disagree, and by how many events."""
     logged = read_events(exported_log(spark, data_dir, "sale_log"))
-    return reconcile(logged, with_event_day(exported_table(spark, data_dir, "sale_history")))
+    days = reconcile(logged, with_event_day(exported_table(spark, data_dir, "sale_history")))
+    return days.where(~F.col("agrees")).drop("agrees")

@@ -9,4 +9,4 @@ FROM (
     UNION ALL SELECT timestamp, 'surplus' FROM (FROM sale_history EXCEPT ALL FROM logged_events)
 )
 GROUP BY event_day
-HAVING logged > 0
+HAVING missing + surplus > 0
