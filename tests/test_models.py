@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, read_table, rows, tuples, write_table
+from weirlake.functions.payloads import ddl
 from weirlake.plans.models.cancellations import labelled_sales, sale_cancellation_model, with_buyer_record
-from weirlake.plans.models.forecast import hourly_sales_forecast
+from weirlake.plans.models.forecast import forecast_bookings, hourly_sales_forecast
 from weirlake.plans.models.returns import client_return_model
 from weirlake.plans.models.segments import assign_segments, buying_habits, client_segments, train_segments
 from weirlake.plans.sales.events import EVENT_FIELDS
@@ -118,6 +119,18 @@ def test_forecast_beats_the_hourly_mean_without_seeing_the_future(spark, data_ro
     assert_same(blind.drop("actual"), result.drop("actual"))
 
 
+def test_old_bookings_shape_the_forecast_but_misdated_ones_do_not(spark):
+    def forecast(bookings_by_age):
+        times = [FORECAST_START - timedelta(age) for age, count in bookings_by_age.items() for _ in range(count)]
+        records = [{"sale_id": n, "event_type": "CREATE", "timestamp": time} for n, time in enumerate(times)]
+        hours = forecast_bookings(spark.createDataFrame(records, ddl(EVENT_FIELDS)), FORECAST_START)
+        return sum(value for (value,) in tuples(hours, "forecast"))
+
+    steady = dict.fromkeys(range(1, 99), 20)
+    assert forecast(steady | {19_700: 1, 19_701: 20}) == pytest.approx(14 * 20)
+    assert forecast(steady | dict.fromkeys(range(99, 197), 14)) > 14 * 21
+
+
 def test_buying_habits(spark, data_dir):
     clients = defaultdict(list)
     for row in bookings(data_dir):

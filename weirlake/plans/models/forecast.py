@@ -8,63 +8,76 @@ from pyspark.sql import functions as F
 from weirlake.functions.times import MICROS_PER_HOUR, micros_between, wall_literal
 from weirlake.plans.sales.events import bookings
 from weirlake.sources.exports import exported_table
+from weirlake.storage.scratch import materialize
 
-# A day with more than this many times its weekday's median, such as a promotion, is not learned from.
+# A day with more than this many times its weekday's usual volume, such as a promotion, or as much less, such as one
+# with a few misdated sales, does not shape the trend.
 SPIKE_FACTOR = 2.0
+# In a longer stretch of days without a booking, the shop was not open.
+LONGEST_LULL = 28
 
 
-def hourly_bookings(events: DataFrame, start: datetime, past_days: int, future_days: int) -> DataFrame:
-    """(hour, actual) for every hour of the period, counted from the start, so that past hours are negative."""
+def hourly_bookings(events: DataFrame, start: datetime, future_days: int) -> DataFrame:
+    """(hour, actual) for all hours in which the shop was open and those to come; past ones are negative."""
     time = F.col("timestamp")
-    first, end = wall_literal(start - timedelta(past_days)), wall_literal(start + timedelta(future_days))
     hour = F.floor(micros_between(wall_literal(start), time) / MICROS_PER_HOUR).alias("hour")
-    booked = bookings(events.where((time >= first) & (time < end))).select(hour, F.lit(1).alias("actual"))
-    calendar = events.sparkSession.range(-24 * past_days, 24 * future_days, numPartitions=1).select("id", F.lit(0))
-    return booked.union(calendar).groupBy("hour").agg(F.sum("actual").alias("actual"))
+    booked = bookings(events.where(time < wall_literal(start + timedelta(future_days))))
+    counts = materialize(booked.groupBy(hour).agg(F.count("*").alias("actual")))
+    days = counts.where(F.col("hour") < 0).select(F.floor(F.col("hour") / 24).alias("day")).distinct()
+    day, pause = F.col("day"), F.lead("day", default=0).over(Window.orderBy("day")) - F.col("day")
+    stretches = days.withColumn("length", F.when(pause <= LONGEST_LULL, pause).otherwise(1))
+    past = stretches.select(F.explode(F.sequence(24 * day, 24 * (day + F.col("length")) - 1)))
+    calendar = past.union(events.sparkSession.range(24 * future_days, numPartitions=1)).withColumn("actual", F.lit(0))
+    return counts.union(calendar).groupBy("hour").agg(F.sum("actual").alias("actual"))
 
 
-def forecast_bookings(events: DataFrame, start: datetime, days: int = 14, training_weeks: int = 12) -> DataFrame:
-    """(hour_start, actual, forecast) for the days from the start, learned only from the weeks before it.
+def forecast_bookings(events: DataFrame, start: datetime, days: int = 14, half_life_days: float = 120) -> DataFrame:
+    """(hour_start, actual, forecast) for the days from the start, learned from all bookings before it.
 
-    After the counting there is one row per hour of the period, and the model's windows stay that small.
+    A day's weight halves with every `half_life_days` of its age. After the counting there is one row per hour,
+    and the model's windows stay that small.
     """
     day = F.floor(F.col("hour") / 24)
     calendar = {"day": day, "weekday": F.pmod(day, 7), "clock": F.pmod("hour", 24)}
-    hours = hourly_bookings(events, start, 7 * training_weeks, days).withColumns(calendar)
+    hours = hourly_bookings(events, start, days).withColumns({**calendar, "weight": F.pow(2.0, day / half_life_days)})
     predicted = hours.transform(_with_training_volume).transform(_with_seasons).transform(_with_forecast)
     hour_start = F.timestamp_add("HOUR", "hour", wall_literal(start)).alias("hour_start")
     return predicted.where(F.col("hour") >= 0).select(hour_start, "actual", "forecast")
 
 
+def _mean(value: Column, *per: str) -> Column:
+    """The mean of the values that are not null, weighted by age."""
+    weight, rows = F.when(value.isNotNull(), F.col("weight")), Window.partitionBy(*per)
+    return F.try_divide(F.sum(weight * value).over(rows), F.sum(weight).over(rows))
+
+
 def _with_training_volume(hours: DataFrame) -> DataFrame:
-    """Add the day's bookings as `volume`, but not for the future, spikes or days before the first sale."""
-    past, volume = F.when(F.col("hour") < 0, F.col("actual")), F.col("volume")
-    opening_day = F.min(F.when(past > 0, F.col("day"))).over(Window.partitionBy())
-    daily = F.when(F.col("day") >= opening_day, F.sum(past).over(Window.partitionBy("day")))
-    usual = F.median(volume).over(Window.partitionBy("weekday"))
+    """Add the day's bookings as `volume`, but not for the future or for days far from the usual."""
+    volume = F.col("volume")
+    daily = F.sum(F.when(F.col("hour") < 0, F.col("actual"))).over(Window.partitionBy("day"))
+    usual = F.percentile(volume, 0.5, F.ceil(1000 * F.col("weight"))).over(Window.partitionBy("weekday"))
     # The square root allows for the chance variation of small counts.
-    is_ordinary = volume <= SPIKE_FACTOR * usual + 3 * F.sqrt(usual + 1)
+    chance = 3 * F.sqrt(usual + 1)
+    is_ordinary = volume.between((usual - chance) / SPIKE_FACTOR, SPIKE_FACTOR * usual + chance)
     return hours.withColumn("volume", daily).withColumn("volume", F.when(is_ordinary, volume))
 
 
 def _with_seasons(hours: DataFrame) -> DataFrame:
     """Add the weekday's `factor` and the hour's `share` of its day."""
-    learned = F.when(F.col("volume").isNotNull(), F.col("actual"))
-
-    def relative(figure: Column, season: str) -> Column:
-        return F.try_divide(figure.over(Window.partitionBy(season)), figure.over(Window.partitionBy()))
-
-    return hours.withColumns(
-        {"factor": relative(F.avg("volume"), "weekday"), "share": relative(F.sum(learned), "clock")}
-    )
+    volume = F.col("volume")
+    learned = F.when(volume.isNotNull(), F.col("actual"))
+    factor = F.try_divide(_mean(volume, "weekday"), _mean(volume))
+    return hours.withColumns({"factor": factor, "share": F.try_divide(_mean(learned, "clock"), _mean(volume))})
 
 
 def _with_forecast(hours: DataFrame) -> DataFrame:
     """Fit a line to the volumes without their weekday's effect, extend it, and put the seasons back."""
-    level, period = F.try_divide("volume", "factor"), Window.partitionBy()
-    trend = F.regr_intercept(level, "day").over(period) + F.regr_slope(level, "day").over(period) * F.col("day")
-    expected = F.coalesce(trend, F.avg(level).over(period)) * F.coalesce("factor", F.lit(1.0)) * F.col("share")
-    return hours.withColumn("forecast", F.greatest(expected, F.lit(0.0)))
+    level, offset = F.try_divide("volume", "factor"), F.col("offset")
+    centred = hours.withColumn("offset", F.round(F.col("day") - _mean(F.when(level.isNotNull(), F.col("day"))), 9))
+    slope = F.try_divide(_mean(offset * level), _mean(F.when(level.isNotNull(), offset * offset)))
+    trend = _mean(level) + F.coalesce(slope, F.lit(0.0)) * offset
+    expected = trend * F.coalesce("factor", F.lit(1.0)) * F.col("share")
+    return centred.withColumn("forecast", F.greatest(expected, F.lit(0.0)))
 
 
 def hourly_sales_forecast(spark: SparkSession, data_dir: str, start: datetime = datetime(2023, 12, 18)) -> DataFrame:
