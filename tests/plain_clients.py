@@ -19,7 +19,7 @@ def clean_email(text):
 
 
 def clean_name(text):
-    return text and " ".join(word[:1].upper() + word[1:] for word in clean_email(text).split(" "))
+    return text and re.sub("(?<![^ ])[^ ß]", lambda first: first[0].upper(), clean_email(text))
 
 
 def is_email(text):

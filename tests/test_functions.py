@@ -32,6 +32,7 @@ def test_names_are_trimmed_of_spaces_only_and_capitalized_by_word(spark):
         " ana-maría D'ÁVILA": "Ana-maria D'avila",
         "Søren  ﬁlho": "Søren  Filho",
         "\tbo": "\tbo",
+        "ßeta GROß m²": "ßeta Groß M2",
         " li": " Li",
         None: None,
     }
@@ -62,6 +63,7 @@ def test_the_first_failed_check_is_the_reason(spark):
         '{"Client_Id":1,"name":"Ana"}': "invalid_client_id",
         '{"client_id":1,"name":"Ana",}': "invalid_client_id",
         '{"client_id":1,"name":"Ana"}}': "invalid_client_id",
+        '{"client_id":1,"name":"Ana","__end_of_object":true} tail': "invalid_client_id",
         '{"client_id":1,"name":"Ana","more":{}': "invalid_client_id",
         '{"client_id":1,"name":"Ana","timestamp":NaN}': "invalid_client_id",
         '{"client_id":1,"name":"A\\qna"}': "invalid_client_id",

@@ -1,5 +1,6 @@
 """Reading and writing the JSON objects that messages carry."""
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 Fields = Mapping[str, str]
 """Column names with their Spark SQL types, in order."""
 
-_END = "__end_of_object"
+# The name is drawn at random, so that no message can bring the mark along itself.
+_END = f"__end_{uuid.uuid4().hex[-12:]}"
 _CORRUPT = "__corrupt_record"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SPACE = r"[ \t\r\n]*"

@@ -47,8 +47,10 @@ def normalize_email(email: Column) -> Column:
 
 
 def normalize_name(name: Column) -> Column:
-    """Trim spaces, strip accents and capitalize each space-separated word."""
-    return F.initcap(F.lower(strip_accents(F.trim(name))))
+    """Trim spaces, strip accents and capitalize each space-separated word. A leading ß stays as it is."""
+    # Spark would make it Ss. Decomposition leaves no ² in a text, so that can stand in for it meanwhile.
+    shielded = F.replace(F.lower(strip_accents(F.trim(name))), F.lit("ß"), F.lit("²"))
+    return F.replace(F.initcap(shielded), F.lit("²"), F.lit("ß"))
 
 
 def is_email(text: Column) -> Column:
