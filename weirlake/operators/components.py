@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from weirlake.operators.skew import sized_lookup
 from weirlake.storage.scratch import scratch_table
 
+_STEPS_BY_VALUE = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for each node that an edge (a, b) joins to another; a member names the component.
 
     In each step every node takes the name of the lowest-ranked node next to it, itself included, under
     a fresh random ranking. The graph shrinks by a constant factor, so a chain of any length takes a
-    logarithmic number of steps, each cheaper than the last.
+    logarithmic number of steps, each cheaper than the last. The first steps rank nodes by their value,
+    which settles at once the usual shape, a star around its smallest member.
     """
     steps = []
     edges = _simplified(edges)
@@ -34,8 +37,8 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(node: Column | str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+    def rank(node: str) -> Column:
+        return F.col(node) if seed < _STEPS_BY_VALUE else F.xxhash64(F.lit(seed), node)
 
     lower_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
