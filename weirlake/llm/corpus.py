@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirlake.operators.components import connected_components
 from weirlake.operators.skew import fits_broadcast
 from weirlake.storage.scratch import scratch_table
 
@@ -49,10 +48,3 @@ def sample_per_class(rows: DataFrame, label: str, identity: str, limit: int) ->
     sizes = dict(rows.select(label, draw).distinct().groupBy(label).count().collect())
     class_size = F.when(F.col(label), sizes.get(True, 0)).otherwise(sizes.get(False, 0))
     return rows.where(draw * class_size < limit).dropDuplicates([label, identity])
-
-
-def smallest_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """(node, smallest) for each node with a link (a, b): the least `first` among the nodes that it reaches."""
-    members = scratch_table(connected_components(links).join(nodes.select("node", "first"), "node"))
-    leaders = members.groupBy("component").agg(F.min("first").alias("smallest"))
-    return members.join(join_side(leaders), "component").select("node", "smallest")

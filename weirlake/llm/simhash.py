@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirlake.llm.batches import Batches, bounded
-from weirlake.llm.corpus import ROW_KEY_TYPE, join_side, keyed_rows, row_key, smallest_reachable, whole_text
-from weirlake.llm.graphs import roots
+from weirlake.llm.corpus import ROW_KEY_TYPE, join_side, keyed_rows, row_key, whole_text
+from weirlake.llm.graphs import smallest_reachable, stars
 from weirlake.llm.ragged import Ragged, ranges, run_offsets, slices_within
 from weirlake.sources.exports import exported_table
 from weirlake.storage.scratch import scratch_table
@@ -119,10 +119,11 @@ def _postings(fingerprints: DataFrame, max_distance: int, shard_rows: int) -> Da
     masks = _covering_masks(max_distance)
     postings = _post(fingerprints, F.array(*(F.lit(mask).cast("long") for mask in masks)))
     stride = max(1, shard_rows // _SAMPLED_PER_FULL_SHARD)
-    while divisions := [(mask, finer) for mask in masks if (finer := _finer_masks(mask, max_distance, shard_rows))]:
+    while divisions := {mask: finer for mask in masks if (finer := _finer_masks(mask, max_distance, shard_rows))}:
+        divisible = spark.createDataFrame(pa.table({"mask": list(divisions), "finer": list(divisions.values())}))
         sample = postings.where(F.xxhash64("fingerprint") % stride == 0)
         sizes = sample.groupBy("mask", "bits").count().where(F.col("count") * stride > shard_rows)
-        crowded = join_side(sizes.join(spark.createDataFrame(divisions, "mask long, finer array<long>"), "mask"))
+        crowded = join_side(sizes.join(divisible, "mask"))
         masks = [mask for (mask,) in crowded.select(F.explode("finer")).distinct().collect()]
         if masks:
             postings = _post(postings.join(crowded, ["mask", "bits"], "left"), F.coalesce("finer", F.array("mask")))
@@ -166,15 +167,11 @@ def _link_shards(batches: Batches, max_distance: int) -> Iterator[pa.RecordBatch
     for batch in batches:
         sizes = batch["members"].value_lengths().to_numpy().astype(np.int64)
         for rows in slices_within(sizes * sizes // 2, _PAIRS_AT_ONCE):
-            members = batch["members"][rows]
-            bounds = members.offsets.to_numpy()
-            shards = Ragged(members.flatten().to_numpy(), bounds - bounds[0])
+            shards = Ragged.of_lists(batch["members"][rows])
             left, right = _pairs_sharing(shards, _BYTES - max_distance)
             bits = shards.values.view(np.uint64)
             close = np.bitwise_count(bits[left] ^ bits[right]) <= max_distance
-            nodes, node_of = np.unique(shards.values, return_inverse=True)
-            leaders = nodes[roots(len(nodes), node_of[left[close]], node_of[right[close]])]
-            yield pa.record_batch({"a": leaders[leaders != nodes], "b": nodes[leaders != nodes]})
+            yield stars(shards.values[left[close]], shards.values[right[close]])
 
 
 def _pairs_sharing(shards: Ragged, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
