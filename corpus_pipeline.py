@@ -4,6 +4,8 @@ Each stage takes what the one before it kept, and all but the last return the co
 ones included. Texts of any length are treated in full, and an empty table stays empty throughout.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from weirlake.llm.decontamination import decontaminate
 from weirlake.llm.language import keep_identified, train_language_model
 from weirlake.llm.pii import pseudonymize_documents, session_key
 from weirlake.llm.simhash import drop_near_duplicates
+from weirlake.session import build_session
 from weirlake.sources.exports import exported_table
 from weirlake.storage.scratch import scratch_table
 
@@ -60,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES[:-1]:
         docs = scratch_table(stage(spark, docs, sf_dir))
     return STAGES[-1][1](spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
