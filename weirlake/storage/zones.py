@@ -63,11 +63,9 @@ class Zone:
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The stored rows, none if nothing was written. Given partitions, only their files are listed."""
-        stored = set(self.partitions())
-        wanted = stored if partitions is None else stored.intersection(partitions)
-        if not wanted:
+        folders = self._folders_to_read(None if partitions is None else set(partitions))
+        if not folders:
             return self._no_rows()
-        folders = [self.path] if wanted == stored else sorted(f"{self.path}/{self._folder(part)}" for part in wanted)
         reader = self.spark.read.schema(ddl(self.fields)).option("basePath", self.path)
         return reader.load(folders, self.file_format).select(*self.fields)
 
@@ -180,6 +178,15 @@ class Zone:
             for leftover in self._root.find(pattern):
                 (self._root / leftover).overwrite_with_nothing()
 
+    def _folders_to_read(self, wanted: set[Partition] | None) -> list[str]:
+        """A few partitions are looked up one by one, which spares a small batch the listing of a large zone."""
+        if wanted is not None and len(wanted) <= _CALLS_AT_ONCE:
+            return sorted(str(folder) for part in wanted if (folder := self._root / self._folder(part)).exists())
+        stored = set(self.partitions())
+        if wanted is None or wanted >= stored:
+            return [self.path] if stored else []
+        return sorted(f"{self.path}/{self._folder(part)}" for part in stored & wanted)
+
     def _overwrite(self, rows: DataFrame, partitions: Iterable[Partition], layout: Layout | None) -> None:
         old_files = {partition: self._data_files(partition) for partition in partitions}
         self._writer(rows, layout).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
