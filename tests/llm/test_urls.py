@@ -95,5 +95,8 @@ def test_typical_pages_meet_the_rules_that_sql_gives(spark, data_root):
     folder = str(data_root / "sf0.01")
     judged = urls.page_verdicts(spark, folder)
     assert not re.search("Python|Arrow|Pandas|UDF", physical_plan(judged))
+    unruled = tuples(judged.where("rule IS NULL"), "host", "verdict")
+    assert {verdict for host, verdict in unruled if "casino" in host or "spam" in host} == {"block"}
+    assert sum(verdict == "allow" for _, verdict in unruled) > 0.9 * len(unruled)
     ruled = judged.withColumn("verdict", F.when(F.col("rule").isNotNull(), F.col("verdict"))).drop("score")
     assert_same(ruled, sql_rows(folder, (files("weirlake.llm") / "page_rule_matches.sql").read_text()))

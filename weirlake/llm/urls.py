@@ -18,6 +18,9 @@ from weirlake.storage.scratch import scratch_folder, scratch_table
 
 ALLOW, BLOCK = "allow", "block"
 
+# Words that give a host away as adult content, gambling, drugs or advertising.
+UNWANTED_WORDS = ("ads", "adult", "bets", "casino", "escort", "pills", "poker", "porn", "spam", "viagra", "xxx")
+
 _SUFFIXES = ("domain", "extension")
 _PRIOR_URLS = 20
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -67,6 +70,12 @@ def match_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     return _with_parts(pages.select("page_id", "url")).select("*", F.inline(F.array(fitting)))
 
 
+def label_by_words(pages: DataFrame, words: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
+    """(url, blocked) for a team without labels of its own: blocked if one of the words stands alone in the host."""
+    is_listed = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(words)))
+    return _with_parts(pages.select("url")).select("url", is_listed.alias("blocked"))
+
+
 def train_url_model(labelled: DataFrame, trees: int = 20, depth: int = 4, max_per_class: int = 50_000) -> UrlModel:
     """Learn from `url` and the boolean `blocked`, leaving out rows where that is null.
 
@@ -107,10 +116,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, thre
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page may be used. URLs that a rule decides are the labelled ones from which the trees learn."""
+    """Whether each page may be used, by the default rules and by trees that learn from `label_by_words`."""
     pages = exported_table(spark, data_dir, "pages")
-    labelled = match_rules(pages, PAGE_RULES).select("url", (F.col("verdict") == BLOCK).alias("blocked"))
-    return judge_urls(pages, PAGE_RULES, train_url_model(labelled))
+    return judge_urls(pages, PAGE_RULES, train_url_model(label_by_words(pages)))
 
 
 def _with_parts(rows: DataFrame) -> DataFrame:
