@@ -72,7 +72,7 @@ def test_cutting_into_chunks_changes_no_id(texts):
 
 
 @examples
-@given(st.lists(st.lists(st.sampled_from(list(b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc3\xe0\xe2\xed\xf0\xf4\xff")))))
+@given(st.lists(st.lists(st.sampled_from(b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc3\xe0\xe2\xed\xf0\xf4\xff"))))
 def test_a_stream_decodes_like_the_whole_wherever_it_is_cut(parts):
     stream = bpe.Utf8Stream()
     streamed = "".join(stream.feed(bytes(part)) for part in parts) + stream.finish()

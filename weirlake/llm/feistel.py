@@ -1,16 +1,11 @@
 """A keyed permutation of mixed-radix numbers, as a column expression (Bellare et al., SAC 2009)."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PASSES = 10
-
+from weirlake.llm.corpus import let
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """The body with the value computed once. Inside array functions, Spark would compute it at every use."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+PASSES = 10
 
 
 def permute(symbols: Column, radices: Column, key: Column, inverse: bool = False) -> Column:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from weirlake.llm.feistel import let
+from weirlake.llm.corpus import let
 
 _FIRST_DAY = date(1900, 1, 1)
 _DAY_RADIX = 270

@@ -18,7 +18,8 @@ Whoever has the key can undo this. It shows in query plans, so guard those of re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirlake.llm.feistel import let, permute
+from weirlake.llm.corpus import let
+from weirlake.llm.feistel import permute
 from weirlake.llm.formats import FORMATS, refill
 from weirlake.sources.exports import exported_table
 

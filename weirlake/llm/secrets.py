@@ -11,8 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weirlake.llm.corpus import row_key, whole_text
-from weirlake.llm.feistel import let
+from weirlake.llm.corpus import let, row_key, whole_text
 from weirlake.sources.exports import exported_table
 from weirlake.storage.scratch import scratch_table
 
