@@ -25,13 +25,13 @@ class _Version(NamedTuple):
 class Snapshot:
     """A table whose versions take turns in a few subfolders.
 
-    A new version is written over an idle subfolder and takes effect when an empty, numbered mark
-    is put beside its files. So it may be computed from the current version, a failed write changes
-    nothing, and no folder is renamed, which an object store could not do atomically.
+    A new version is written over the oldest and takes effect when an empty, numbered mark
+    is put beside its files. So it may be computed from the current version, a failed write leaves
+    that alone, and no folder is renamed, which an object store could not do atomically.
 
     Given a `name`, a catalog view of that name follows the current version: the fixed address for
-    readers without this library. A reader keeps the version that it opened while that is among the
-    last `kept_versions`.
+    readers without this library. A reader keeps the version that it opened until that is the oldest
+    of `kept_versions` and another write begins.
     """
 
     spark: SparkSession
@@ -40,8 +40,8 @@ class Snapshot:
     kept_versions: int = 2
 
     def __post_init__(self):
-        if self.kept_versions < 1:
-            raise ValueError("a snapshot keeps at least its current version")
+        if self.kept_versions < 2:
+            raise ValueError("a snapshot needs room for two versions, the current and the next")
 
     def exists(self) -> bool:
         """Whether a version was ever completed. A store that cannot be reached raises."""
@@ -68,19 +68,16 @@ class Snapshot:
 
     def replace(self, rows: DataFrame, batch: str = "none", unless_empty: bool = False) -> None:
         """Make the rows the current version. With `unless_empty`, no rows leave the snapshot as it is."""
+        if unless_empty and rows.isEmpty():
+            return
         versions = self._versions()
-        taken = {version.slot for version in versions[: self.kept_versions]}
+        taken = {version.slot for version in versions[: self.kept_versions - 1]}
         idle = next(name for number in count() if (name := f"{_SLOT}{number}") not in taken)
         slot, number = self._folder / idle, versions[0].number + 1 if versions else 0
         rows.write.mode("overwrite").parquet(str(slot))
-        if unless_empty and self.spark.read.schema(rows.schema).parquet(str(slot)).isEmpty():
-            return
         (slot / f"{_MARK}.{number}.{batch}").touch()
         _log.info("%s: version %d is current, in %s", self.path, number, idle)
         self.publish()
-        for expired in versions[self.kept_versions - 1 :]:
-            if expired.slot != idle:
-                (self._folder / expired.slot).overwrite_with_nothing()
 
     def publish(self) -> None:
         """Point the name, if there is one, at the current version. Every replacement does so."""
@@ -90,10 +87,10 @@ class Snapshot:
             self.spark.sql(f"{verb} VIEW {self.name} AS SELECT * FROM parquet.`{folder}`")
 
     def overwrite_previous(self) -> None:
-        """Leave no rows stored but the current version's, not even those of a write that failed."""
-        current = self._versions()[0].slot
-        for slot in set(self._folder.find("[!_.]*")) - {current}:
-            (self._folder / slot).overwrite_with_nothing()
+        """Write the current rows over every other version too, so that no superseded row stays stored."""
+        current, *earlier = (version.slot for version in self._versions())
+        for slot in {*self._folder.find(f"{_SLOT}*"), *earlier} - {current}:
+            self.read().write.mode("overwrite").parquet(str(self._folder / slot))
 
     @property
     def _folder(self) -> StoragePath:

@@ -4,11 +4,12 @@ import dataclasses
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import cached_property
 from itertools import groupby
+from threading import Lock
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _DATA_FILES = "[!_.]*"
 _CALLS_AT_ONCE = 16
 _SMALL_FILE_BYTES = 1 << 20
+_MOVING: dict[str, Lock] = {}
 
 _log = logging.getLogger(__name__)
 
@@ -137,25 +139,17 @@ class Zone:
         self.recover(layout)
         (saved / "rows").discard_staging()
 
-    def clear(self, partitions: Iterable[Partition]) -> None:
-        """Leave no rows in these partitions."""
-        self.recover()
-        self._clear(partitions)
-
-    def fragmented(self, partitions: Iterable[Partition], tolerated: int = TOLERATED_FILES) -> list[Partition]:
-        """Those of the stored partitions in which frequent appends have left many small files."""
-
-        def small_files(partition: Partition) -> int:
-            return sum(size < _SMALL_FILE_BYTES for size in self.file_sizes(partition))
-
-        return [partition for partition in partitions if small_files(partition) > tolerated]
-
     def file_sizes(self, partition: Partition) -> list[int]:
         folder = self._root / self._folder(partition)
         return folder.file_sizes() if folder.exists() else []
 
     def merge_small_files(self, partitions: Iterable[Partition], tolerated: int = TOLERATED_FILES) -> None:
-        self.rewrite(lambda rows: rows, self.fragmented(partitions, tolerated))
+        """Rewrite those of the partitions in which frequent appends have left many small files."""
+
+        def small_files(partition: Partition) -> int:
+            return sum(size < _SMALL_FILE_BYTES for size in self.file_sizes(partition))
+
+        self.rewrite(lambda rows: rows, [partition for partition in partitions if small_files(partition) > tolerated])
 
     def recover(self, layout: Layout | None = None) -> None:
         """Swap in the partitions of a rewrite whose rows are saved, if there is one."""
@@ -217,16 +211,19 @@ class Zone:
 
     def _move_in(self, staging: StoragePath, files: list[str]) -> None:
         """A new partition is moved in whole. Into one that exists, each file takes a single call."""
-        moves = []
-        for folder, staged in groupby(sorted(files), key=lambda file: file.rpartition("/")[0]):
-            if (self._root / folder).exists():
-                # An object store moves by copying, so a stop can leave a file in both places.
-                moves += set(staged).difference(self._root.find(f"{folder}/{_DATA_FILES}"))
-            else:
-                (self._root / folder).make_parents()
-                moves.append(folder)
-        with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
-            list(pool.map(lambda path: (staging / path).move_to(self._root / path), moves))
+
+        def moves() -> Iterator[str]:
+            for folder, staged in groupby(sorted(files), key=lambda file: file.rpartition("/")[0]):
+                if (self._root / folder).exists():
+                    # An object store moves by copying, so a stop can leave a file in both places.
+                    yield from set(staged).difference(self._root.find(f"{folder}/{_DATA_FILES}"))
+                else:
+                    (self._root / folder).make_parents()
+                    yield folder
+
+        # Of two appends in one job, only one may find a partition new: a second folder would land inside the first.
+        with _MOVING.setdefault(self.path, Lock()), ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
+            list(pool.map(lambda path: (staging / path).move_to(self._root / path), moves()))
 
     def _no_rows(self) -> DataFrame:
         nulls = (F.lit(None).cast(kind).alias(name) for name, kind in self.fields.items())
