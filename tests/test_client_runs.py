@@ -14,7 +14,7 @@ from weirlake.plans.clients.dead_letters import redrive
 from weirlake.plans.clients.history import deduplicate
 from weirlake.plans.clients.ingest import archive_clients, ingest_clients, rebuild_clients, reprocess_archive
 from weirlake.plans.clients.lake import ClientLake
-from weirlake.plans.clients.retention import client_zones_retention, expire_before
+from weirlake.plans.clients.retention import _expire_before, client_zones_retention
 from weirlake.sources.logs import FileLog
 from weirlake.storage.paths import StoragePath
 from weirlake.storage.snapshots import Snapshot
@@ -170,7 +170,7 @@ def test_reprocessing_keeps_what_predates_the_archive(spark, inbox, lake, run):
     run(DAY_1)
     inbox.send(CREATE, save(2, "bea"), save(3, "cy"))
     run(DAY_2)
-    lake.raw.clear([("2024", "01", "01")])
+    lake.raw.replace(lake.raw.read([]), [("2024", "01", "01")])
     before = tuples(lake.latest.read())
     reprocess_archive(lake)
     assert tuples(lake.latest.read()) == before and len(before) == 3
@@ -187,9 +187,9 @@ def test_a_stopped_expiry_is_finished_and_spares_recent_days(inbox, lake, run, s
     run(DAY_3)
     recent = files_under(f"{lake.processed.path}/year=2024/month=01/day=03")
     with stop_at(Zone, "_overwrite"):
-        expire_before(lake, DAY_3.date())
+        _expire_before(lake, DAY_3.date())
     for _ in range(2):
-        expire_before(lake, DAY_3.date())
+        _expire_before(lake, DAY_3.date())
         stored = (pq.ParquetFile(path).read() for path in (tmp_path / "lake").rglob("*.parquet"))
         assert tuples(lake.processed.read(), "name") == [("Ana",), ("Ben",), ("Ben",)]
     assert [zone.read().count() for zone in (lake.raw, lake.dead_letters)] == [2, 0]

@@ -14,7 +14,6 @@ from weirlake.plans.clients.ingest import ingest_clients, rebuild_clients, repro
 from weirlake.plans.clients.lake import ClientLake
 from weirlake.plans.clients.publish import publish_clients
 from weirlake.plans.clients.records import TOPIC_PATTERN
-from weirlake.plans.clients.retention import expire_before
 from weirlake.plans.index import folder_jobs
 from weirlake.plans.live.named import LIVE_TABLES
 from weirlake.plans.sales.events import TOPICS
@@ -64,11 +63,6 @@ def _redrive(spark: SparkSession, args: Namespace) -> DataFrame:
     return redrive(_client_lake(spark, args)).groupBy("source_topic", "outcome").count()
 
 
-def _expire_clients(spark: SparkSession, args: Namespace) -> None:
-    """Remove old days from the client zones, keeping each client's latest processed row."""
-    expire_before(_client_lake(spark, args), args.before)
-
-
 def _ingest_sales(spark: SparkSession, args: Namespace) -> None:
     """Stream the sales topics into the raw and the trusted table."""
     run_sales_job(_log(spark, args), _database(spark, args), args.checkpoint, _interval(args), _topics(args))
@@ -206,7 +200,6 @@ def _parser() -> ArgumentParser:
     command("rebuild-clients", _rebuild_clients, log, clients, intake, rules)
     command("reprocess-clients", _reprocess_clients, clients, rules)
     command("redrive", _redrive, clients)
-    command("expire-clients", _expire_clients, clients).add_argument("--before", type=date.fromisoformat, required=True)
     command("ingest-sales", _ingest_sales, log, sales, checkpoint, timer, topics)
     both = command("ingest-both", _ingest_both, reading, clients, sales)
     for name in ("--client-log", "--client-checkpoint", "--sale-log", "--sale-checkpoint", "--overview"):

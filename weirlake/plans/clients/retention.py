@@ -1,4 +1,7 @@
-"""Expiring old days from the client zones, which otherwise only grow."""
+"""Expiring old days from the client zones, which otherwise only grow.
+
+The job works on copies that it makes itself, and leaves the retiring of the originals to whoever owns them.
+"""
 
 from datetime import date
 from functools import partial
@@ -15,7 +18,7 @@ from weirlake.storage.scratch import scratch_folder
 from weirlake.storage.zones import Partition, Zone
 
 
-def expire_before(lake: ClientLake, cutoff: date) -> None:
+def _expire_before(lake: ClientLake, cutoff: date) -> None:
     """Remove what was stored before the cutoff day, except the processed rows that the snapshot is made of.
 
     Later days are not written, and only their `client_id` is read. A stopped run is finished by the next.
@@ -32,8 +35,8 @@ def expire_before(lake: ClientLake, cutoff: date) -> None:
         zone.settle()
     side_by_side(
         lake.raw.spark,
-        lambda: lake.raw.clear(days(lake.raw, expired=True)),
-        lambda: lake.dead_letters.clear(days(lake.dead_letters, expired=True)),
+        lambda: lake.raw.replace(lake.raw.read([]), days(lake.raw, expired=True)),
+        lambda: lake.dead_letters.replace(lake.dead_letters.read([]), days(lake.dead_letters, expired=True)),
         lambda: lake.processed.rewrite(still_latest, days(lake.processed, expired=True)),
     )
 
@@ -47,6 +50,6 @@ def client_zones_retention(spark: SparkSession, data_dir: str, cutoff: date = da
         lambda: lake.dead_letters.append(with_day(table("client_rejects"))),
         lambda: lake.processed.append(with_day(table("client_history"))),
     )
-    expire_before(lake, cutoff)
+    _expire_before(lake, cutoff)
     shown = (F.col("processed_at").alias("stored_at"), "event_id", "client_id", "name", "email", "source_topic")
     return union_all(rows.select(F.lit(name).alias("zone"), *shown) for name, rows in lake.zone_rows().items())
