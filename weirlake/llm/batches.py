@@ -1,10 +1,11 @@
-"""What a task does first with the Arrow batches that Spark hands it: bound their size and find their characters."""
+"""Handing texts to tasks in Arrow batches of bounded size, and finding a batch's characters."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 from weirlake.llm.ragged import offsets_of, slices_within
 
@@ -12,6 +13,19 @@ Batches = Iterable[pa.RecordBatch]
 
 BATCH_BYTES = 2 << 20
 
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def map_texts(texts: DataFrame, work: Callable[[Batches], Batches], layout: str) -> DataFrame:
+    """`mapInArrow` for wide rows. Unless the session sets a size for Arrow batches, it gets a small one for good.
+
+    At Spark's own 64 MB, the buffers on both sides take some hundred megabytes per task, outside the heap.
+    """
+    settings = texts.sparkSession.conf
+    if settings.get(_TRANSFER_SETTING, None) is None:
+        settings.set(_TRANSFER_SETTING, str(BATCH_BYTES * 15 // 8))
+    return texts.mapInArrow(work, layout)
+
 
 def bounded(batches: Batches, column: str = "text", size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """All rows again, in batches with at most `size` bytes in the column, or else with a single row."""

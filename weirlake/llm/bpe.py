@@ -12,7 +12,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirlake.llm.batches import Batches, bounded
+from weirlake.llm.batches import BATCH_BYTES, Batches, bounded, map_texts
 from weirlake.llm.chunks import SPLIT_PATTERN, ChunkTokenizer, tokenizer_file
 from weirlake.llm.corpus import doc_id, whole_text
 from weirlake.llm.ragged import Ragged, offsets_of
@@ -77,7 +77,7 @@ def encode_documents(documents: DataFrame, ranks: Mapping[bytes, int]) -> DataFr
     with null or repeated ids are encoded like any other.
     """
     texts = documents.select(doc_id(), whole_text())
-    return texts.mapInArrow(partial(_encode, ranks=ranks), "doc_id long, ids array<int>")
+    return map_texts(texts, partial(_encode, ranks=ranks), "doc_id long, ids array<int>")
 
 
 def decode_documents(tokens: DataFrame, ranks: Mapping[bytes, int], ids_at_once: int = IDS_AT_ONCE) -> DataFrame:
@@ -93,7 +93,7 @@ def decode_documents(tokens: DataFrame, ranks: Mapping[bytes, int], ids_at_once:
 def round_trip(documents: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """`decode_documents` of `encode_documents`, with one Python worker per task instead of two."""
     texts = documents.select(doc_id(), whole_text())
-    return texts.mapInArrow(lambda batches: _decode(_encode(batches, ranks), ranks, IDS_AT_ONCE), _DECODED)
+    return map_texts(texts, lambda batches: _decode(_encode(batches, ranks), ranks, IDS_AT_ONCE), _DECODED)
 
 
 def document_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -113,8 +113,8 @@ def _encode(batches: Batches, ranks: Mapping[bytes, int]) -> Iterator[pa.RecordB
     def tokenize(chunk: str) -> list[int]:
         return [token for piece in pieces(chunk) for token in transducer.encode(piece.encode())]
 
-    tokenizer = ChunkTokenizer(partial(map, tokenize))
-    for batch in bounded(batches):
+    tokenizer = ChunkTokenizer(partial(map, tokenize), capacity=200_000)
+    for batch in bounded(batches, size=BATCH_BYTES // 2):
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": tokenizer.encode(batch["text"]).to_lists()})
 
 

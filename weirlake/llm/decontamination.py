@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirlake.llm.batches import Batches, bounded
+from weirlake.llm.batches import Batches, bounded, map_texts
 from weirlake.llm.corpus import ROW_KEY_TYPE, join_side, keyed_rows, row_key, whole_text
 from weirlake.llm.ragged import Ragged, ranges
 from weirlake.llm.templates import NAME, PRONOUN, Templates
@@ -84,9 +84,8 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFr
     ).withColumnsRenamed({"key": "item", "position": "item_position", "values": "originals"})
     width = F.least("tokens", F.lit(rule.window))
     widths = [value for (value,) in item_windows.select(width).distinct().collect()]
-    windows = documents.select(row_key(), whole_text()).mapInArrow(
-        partial(_document_windows, widths=widths, sieve=_sieve(item_windows)), f"key {ROW_KEY_TYPE}, {_WINDOW_COLUMNS}"
-    )
+    sifting = partial(_document_windows, widths=widths, sieve=_sieve(item_windows))
+    windows = map_texts(documents.select(row_key(), whole_text()), sifting, f"key {ROW_KEY_TYPE}, {_WINDOW_COLUMNS}")
     alignments = (
         windows.join(item_windows, "hash")
         .groupBy("key", "item", "tokens", "canonical", F.col("position") - F.col("item_position"))

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirlake.llm.batches import BATCH_BYTES, Batches, Characters, bounded
+from weirlake.llm.batches import BATCH_BYTES, Batches, Characters, bounded, map_texts
 from weirlake.llm.corpus import ROW_KEY_TYPE, held_out, join_side, keyed_rows, row_key, whole_text
 from weirlake.llm.ragged import Ragged, offsets_of, ranges, run_offsets
 from weirlake.sources.exports import exported_table
@@ -79,7 +79,7 @@ def train_language_model(documents: DataFrame) -> LanguageModel:
     languages = sorted(name for (name,) in labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
-    partial_counts = labelled.mapInArrow(partial(_count_features, languages=languages), "cell long, n long")
+    partial_counts = map_texts(labelled, partial(_count_features, languages=languages), "cell long, n long")
     totals = partial_counts.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((len(languages), _BUCKETS + _SCRIPTS), np.float32)
     counts.flat[totals["cell"].to_numpy()] = totals["n"].to_numpy()
@@ -145,7 +145,7 @@ def viterbi(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.ndarr
 
 
 def _identified(documents: DataFrame, model: LanguageModel, penalty: float) -> DataFrame:
-    return documents.select(row_key(), whole_text()).mapInArrow(partial(_label, model=model, penalty=penalty), _RESULT)
+    return map_texts(documents.select(row_key(), whole_text()), partial(_label, model=model, penalty=penalty), _RESULT)
 
 
 class _Words:

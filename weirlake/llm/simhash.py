@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirlake.llm.batches import Batches, bounded
+from weirlake.llm.batches import Batches, bounded, map_texts
 from weirlake.llm.corpus import ROW_KEY_TYPE, join_side, keyed_rows, row_key, whole_text
 from weirlake.llm.graphs import smallest_reachable, stars
 from weirlake.llm.ragged import Ragged, ranges, run_offsets, slices_within
@@ -82,7 +82,7 @@ def _with_leaders(documents: DataFrame, shingle_words: int, max_distance: int, s
     """(key, fingerprint, leader) per row, where the leader is the key of the row that stands for the group."""
     texts = documents.select(row_key(), whole_text().cast("binary").alias("text"))
     hashing = partial(_fingerprint_batches, shingle_words=shingle_words)
-    rows = scratch_table(texts.mapInArrow(hashing, f"key {ROW_KEY_TYPE}, fingerprint long"))
+    rows = scratch_table(map_texts(texts, hashing, f"key {ROW_KEY_TYPE}, fingerprint long"))
     seniority = F.struct(F.col("key.doc_id").isNull().alias("nameless"), "key")
     distinct = scratch_table(rows.groupBy("fingerprint").agg(F.min(seniority).alias("first"), F.count("*").alias("n")))
     nodes = distinct.withColumnRenamed("fingerprint", "node")

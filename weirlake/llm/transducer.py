@@ -13,7 +13,8 @@ Tokens = tuple[int, ...]
 Guess = tuple[Tokens, bytes]
 """Tokens that are complete but not yet emitted, and the bytes read of the token after them."""
 
-_START: tuple[Guess, ...] = (((), b""),)
+# A state holds the two parts of its guesses in one flat tuple.
+_START = ((), b"")
 
 
 class MergeTransducer:
@@ -37,7 +38,7 @@ class MergeTransducer:
         for byte in piece:
             state, emitted = self._arcs.get(state << 8 | byte) or self._new_arc(state, byte)
             tokens += emitted
-        tokens += self._states[state][-1][0]
+        tokens += self._states[state][-2]
         return tokens
 
     @property
@@ -48,11 +49,16 @@ class MergeTransducer:
     def _forget(self) -> None:
         self._states, self._pending, self._numbers = [_START], [b""], {b"": 0}
         self._arcs: dict[int, tuple[int, Tokens]] = {}
+        self._parts: dict[Tokens | bytes, Tokens | bytes] = {}
+
+    def _shared(self, part: Tokens | bytes) -> Tokens | bytes:
+        """One copy of what many states hold."""
+        return self._parts.setdefault(part, part)
 
     def _new_arc(self, state: int, byte: int) -> tuple[int, Tokens]:
         """One step of the subset construction. A state's last guess is always that a token has just ended."""
-        letter = bytes((byte,))
-        guesses = [(done, grown) for done, read in self._states[state] if (grown := read + letter) in self._prefixes]
+        letter, parts = bytes((byte,)), iter(self._states[state])
+        guesses = [(done, grown) for done, read in zip(parts, parts) if (grown := read + letter) in self._prefixes]
         guesses.append((self._ending_here(guesses), b""))
         first, last = min(guesses)[0], max(guesses)[0]
         agreed, pending = 0, self._pending[state] + letter
@@ -64,8 +70,8 @@ class MergeTransducer:
         if pending not in self._numbers:
             self._numbers[pending] = len(self._states)
             self._pending.append(pending)
-            self._states.append(tuple([(done[agreed:], read) for done, read in guesses]))
-        arc = self._numbers[pending], first[:agreed]
+            self._states.append(tuple([self._shared(part) for done, read in guesses for part in (done[agreed:], read)]))
+        arc = self._numbers[pending], self._shared(first[:agreed])
         if not full:
             self._arcs[state << 8 | byte] = arc
         return arc
