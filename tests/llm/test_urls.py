@@ -92,7 +92,7 @@ def test_compiled_trees_score_as_the_learner_does(spark):
 
 
 def test_typical_pages_meet_the_rules_that_sql_gives(spark, data_root):
-    folder = str(data_root / "sf0.01")
+    folder = str(data_root / "sf0.1")
     judged = urls.page_verdicts(spark, folder)
     assert not re.search("Python|Arrow|Pandas|UDF", physical_plan(judged))
     unruled = tuples(judged.where("rule IS NULL"), "host", "verdict")
