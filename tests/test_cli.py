@@ -128,3 +128,13 @@ def test_erase_reaches_the_archive_and_the_payloads(spark, run, tmp_path, databa
     assert tuples(spark.table(f"{database}.sales_trusted"), "sale_id", "client_id") == [(1, None), (2, 8)]
     payloads = [json.loads(text) for _, text in tuples(spark.table(f"{database}.sales_raw"), "sale_id", "payload")]
     assert [(sale["event_id"], sale["client_id"]) for sale in payloads] == [(',"client_id":7', None), (None, 8)]
+
+
+def test_broker_options_and_batch_sizes_reach_the_log(spark, run, monkeypatch):
+    logs = []
+    monkeypatch.setattr("weirlake.cli.ingest_clients", lambda log, *_, **__: logs.append(log))
+    tuning = "--broker-option kafka.request.timeout.ms=9000 --batch-records 7 --batch-bytes 8"
+    for address in ("kafka://one.example:9092", "log"):
+        run(f"ingest-clients --log {address} --clients-root lake --checkpoint state {tuning}")
+    assert logs[0].reader_options(None)["kafka.request.timeout.ms"] == "9000"
+    assert (logs[0].batch_records, logs[1].batch_bytes) == (7, 8)
