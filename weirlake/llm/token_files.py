@@ -15,6 +15,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain, compress, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from weirlake.llm.batches import BATCH_BYTES, Batches, bounded
+from weirlake.llm.batches import BATCH_BYTES, Batches, bounded, map_texts
 from weirlake.llm.chunks import ChunkTokenizer, tokenizer_file
 from weirlake.llm.corpus import doc_id, whole_text
 from weirlake.llm.huffman import CanonicalCode, limited_code_lengths
@@ -38,7 +39,8 @@ from weirlake.storage.scratch import scratch_folder
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_TEXTS_PER_CALL = 256
+_TEXTS_PER_CALL = 64
+_WORDS_PER_RUN = 64
 _TOKENS = "doc_id long, ids binary"
 _CODE = "token_id long, length long"
 _CODED = "doc_id long, n_tokens long, checkpoints array<long>, payload binary"
@@ -52,9 +54,8 @@ def tokenize_documents(documents: DataFrame, tokenizer_path: str, end_id: int =
     No special tokens are added. A null or empty text has the end id alone. Executors need not see the file.
     """
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
-    return documents.select(doc_id(), whole_text()).mapInArrow(
-        lambda batches: _tokenize(batches, Tokenizer.from_str(definition.value), end_id), _TOKENS
-    )
+    texts = documents.select(doc_id(), whole_text())
+    return map_texts(texts, lambda batches: _tokenize(batches, Tokenizer.from_str(definition.value), end_id), _TOKENS)
 
 
 def write_token_files(tokens: DataFrame, path: str, max_bits: int = 20, shard_ids: int = 1 << 24) -> None:
@@ -110,16 +111,11 @@ def _tokenize(batches: Batches, tokenizer: Tokenizer, end_id: int) -> Iterator[p
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def library_ids(texts: list[str]) -> Iterator[list[int]]:
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            encodings = tokenizer.encode_batch_fast(texts[start : start + _TEXTS_PER_CALL], add_special_tokens=False)
-            yield from (encoding.ids for encoding in encodings)
-
-    chunks = ChunkTokenizer(library_ids)
+    cuttable = _splits_by_pattern_alone(tokenizer)
+    chunks = ChunkTokenizer(_WordRuns(tokenizer).ids if cuttable else partial(_library_ids, tokenizer))
     added = "|".join(re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values())
-    for batch in bounded(batches):
-        uncut = np.full(len(batch), not _splits_by_pattern_alone(tokenizer))
+    for batch in bounded(batches, size=2 * BATCH_BYTES):
+        uncut = np.full(len(batch), not cuttable)
         if added:
             uncut |= pc.match_substring_regex(batch["text"], added).to_numpy(zero_copy_only=False)
         ids = chunks.encode(batch["text"], np.flatnonzero(uncut))
@@ -127,6 +123,35 @@ def _tokenize(batches: Batches, tokenizer: Tokenizer, end_id: int) -> Iterator[p
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ended.to_binary()})
 
 
+def _library_ids(tokenizer: Tokenizer, texts: list[str]) -> Iterator[list[int]]:
+    for start in range(0, len(texts), _TEXTS_PER_CALL):
+        encodings = tokenizer.encode_batch_fast(texts[start : start + _TEXTS_PER_CALL], add_special_tokens=False)
+        yield from (encoding.ids for encoding in encodings)
+
+
+class _WordRuns:
+    """Hands a byte-level tokenizer runs of words as one text, which halves its cost per word.
+
+    Each word begins with its space, so no token spans two, and the tokens' sizes tell where each word ends.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+        sizes |= {number: len(str(token).encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+        self._sizes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+
+    def ids(self, chunks: list[str]) -> Iterator[list[int]]:
+        is_word = [chunk[0] == " " and chunk[1:].isalpha() for chunk in chunks]
+        words = list(compress(chunks, is_word))
+        runs = ["".join(words[start : start + _WORDS_PER_RUN]) for start in range(0, len(words), _WORDS_PER_RUN)]
+        ids = list(chain.from_iterable(_library_ids(self._tokenizer, runs)))
+        bounds = np.searchsorted(offsets_of(self._sizes[ids]), offsets_of([len(word.encode()) for word in words]))
+        of_words = (ids[start:end] for start, end in pairwise(bounds.tolist()))
+        of_others = _library_ids(self._tokenizer, [chunk for chunk, word in zip(chunks, is_word) if not word])
+        return (next(of_words if word else of_others) for word in is_word)
+
+
 def _splits_by_pattern_alone(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
     plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
