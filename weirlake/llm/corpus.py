@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirlake.operators.skew import fits_broadcast
+from weirlake.operators.skew import fits_broadcast, sized_lookup
 from weirlake.storage.scratch import scratch_table
 
 ROW_KEY_TYPE = "struct<doc_id: long, digest: long>"
@@ -41,6 +41,12 @@ def join_side(narrow_rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored.sparkSession, stored.count()) else stored
 
 
+def per_group(rows: DataFrame, outcomes: DataFrame, group: str, how: str = "left") -> DataFrame:
+    """Join rows to their group's one narrow row. However many groups there are, a large one is not sent to one task."""
+    stored = scratch_table(outcomes)
+    return sized_lookup(rows, stored, group, stored.count(), how)
+
+
 def keyed_rows(documents: DataFrame) -> DataFrame:
     """(key, row), with every column inside `row`, where no name can clash. `select("row.*")` undoes it."""
     return documents.select(row_key(), F.struct("*").alias("row"))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirlake.llm.batches import Batches
-from weirlake.llm.corpus import join_side
+from weirlake.llm.corpus import join_side, per_group
 from weirlake.llm.graphs import roots, smallest_reachable
 from weirlake.llm.ragged import Ragged
 from weirlake.operators.skew import shuffle_partitions
@@ -94,7 +94,7 @@ def embedding_groups(vectors: DataFrame, search: CollisionSearch = CollisionSear
         .where(F.col("n_links") > 0)
     )
     component_id = F.coalesce("smallest", "vec_id")
-    return rows.select("vec_id", _digest().alias("digest")).join(join_side(outcomes), "digest", "left").select(
+    return per_group(rows.select("vec_id", _digest().alias("digest")), outcomes, "digest").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),
@@ -126,9 +126,9 @@ def _comparable() -> Column:
 
 
 def _digest() -> Column:
-    """128 bits that stand in for a label and vector in joins. Hashes skip nulls, so it also says if there are none."""
-    halves = [F.xxhash64(F.lit(seed), "label", "embedding").alias(f"half{seed}") for seed in range(2)]
-    return F.struct(*halves, _comparable().alias("comparable"))
+    """128 bits that stand in for a label and vector in joins; null for one that links with nothing."""
+    halves = [F.hex(F.xxhash64(F.lit(seed), "label", "embedding")) for seed in range(2)]
+    return F.when(_comparable(), F.concat_ws(":", *halves))
 
 
 def _tiles(nodes: DataFrame, search: CollisionSearch) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirlake.llm.batches import Batches
-from weirlake.llm.corpus import join_side
+from weirlake.llm.corpus import per_group
 from weirlake.operators.components import connected_components
 from weirlake.storage.scratch import scratch_table
 
@@ -20,7 +20,7 @@ def smallest_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
     reduced = links.select("a", "b").hint("rebalance", "a").mapInArrow(_reduce, "a long, b long")
     members = scratch_table(connected_components(reduced).join(nodes.select("node", "first"), "node"))
     leaders = members.groupBy("component").agg(F.min("first").alias("smallest"))
-    return members.join(join_side(leaders), "component").select("node", "smallest")
+    return per_group(members, leaders, "component", "inner").select("node", "smallest")
 
 
 def stars(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:

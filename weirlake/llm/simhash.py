@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirlake.llm.batches import Batches, bounded, map_texts
-from weirlake.llm.corpus import ROW_KEY_TYPE, join_side, keyed_rows, row_key, whole_text
+from weirlake.llm.corpus import ROW_KEY_TYPE, join_side, keyed_rows, per_group, row_key, whole_text
 from weirlake.llm.graphs import smallest_reachable, stars
 from weirlake.llm.ragged import Ragged, ranges, run_offsets, slices_within
 from weirlake.sources.exports import exported_table
@@ -92,7 +92,7 @@ def _with_leaders(documents: DataFrame, shingle_words: int, max_distance: int, s
         .where(F.col("smallest").isNotNull() | (F.col("n") > 1))
         .select(F.col("node").alias("fingerprint"), F.coalesce("smallest.key", "first.key").alias("leader"))
     )
-    return rows.join(join_side(leaders), "fingerprint", "left").withColumn("leader", F.coalesce("leader", "key"))
+    return per_group(rows, leaders, "fingerprint").withColumn("leader", F.coalesce("leader", "key"))
 
 
 def _fingerprint_batches(batches: Batches, shingle_words: int) -> Iterator[pa.RecordBatch]:
