@@ -5,6 +5,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, frame, prose
 from tests.support import read_table, tuples
+from weirlake.llm import decontamination
 from weirlake.llm.decontamination import benchmark_leaks, decontaminate, find_leaks
 
 WALK = (
@@ -79,6 +80,22 @@ def test_rows_are_judged_by_their_own_text(spark, at_scale):
     assert tuples(kept, "doc_id", "text") == [(None, None), (1, "clean"), (1, "clean")]
 
 
+def test_a_prompt_that_many_share_is_aligned_once(spark, any_scale, monkeypatch):
+    prompt, aligned, align = prose(7, 14), [], decontamination._items_held
+    items = [f"{prompt} {prose(100 + number, 20, 'ka lo mi su pe')}" for number in range(40)]
+    texts = [f"{prose(200 + number, number)} {prompt} {prose(300 + number, 9)}" for number in range(60)]
+
+    def recording(windows, *rest):
+        aligned.append(windows.select("excerpt").distinct().count())
+        return align(windows, *rest)
+
+    monkeypatch.setattr(decontamination, "_items_held", recording)
+    found = find_leaks(documents(spark, [*texts, items[17], "clean"]), benchmark(spark, items))
+    expected = [*((number, 40, 0) for number in range(60)), (60, 40, 17), (61, 0, None)]
+    assert sorted(tuples(found, "doc_id", "n_items", "item_id")) == expected
+    assert aligned == [2]
+
+
 def test_empty_tables(spark):
     assert find_leaks(documents(spark, []), benchmark(spark, ITEMS)).count() == 0
     assert decontaminate(documents(spark, [ITEM, ""]), benchmark(spark, [])).count() == 2

@@ -4,6 +4,10 @@ Texts become templates, and windows of the templates are joined by their hash. W
 place in a document form an alignment. It counts only if its slots are consistent: a value that the item repeats is
 replaced alike everywhere, and different names stay different. Windows are also joined as they are written, which
 finds copies that are all numbers, or whose case no longer shows what is a name.
+
+A document's excerpt is those of its windows that the benchmark has, placed relative to the first. Nothing else bears
+on its verdict, so each different excerpt is aligned once. A prompt that many documents and many items share thus
+costs the sum of their numbers, not the product.
 """
 
 from collections.abc import Iterator
@@ -18,10 +22,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirlake.llm.batches import Batches, bounded, map_texts
-from weirlake.llm.corpus import ROW_KEY_TYPE, join_side, keyed_rows, row_key, whole_text
+from weirlake.llm.corpus import ROW_KEY_TYPE, join_side, keyed_rows, per_group, row_key, whole_text
 from weirlake.llm.ragged import Ragged, ranges
 from weirlake.llm.templates import NAME, PRONOUN, Templates
 from weirlake.sources.exports import exported_table
+from weirlake.storage.scratch import scratch_table
 
 _WINDOW_COLUMNS = "hash long, position long, values array<long>"
 _SIEVE_BITS_PER_WINDOW = 1024
@@ -50,8 +55,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
     wins ties in coverage. Null and empty texts and items match nothing; long ones are searched in full. Each row is
     judged by its own text, whether its id is null or repeated. With an empty benchmark all rows are clean.
     """
-    best = F.struct((-F.col("coverage")).alias("rank"), "item_id", "coverage", "reparameterised")
-    leaks = _leaks(documents, benchmark, rule).groupBy("key").agg(F.count("*").alias("n"), F.min(best).alias("best"))
+    leaks = _leaks(documents, benchmark, rule)
     return documents.select(row_key()).join(join_side(leaks), "key", "left").select(
         "key.doc_id",
         F.col("n").isNotNull().alias("contaminated"),
@@ -64,7 +68,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows that `find_leaks` calls clean, unchanged."""
-    leaking = _leaks(documents, benchmark, rule).select("key").distinct()
+    leaking = _leaks(documents, benchmark, rule).select("key")
     return keyed_rows(documents).join(join_side(leaking), "key", "anti").select("row.*")
 
 
@@ -74,7 +78,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """(key, item_id, coverage, reparameterised) for each item in each document. No group outgrows its item."""
+    """(key, n, best) for each document that holds items: how many, and the best covered one."""
     items = benchmark.groupBy(whole_text()).agg(F.min(F.col("item_id").cast("long")).alias("doc_id"))
     item_windows = join_side(
         items.select(row_key(), "text").mapInArrow(
@@ -82,13 +86,33 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFr
             f"key {ROW_KEY_TYPE}, {_WINDOW_COLUMNS}, kinds array<byte>, tokens long, canonical boolean",
         )
     ).withColumnsRenamed({"key": "item", "position": "item_position", "values": "originals"})
-    width = F.least("tokens", F.lit(rule.window))
-    widths = [value for (value,) in item_windows.select(width).distinct().collect()]
+    widths = [value for (value,) in item_windows.select(_width(rule)).distinct().collect()]
     sifting = partial(_document_windows, widths=widths, sieve=_sieve(item_windows))
     windows = map_texts(documents.select(row_key(), whole_text()), sifting, f"key {ROW_KEY_TYPE}, {_WINDOW_COLUMNS}")
+    hits = per_group(scratch_table(windows), item_windows.select("hash").distinct(), "hash", "semi")
+    excerpts = scratch_table(_excerpts(hits))
+    different = excerpts.drop("key").dropDuplicates(["excerpt"]).select("excerpt", F.inline("windows"))
+    best = F.struct((-F.col("coverage")).alias("rank"), "item_id", "coverage", "reparameterised")
+    held = _items_held(different, item_windows, rule)
+    verdicts = held.groupBy("excerpt").agg(F.count("*").alias("n"), F.min(best).alias("best"))
+    return per_group(excerpts.select("key", "excerpt"), verdicts, "excerpt", "inner").drop("excerpt")
+
+
+def _excerpts(hits: DataFrame) -> DataFrame:
+    """(key, windows, excerpt), the last a digest of the windows. No list outgrows its document."""
+    window = F.struct("position", "hash", "values")
+    gathered = hits.groupBy("key").agg(F.collect_set(window).alias("windows"), F.min("position").alias("first"))
+    shifted = F.transform("windows", lambda one: one.withField("position", one["position"] - F.col("first")))
+    placed = gathered.select("key", F.sort_array(shifted).alias("windows"))
+    return placed.withColumn("excerpt", F.sha2(F.to_json("windows"), 256))
+
+
+def _items_held(windows: DataFrame, item_windows: DataFrame, rule: LeakRule) -> DataFrame:
+    """(excerpt, item_id, coverage, reparameterised) for each item in each excerpt. No group outgrows its item."""
+    width = _width(rule)
     alignments = (
         windows.join(item_windows, "hash")
-        .groupBy("key", "item", "tokens", "canonical", F.col("position") - F.col("item_position"))
+        .groupBy("excerpt", "item", "tokens", "canonical", F.col("position") - F.col("item_position"))
         .agg(
             F.collect_set("item_position").alias("starts"),
             _union(F.arrays_zip("kinds", "originals", "values")).alias("slots"),
@@ -97,7 +121,7 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFr
     changed = F.exists("slots", lambda slot: slot["originals"] != slot["values"])
     found = (
         alignments.where(_consistent(F.col("slots")))
-        .groupBy("key", "item", "tokens")
+        .groupBy("excerpt", "item", "tokens")
         .agg(_union(F.array_sort("starts")).alias("starts"), F.bool_or(changed).alias("reparameterised"))
     )
     covered = F.array_distinct(F.flatten(F.transform("starts", lambda start: F.sequence(start, start + width - 1))))
@@ -105,10 +129,14 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFr
         found.withColumn("covered", F.size(covered))
         .withColumn("coverage", F.col("covered") / F.col("tokens"))
         .where((F.col("coverage") >= rule.min_share) | (F.col("covered") >= rule.min_tokens))
-        .select("key", F.col("item.doc_id").alias("item_id"), "coverage", "reparameterised")
+        .select("excerpt", F.col("item.doc_id").alias("item_id"), "coverage", "reparameterised")
     )
 
 
+def _width(rule: LeakRule) -> Column:
+    return F.least("tokens", F.lit(rule.window))
+
+
 def _union(arrays: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
