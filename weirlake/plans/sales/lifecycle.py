@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from weirlake.functions.amounts import money
 from weirlake.functions.times import MICROS_PER_HOUR, micros_between, month_start
 from weirlake.operators.medians import exact_median
-from weirlake.operators.running import count_before, following, previous, scan
+from weirlake.operators.running import count_before, previous, scan
 from weirlake.operators.skew import find_hot_keys
 from weirlake.plans.sales.events import EVENT_FIELDS, is_type
 from weirlake.sources.exports import exported_table
@@ -60,28 +60,31 @@ def current_state(events: DataFrame) -> DataFrame:
         _ranked(state_events(events)),
         find_hot_keys(events, "sale_id"),
         _ORDER,
-        {
-            "step": count_before(),
-            "is_open": previous(F.when(~update, create)),
-            "recreated": following(F.when(create, True)),
-        },
+        {"step": count_before(), "is_open": previous(F.when(~update, create))},
         distinct=True,
     )
-    applied = placed.where(F.col("recreated").isNull() & (create | F.col("is_open")))
+
+    def step_of(kind: Column) -> Column:
+        return F.when(kind, F.col("step"))
+
+    def steps_after_create(kind: Column) -> Column:
+        return F.max(step_of(kind)) - F.max(step_of(create))
 
     def last_set(name: str, new_value: Column) -> Column:
         value = F.when(create, F.col(name)).otherwise(new_value.cast(EVENT_FIELDS[name]))
-        return F.max_by(value, F.when(create | new_value.isNotNull(), F.col("step"))).alias(name)
+        return F.max_by(value, step_of(create | new_value.isNotNull())).alias(name)
 
+    # Only updates lie between a create and an update of the open sale, so the distance of the last one counts them.
+    applied, cancelled = placed.where(create | F.col("is_open")), steps_after_create(delete) > 0
     return applied.groupBy("sale_id").agg(
-        F.max(F.when(create, F.col("client_id"))).alias("client_id"),
+        F.max_by("client_id", step_of(create)).alias("client_id"),
         last_set("price", _new_price()),
         last_set("items", _new_items()),
-        F.max(F.when(create, F.col("timestamp"))).alias("created_at"),
-        F.when(F.bool_or(delete), "cancelled").otherwise("active").alias("status"),
-        F.max(F.when(delete, F.col("timestamp"))).alias("cancelled_at"),
-        F.max(F.when(delete, F.col("reason"))).alias("reason"),
-        F.count_if(update).alias("updates_applied"),
+        F.max_by("timestamp", step_of(create)).alias("created_at"),
+        F.when(cancelled, "cancelled").otherwise("active").alias("status"),
+        F.when(cancelled, F.max_by("timestamp", step_of(delete))).alias("cancelled_at"),
+        F.when(cancelled, F.max_by("reason", step_of(delete))).alias("reason"),
+        F.greatest(steps_after_create(update), F.lit(0)).alias("updates_applied"),
     )
 
 
