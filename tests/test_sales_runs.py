@@ -196,6 +196,21 @@ def test_a_stopped_strict_load_is_finished_and_not_repeated(spark, inbox, tmp_pa
     assert tuples(table.read(), "sale_id") == [(1,), (2,), (3,), (4,)]
 
 
+@pytest.mark.parametrize("stop", [(Zone, "append"), (StoragePath, "move_to", 2)])
+def test_a_strict_load_of_a_grown_log_adds_only_what_is_new(spark, inbox, tmp_path, stop_at, stop):
+    table = Zone(spark, str(tmp_path / "table"), TRUSTED_FIELDS)
+    inbox.send(CREATE, sale(1, 1), sale(2, 2))
+    with stop_at(*stop):
+        load_sound_topics(inbox.log, table)
+    inbox.send(CREATE, sale(3, 2))
+    load_sound_topics(inbox.log, table)
+    inbox.send(CREATE, sale(4, 2), b"{bad")
+    inbox.send(DELETE, sale(5, 3))
+    verdicts = load_sound_topics(inbox.log, table)
+    assert tuples(verdicts, "topic", "status") == [(CREATE, "failed"), (DELETE, "loaded")]
+    assert tuples(table.read(), "sale_id") == [(1,), (2,), (3,), (5,)]
+
+
 def test_a_preview_looks_past_any_number_of_tombstones(inbox):
     inbox.send(CREATE, sale(1), *[None] * 500, sale(2), sale(3))
     assert tuples(preview(inbox.log, rows_per_partition=2), "sale_id") == [(1,), (2,)]

@@ -16,6 +16,7 @@ from weirlake.plans.sales.events import DAY_FIELDS, TIME_FIELDS, TOPICS, TRUSTED
 from weirlake.session import side_by_side
 from weirlake.sources.exports import exported_log
 from weirlake.sources.logs import ENVELOPE, POSITION, FileLog, Log
+from weirlake.storage.paths import StoragePath
 from weirlake.storage.scratch import materialize, scratch_folder
 from weirlake.storage.zones import Zone
 from weirlake.streaming.batches import await_all
@@ -79,8 +80,8 @@ def load_sound_topics(log: Log, table: Zone) -> DataFrame:
     """Append each topic's events, all or nothing, and return (topic, messages, status).
 
     All topics are parsed in one pass and judged before anything is written, so a malformed message
-    keeps out its own topic and no other. The load is named after the log positions that it covers, so
-    running it again finishes a stopped load and adds nothing to a finished one.
+    keeps out its own topic and no other. Each load notes the offsets that it reaches, so running it
+    again finishes a stopped load and adds only the messages that have come since.
     """
     inspected = materialize(inspect(log.read()).select(*POSITION, REASON, *TRUSTED_FIELDS))
     reason = F.col(REASON)
@@ -89,13 +90,27 @@ def load_sound_topics(log: Log, table: Zone) -> DataFrame:
         .when(F.bool_or(reason != "null_value"), "failed")
         .otherwise("loaded")
     )
-    figures = F.count("*").alias("messages"), status.alias("status"), F.bit_xor(F.xxhash64(*POSITION)).alias("covered")
-    verdicts = materialize(inspected.groupBy("topic").agg(*figures))
-    sound = verdicts.where(F.col("status") == "loaded")
-    topic_count, covered = sound.agg(F.count("*"), F.hex(F.bit_xor("covered"))).first()
-    events = sized_lookup(accepted(inspected), sound.select("topic"), "topic", topic_count, "semi")
-    table.append(events, f"topics-{covered}")
-    return verdicts.drop("covered")
+    verdicts = materialize(inspected.groupBy("topic").agg(F.count("*").alias("messages"), status.alias("status")))
+    sound = verdicts.where(F.col("status") == "loaded").select("topic")
+    _append_new_offsets(sized_lookup(accepted(inspected), sound, "topic", sound.count(), "semi"), table)
+    return verdicts
+
+
+def _append_new_offsets(events: DataFrame, table: Zone) -> None:
+    """Loads are numbered. Each saves the last offset of every log partition first; they count once its batch does."""
+    spark = table.spark
+    notes, lane = StoragePath(spark, table.path) / "_offsets", F.concat_ws("/", "topic", "partition_no").alias("_lane")
+    events = events.select("*", lane)
+    ends = events.select("_lane", F.col("log_offset").alias("_end"))
+    numbers = sorted(map(int, notes.find("[0-9]*")), reverse=True)
+    last = next((number for number in numbers if table.has_taken(f"topics-{number}")), 0)
+    if last:
+        table.finish(f"topics-{last}")
+        loaded = spark.read.parquet(str(notes / str(last)))
+        events = sized_lookup(events, loaded, "_lane", loaded.count()).where("_end IS NULL OR log_offset > _end")
+        ends = ends.unionByName(loaded)
+    ends.groupBy("_lane").agg(F.max("_end").alias("_end")).write.mode("overwrite").parquet(str(notes / str(last + 1)))
+    table.append(events, f"topics-{last + 1}")
 
 
 def _with_identity(envelopes: DataFrame) -> DataFrame:

@@ -84,6 +84,11 @@ class Zone:
         """Whether an earlier attempt has already written the rows of this batch."""
         return self._receipt(batch).exists()
 
+    def finish(self, batch: str) -> None:
+        """Move in the files that a stop has left of a batch which the zone has taken."""
+        staging = self._root / f"_staging/{batch}"
+        self._move_in(staging, self._staged_files(staging))
+
     def append(self, rows: DataFrame, batch: str | None = None, layout: Layout | None = None) -> bool:
         """Add the rows, and tell whether there were any. Without rows no file is created.
 
@@ -95,7 +100,7 @@ class Zone:
         staging = self._root / f"_staging/{batch or uuid.uuid4().hex}"
         if batch and self.has_taken(batch):
             _log.info("%s: batch %s was already written; moving in what is left", self.path, batch)
-            self._move_in(staging, self._staged_files(staging))
+            self.finish(batch)
             return True
         self._writer(rows, layout).mode("overwrite").option("partitionOverwriteMode", "static").save(str(staging))
         files = self._staged_files(staging)
@@ -165,9 +170,8 @@ class Zone:
     def settle(self) -> None:
         """Leave no rows outside the partitions: finish the stopped writes that count, and blank what others left."""
         self.recover()
-        for batch in self._root.find("_staging/*"):
-            if self.has_taken(batch.removeprefix("_staging/")):
-                self._move_in(self._root / batch, self._staged_files(self._root / batch))
+        for batch in filter(self.has_taken, (self._root / "_staging").find("*")):
+            self.finish(batch)
         for pattern in ("_staging", "_rewrite/rows", ".spark-staging-*"):
             for leftover in self._root.find(pattern):
                 (self._root / leftover).overwrite_with_nothing()
