@@ -88,6 +88,14 @@ def files_under(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def lose_executors(spark):
+    """Discard what executors hold: shuffle output and cached blocks."""
+    context = spark.sparkContext._jsc
+    context.sc().env().mapOutputTracker().removeOutputsOnExecutor(context.sc().env().executorId())
+    for rdd_id in list(context.getPersistentRDDs().keySet()):
+        context.sc().env().blockManager().master().removeRdd(rdd_id, True)
+
+
 class Inbox:
     """A file log that a test adds messages to."""
 

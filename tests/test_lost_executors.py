@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_same, rows
+from tests.support import assert_same, lose_executors, rows
 from weirlake.plans.index import folder_jobs
 from weirlake.storage.paths import StoragePath
 
@@ -11,19 +11,14 @@ JOBS = ["clients_ingest_run", "stream_sales_state_upsert", "client_identity_clus
 
 @pytest.mark.parametrize("name", JOBS)
 def test_a_job_survives_the_loss(spark, odd_dir, at_scale, monkeypatch, name):
-    job, context = folder_jobs()[name], spark.sparkContext._jsc
+    job = folder_jobs()[name]
     expected, touch = rows(job(spark, odd_dir)), StoragePath.touch
 
-    def lose_everything():
-        context.sc().env().mapOutputTracker().removeOutputsOnExecutor(context.sc().env().executorId())
-        for rdd_id in list(context.getPersistentRDDs().keySet()):
-            context.sc().env().blockManager().master().removeRdd(rdd_id, True)
-
     def touch_and_lose(path):
         touch(path)
-        lose_everything()
+        lose_executors(spark)
 
     monkeypatch.setattr(StoragePath, "touch", touch_and_lose)
     result = job(spark, odd_dir)
-    lose_everything()
+    lose_executors(spark)
     assert_same(result, expected)
